@@ -1,0 +1,209 @@
+"""The command line: one subcommand per job, each a thin layer over the function of the same purpose."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from loadbay.errors import LoadError
+from loadbay.formats import FILE_FORMATS, ICEBERG_CODECS, INPUT_FORMATS, OUTPUT_FORMATS, SAVE_MODES
+from loadbay.functions.delimited import Dialect
+from loadbay.plans.compaction import compact_table
+from loadbay.plans.incremental import load_new_files
+from loadbay.plans.load import load_dataset
+from loadbay.plans.merge import merge_rows
+from loadbay.plans.request import TARGET_KINDS, LoadRequest, default_target_kind
+from loadbay.plans.resume import load_resumably
+from loadbay.plans.screening import load_accepted_files, load_sound_records
+from loadbay.session import build_session
+from loadbay.sinks import FileTable, write_delimited
+from loadbay.sources import read_table
+from loadbay.sources.lines import list_raw_files, read_line_archive, read_raw_lines
+from loadbay.storage import join_path, shared_scratch
+from loadbay.tables import BASE_TABLES, REFRESH_TABLES, TableSet, TableSpec
+
+_TABLE_SETS = {tables.name: tables for tables in (BASE_TABLES, REFRESH_TABLES)}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return the process's exit status."""
+    options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("loadbay").setLevel(logging.INFO)
+    try:
+        options.run(_session(options), options)
+    except LoadError as error:
+        print(f"loadbay: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    request = LoadRequest(
+        options.source,
+        options.destination,
+        options.report,
+        history_location=options.history,
+        table_set=_tables(options),
+        input_format=options.input_format,
+        input_suffix=options.suffix,
+        dialect=_dialect(options, header=options.header, encoding=options.encoding),
+        infer_json=options.infer_json,
+        doubles=options.doubles,
+        output_format=options.output_format,
+        mode=options.mode,
+        codec=options.codec,
+        target_kind=options.target_kind,
+        database=options.database,
+        iceberg_file_format=options.iceberg_files,
+        max_file_rows=options.max_file_rows,
+        concurrency=options.concurrency,
+    )
+    report = load_resumably(spark, request, options.journal) if options.journal else load_dataset(spark, request)
+    print(report.text())
+
+
+def _load_new(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = _tables(options)
+    files, lines = list_raw_files(spark, options.source, tables), read_raw_lines(spark, options.source, tables)
+    print(f"finished run {load_new_files(files, lines, tables, options.destination, options.ledger, _dialect(options))}")
+
+
+def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables, how = _tables(options), {"dialect": _dialect(options), "mode": options.mode}
+    with shared_scratch(spark, "lines") as scratch:
+        what = (read_line_archive(spark, options.source, tables, scratch), tables, options.destination, options.findings)
+        if options.gate is None:
+            load = load_sound_records(*what, **how)
+        else:
+            load = load_accepted_files(*what, max_unsound_share=options.gate, **how)
+    for name, n_rows in load.n_loaded.items():
+        print(f"{name}: {n_rows} rows loaded")
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = _stored(spark, options, _tables(options)[options.table])
+    merge_rows(table, spark.read.parquet(options.changes), options.key, options.order_by)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    for table in _tables(options):
+        before = compact_table(_stored(spark, options, table))
+        print(f"{table.name}: {before.where('n_small_files > 1').count()} partitions compacted")
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    dialect = _dialect(options, header=options.header, encoding=options.encoding)
+    for table in _tables(options):
+        rows, folder = _stored(spark, options, table).read(), join_path(options.destination, table.name)
+        write_delimited(rows, folder, dialect, mode=options.mode, codec=options.codec)
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    name, settings = f"loadbay {options.command}", {}
+    if options.command == "load":
+        # Reports are told apart by the format at the end of their application's name.
+        name = f"loadbay - {options.output_format}"
+        if (options.target_kind or default_target_kind(options.output_format)) == "managed":
+            settings["spark.sql.warehouse.dir"] = options.destination
+        if options.output_format == "iceberg":
+            settings["spark.sql.catalog.spark_catalog.warehouse"] = options.destination
+    spark = build_session(name, hive=options.hive, settings=settings)
+    if options.log_level:
+        spark.sparkContext.setLogLevel(options.log_level)
+    return spark
+
+
+def _tables(options: argparse.Namespace) -> TableSet:
+    if options.table_set in _TABLE_SETS:
+        tables = _TABLE_SETS[options.table_set]
+    else:
+        definition = Path(options.table_set)
+        tables = TableSet.from_definition(definition.stem, json.loads(definition.read_text(encoding="utf-8")))
+    return tables.select(options.tables) if options.tables else tables
+
+
+def _dialect(options: argparse.Namespace, **file_options) -> Dialect:
+    return Dialect(options.delimiter, closed=not options.open_ended, escaped=options.escaped, **file_options)
+
+
+def _stored(spark: SparkSession, options: argparse.Namespace, table: TableSpec) -> FileTable:
+    """A table that an earlier load wrote under the source prefix."""
+    schema = read_table(spark, join_path(options.source, table.name), table, options.stored_format).schema
+    return FileTable.under(spark, options.source, table, schema=schema, format=options.stored_format)
+
+
+def _names(text: str) -> list[str]:
+    return text.split(",")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="loadbay", description="Load, convert and maintain warehouse tables.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("source", help="folder that holds one folder per table")
+    common.add_argument("--table-set", default="base", help="'base' (default), 'refresh', or a JSON file of your own")
+    common.add_argument("--tables", type=_names, help="comma-separated names, in order (default: the whole set)")
+    common.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
+    common.add_argument("--log-level", help="Spark's log level")
+
+    writing = argparse.ArgumentParser(add_help=False)
+    writing.add_argument("destination", help="folder that gets one folder per table")
+    writing.add_argument("--delimiter", default="|", help="field delimiter of the text (default: |)")
+    writing.add_argument("--open-ended", action="store_true", help="no delimiter follows a line's last field")
+    writing.add_argument("--escaped", action="store_true", help="the lossless text form, which can hold any string")
+
+    saving = argparse.ArgumentParser(add_help=False)
+    saving.add_argument("--mode", choices=SAVE_MODES, default="errorifexists", help="what to do if a target exists")
+
+    whole_files = argparse.ArgumentParser(add_help=False)
+    whole_files.add_argument("--header", action="store_true", help="each text file starts with a header line")
+    whole_files.add_argument("--encoding", default="UTF-8", help="character set of the text (default: UTF-8)")
+    whole_files.add_argument("--codec", help="compression of the output (default: the format's own)")
+
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--format", dest="stored_format", choices=FILE_FORMATS, default="parquet")
+
+    def command(name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary, parents=[common, *parents])
+        subparser.set_defaults(run=run)
+        return subparser
+
+    load = command("load", _load, "convert a set of tables and time it", writing, saving, whole_files)
+    load.add_argument("--from", dest="input_format", choices=INPUT_FORMATS, default="csv")
+    load.add_argument("--to", dest="output_format", choices=OUTPUT_FORMATS, default="parquet")
+    load.add_argument("--suffix", default="", help="what follows a table's name in its input, such as .dat")
+    load.add_argument("--infer-json", action="store_true", help="infer JSON schemas even where one is declared")
+    load.add_argument("--doubles", action="store_true", help="store decimals as doubles")
+    load.add_argument("--as", dest="target_kind", choices=TARGET_KINDS, help="plain folders or catalog tables")
+    load.add_argument("--database", default="default", help="database of catalog tables")
+    load.add_argument("--iceberg-files", choices=list(ICEBERG_CODECS), default="parquet", help="Iceberg's data files")
+    load.add_argument("--max-file-rows", type=int, help="exact limit on the rows of a file")
+    load.add_argument("--concurrency", type=int, default=1, help="tables loaded at once (default: 1)")
+    load.add_argument("--report", help="file for the text report, on any storage")
+    load.add_argument("--history", help="Parquet table to append the timings to")
+    load.add_argument("--journal", help="folder for progress notes; running again with it resumes a failed load")
+
+    load_new = command("load-new", _load_new, "append the text files that no earlier run took", writing)
+    load_new.add_argument("--ledger", required=True, help="folder that records which files are loaded")
+
+    screen = command("screen", _screen, "load text, holding back damaged records or files", writing, saving)
+    screen.add_argument("--findings", required=True, help="folder for the quarantine table, or the files' verdicts")
+    screen.add_argument("--gate", type=float, metavar="SHARE", help="judge whole files, allowing this share of damage")
+
+    merge = command("merge", _merge, "upsert changes into a loaded table", stored)
+    merge.add_argument("table", help="the table's name")
+    merge.add_argument("changes", help="Parquet files with the table's columns and the --order-by columns")
+    merge.add_argument("--key", type=_names, required=True, help="columns that identify a row")
+    merge.add_argument("--order-by", type=_names, required=True, help="columns by which the last change wins")
+
+    command("compact", _compact, "replace the small files of loaded tables with large ones", stored)
+    command("export", _export, "unload loaded tables as delimited text", writing, saving, whole_files, stored)
+    return parser

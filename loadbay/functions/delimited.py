@@ -86,16 +86,24 @@ def split_fields(line: Column, dialect: Dialect = RAW_TEXT) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, delimiter))
 
 
+def parse_checked(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> Column:
+    """Like :func:`parse_record`, with a further field from which :func:`parsed_soundly` can tell a sound record."""
+    checked_schema = dialect.line_schema(schema).add(_UNPARSED, StringType())
+    return F.from_csv(line, checked_schema.toDDL(), {**dialect.field_options, "columnNameOfCorruptRecord": _UNPARSED})
+
+
+def parsed_soundly(line: Column, record: Column, dialect: Dialect = RAW_TEXT) -> Column:
+    """Whether a line is sound, given its :func:`parse_checked` record."""
+    ends_well = line.endswith(dialect.delimiter) if dialect.closed else F.lit(True)
+    return ends_well & record[_UNPARSED].isNull()
+
+
 def is_sound(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> Column:
     """Whether a record has exactly one field per column and no bad field.
 
-    One pattern match settles ordinary lines at a fraction of the cost of parsing; only the rest is parsed.
+    One pattern match settles ordinary lines at under half the cost of parsing; only the rest is parsed.
     """
-    checked_schema = dialect.line_schema(schema).add(_UNPARSED, StringType())
-    options = {**dialect.field_options, "columnNameOfCorruptRecord": _UNPARSED}
-    parses = F.from_csv(line, checked_schema.toDDL(), options)[_UNPARSED].isNull()
-    ends_well = line.endswith(dialect.delimiter) if dialect.closed else F.lit(True)
-    return is_ordinary(line, schema, dialect) | (ends_well & parses)
+    return is_ordinary(line, schema, dialect) | parsed_soundly(line, parse_checked(line, schema, dialect), dialect)
 
 
 def is_ordinary(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> Column:
@@ -111,9 +119,9 @@ def _ordinary_field(data_type: DataType, delimiter: str) -> str:
         case StringType():
             return f'[^"{delimiter}]*+'
         case IntegerType():
-            return "(?:-?[0-9]{1,9}+)?+"
+            return "[0-9]{0,9}+"
         case LongType():
-            return "(?:-?[0-9]{1,18}+)?+"
+            return "[0-9]{0,18}+"
         case DecimalType(precision=precision, scale=scale) if 0 < scale < precision:
-            return rf"(?:-?[0-9]{{1,{precision - scale}}}+(?:\.[0-9]{{1,{scale}}}+)?+)?+"
+            return rf"(?:-?[0-9]{{1,{precision - scale}}}+\.[0-9]{{{scale}}}|)"
     return ""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 NULL_MARK = "%N"
 # Stands for no characters at all. It keeps an empty or invisible string from being read as null or as a blank line.
-_PRESENT_MARK = "%E"
+_PRESENT_MARK = "%Z"
 # The percent sign comes first so that it is encoded first and decoded last. Readers drop a leading byte order mark.
 _RESERVED = '%\n\r"\\\0\ufeff\uffff'
 

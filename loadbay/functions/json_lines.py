@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The kind of a JSON value by the first letters of its variant type. Numbers that are not BIGINT are left out.
+_KINDS = {"VOI": "null", "BOO": "boolean", "BIG": "integer", "STR": "string", "ARR": "array", "OBJ": "object"}
 
-def parse_json_line(line: Column) -> Column:
-    """The line as a variant, or null unless the whole line is valid JSON.
+
+def is_valid_json(line: Column) -> Column:
+    """Whether the whole line is one valid JSON value.
 
     Spark's parsers stop after the first value and overlook what follows it, such as a second record
-    glued to the first. Inside a wrapper, that remainder is a syntax error.
+    glued to the first. Inside a wrapper, that remainder is a syntax error. The quickest parser lets
+    single quotes and control characters pass, so lines that have any go to a stricter one.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"line":'), line, F.lit("}]")))
-    return F.try_variant_get(wrapped, "$[0].line", "variant")
+    wrapped = F.concat(F.lit('[{"line":'), line, F.lit("}]"))
+    strictly, quickly = F.try_parse_json(wrapped).isNotNull(), F.json_array_length(wrapped).isNotNull()
+    return F.when(line.rlike(r"['\x00-\x1f]"), strictly).otherwise(quickly)
 
 
 def json_kind(value: Column, written: Column) -> Column:
@@ -22,8 +27,7 @@ def json_kind(value: Column, written: Column) -> Column:
     A float is a number written with a fraction or exponent. Beyond 64 bits a variant no longer shows
     that, so for such numbers alone ``written``, the value's text, is consulted.
     """
-    type_initials = F.substring(F.schema_of_variant(value), 1, 3)
-    kinds = {"VOI": "null", "BOO": "boolean", "BIG": "integer", "STR": "string", "ARR": "array", "OBJ": "object"}
-    known = F.try_element_at(F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair]), type_initials)
+    type_initials = F.coalesce(F.substring(F.schema_of_variant(value), 1, 3), F.lit("VOI"))
+    known = F.try_element_at(F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values()))), type_initials)
     huge_integer = (F.abs(value.try_cast("double")) >= float(2**63)) & written.rlike(r"\A-?[0-9]+\z")
     return F.coalesce(known, F.when(huge_integer, "integer").otherwise("float"))

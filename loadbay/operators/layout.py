@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidRequestError
-from loadbay.frames import broadcast_if_small, estimated_bytes, join_on_keys, quoted
+from loadbay.frames import broadcast_if_small, input_bytes, join_on_keys, quoted
 
 MIB = 1 << 20
 
-# Routine writes favour short tasks. Bulk loads and compaction, whose point is few files, favour large ones.
-ROUTINE_TASK_BYTES = 256 * MIB
+# Bulk loads and compaction exist to leave few files, so they keep a key together up to this size.
 BULK_TASK_BYTES = 1024 * MIB
+# Other writes give a task one core's share of their input, within these bounds, so that no core waits for a heavy key.
+_MIN_SHARE_BYTES = 32 * MIB
+_MAX_SHARE_BYTES = 512 * MIB
+# A task that merges splits without a shuffle also parses them, so it never takes more than this.
+_MAX_MERGED_BYTES = 256 * MIB
 
 # Keys are hashed to this many slots before Spark merges small slots and splits large ones. It is enough
 # for dates to seldom share a slot, and below the 2,000 from which Spark averages the sizes of shuffle
@@ -36,7 +40,7 @@ class Layout:
         partition_by: Columns that get one folder per value.
         cluster_by: Columns whose equal values share a file, without a folder. Files ascend by them.
         sort_by: Columns that further order the rows within each file.
-        task_bytes: About how much data one writing task takes at most.
+        task_bytes: About how much data one writing task takes at most. By default, one core's share.
         max_file_rows: An exact limit on the rows of a file. It replaces ``task_bytes`` for keyed tables.
         gather: If false, rows are written by whichever task holds them, for a plain copy without a shuffle.
     """
@@ -44,25 +48,31 @@ class Layout:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    task_bytes: int = ROUTINE_TASK_BYTES
+    task_bytes: int | None = None
     max_file_rows: int | None = None
     gather: bool = True
 
     def __post_init__(self) -> None:
-        if self.task_bytes < 1 or (self.max_file_rows is not None and self.max_file_rows < 1):
+        if any(limit is not None and limit < 1 for limit in (self.task_bytes, self.max_file_rows)):
             raise InvalidRequestError("task_bytes and max_file_rows must be positive")
 
     @property
     def keys(self) -> tuple[str, ...]:
         return self.partition_by + self.cluster_by
 
-    @property
-    def settings(self) -> dict[str, str]:
+    def task_limit(self, rows: DataFrame) -> int:
+        """The bytes of these rows that one writing task takes at most."""
+        if self.task_bytes is not None:
+            return self.task_bytes
+        share = input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+        return min(max(share, _MIN_SHARE_BYTES), _MAX_SHARE_BYTES)
+
+    def settings(self, rows: DataFrame) -> dict[str, str]:
         """Session settings to hold while the arranged rows are written."""
         return {
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.task_bytes),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.task_limit(rows)),
             # Opening a file costs the same however small it is, so even light keys are shared among all cores.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
@@ -75,7 +85,7 @@ class Layout:
         if not self.gather:
             return rows
         if not self.keys:
-            return merge_small_tasks(rows, min(self.task_bytes, ROUTINE_TASK_BYTES))
+            return merge_small_tasks(rows, min(self.task_limit(rows), _MAX_MERGED_BYTES))
         if self.max_file_rows is not None:
             return spread_heavy_keys(rows, self.keys, self.max_file_rows)
         return rows.hint("rebalance", _SHUFFLE_SLOTS, *[F.col(quoted(key)) for key in self.keys])
@@ -91,7 +101,7 @@ PLAIN_COPY = Layout(gather=False)
 
 def merge_small_tasks(rows: DataFrame, task_bytes: int) -> DataFrame:
     """Use one task per ``task_bytes`` of input, without a shuffle. A small table thus becomes a single file."""
-    n_tasks = -(-estimated_bytes(rows) // task_bytes)
+    n_tasks = -(-input_bytes(rows) // task_bytes)
     return rows.coalesce(min(max(n_tasks, 1), _MAX_TASKS))
 
 

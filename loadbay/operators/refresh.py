@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.versions import latest_rows
-from loadbay.sources.lines import parse_lines, table_lines
+from loadbay.sources.lines import table_records
 from loadbay.tables import REFRESH_TABLES
 
 DELIVERY_ORDER = ("batch_no", "file_name", "line_no")
@@ -24,8 +24,7 @@ SALE_KEY = ("ss_ticket_number", "ss_item_sk")
 
 def staged_records(archive: DataFrame, table_name: str) -> DataFrame:
     """The typed records of a refresh table, each with its place in the deliveries."""
-    table = REFRESH_TABLES[table_name]
-    return parse_lines(table_lines(archive, table), table.schema, keep=DELIVERY_ORDER)
+    return table_records(archive, REFRESH_TABLES[table_name], keep=DELIVERY_ORDER)
 
 
 def key_stock_counts(counts: DataFrame, date_dim: DataFrame, item: DataFrame, warehouse: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidRequestError
@@ -49,14 +49,10 @@ def range_bounds(rows: DataFrame, columns: Sequence[str], pieces: int = 16, sket
     if pieces < 2:
         raise InvalidRequestError("there must be at least two pieces")
     ranks = ", ".join(f"{bound_no / pieces!r}D" for bound_no in range(1, pieces))
-    sketches = _sketch_columns(
-        rows,
-        columns,
-        build=f"kll_sketch_agg_bigint({{column}}, {sketch_size})",
-        merge=f"kll_merge_agg_bigint({{sketch}}, {sketch_size})",
-    )
     return (
-        sketches.selectExpr(_by_column(columns, "{sketch}", "sketch"))
+        _partial_sketches(rows, columns, f"kll_sketch_agg_bigint({{column}}, {sketch_size})")
+        .groupBy("column_name")
+        .agg(F.expr(f"kll_merge_agg_bigint(sketch, {sketch_size}) AS sketch"))
         .withColumn("n_values", F.expr("kll_sketch_get_n_bigint(sketch)"))
         .where("n_values > 0")
         .selectExpr("*", f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({ranks}))) AS (position, bound)")
@@ -67,36 +63,35 @@ def range_bounds(rows: DataFrame, columns: Sequence[str], pieces: int = 16, sket
 def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.02) -> DataFrame:
     """The values, null included, that hold a large share of the rows: ``column_name``, ``key_value``, ``n_rows``.
 
-    Every value with at least ``min_share`` of the rows is listed, and none with under half of that.
-    A frequent-items sketch with m counters is off by at most 3.5 / m of the rows, so it gets enough
-    counters to keep the error below a tenth of ``min_share``.
+    Every value with at least ``min_share`` of the rows is listed, and none with under half of that. The
+    columns must have a common type. A frequent-items sketch with m counters miscounts or omits at most
+    7 / m of its rows for any value, so it gets enough to keep the error below a tenth of ``min_share``.
     """
-    if not 0.0001 <= min_share <= 1:
-        raise InvalidRequestError("min_share must lie between 0.0001 and 1")
-    counters = math.ceil(35 / min_share)
-    most_listed = math.ceil(2 / min_share)
-    sketches = _sketch_columns(
-        rows,
-        columns,
-        build=f"approx_top_k_accumulate({{column}}, {counters})",
-        merge=f"approx_top_k_combine({{sketch}}, {counters})",
+    if not 0.001 <= min_share <= 1:
+        raise InvalidRequestError("min_share must lie between 0.001 and 1")
+    counters = math.ceil(70 / min_share)
+    # The partial counts are added up as rows, because Spark's merge of these sketches fails in a task without input.
+    counts = (
+        _partial_sketches(rows, columns, f"approx_top_k({{column}}, {counters}, {counters})")
+        .selectExpr("column_name", "n_rows", "posexplode_outer(sketch) AS (position, entry)")
+        .groupBy("column_name", F.col("entry.item").alias("key_value"))
+        .agg(F.sum("entry.count").alias("n_rows"), F.expr("sum(IF(position > 0, 0, n_rows)) AS part_of_table"))
     )
+    table_rows = F.sum("part_of_table").over(Window.partitionBy("column_name"))
     return (
-        sketches.selectExpr("n_rows", _by_column(columns, f"approx_top_k_estimate({{sketch}}, {most_listed})", "top"))
-        .select("column_name", "n_rows", F.inline("top"))
-        .where(F.col("count") >= F.col("n_rows") * (0.75 * min_share))
-        .selectExpr("column_name", "item AS key_value", "count AS n_rows")
+        counts.withColumn("share", F.col("n_rows") / table_rows)
+        .where(F.col("share") >= 0.75 * min_share)
+        .select("column_name", "key_value", "n_rows")
     )
 
 
-def _sketch_columns(rows: DataFrame, columns: Sequence[str], build: str, merge: str) -> DataFrame:
-    """One row with ``n_rows`` and a sketch per column, merged in two steps."""
-    built = [build.format(column=quoted(column)) + f" AS _sketch_{i}" for i, column in enumerate(columns)]
-    merged = [merge.format(sketch=f"_sketch_{i}") + f" AS _sketch_{i}" for i in range(len(columns))]
+def _partial_sketches(rows: DataFrame, columns: Sequence[str], sketch: str) -> DataFrame:
+    """``column_name``, ``n_rows`` and ``sketch`` for each of a bounded number of groups of scan tasks."""
+    sketches = [sketch.format(column=quoted(column)) + f" AS _sketch_{i}" for i, column in enumerate(columns)]
     return (
         rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .agg(F.count("*").alias("n_rows"), *map(F.expr, built))
-        .selectExpr("sum(n_rows) AS n_rows", *merged)
+        .agg(F.count("*").alias("n_rows"), *map(F.expr, sketches))
+        .selectExpr("n_rows", _by_column(columns, "{sketch}", "sketch"))
     )
 
 

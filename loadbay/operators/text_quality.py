@@ -13,15 +13,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
 from loadbay.frames import quoted, sql_string, union_all
-from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank, is_ordinary, is_sound, parse_record, split_fields
+from loadbay.functions.delimited import (
+    RAW_TEXT,
+    Dialect,
+    is_blank,
+    is_ordinary,
+    is_sound,
+    parse_checked,
+    parse_record,
+    parsed_soundly,
+    split_fields,
+)
 from loadbay.operators.totals import per_table
 from loadbay.sources.lines import table_lines
+from loadbay.sources.tables import declared_columns
 from loadbay.tables import TableSet, TableSpec
 
 
-def sound_lines(archive: DataFrame, table: TableSpec, dialect: Dialect = RAW_TEXT) -> DataFrame:
-    """A table's sound records. Together with its :func:`find_faults` they are all of its records."""
-    return table_lines(archive, table).where(is_sound(F.col("line"), table.schema, dialect))
+def sound_records(archive: DataFrame, table: TableSpec, dialect: Dialect = RAW_TEXT) -> DataFrame:
+    """A table's sound records, typed. Together with its :func:`find_faults` they are all of its records."""
+    line = F.col("line")
+    # Behind a generator the filter is not pushed below the parse, which would then run twice.
+    record = F.explode(F.array(parse_checked(line, table.schema, dialect)))
+    parsed = table_lines(archive, table).select(line, record.alias("record"))
+    sound = parsed.where(parsed_soundly(line, F.col("record"), dialect))
+    return declared_columns(sound.select("record.*"), table.schema, dialect)
 
 
 def find_faults(archive: DataFrame, tables: TableSet, dialect: Dialect = RAW_TEXT) -> DataFrame:

@@ -1,7 +1,7 @@
 """Control totals: a few exact figures that change if a conversion loses or alters a value.
 
-They depend on neither row order nor file layout, and every one of them is summed within each task
-before anything is shuffled.
+They depend on neither row order nor file layout. Sums over a large table overflow 64 bits, and wide
+decimals are slow, so rows are first summed per task in machine integers and only those sums are widened.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegralType, LongType, StringType, StructField, StructType
 
 from loadbay.frames import labelled, quoted, sql_string, union_all
 
-_LOW_BITS = 32
+_TASK = "spark_partition_id()"
+_FILE = "xxhash64(_metadata.file_path)"
 
 
 def is_exact_number(field: StructField) -> bool:
@@ -29,8 +30,8 @@ def total_type(schema: StructType) -> str:
 
 def control_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``n_nulls``, ``total`` of all integers and decimals, and ``n_chars`` of all strings, per group."""
-    keys = [quoted(key) for key in by]
-    return _sum_row_figures(rows.selectExpr(*keys, *_row_figures(rows.schema)), keys)
+    keys = {key: quoted(key) for key in by}
+    return _add_up(_partial_totals(rows, keys, _TASK), list(keys))
 
 
 def table_totals(
@@ -38,92 +39,77 @@ def table_totals(
 ) -> DataFrame:
     """The control totals of several tables in one job: per ``table_name``, and per ``date_key`` if keys are given.
 
-    ``count_files`` adds ``n_files``, for tables that come straight from a file scan.
+    ``count_files`` adds ``n_files``, for tables that come straight from a file scan. An empty table gives no row.
     """
-    file = ["_metadata.file_path AS _file"] if count_files else []
 
-    def row_figures(name: str, rows: DataFrame) -> DataFrame:
+    def partial_totals(name: str, rows: DataFrame) -> DataFrame:
         key = (date_keys or {}).get(name)
-        date_key = f"CAST({quoted(key) if key else 'NULL'} AS bigint) AS date_key"
-        return rows.selectExpr(f"{sql_string(name)} AS table_name", date_key, *file, *_row_figures(rows.schema))
+        keys = {"table_name": sql_string(name), "date_key": f"bigint({quoted(key) if key else 'NULL'})"}
+        return _partial_totals(rows, keys, _FILE if count_files else _TASK)
 
-    figures = union_all(row_figures(name, rows) for name, rows in tables.items())
-    keys = ["table_name"] if date_keys is None else ["table_name", "date_key"]
-    n_files = [F.count_distinct("_file").alias("n_files")] if count_files else []
-    return _sum_row_figures(figures, keys, *n_files)
-
-
-def _row_figures(schema: StructType) -> list[str]:
-    """SQL for one row's share of each total.
-
-    Wide decimal arithmetic is slow, and 64-bit sums overflow. So the upper and lower halves of a row's
-    integers are added up apart, and only those two sums per row become decimals.
-    """
-
-    def added(template: str, kind: type | tuple[type, ...]) -> str:
-        terms = [template.format(quoted(field.name)) for field in schema if isinstance(field.dataType, kind)]
-        return " + ".join(terms) or "0L"
-
-    return [
-        added("bigint({} IS NULL)", object) + " AS _nulls",
-        added(f"shiftright(coalesce({{}}, 0L), {_LOW_BITS})", IntegralType) + " AS _upper",
-        added(f"(coalesce({{}}, 0L) & {2**_LOW_BITS - 1})", IntegralType) + " AS _lower",
-        added("coalesce({}, 0BD)", DecimalType) + " AS _decimals",
-        added("coalesce(length({}), 0L)", StringType) + " AS _chars",
-    ]
-
-
-def _sum_row_figures(figures: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
-    total = (
-        f"CAST(sum(CAST(_upper AS decimal(15,0))) * {2**_LOW_BITS} + sum(CAST(_lower AS decimal(15,0))) "
-        f"AS {total_type(figures.schema)}) + sum(_decimals)"
-    )
-    return figures.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
-        F.expr("coalesce(sum(_nulls), 0)").alias("n_nulls"),
-        F.expr(f"CAST(coalesce({total}, 0) AS {total_type(figures.schema)})").alias("total"),
-        F.expr("coalesce(sum(_chars), 0)").alias("n_chars"),
-        *further,
-    )
+    parts = union_all(partial_totals(name, rows) for name, rows in tables.items())
+    by = ["table_name"] if date_keys is None else ["table_name", "date_key"]
+    return _add_up(parts, by, *(["count(*) AS n_files"] if count_files else []))
 
 
 def column_totals(rows: DataFrame) -> DataFrame:
     """One row per column: ``column_name``, ``position``, ``data_type``, ``n_rows``, ``n_filled`` and ``total``.
 
-    The total is the sum of an exact number, the code points of a string, and 0 for other types.
+    The total is the sum of an exact number, the code points of a string, and 0 for other types. An empty
+    table gives no rows.
     """
     as_total = total_type(rows.schema)
-
-    def figures(position: int, field: StructField) -> str:
-        column = quoted(field.name)
-        if is_exact_number(field):
-            total = exact_sum(field)
-        else:
-            total = f"sum(length({column}))" if isinstance(field.dataType, StringType) else "0"
-        return (
-            f"named_struct('column_name', {sql_string(field.name)}, 'position', {position}, "
-            f"'data_type', {sql_string(field.dataType.simpleString())}, 'n_rows', count(*), "
-            f"'n_filled', count({column}), 'total', CAST(coalesce({total}, 0) AS {as_total}))"
-        )
-
-    per_column = ", ".join(figures(position, field) for position, field in enumerate(rows.schema, start=1))
-    return rows.selectExpr(f"array({per_column}) AS columns").select(F.inline("columns"))
-
-
-def exact_sum(field: StructField) -> str:
-    """SQL for the sum of an integer or decimal column that cannot overflow at any realistic row count."""
-    if isinstance(field.dataType, DecimalType):
-        widened = f"decimal({max(field.dataType.precision, 18)},{field.dataType.scale})"
-    else:
-        widened = "decimal(24,0)"
-    return f"sum(CAST({quoted(field.name)} AS {widened}))"
+    per_column = ", ".join(
+        f"named_struct('column_name', {sql_string(field.name)}, 'position', {position}, "
+        f"'data_type', {sql_string(field.dataType.simpleString())}, "
+        f"'n_filled', count({quoted(field.name)}), 'total', CAST({_partial_sum(field)} AS {as_total}))"
+        for position, field in enumerate(rows.schema, start=1)
+    )
+    return (
+        rows.groupBy(F.expr(_TASK))
+        .agg(F.count("*").alias("n_rows"), F.expr(f"array({per_column}) AS columns"))
+        .select("n_rows", F.inline("columns"))
+        .groupBy("column_name", "position", "data_type")
+        .agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_filled", "total")])
+    )
 
 
 def money_sum(column: str) -> Column:
-    """The exact sum of a money column, null if it has no value."""
+    """The exact sum of a money column, null if it has no value. It cannot overflow at any realistic row count."""
     return F.sum(F.col(column).cast("decimal(18,2)")).cast("decimal(38,2)")
 
 
 def per_table(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Results of the same shape for several tables as one frame, with ``table_name`` in front."""
     return union_all(labelled(result, table_name=name) for name, result in tables.items())
+
+
+def _partial_totals(rows: DataFrame, keys: Mapping[str, str], part: str) -> DataFrame:
+    """The control totals per ``part`` of a table and per key. Keys map their names to SQL."""
+    schema = rows.schema
+    filled = " + ".join(f"count({quoted(field.name)})" for field in schema)
+    total = " + ".join(_partial_sum(field) for field in schema if is_exact_number(field))
+    chars = " + ".join(_partial_sum(field) for field in schema if isinstance(field.dataType, StringType))
+    groups = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in {**keys, "_part": part}.items()]
+    return rows.groupBy(*groups).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"count(*) * {len(schema)} - ({filled}) AS n_nulls"),
+        F.expr(f"CAST({total or 0} AS {total_type(schema)}) AS total"),
+        F.expr(f"bigint({chars or 0}) AS n_chars"),
+    )
+
+
+def _partial_sum(field: StructField) -> str:
+    """SQL for a column's total over up to two billion rows. A 64-bit column is summed as two 32-bit halves."""
+    column = quoted(field.name)
+    if isinstance(field.dataType, LongType):
+        upper, lower = f"sum(shiftright({column}, 32))", f"sum({column} & {2**32 - 1})"
+        return f"coalesce({upper} * {2**32}BD + {lower}, 0)"
+    if is_exact_number(field):
+        return f"coalesce(sum({column}), 0)"
+    return f"coalesce(sum(length({column})), 0)" if isinstance(field.dataType, StringType) else "0"
+
+
+def _add_up(parts: DataFrame, by: Sequence[str], *further: str) -> DataFrame:
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("n_rows", "n_nulls", "total", "n_chars")]
+    return parts.groupBy(*map(quoted, by)).agg(*map(F.expr, [*sums, *further]))

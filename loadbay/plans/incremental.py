@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from loadbay.frames import local_frame, restrict_to_keys
 from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank
-from loadbay.operators.layout import Layout
 from loadbay.session import run_concurrently
 from loadbay.sinks import FileTable
-from loadbay.sources.lines import parse_lines, table_lines
+from loadbay.sources.lines import table_records
 from loadbay.storage import Storage, join_path
 from loadbay.tables import TableSet, TableSpec
 
@@ -82,8 +81,8 @@ def load_new_files(
 
     def append(run_no: int, claimed_lines: DataFrame) -> None:
         def append_table(table: TableSpec) -> None:
-            target = FileTable(spark, join_path(output_prefix, table.name), table.schema, Layout(table.partition_by))
-            records = parse_lines(table_lines(claimed_lines, table), table.schema, dialect)
+            target = FileTable.under(spark, output_prefix, table)
+            records = table_records(claimed_lines, table, dialect)
             target.append_once(records, receipt=ledger.note(run_no, f"appended_{table.name}"))
 
         with_rows = ledger.entries().where(f"run_no = {run_no} AND n_rows > 0").select("table_name").distinct()

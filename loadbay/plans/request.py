@@ -21,6 +21,10 @@ from loadbay.tables import BASE_TABLES, TableSet, TableSpec
 TARGET_KINDS = ("path", "external", "managed")
 
 
+def default_target_kind(output_format: str) -> str:
+    return "managed" if output_format in TABLE_FORMATS else "path"
+
+
 @dataclass(frozen=True)
 class LoadRequest:
     """Which tables to convert, from where, to where, and how.
@@ -90,7 +94,7 @@ class LoadRequest:
 
     @property
     def kind(self) -> str:
-        return self.target_kind or ("managed" if self.output_format in TABLE_FORMATS else "path")
+        return self.target_kind or default_target_kind(self.output_format)
 
     def read(self, spark: SparkSession, table: TableSpec) -> DataFrame:
         """The rows that the request takes in for a table."""

@@ -17,11 +17,11 @@ from loadbay.errors import TargetExistsError
 from loadbay.formats import PROTECTING_MODES, check_choice
 from loadbay.frames import exclude_keys
 from loadbay.functions.delimited import RAW_TEXT, Dialect
-from loadbay.operators.layout import PLAIN_COPY, Layout
-from loadbay.operators.text_quality import find_faults, judge_files, sound_lines
+from loadbay.operators.layout import PLAIN_COPY
+from loadbay.operators.text_quality import find_faults, judge_files, sound_records
 from loadbay.session import run_concurrently
 from loadbay.sinks import FileTable
-from loadbay.sources.lines import parse_lines, table_lines
+from loadbay.sources.lines import table_records
 from loadbay.storage import Storage, join_path
 from loadbay.tables import TableSet, TableSpec
 
@@ -47,7 +47,7 @@ def load_sound_records(
     _check_targets(archive, tables, output_prefix, quarantine_location, mode)
     faults = find_faults(archive, tables, dialect)
     quarantine = FileTable(archive.sparkSession, quarantine_location, faults.schema, PLAIN_COPY)
-    writes = [_publisher(sound_lines(archive, table, dialect), table, output_prefix, dialect, mode) for table in tables]
+    writes = [_publisher(sound_records(archive, table, dialect), table, output_prefix, mode) for table in tables]
     _, *n_loaded = run_concurrently(archive.sparkSession, call, [partial(quarantine.write, faults, mode), *writes])
     return ScreenedLoad(dict(zip(tables.names, n_loaded)), quarantine.read())
 
@@ -75,7 +75,7 @@ def load_accepted_files(
 
     refused = stored.read().where("NOT accepted").select("table_name", "file_name")
     accepted = exclude_keys(archive, refused)
-    writes = [_publisher(table_lines(accepted, table), table, output_prefix, dialect, mode) for table in tables]
+    writes = [_publisher(table_records(accepted, table, dialect), table, output_prefix, mode) for table in tables]
     n_loaded = run_concurrently(archive.sparkSession, call, writes)
     return ScreenedLoad(dict(zip(tables.names, n_loaded)), stored.read())
 
@@ -89,6 +89,5 @@ def _check_targets(archive: DataFrame, tables: TableSet, output_prefix: str, fin
             raise TargetExistsError(location)
 
 
-def _publisher(lines: DataFrame, table: TableSpec, prefix: str, dialect: Dialect, mode: str) -> Callable[[], int]:
-    target = FileTable(lines.sparkSession, join_path(prefix, table.name), table.schema, Layout(table.partition_by))
-    return partial(target.write, parse_lines(lines, table.schema, dialect), mode)
+def _publisher(records: DataFrame, table: TableSpec, prefix: str, mode: str) -> Callable[[], int]:
+    return partial(FileTable.under(records.sparkSession, prefix, table).write, records, mode)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.formats import FILE_FORMATS
-from loadbay.frames import estimated_bytes, labelled, union_all
+from loadbay.frames import input_bytes, labelled, union_all
 from loadbay.functions.delimited import LOSSLESS_TEXT
 from loadbay.operators.layout import PLAIN_COPY, Layout
 from loadbay.operators.totals import control_totals
@@ -68,7 +68,7 @@ def sink_compressed(spark: SparkSession, extract: str) -> DataFrame:
             "count(*) AS n_rows",
             "count(inv_quantity_on_hand) AS n_filled",
             "coalesce(sum(inv_quantity_on_hand), 0) AS quantity",
-            f"{estimated_bytes(stored)}L AS n_bytes",
+            f"{input_bytes(stored)}L AS n_bytes",
         )
         return labelled(figures, file_format=file_format, codec=codec)
 

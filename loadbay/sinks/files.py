@@ -10,14 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadbay.errors import InvalidRequestError, PendingRewriteError
 from loadbay.formats import FILE_FORMATS, check_choice, check_output, source_name
 from loadbay.frames import local_frame, quoted
+from loadbay.operators.layout import Layout
 from loadbay.sinks.target import Target
 from loadbay.storage import Storage, join_path, materialize, shared_scratch
+from loadbay.tables import TableSpec
 
 _REWRITE_NOTE = "_rewrite.json"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -31,6 +33,13 @@ class FileTable(Target):
         check_choice("format for a plain path", self.format, (*FILE_FORMATS, "delta"))
         check_output(self.format, self.codec)
 
+    @classmethod
+    def under(
+        cls, spark: SparkSession, prefix: str, table: TableSpec, schema: StructType | None = None, **options
+    ) -> FileTable:
+        """The table at ``<prefix>/<name>`` with its usual layout and, unless another is given, its declared schema."""
+        return cls(spark, join_path(prefix, table.name), schema or table.schema, Layout(table.partition_by), **options)
+
     def exists(self) -> bool:
         return Storage(self.spark).exists(self.location)
 

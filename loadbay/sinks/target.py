@@ -77,7 +77,7 @@ class Target(ABC):
     def _lay_out_and_count(self, rows: DataFrame, save: Callable[[DataFrame], None]) -> int:
         # Counted after the shuffle: a map stage that runs again after a lost executor would count twice.
         written = Observation()
-        with scoped_settings(rows.sparkSession, self.layout.settings):
+        with scoped_settings(rows.sparkSession, self.layout.settings(rows)):
             counted = self.layout.distribute(self.conform(rows)).observe(written, F.count("*").alias("n_rows"))
             save(self.layout.sort(counted))
         return written.get["n_rows"]

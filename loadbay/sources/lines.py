@@ -35,6 +35,13 @@ def parse_lines(
     return declared_columns(parsed.select(*keep, "_record.*"), schema, dialect, keep)
 
 
+def table_records(
+    archive: DataFrame, table: TableSpec, dialect: Dialect = RAW_TEXT, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One table's records, typed, with the ``keep`` columns of the archive in front."""
+    return parse_lines(archive.where(F.col("table_name") == table.name), table.schema, dialect, keep)
+
+
 def list_raw_files(spark: SparkSession, input_prefix: str, tables: TableSet) -> DataFrame:
     """``table_name`` and ``file_name`` of every file in the tables' folders that is not empty. No file is opened."""
 

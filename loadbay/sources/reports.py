@@ -29,7 +29,12 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     ``finished_at``, ``output_format`` and ``cores`` are null if they cannot be read; ``gpu`` never is.
     """
     text = F.col("report_text")
-    runs = reports.where(text.rlike(_whole_line(_SETTINGS_HEADING))).groupBy(text).agg(F.min("report_key").alias("key"))
+    runs = (
+        reports.withColumn("report_text", F.concat(F.lit("\n"), text, F.lit("\n")))
+        .where(text.rlike(_whole_line(_SETTINGS_HEADING)))
+        .groupBy(text)
+        .agg(F.min("report_key").alias("key"))
+    )
 
     timing = F.lit(_whole_line(_TIMING_LINE))
     executors, cores_each = (_number("spark.executor." + name, "[+-]?[0-9]+", "int") for name in ("instances", "cores"))
@@ -54,7 +59,8 @@ def parse_reports(reports: DataFrame) -> DataFrame:
 
 
 def _whole_line(pattern: str) -> str:
-    return f"(?md)^{pattern}$"
+    """Texts are framed in line feeds. A pattern that starts with plain characters is found far faster than ``^``."""
+    return rf"(?d)\n{pattern}(?=\n)"
 
 
 def _setting(name: str) -> Column:

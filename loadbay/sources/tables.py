@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loadbay.errors import InvalidRequestError
 from loadbay.formats import INPUT_FORMATS, check_choice, require_connector, source_name
 from loadbay.frames import quoted
 from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank
 from loadbay.functions.escaping import unescape_text
-from loadbay.functions.json_lines import parse_json_line
+from loadbay.functions.json_lines import is_valid_json
 from loadbay.tables.spec import TableSpec, decimals_as_doubles
 
-_UNREADABLE_LINE = "_unreadable_line"
+# With an inferred schema, lines that are not valid JSON are kept in this column, as they are by Spark's own reader.
+UNREADABLE_LINE = "_corrupt_record"
 
 
 def read_table(
@@ -44,7 +45,9 @@ def read_table(
             raise InvalidRequestError(f"table {table.name} needs a declared schema to be read from delimited text")
         return read_delimited(spark, location, declared, dialect)
     if input_format == "json":
-        rows = read_json_lines(spark, location, None if infer_json else declared)
+        if infer_json or declared is None:
+            declared = _with_partition_key(infer_json_schema(spark, location), table)
+        rows = read_json_lines(spark, location, declared)
     elif input_format == "catalog":
         rows = _restore_partition_key(spark.table(location), table)
     else:
@@ -87,30 +90,46 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
     """
     if schema is None:
         schema = infer_json_schema(spark, path)
-    lines = spark.read.text(path)
-    from_folders = set(lines.columns[1:])
     line = F.col("value")
-    record = F.from_json(F.when(parse_json_line(line).isNotNull(), line), schema)
-    return (
-        lines.where(~is_blank(line))
-        .withColumn("_record", record)
-        .select(
-            *[
-                F.col(quoted(field.name)).cast(field.dataType)
-                if field.name in from_folders
-                else F.col(f"_record.{quoted(field.name)}")
-                for field in schema
-            ]
-        )
-    )
+    lines = spark.read.text(path).where(~is_blank(line))
+    from_folders = lines.columns[1:]
+    in_lines = StructType([field for field in schema if field.name not in (UNREADABLE_LINE, *from_folders)])
+
+    def column(field: StructField) -> Column:
+        if field.name == UNREADABLE_LINE:
+            return F.when(F.col("_record").isNull(), line).alias(field.name)
+        if field.name in from_folders:
+            return F.col(quoted(field.name)).cast(field.dataType)
+        return F.col(f"_record.{quoted(field.name)}")
+
+    record = F.from_json(F.when(is_valid_json(line), line), in_lines)
+    return lines.withColumn("_record", record).select(*map(column, schema))
 
 
 def infer_json_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema that fits every valid line of a folder: one distributed pass, without sampling."""
-    inferred = spark.read.json(
-        path, allowSingleQuotes=False, allowNonNumericNumbers=False, columnNameOfCorruptRecord=_UNREADABLE_LINE
-    )
-    return StructType([field for field in inferred.schema if field.name != _UNREADABLE_LINE])
+    """The schema that fits every valid line of a folder: one distributed pass, without sampling.
+
+    Spark takes an empty string for a null when it infers, and would then lose it in a numeric column. So
+    empty strings are filled in for this pass, and invalid lines are replaced as a whole.
+    """
+    line = F.col("value")
+    lines = spark.read.text(path).where(~is_blank(line))
+    shapes = lines.select(F.when(is_valid_json(line), F.regexp_replace(line, r'""(?!\s*:)', '"x"')).otherwise("?"))
+    # Only the JVM's reader takes a column of strings; Python's would send every line through a Python worker.
+    strings = getattr(shapes._jdf, "as")(getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    reader = spark._jsparkSession.read().option("columnNameOfCorruptRecord", UNREADABLE_LINE)
+    inferred = DataFrame(reader.json(strings), spark).schema
+    return StructType([*inferred, *[field for field in lines.schema[1:] if field.name not in inferred.names]])
+
+
+def _with_partition_key(inferred: StructType, table: TableSpec) -> StructType:
+    """JSON leaves nulls out, so a delivery may name its key nowhere, or nothing else. It is a table all the same."""
+    fields = list(inferred)
+    if all(field.name == table.partition_key for field in fields):
+        fields.append(StructField(UNREADABLE_LINE, StringType()))
+    if table.partition_key not in (None, *inferred.names):
+        fields.append(StructField(table.partition_key, LongType()))
+    return StructType(fields)
 
 
 def cast_decimals_to_doubles(rows: DataFrame) -> DataFrame:
