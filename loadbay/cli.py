@@ -95,7 +95,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     for table in _tables(options):
         before = compact_table(_stored(spark, options, table))
-        print(f"{table.name}: {before.where('n_small_files > 1').count()} partitions compacted")
+        print(f"{table.name}: {before.where('fragmented').count()} partitions compacted")
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -71,19 +70,20 @@ def source_name(data_format: str) -> str:
 def write_options(data_format: str, codec: str | None) -> dict[str, str]:
     """Writer options that keep every value intact and apply the codec, if one is chosen."""
     options = dict(MICROSECOND_TIMESTAMPS) if data_format in ("json", "csv") else {}
+    if data_format == "json":
+        # Otherwise a column without any value would be named nowhere in the files.
+        options["ignoreNullFields"] = "false"
     if codec is not None:
         options["compression"] = codec.lower()
     return options
 
 
-@cache
 def has_connector(spark: SparkSession, data_format: str) -> bool:
-    """Whether the session can read and write the format."""
-    data_source = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.DataSource")
+    """Whether the session knows the format. Reading without a path always fails, but an unknown format fails first."""
     try:
-        data_source.lookupDataSource(source_name(data_format), spark._jsparkSession.sessionState().conf())
-    except (Py4JJavaError, PySparkException):
-        return False
+        spark.read.format(source_name(data_format)).load()
+    except (Py4JJavaError, PySparkException) as error:
+        return "DATA_SOURCE_NOT_FOUND" not in str(error)
     return True
 
 

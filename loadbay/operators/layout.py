@@ -7,29 +7,36 @@ null key, may hold a third of a table, and is then shared among as many tasks an
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidRequestError
-from loadbay.frames import broadcast_if_small, input_bytes, join_on_keys, quoted
+from loadbay.frames import broadcast_if_small, join_on_keys, quoted
+from loadbay.functions.hashing import row_hash
+from loadbay.jvm import input_bytes
 
 MIB = 1 << 20
 
 # Bulk loads and compaction exist to leave few files, so they keep a key together up to this size.
 BULK_TASK_BYTES = 1024 * MIB
-# Other writes give a task one core's share of their input, within these bounds, so that no core waits for a heavy key.
-_MIN_SHARE_BYTES = 32 * MIB
-_MAX_SHARE_BYTES = 512 * MIB
-# A task that merges splits without a shuffle also parses them, so it never takes more than this.
-_MAX_MERGED_BYTES = 256 * MIB
+# Other writes aim at a few tasks per core, within these bounds, so that no core waits for a heavy key.
+_TASKS_PER_CORE = 3
+_MIN_BALANCED_BYTES = 16 * MIB
+_MAX_BALANCED_BYTES = 512 * MIB
+# Spark does not split a smaller input, so a shuffle could not make its scan any more parallel.
+_SMALLEST_SPLIT_BYTES = 4 * MIB
 
 # Keys are hashed to this many slots before Spark merges small slots and splits large ones. It is enough
 # for dates to seldom share a slot, and below the 2,000 from which Spark averages the sizes of shuffle
 # blocks and would no longer notice a heavy key.
 _SHUFFLE_SLOTS = 1024
-_MAX_TASKS = 2**31 - 1
+# Beyond this, tasks get larger instead of more numerous. At 100 TB, splits of the usual size would make
+# close to a billion tiny shuffle blocks.
+_MAX_TASKS = 100_000
+_MAX_SPLITS_SETTING = "spark.sql.files.maxPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -40,7 +47,7 @@ class Layout:
         partition_by: Columns that get one folder per value.
         cluster_by: Columns whose equal values share a file, without a folder. Files ascend by them.
         sort_by: Columns that further order the rows within each file.
-        task_bytes: About how much data one writing task takes at most. By default, one core's share.
+        task_bytes: About how much data one writing task takes at most. By default, :func:`balanced_task_bytes`.
         max_file_rows: An exact limit on the rows of a file. It replaces ``task_bytes`` for keyed tables.
         gather: If false, rows are written by whichever task holds them, for a plain copy without a shuffle.
     """
@@ -62,19 +69,20 @@ class Layout:
 
     def task_limit(self, rows: DataFrame) -> int:
         """The bytes of these rows that one writing task takes at most."""
-        if self.task_bytes is not None:
-            return self.task_bytes
-        share = input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
-        return min(max(share, _MIN_SHARE_BYTES), _MAX_SHARE_BYTES)
+        return self.task_bytes or balanced_task_bytes(rows.sparkSession, input_bytes(rows))
 
     def settings(self, rows: DataFrame) -> dict[str, str]:
         """Session settings to hold while the arranged rows are written."""
+        if not (self.gather and self.keys):
+            return {}
         return {
             "spark.sql.adaptive.enabled": "true",
+            "spark.sql.adaptive.coalescePartitions.enabled": "true",
             "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.task_limit(rows)),
             # Opening a file costs the same however small it is, so even light keys are shared among all cores.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            _MAX_SPLITS_SETTING: rows.sparkSession.conf.get(_MAX_SPLITS_SETTING, str(_MAX_TASKS)),
         }
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -82,12 +90,13 @@ class Layout:
         return self.sort(self.distribute(rows))
 
     def distribute(self, rows: DataFrame) -> DataFrame:
+        """The rows in the tasks that will write them, after one shuffle at most."""
         if not self.gather:
             return rows
         if not self.keys:
-            return merge_small_tasks(rows, min(self.task_limit(rows), _MAX_MERGED_BYTES))
+            return merge_small_tasks(rows, self.task_limit(rows))
         if self.max_file_rows is not None:
-            return spread_heavy_keys(rows, self.keys, self.max_file_rows)
+            return salt_heavy_keys(rows, self.keys, self.max_file_rows)
         return rows.hint("rebalance", _SHUFFLE_SLOTS, *[F.col(quoted(key)) for key in self.keys])
 
     def sort(self, rows: DataFrame) -> DataFrame:
@@ -99,30 +108,41 @@ class Layout:
 PLAIN_COPY = Layout(gather=False)
 
 
+def balanced_task_bytes(spark: SparkSession, n_bytes: int) -> int:
+    """A task size that keeps all cores busy with an input of ``n_bytes``, yet makes neither tiny nor huge files."""
+    share = n_bytes // (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return min(max(share, _MIN_BALANCED_BYTES), _MAX_BALANCED_BYTES)
+
+
 def merge_small_tasks(rows: DataFrame, task_bytes: int) -> DataFrame:
-    """Use one task per ``task_bytes`` of input, without a shuffle. A small table thus becomes a single file."""
-    n_tasks = -(-input_bytes(rows) // task_bytes)
-    return rows.coalesce(min(max(n_tasks, 1), _MAX_TASKS))
+    """Use one writing task per ``task_bytes`` of input. A small table thus becomes a single file.
+
+    Merging without a shuffle narrows the scan as well. Where that would leave cores idle, all of them
+    parse the input and hand it to the few writers.
+    """
+    n_bytes = input_bytes(rows)
+    n_tasks = min(max(math.ceil(n_bytes / task_bytes), 1), _MAX_TASKS)
+    n_readers = min(math.ceil(n_bytes / _SMALLEST_SPLIT_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks) if n_tasks < n_readers else rows.coalesce(n_tasks)
 
 
-def spread_heavy_keys(rows: DataFrame, keys: tuple[str, ...], max_rows: int) -> DataFrame:
-    """Gather each key in one task, but deal a key of more than ``max_rows`` rows into as few equal hands as fit.
+def salt_heavy_keys(rows: DataFrame, keys: tuple[str, ...], max_rows: int) -> DataFrame:
+    """Gather each key in one task, but cut a key of more than ``max_rows`` rows into as few even slices as it needs.
 
-    Heavy keys are found by a pass over the key columns. Dealing, unlike hashing, also spreads a flood of
-    identical rows. Each task deals in the order of its rows' hashes, so that a task that is run again
-    after the loss of an executor deals the same hands.
+    Heavy keys are found by a pass over the key columns. The salt is a hash of the row and of the number
+    of the task that read it. So a flood of identical rows is spread too, and a task that runs again
+    after the loss of an executor sends every row where it went before. The writer's own row limit
+    cuts a slice that comes out a little too large.
     """
     key_columns = [quoted(key) for key in keys]
-    heavy = (
-        rows.groupBy(*key_columns)
-        .agg(F.expr(f"(count(*) + {max_rows - 1}) div {max_rows}").alias("_hands"))
-        .where(F.col("_hands") > 1)
+    slices = broadcast_if_small(
+        rows.groupBy(*key_columns).agg(F.expr(f"(count(*) + {max_rows - 1}) div {max_rows}").alias("_slices"))
     )
-    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
-    in_turn = rows.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns))).withColumn("_turn", turn)
+    n_slices = slices.agg(F.sum("_slices")).first()[0] or 1
+    salt = F.pmod(F.xxhash64(row_hash(rows.schema), "_reader"), "_slices")
     return (
-        join_on_keys(in_turn, broadcast_if_small(heavy), keys, "left")
-        .select(*map(quoted, rows.columns), F.pmod("_turn", "_hands").alias("_hand"))
-        .repartition(*key_columns, "_hand")
-        .drop("_hand")
+        join_on_keys(rows.withColumn("_reader", F.spark_partition_id()), slices.where("_slices > 1"), keys, "left")
+        .select(*map(quoted, rows.columns), salt.alias("_salt"))
+        .repartition(min(n_slices, _MAX_TASKS), *key_columns, "_salt")
+        .drop("_salt")
     )

@@ -6,6 +6,7 @@ Lines of tables outside the given set are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -44,31 +45,44 @@ def find_faults(archive: DataFrame, tables: TableSet, dialect: Dialect = RAW_TEX
     """Every record that is not sound, with its origin, its ``fault`` and, for a bad field, its ``column_name``.
 
     The fault is the first that applies: 'short' for too few fields, 'long' for anything after the last
-    one, and otherwise 'bad_field'.
+    one, and otherwise 'bad_field'. One pass serves all tables, and only unsound lines are taken apart.
     """
-    return union_all(_table_faults(archive, table, dialect) for table in tables)
-
-
-def _table_faults(archive: DataFrame, table: TableSpec, dialect: Dialect) -> DataFrame:
     line = F.col("line")
+    records = {table.name: f"record_{number}" for number, table in enumerate(tables)}
+    parsed = {records[table.name]: F.when(_is_of(table), parse_record(line, table.schema, dialect)) for table in tables}
     unsound = (
-        table_lines(archive, table)
-        .where(~is_sound(line, table.schema, dialect))
-        .withColumns({"fields": split_fields(line, dialect), "record": parse_record(line, table.schema, dialect)})
-    )
-    n_columns = len(table.schema)
-    n_pieces = n_columns + dialect.closed
-    fault = F.expr(
-        f"CASE WHEN size(fields) < {n_pieces} THEN 'short' "
-        f"WHEN size(fields) > {n_pieces} OR get(fields, {n_columns}) != '' THEN 'long' ELSE 'bad_field' END"
-    )
-    first_bad = " ".join(
-        f"WHEN {_is_bad(position, field)} THEN {sql_string(field.name)}" for position, field in enumerate(table.schema)
+        archive.where(F.col("table_name").isin(tables.names) & ~is_blank(line))
+        .where(_for_own_table(tables, lambda table: ~is_sound(line, table.schema, dialect)))
+        .withColumns({"fields": split_fields(line, dialect), **parsed})
     )
-    column_name = F.when(fault == "bad_field", F.expr(f"CASE {first_bad} END"))
-    return unsound.select(
-        "table_name", "file_name", "line_no", "line", fault.alias("fault"), column_name.alias("column_name")
+
+    n_columns = _for_own_table(tables, lambda table: F.lit(len(table.schema)))
+    n_pieces = n_columns + int(dialect.closed)
+    fault = (
+        F.when(F.size("fields") < n_pieces, "short")
+        .when((F.size("fields") > n_pieces) | (F.get("fields", n_columns) != ""), "long")
+        .otherwise("bad_field")
     )
+    first_bad = _for_own_table(tables, lambda table: _first_bad_column(table, records[table.name]))
+    column_name = F.when(F.col("fault") == "bad_field", first_bad).alias("column_name")
+    return unsound.withColumn("fault", fault).select("table_name", "file_name", "line_no", "line", "fault", column_name)
+
+
+def _is_of(table: TableSpec) -> Column:
+    return F.col("table_name") == table.name
+
+
+def _for_own_table(tables: TableSet, expression: Callable[[TableSpec], Column]) -> Column:
+    """For every line, the expression of the table that it belongs to. The others are not evaluated."""
+    return F.coalesce(*[F.when(_is_of(table), expression(table)) for table in tables])
+
+
+def _first_bad_column(table: TableSpec, record: str) -> Column:
+    branches = [
+        f"WHEN {_is_bad(position, field, record)} THEN {sql_string(field.name)}"
+        for position, field in enumerate(table.schema)
+    ]
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
 def judge_files(
@@ -80,9 +94,7 @@ def judge_files(
     """
     line = F.col("line")
     is_record = ~is_blank(line)
-    sound = F.coalesce(
-        *[F.when(F.col("table_name") == table.name, is_sound(line, table.schema, dialect)) for table in tables]
-    )
+    sound = _for_own_table(tables, lambda table: is_sound(line, table.schema, dialect))
     # A decimal, so that a file exactly at the limit is not at the mercy of binary rounding.
     limit = F.lit(Decimal(str(max_unsound_share)))
     return (
@@ -130,8 +142,8 @@ def _is_written(position: int) -> str:
     return f"""get(fields, {position}) NOT IN ('', '""')"""
 
 
-def _is_bad(position: int, field: StructField) -> str:
-    return f"record.{quoted(field.name)} IS NULL AND {_is_written(position)}"
+def _is_bad(position: int, field: StructField, record: str = "record") -> str:
+    return f"{record}.{quoted(field.name)} IS NULL AND {_is_written(position)}"
 
 
 def _is_rounded(position: int, field: StructField) -> str:

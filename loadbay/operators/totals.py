@@ -28,10 +28,13 @@ def total_type(schema: StructType) -> str:
     return f"decimal(38,{max([2, *scales])})"
 
 
-def control_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_rows``, ``n_nulls``, ``total`` of all integers and decimals, and ``n_chars`` of all strings, per group."""
+def control_totals(rows: DataFrame, by: Sequence[str] = (), schema: StructType | None = None) -> DataFrame:
+    """``n_rows``, ``n_nulls``, ``total`` of all integers and decimals, and ``n_chars`` of all strings, per group.
+
+    With a ``schema``, only its columns count.
+    """
     keys = {key: quoted(key) for key in by}
-    return _add_up(_partial_totals(rows, keys, _TASK), list(keys))
+    return _add_up(_partial_totals(rows, schema or rows.schema, keys, _TASK), list(keys))
 
 
 def table_totals(
@@ -45,7 +48,7 @@ def table_totals(
     def partial_totals(name: str, rows: DataFrame) -> DataFrame:
         key = (date_keys or {}).get(name)
         keys = {"table_name": sql_string(name), "date_key": f"bigint({quoted(key) if key else 'NULL'})"}
-        return _partial_totals(rows, keys, _FILE if count_files else _TASK)
+        return _partial_totals(rows, rows.schema, keys, _FILE if count_files else _TASK)
 
     parts = union_all(partial_totals(name, rows) for name, rows in tables.items())
     by = ["table_name"] if date_keys is None else ["table_name", "date_key"]
@@ -84,9 +87,8 @@ def per_table(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(labelled(result, table_name=name) for name, result in tables.items())
 
 
-def _partial_totals(rows: DataFrame, keys: Mapping[str, str], part: str) -> DataFrame:
+def _partial_totals(rows: DataFrame, schema: StructType, keys: Mapping[str, str], part: str) -> DataFrame:
     """The control totals per ``part`` of a table and per key. Keys map their names to SQL."""
-    schema = rows.schema
     filled = " + ".join(f"count({quoted(field.name)})" for field in schema)
     total = " + ".join(_partial_sum(field) for field in schema if is_exact_number(field))
     chars = " + ".join(_partial_sum(field) for field in schema if isinstance(field.dataType, StringType))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.frames import quoted
@@ -13,8 +13,8 @@ from loadbay.frames import quoted
 def latest_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One whole row per key: the last by ``order_by``.
 
-    Every task keeps only its own latest row per key before the shuffle, so a key that is sent a billion
-    times costs no more there than any other.
+    Spark applies the limit of one row inside every task before the shuffle, so a key that is sent a
+    billion times costs no more there than any other. Columns that the caller drops are never read.
     """
-    latest = F.max_by(F.struct("*"), F.struct(*map(quoted, order_by)))
-    return rows.groupBy(*map(quoted, key)).agg(latest.alias("_latest")).select("_latest.*")
+    newest_first = Window.partitionBy(*map(quoted, key)).orderBy(*[F.desc(quoted(name)) for name in order_by])
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

@@ -11,35 +11,36 @@ from loadbay.frames import has_key_in, local_frame, quoted
 from loadbay.operators.layout import BULK_TASK_BYTES, MIB
 from loadbay.sinks import FileTable
 
-SMALL_FILE_BYTES = 32 * MIB
+SMALL_FILE_BYTES = 64 * MIB
 
 
 def partition_files(table: FileTable, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Per partition: ``n_files``, ``n_small_files`` and ``n_bytes``, from the folder listing alone."""
+    """Per partition, from the folder listing alone: ``n_files``, ``n_bytes`` and whether it is ``fragmented``.
+
+    That takes several files which are small on average. A few small files among many large ones are
+    not worth rewriting the large ones for.
+    """
     return (
         table.list_files()
         .groupBy(*map(quoted, table.layout.partition_by))
-        .agg(
-            F.count("*").alias("n_files"),
-            F.count_if(F.col("n_bytes") < small_file_bytes).alias("n_small_files"),
-            F.sum("n_bytes").alias("n_bytes"),
-        )
+        .agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
+        .withColumn("fragmented", (F.col("n_files") > 1) & (F.col("n_bytes") < F.col("n_files") * small_file_bytes))
     )
 
 
 def compact_table(
     table: FileTable, small_file_bytes: int = SMALL_FILE_BYTES, task_bytes: int = BULK_TASK_BYTES
 ) -> DataFrame:
-    """Rewrite, in place, the partitions that have several small files. Returns :func:`partition_files` from before.
+    """Rewrite the fragmented partitions in place. Returns :func:`partition_files` from before.
 
     Such a partition becomes one file per ``task_bytes``. Other partitions are neither read nor touched,
     and no row changes. A stopped compaction is completed by running it again.
     """
     table.finish_rewrite()
     census = partition_files(table, small_file_bytes)
-    partitions = census.collect()
+    folders = census.collect()
     partition_by = table.layout.partition_by
-    if fragmented := [row[: len(partition_by)] for row in partitions if row["n_small_files"] > 1]:
+    if fragmented := [folder[: len(partition_by)] for folder in folders if folder["fragmented"]]:
         gathered = replace(table, layout=replace(table.layout, gather=True, task_bytes=task_bytes))
         gathered.rewrite_partitions(table.read().where(has_key_in(partition_by, fragmented)))
-    return local_frame(table.spark, partitions, census.schema.toDDL())
+    return local_frame(table.spark, folders, census.schema.toDDL())

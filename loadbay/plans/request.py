@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 from loadbay.errors import InvalidRequestError
 from loadbay.formats import INPUT_FORMATS, SAVE_MODES, TABLE_FORMATS, check_choice, check_output
 from loadbay.functions.delimited import RAW_TEXT, Dialect
-from loadbay.operators.layout import BULK_TASK_BYTES, Layout
+from loadbay.jvm import input_bytes
+from loadbay.operators.layout import BULK_TASK_BYTES, Layout, balanced_task_bytes
 from loadbay.sinks import ExternalTable, FileTable, ManagedTable, Target
 from loadbay.sinks.catalog import table_identifier
 from loadbay.sources import read_table
-from loadbay.storage import join_path
+from loadbay.storage import Storage, join_path
 from loadbay.tables import BASE_TABLES, TableSet, TableSpec
 
 TARGET_KINDS = ("path", "external", "managed")
@@ -96,14 +97,28 @@ class LoadRequest:
     def kind(self) -> str:
         return self.target_kind or default_target_kind(self.output_format)
 
+    def input_location(self, table: TableSpec) -> str:
+        """A table's input: its path, or its name in the catalog."""
+        if self.input_format == "catalog":
+            return table_identifier(self.input_prefix, table.name)
+        return join_path(self.input_prefix, table.name + self.input_suffix)
+
     def read(self, spark: SparkSession, table: TableSpec) -> DataFrame:
         """The rows that the request takes in for a table."""
+        options = {"dialect": self.dialect, "doubles": self.doubles, "infer_json": self.infer_json}
+        return read_table(spark, self.input_location(table), table, self.input_format, **options)
+
+    def balanced(self, spark: SparkSession) -> LoadRequest:
+        """The same load with ``task_bytes`` fitted to the input and the cluster.
+
+        A peak date is then split before it holds up the load, at the price of more files.
+        """
+        locations = [self.input_location(table) for table in self.chosen_tables]
         if self.input_format == "catalog":
-            location = table_identifier(self.input_prefix, table.name)
+            n_bytes = sum(input_bytes(spark.table(location)) for location in locations)
         else:
-            location = join_path(self.input_prefix, table.name + self.input_suffix)
-        options = {"dialect": self.dialect, "doubles": self.doubles, "infer_json": self.infer_json}
-        return read_table(spark, location, table, self.input_format, **options)
+            n_bytes = sum(map(Storage(spark).size, locations))
+        return replace(self, task_bytes=balanced_task_bytes(spark, n_bytes))
 
     def target(self, spark: SparkSession, table: TableSpec, schema: StructType) -> Target:
         """Where and how the request stores a table whose rows have this schema."""

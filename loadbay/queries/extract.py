@@ -55,15 +55,21 @@ def raw_folders(spark: SparkSession, extract: str, tables: TableSet) -> Iterator
         yield prefix
 
 
-def new_request(spark: SparkSession, input_prefix: str, tables: TableSet, **options) -> LoadRequest:
-    """A request to load the tables, all at once, into a new folder that also gets the report."""
+def new_request(
+    spark: SparkSession, input_prefix: str, table_set: TableSet, *, fewest_files: bool = False, **options
+) -> LoadRequest:
+    """A request to load the tables, all at once, into a new folder that also gets the report.
+
+    It is balanced for speed, unless ``fewest_files`` asks for the default layout of one file per date.
+    """
     folder = work_folder(spark, "load")
-    options = {"table_set": tables, "concurrency": len(tables), **options}
-    return LoadRequest(input_prefix, join_path(folder, "tables"), join_path(folder, "report.txt"), **options)
+    options = {"table_set": table_set, "concurrency": len(table_set), **options}
+    request = LoadRequest(input_prefix, join_path(folder, "tables"), join_path(folder, "report.txt"), **options)
+    return request if fewest_files else request.balanced(spark)
 
 
 def load_raw(spark: SparkSession, extract: str, tables: TableSet, **options) -> LoadReport:
-    """Load raw tables of the extract from text files. The options are those of :class:`LoadRequest`."""
+    """Load raw tables of the extract from text files. The options are those of :func:`new_request`."""
     with raw_folders(spark, extract, tables) as input_prefix:
         return load_dataset(spark, new_request(spark, input_prefix, tables, **options))
 

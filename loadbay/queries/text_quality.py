@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators.encoding import decode_lines
 from loadbay.operators.json_drift import json_field_kinds
-from loadbay.operators.layout import Layout
+from loadbay.operators.layout import PLAIN_COPY
 from loadbay.operators.text_quality import parse_losses
 from loadbay.plans.screening import load_accepted_files, load_sound_records
 from loadbay.queries.extract import RAW_BASE, new_table, read_input
@@ -34,7 +34,7 @@ def load_mixed_encoding(spark: SparkSession, extract: str) -> DataFrame:
     """Load addresses from files of mixed encodings with their accents intact. Returns the loaded rows."""
     table = RAW_BASE["customer_address"]
     lines = decode_lines(read_input(spark, extract, "raw_address_bytes"), "line_bytes")
-    return new_table(parse_lines(lines, table.schema), table.name, Layout()).read()
+    return new_table(parse_lines(lines, table.schema), table.name, PLAIN_COPY).read()
 
 
 DECODED_ADDRESSES_SQL = f"""

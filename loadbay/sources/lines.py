@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.frames import labelled, union_all
 from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank, parse_record
+from loadbay.session import scoped_settings
 from loadbay.sources.tables import declared_columns
 from loadbay.storage import Storage, join_path, materialize
 from loadbay.tables import TableSet, TableSpec
@@ -111,7 +112,9 @@ def restore_table_folders(archive: DataFrame, tables: TableSet, prefix: str) ->
         return
 
     position = F.array_position(F.lit(tables.names), F.col("table_name"))
-    with storage.scratch_folder(prefix, "_restoring") as scratch:
+    # With one open file per table, a task need not sort its lines by table first.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}
+    with storage.scratch_folder(prefix, "_restoring") as scratch, scoped_settings(archive.sparkSession, unsorted):
         lines.select(position.alias("table"), "line").write.mode("append").partitionBy("table").text(scratch)
         for number, name in enumerate(tables.names, start=1):
             written = join_path(scratch, f"table={number}")

@@ -32,7 +32,8 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     runs = (
         reports.withColumn("report_text", F.concat(F.lit("\n"), text, F.lit("\n")))
         .where(text.rlike(_whole_line(_SETTINGS_HEADING)))
-        .groupBy(text)
+        # All reports start alike. With a hash in front, sorting them seldom has to compare their texts.
+        .groupBy(F.xxhash64(text), text)
         .agg(F.min("report_key").alias("key"))
     )
 

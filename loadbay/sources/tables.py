@@ -14,6 +14,7 @@ from loadbay.frames import quoted
 from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank
 from loadbay.functions.escaping import unescape_text
 from loadbay.functions.json_lines import is_valid_json
+from loadbay.jvm import schema_of_json_lines
 from loadbay.tables.spec import TableSpec, decimals_as_doubles
 
 # With an inferred schema, lines that are not valid JSON are kept in this column, as they are by Spark's own reader.
@@ -115,10 +116,7 @@ def infer_json_schema(spark: SparkSession, path: str) -> StructType:
     line = F.col("value")
     lines = spark.read.text(path).where(~is_blank(line))
     shapes = lines.select(F.when(is_valid_json(line), F.regexp_replace(line, r'""(?!\s*:)', '"x"')).otherwise("?"))
-    # Only the JVM's reader takes a column of strings; Python's would send every line through a Python worker.
-    strings = getattr(shapes._jdf, "as")(getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
-    reader = spark._jsparkSession.read().option("columnNameOfCorruptRecord", UNREADABLE_LINE)
-    inferred = DataFrame(reader.json(strings), spark).schema
+    inferred = schema_of_json_lines(shapes, UNREADABLE_LINE)
     return StructType([*inferred, *[field for field in lines.schema[1:] if field.name not in inferred.names]])
 
 

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import InvalidRequestError
+from loadbay.jvm import hadoop_path_class, hadoop_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,8 +30,8 @@ class Storage:
     """File system calls made with the session's own Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path_class = hadoop_path_class(spark)
+        self._settings = hadoop_settings(spark)
 
     def _resolve(self, path: str):
         hadoop_path = self._path_class(path)

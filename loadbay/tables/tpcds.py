@@ -22,6 +22,17 @@ from pyspark.sql.types import (
 
 from loadbay.tables.spec import TableSet, TableSpec
 
+# The fact tables, and the date key that each is partitioned by.
+DATE_KEYS = {
+    "catalog_returns": "cr_returned_date_sk",
+    "catalog_sales": "cs_sold_date_sk",
+    "inventory": "inv_date_sk",
+    "store_returns": "sr_returned_date_sk",
+    "store_sales": "ss_sold_date_sk",
+    "web_returns": "wr_returned_date_sk",
+    "web_sales": "ws_sold_date_sk",
+}
+
 _Columns = list[tuple[str, DataType]]
 
 
@@ -65,13 +76,7 @@ def _staged_return_amounts(credit: str) -> _Columns:
 
 def _table(name: str, prefix: str, *groups: _Columns) -> TableSpec:
     fields = [StructField(prefix + column, data_type) for group in groups for column, data_type in group]
-    return TableSpec(name, StructType(fields))
-
-
-def _fact(name: str, prefix: str, *groups: _Columns) -> TableSpec:
-    """A fact starts with its date key and is partitioned by it."""
-    schema = _table(name, prefix, *groups).schema
-    return TableSpec(name, schema, partition_key=schema.names[0])
+    return TableSpec(name, StructType(fields), partition_key=DATE_KEYS.get(name))
 
 
 _VALIDITY = _dates("rec_start_date rec_end_date")
@@ -177,34 +182,34 @@ _DIMENSIONS = (
 )
 
 _FACTS = (
-    _fact(
+    _table(
         "catalog_returns", "cr_",
         _keys("returned_date returned_time item"), _party("refunded_"), _party("returning_"),
         _keys("call_center catalog_page ship_mode warehouse reason"), _longs("order_number"),
         _return_amounts("return_amount", "store_credit"),
     ),
-    _fact(
+    _table(
         "catalog_sales", "cs_",
         _keys("sold_date sold_time ship_date"), _party("bill_"), _party("ship_"),
         _keys("call_center catalog_page ship_mode warehouse item promo"), _longs("order_number"), _SHIPPED_PRICING,
     ),
-    _fact("inventory", "inv_", _keys("date item warehouse"), _ints("quantity_on_hand")),
-    _fact(
+    _table("inventory", "inv_", _keys("date item warehouse"), _ints("quantity_on_hand")),
+    _table(
         "store_returns", "sr_",
         _keys("returned_date return_time item"), _party(), _keys("store reason"), _longs("ticket_number"),
         _return_amounts("return_amt", "store_credit"),
     ),
-    _fact(
+    _table(
         "store_sales", "ss_",
         _keys("sold_date sold_time item"), _party(), _keys("store promo"), _longs("ticket_number"),
         _PRICING, _money("net_paid net_paid_inc_tax net_profit"),
     ),
-    _fact(
+    _table(
         "web_returns", "wr_",
         _keys("returned_date returned_time item"), _party("refunded_"), _party("returning_"),
         _keys("web_page reason"), _longs("order_number"), _return_amounts("return_amt", "account_credit"),
     ),
-    _fact(
+    _table(
         "web_sales", "ws_",
         _keys("sold_date sold_time ship_date item"), _party("bill_"), _party("ship_"),
         _keys("web_page web_site ship_mode warehouse promo"), _longs("order_number"), _SHIPPED_PRICING,
