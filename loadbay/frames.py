@@ -46,15 +46,6 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and other sources that the rows are computed from. No job runs.
-
-    A source that Spark cannot size counts as enormous.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-
-
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A narrow lookup marked for broadcast once it has proved small, and otherwise left to a shuffle join.
 

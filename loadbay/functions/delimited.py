@@ -30,7 +30,8 @@ class Dialect:
     """How a table is written as text. The default is the raw format of a bulk load: ``1|one|``.
 
     ``closed`` says that the last field is followed by a delimiter too. ``escaped`` selects the lossless
-    form of :mod:`loadbay.functions.escaping`, which can carry any string.
+    form of :mod:`loadbay.functions.escaping`, which can carry any string. With a ``fallback_encoding``, every
+    line that is not valid UTF-8 is read in that character set.
     """
 
     delimiter: str = "|"
@@ -38,11 +39,14 @@ class Dialect:
     closed: bool = True
     encoding: str = "UTF-8"
     escaped: bool = False
+    fallback_encoding: str | None = None
 
     def __post_init__(self) -> None:
         reserved = r'[\r\n"\\%0-9A-Z]' if self.escaped else r'[\r\n"\\]'
         if not self.delimiter or re.search(reserved, self.delimiter):
             raise InvalidRequestError(f"{self.delimiter!r} cannot be the delimiter")
+        if self.fallback_encoding and (self.header or self.encoding.upper() != "UTF-8"):
+            raise InvalidRequestError("a fallback encoding is for headerless text that should have been UTF-8")
 
     @property
     def field_options(self) -> dict[str, str]:

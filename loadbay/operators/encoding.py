@@ -22,3 +22,25 @@ def decode_lines(lines: DataFrame, source: str = "line", fallback_charset: str =
     others = [name for name in lines.columns if name not in (source, "was_utf8")]
     with scoped_settings(lines.sparkSession, {"spark.sql.legacy.javaCharsets": "true"}):
         return lines.select(*others, was_utf8.alias("was_utf8"), line.alias("line"))
+
+
+def encodings_per_file(lines: DataFrame, source: str = "line") -> DataFrame:
+    """Per ``file_name``: how many lines are ``n_ascii``, other ``n_utf8`` or ``n_invalid``, and the file's ``verdict``.
+
+    Any UTF-8 reader can take an 'ascii' or 'utf8' file. A 'legacy' file has no line that needs UTF-8, and
+    can be read whole in its old character set. A 'mixed' one has to be repaired line by line.
+    """
+    text = F.col(source).cast("string")
+    kind = F.when(~F.is_valid_utf8(text), "invalid").when(F.length(text) < F.octet_length(text), "utf8")
+    verdict = (
+        F.when((F.col("n_utf8") > 0) & (F.col("n_invalid") > 0), "mixed")
+        .when(F.col("n_invalid") > 0, "legacy")
+        .when(F.col("n_utf8") > 0, "utf8")
+        .otherwise("ascii")
+    )
+    return (
+        lines.select("file_name", kind.otherwise("ascii").alias("kind"))
+        .groupBy("file_name")
+        .agg(*[F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in ("ascii", "utf8", "invalid")])
+        .withColumn("verdict", verdict)
+    )

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.frames import has_key_in, labelled, list_keys, quoted, union_all
+from loadbay.functions.hashing import row_hash
+from loadbay.operators.totals import control_totals
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -80,3 +82,24 @@ def reconcile(source: DataFrame, target: DataFrame, partition_key: str) -> DataF
         )
         .withColumn("status", status)
     )
+
+
+def compare_fingerprints(source: DataFrame, target: DataFrame, partition_key: str | None = None) -> DataFrame:
+    """Per ``partition``, the key as text: ``n_source``, ``n_target`` and whether the rows are the same (``matches``).
+
+    A fingerprint is the exact sum of the rows' hashes. It ignores order, counts repeats, and misses a
+    difference with a chance of one in 2**64. Unlike :func:`reconcile`, this shuffles no rows, and so
+    suits whole tables; it shows where they differ, but not by how much.
+    """
+    partition = F.lit(None) if partition_key is None else F.col(quoted(partition_key))
+    hashed = [partition.alias("partition"), row_hash(source.schema).alias("hash")]
+    sides = labelled(source.select(*hashed), side=1).unionByName(labelled(target.select(*hashed), side=-1))
+    return (
+        control_totals(sides, ["partition", "side"], sides.select("hash").schema)
+        .groupBy(F.col("partition").cast("string"))
+        .agg(
+            F.expr("sum(IF(side = 1, n_rows, 0))").alias("n_source"),
+            F.expr("sum(IF(side = 1, 0, n_rows))").alias("n_target"),
+            F.expr("sum(side * n_rows) = 0 AND sum(side * total) = 0").alias("matches"),
+        )
+    )

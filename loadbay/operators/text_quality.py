@@ -6,7 +6,6 @@ Lines of tables outside the given set are skipped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +25,8 @@ from loadbay.functions.delimited import (
     split_fields,
 )
 from loadbay.operators.totals import per_table
-from loadbay.sources.lines import table_lines
-from loadbay.sources.tables import declared_columns
+from loadbay.sources.delimited import declared_columns
+from loadbay.sources.lines import for_own_table, is_line_of, table_lines
 from loadbay.tables import TableSet, TableSpec
 
 
@@ -49,34 +48,27 @@ def find_faults(archive: DataFrame, tables: TableSet, dialect: Dialect = RAW_TEX
     """
     line = F.col("line")
     records = {table.name: f"record_{number}" for number, table in enumerate(tables)}
-    parsed = {records[table.name]: F.when(_is_of(table), parse_record(line, table.schema, dialect)) for table in tables}
+    parsed = {
+        records[table.name]: F.when(is_line_of(table), parse_record(line, table.schema, dialect)) for table in tables
+    }
     unsound = (
         archive.where(F.col("table_name").isin(tables.names) & ~is_blank(line))
-        .where(_for_own_table(tables, lambda table: ~is_sound(line, table.schema, dialect)))
+        .where(for_own_table(tables, lambda table: ~is_sound(line, table.schema, dialect)))
         .withColumns({"fields": split_fields(line, dialect), **parsed})
     )
 
-    n_columns = _for_own_table(tables, lambda table: F.lit(len(table.schema)))
+    n_columns = for_own_table(tables, lambda table: F.lit(len(table.schema)))
     n_pieces = n_columns + int(dialect.closed)
     fault = (
         F.when(F.size("fields") < n_pieces, "short")
         .when((F.size("fields") > n_pieces) | (F.get("fields", n_columns) != ""), "long")
         .otherwise("bad_field")
     )
-    first_bad = _for_own_table(tables, lambda table: _first_bad_column(table, records[table.name]))
+    first_bad = for_own_table(tables, lambda table: _first_bad_column(table, records[table.name]))
     column_name = F.when(F.col("fault") == "bad_field", first_bad).alias("column_name")
     return unsound.withColumn("fault", fault).select("table_name", "file_name", "line_no", "line", "fault", column_name)
 
 
-def _is_of(table: TableSpec) -> Column:
-    return F.col("table_name") == table.name
-
-
-def _for_own_table(tables: TableSet, expression: Callable[[TableSpec], Column]) -> Column:
-    """For every line, the expression of the table that it belongs to. The others are not evaluated."""
-    return F.coalesce(*[F.when(_is_of(table), expression(table)) for table in tables])
-
-
 def _first_bad_column(table: TableSpec, record: str) -> Column:
     branches = [
         f"WHEN {_is_bad(position, field, record)} THEN {sql_string(field.name)}"
@@ -94,7 +86,7 @@ def judge_files(
     """
     line = F.col("line")
     is_record = ~is_blank(line)
-    sound = _for_own_table(tables, lambda table: is_sound(line, table.schema, dialect))
+    sound = for_own_table(tables, lambda table: is_sound(line, table.schema, dialect))
     # A decimal, so that a file exactly at the limit is not at the mercy of binary rounding.
     limit = F.lit(Decimal(str(max_unsound_share)))
     return (

@@ -28,6 +28,21 @@ def gpu_speedups(timings: DataFrame) -> DataFrame:
     )
 
 
+def stalled_timings(timings: DataFrame, factor: float = 3.0) -> DataFrame:
+    """The timings of more than ``factor`` times their ``usual_seconds``, with that ``slowdown``.
+
+    What is usual is the median for the table among runs of the same format, cluster size and use of GPUs.
+    """
+    peers = [*_LIKE_RUNS, "gpu"]
+    usual = exact_median(timings, peers, "seconds").selectExpr(*peers, "median AS usual_seconds")
+    return (
+        timings.join(usual, peers)
+        .where(F.col("seconds") > F.col("usual_seconds") * factor)
+        .select("report_key", *peers, "seconds", "usual_seconds")
+        .withColumn("slowdown", F.try_divide("seconds", "usual_seconds"))
+    )
+
+
 def fit_load_times(timings: DataFrame) -> DataFrame:
     """Per table, the least-squares fit of ``ln(seconds) = intercept + cores_exponent * ln(cores) + gpu_effect * gpu``.
 

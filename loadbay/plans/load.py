@@ -15,7 +15,7 @@ from loadbay.formats import require_connector
 from loadbay.plans.report import LoadedTable, LoadReport
 from loadbay.plans.request import LoadRequest
 from loadbay.session import run_concurrently
-from loadbay.sinks.catalog import create_database
+from loadbay.sinks.catalog import analyze_table, create_database
 from loadbay.storage import Storage
 from loadbay.tables import TableSpec
 
@@ -38,6 +38,8 @@ def load_table(spark: SparkSession, request: LoadRequest, table: TableSpec) -> L
     rows = request.read(spark, table)
     target = request.target(spark, table, rows.schema)
     n_rows = target.write(rows, request.mode)
+    if request.analyze and n_rows:
+        analyze_table(spark, target.location)
     seconds = time.perf_counter() - started
     log.info("wrote %d rows of %s to %s in %.2f s", n_rows, table.name, target.location, seconds)
     return LoadedTable(table.name, target, n_rows, seconds)

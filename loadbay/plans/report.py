@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadbay.frames import local_frame
+from loadbay.session import run_concurrently
 from loadbay.sinks import FileTable, Target
 from loadbay.storage import Storage, join_path
 
@@ -83,8 +84,8 @@ class LoadReport:
         return f"{end:%m%d%H%M%S}{end.microsecond // 100_000}"
 
     def read_back(self) -> dict[str, DataFrame]:
-        """Every loaded table by name, read from its target."""
-        return {table.name: table.target.read() for table in self.tables}
+        """Every loaded table by name, read from its target. Their folders are listed side by side."""
+        return dict(run_concurrently(self.spark, lambda table: (table.name, table.target.read()), self.tables))
 
     def audit(self) -> DataFrame:
         """One row per table, with the figures of the whole run repeated in each."""

@@ -49,6 +49,7 @@ class LoadRequest:
             'managed'. By default, 'managed' for Iceberg and Delta and 'path' otherwise.
         database: The database of external and managed tables. It is created if it is absent.
         iceberg_file_format: The format of an Iceberg table's data files: 'parquet', 'orc' or 'avro'.
+        analyze: Store statistics of external and managed tables in the catalog, as part of their load time.
         task_bytes: About how much of one date a single task writes before the date gets several files.
         max_file_rows: An exact limit on the rows of a file. It costs an extra pass over each fact's date key.
         concurrency: How many tables are loaded at once. With 1, each table is timed on an otherwise idle cluster.
@@ -72,6 +73,7 @@ class LoadRequest:
     target_kind: str | None = None
     database: str = "default"
     iceberg_file_format: str = "parquet"
+    analyze: bool = False
     task_bytes: int = BULK_TASK_BYTES
     max_file_rows: int | None = None
     concurrency: int = 1
@@ -85,6 +87,8 @@ class LoadRequest:
             raise InvalidRequestError("the output prefix must not be empty")
         if self.output_format == "iceberg" and self.kind != "managed":
             raise InvalidRequestError("an Iceberg table is always managed by its catalog")
+        if self.analyze and self.kind == "path":
+            raise InvalidRequestError("only external and managed tables have a catalog entry to keep statistics in")
         undeclared = [table.name for table in self.chosen_tables if table.schema is None]
         if undeclared and self.input_format == "csv":
             raise InvalidRequestError(f"delimited text needs a declared schema for: {', '.join(undeclared)}")

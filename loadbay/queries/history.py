@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators.layout import PLAIN_COPY
-from loadbay.operators.timings import fit_load_times, gpu_speedups
+from loadbay.operators.timings import fit_load_times, gpu_speedups, stalled_timings
 from loadbay.queries.extract import new_table, read_input
 from loadbay.sources.reports import parse_reports
 
@@ -53,6 +53,19 @@ GPU_SPEEDUPS_SQL = f"""
     GROUP BY table_name, output_format, cores"""
 
 
+def stalled_load_check(spark: SparkSession, extract: str) -> DataFrame:
+    """The tables of earlier runs that took over three times as long as is usual on a cluster like theirs."""
+    return stalled_timings(report_history_import(spark, extract))
+
+
+STALLED_TIMINGS_SQL = f"""
+    SELECT report_key, table_name, output_format, cores, gpu, seconds,
+           median(seconds) OVER (PARTITION BY table_name, output_format, cores, gpu) AS usual_seconds,
+           seconds / nullif(usual_seconds, 0) AS slowdown
+    FROM ({TIMINGS_SQL}) WHERE output_format IS NOT NULL AND cores IS NOT NULL
+    QUALIFY seconds > 3 * usual_seconds"""
+
+
 def load_time_model(spark: SparkSession, extract: str) -> DataFrame:
     """How each table's load time depends on cores and GPUs, for sizing the next cluster."""
     return fit_load_times(parse_reports(read_input(spark, extract, "load_reports")))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.formats import FILE_FORMATS
-from loadbay.frames import input_bytes, labelled, union_all
+from loadbay.frames import labelled, local_frame, union_all
 from loadbay.functions.delimited import LOSSLESS_TEXT
+from loadbay.jvm import input_bytes
 from loadbay.operators.layout import PLAIN_COPY, Layout
 from loadbay.operators.totals import control_totals
 from loadbay.queries.extract import BY_STOCK_DATE, RAW_BASE, STORE_SALES, new_table, raw_folders, read_input
@@ -44,10 +45,14 @@ def format_matrix(spark: SparkSession, extract: str) -> DataFrame:
             location = join_path(raw_prefix, table.name) if source == "csv" else outputs["csv", source].location
             rows = read_table(spark, location, table, source)
             outputs[formats] = new_table(rows, table.name, PLAIN_COPY, format=destination)
-            return labelled(control_totals(outputs[formats].read()), input_format=source, output_format=destination)
+            return labelled(outputs[formats].read(), input_format=source, output_format=destination)
 
-        from_text = run_concurrently(spark, convert, product(["csv"], FILE_FORMATS))
-        return union_all(from_text + run_concurrently(spark, convert, product(FILE_FORMATS, FILE_FORMATS)))
+        read_back = run_concurrently(spark, convert, product(["csv"], FILE_FORMATS))
+        read_back += run_concurrently(spark, convert, product(FILE_FORMATS, FILE_FORMATS))
+
+    pairs = local_frame(spark, outputs, "input_format string, output_format string")
+    totals = control_totals(union_all(read_back), pairs.columns, table.schema)
+    return pairs.join(totals, pairs.columns, "left").fillna(0)
 
 
 TOTALS_PER_FORMAT_PAIR_SQL = f"""

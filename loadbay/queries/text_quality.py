@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.operators.encoding import decode_lines
+from loadbay.operators.encoding import decode_lines, encodings_per_file
 from loadbay.operators.json_drift import json_field_kinds
 from loadbay.operators.layout import PLAIN_COPY
+from loadbay.operators.resends import resent_records
 from loadbay.operators.text_quality import parse_losses
+from loadbay.operators.widening import lossless_types
 from loadbay.plans.screening import load_accepted_files, load_sound_records
-from loadbay.queries.extract import RAW_BASE, new_table, read_input
+from loadbay.queries.extract import RAW_BASE, RAW_REFRESH, new_table, read_input
 from loadbay.queries.sql_parts import IS_RECORD, records_sql, split_lines_sql, union_all_sql, value_sql, values_sql
-from loadbay.sources.lines import parse_lines, restore_files
+from loadbay.sources.delimited import parse_lines
+from loadbay.sources.lines import restore_files
 from loadbay.storage import work_folder
 from loadbay.tables import TableSpec
 
@@ -30,6 +33,20 @@ DECODED_ADDRESS_LINES_SQL = """
     FROM (SELECT *, try(decode(line_bytes)) AS as_utf8 FROM raw_address_bytes)"""
 
 
+def encoding_census(spark: SparkSession, extract: str) -> DataFrame:
+    """Which address files a reader that is limited to UTF-8 can take as they are, and which need repair first."""
+    return encodings_per_file(read_input(spark, extract, "raw_address_bytes"), "line_bytes")
+
+
+ENCODINGS_PER_FILE_SQL = f"""
+    SELECT file_name, count(*) FILTER (is_ascii) AS n_ascii, count(*) FILTER (was_utf8 AND NOT is_ascii) AS n_utf8,
+           count(*) FILTER (NOT was_utf8) AS n_invalid,
+           CASE WHEN bool_and(is_ascii) THEN 'ascii' WHEN bool_and(was_utf8) THEN 'utf8'
+                WHEN n_utf8 = 0 THEN 'legacy' ELSE 'mixed' END AS verdict
+    FROM (SELECT *, regexp_full_match(line, '[[:ascii:]]*') AS is_ascii FROM ({DECODED_ADDRESS_LINES_SQL}))
+    GROUP BY file_name"""
+
+
 def load_mixed_encoding(spark: SparkSession, extract: str) -> DataFrame:
     """Load addresses from files of mixed encodings with their accents intact. Returns the loaded rows."""
     table = RAW_BASE["customer_address"]
@@ -99,6 +116,51 @@ PARSE_LOSSES_SQL = union_all_sql(
 )
 
 
+def widen_column_types(spark: SparkSession, extract: str) -> DataFrame:
+    """The base set's columns that are too narrow for some of their numbers, and the types that would hold them."""
+    return lossless_types(read_input(spark, extract, "raw_base_lines"), RAW_BASE)
+
+
+_DECLARED_FIELDS_SQL = union_all_sql(
+    f"""SELECT table_name, unnest({table.schema.names}) AS column_name, unnest(fields) AS written,
+               unnest({[field.dataType.simpleString() for field in table.schema]}) AS declared_type
+        FROM {records_sql(table)}"""
+    for table in RAW_BASE
+)
+LOSSLESS_TYPES_SQL = rf"""
+    WITH numbers AS (
+        SELECT *, length(ltrim(split_part(written, '.', 1), '+-0')) AS digits,
+               length(rtrim(split_part(written, '.', 2), '0')) AS places,
+               CASE WHEN NOT contains(written, '.') THEN TRY_CAST(written AS BIGINT) END AS whole
+        FROM ({_DECLARED_FIELDS_SQL}) WHERE regexp_full_match(written, '[+-]?[0-9]+(\.[0-9]+)?')),
+    room(declared_type, max_digits, max_places) AS (
+        VALUES ('int', 10, 0), ('bigint', 19, 0), ('decimal(7,2)', 5, 2), ('decimal(5,2)', 3, 2)),
+    needs AS (
+        SELECT table_name, column_name, declared_type, count(*) AS n_misfits, count(whole) AS n_whole,
+               max(greatest(digits, max_digits)) AS digits, max(greatest(places, max_places)) AS places
+        FROM numbers JOIN room USING (declared_type)
+        WHERE digits > max_digits OR places > max_places OR (declared_type = 'bigint' AND whole IS NULL)
+              OR (declared_type = 'int' AND TRY_CAST(whole AS INTEGER) IS NULL)
+        GROUP BY ALL)
+    SELECT table_name, column_name, declared_type,
+           CASE WHEN declared_type = 'int' AND n_whole = n_misfits THEN 'bigint' WHEN digits + places > 38 THEN 'string'
+                ELSE concat('decimal(', digits + places, ',', places, ')') END AS lossless_type, n_misfits
+    FROM needs"""
+
+
+def resent_file_check(spark: SparkSession, extract: str) -> DataFrame:
+    """For each refresh file, how many of its records an earlier file had delivered already."""
+    archive = read_input(spark, extract, "raw_refresh_lines")
+    return resent_records(archive.where(archive.table_name.isin(RAW_REFRESH.names)))
+
+
+RESENT_RECORDS_SQL = f"""
+    SELECT table_name, file_name, count(*) AS n_records, count(*) FILTER (file_name != first_file) AS n_resent
+    FROM (SELECT *, first(file_name) OVER (PARTITION BY table_name, line ORDER BY arrived_at, file_name) AS first_file
+          FROM raw_refresh_lines WHERE table_name IN {tuple(RAW_REFRESH.names)} AND {IS_RECORD})
+    GROUP BY table_name, file_name"""
+
+
 def json_schema_drift(spark: SparkSession, extract: str) -> DataFrame:
     """For each field and kind of value in the web sales files, how many lines and files have it, and which first."""
     return json_field_kinds(read_input(spark, extract, "raw_web_sales_json"))

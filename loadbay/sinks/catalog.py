@@ -9,6 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from loadbay.errors import InvalidRequestError, TargetExistsError
 from loadbay.formats import FILE_FORMATS, check_output, source_name
@@ -78,6 +79,14 @@ def catalog_tables(spark: SparkSession, database: str, names: Iterable[str]) ->
     return TableSet(database, tuple(map(spec, names)))
 
 
+def analyze_table(spark: SparkSession, identifier: str) -> None:
+    """Store a table's size and column statistics in the catalog, for the planner of later queries. One scan."""
+    plain = (NumericType, StringType, BooleanType, DateType, TimestampType, TimestampNTZType)
+    columns = [quoted(field.name) for field in spark.table(identifier).schema if isinstance(field.dataType, plain)]
+    for_columns = f"FOR COLUMNS {', '.join(columns)}" if columns else ""
+    spark.sql(f"ANALYZE TABLE {identifier} COMPUTE STATISTICS {for_columns}")
+
+
 def register_folder(files: FileTable, identifier: str) -> None:
     """Make a folder queryable by name as an external table, without copying or rewriting a file.
 

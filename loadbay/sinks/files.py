@@ -7,10 +7,13 @@ table at a time. Existing files are only ever replaced through Spark's own overw
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.errors import InvalidRequestError, PendingRewriteError
@@ -22,6 +25,7 @@ from loadbay.storage import Storage, join_path, materialize, shared_scratch
 from loadbay.tables import TableSpec
 
 _REWRITE_NOTE = "_rewrite.json"
+_MOVES_AT_ONCE = 8
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -48,8 +52,8 @@ class FileTable(Target):
         Storage(self.spark).make_folder(self.location)
 
     def has_data(self) -> bool:
-        """Whether the folder holds a data file or a partition."""
-        return any("=" in name or not _is_hidden(name) for name in Storage(self.spark).children(self.location))
+        """Whether the table has a data file."""
+        return any(_data_files(Storage(self.spark), self.location))
 
     def _scan(self) -> DataFrame:
         reader = self.spark.read.format(source_name(self.format))
@@ -59,6 +63,7 @@ class FileTable(Target):
     def _save(self, arranged: DataFrame, mode: str) -> None:
         if mode == "append":
             self._refuse_if_rewrite_pending()
+            self._refuse_if_stored_differently()
         self._writer(arranged, mode).save(self.location)
 
     def list_files(self) -> DataFrame:
@@ -146,14 +151,13 @@ class FileTable(Target):
         """Move the data files of a staged table with the same layout into this table's folders."""
         storage = Storage(self.spark)
 
-        def adopt(source: str, destination: str, folder_levels: int) -> None:
-            for name in storage.children(source):
-                if folder_levels and "=" in name:
-                    adopt(join_path(source, name), join_path(destination, name), folder_levels - 1)
-                elif not _is_hidden(name):
-                    storage.move(join_path(source, name), join_path(destination, name_prefix + name))
+        def adopt(file: tuple[str, ...]) -> None:
+            *folders, name = file
+            storage.move(join_path(staged, *file), join_path(self.location, *folders, name_prefix + name))
 
-        adopt(staged, self.location, len(self.layout.partition_by))
+        # On an object store a move is a copy, and worth doing side by side.
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(adopt, _data_files(storage, staged)))
 
     @property
     def _rewrite_note(self) -> str:
@@ -169,10 +173,29 @@ class FileTable(Target):
         if Storage(self.spark).read_note(self._rewrite_note):
             raise PendingRewriteError(f"{self.location} has an unfinished merge or compaction; run it again first")
 
+    def _refuse_if_stored_differently(self) -> None:
+        """Spark appends anything to a plain folder, and only a later reader finds the mixture unreadable."""
+        sample = None if self.format == "delta" else next(_data_files(Storage(self.spark), self.location), None)
+        if sample is None:
+            return
+        keys = tuple(unquote(folder.partition("=")[0]) for folder in sample[:-1])
+        if keys != self.layout.partition_by:
+            raise InvalidRequestError(f"{self.location} is partitioned by {keys}, not by {self.layout.partition_by}")
+        if other_formats := set(sample[-1].split(".")[1:]) & set(FILE_FORMATS) - {self.format}:
+            raise InvalidRequestError(f"{self.location} holds {other_formats.pop()} files, not {self.format}")
+        if self.format != "json":
+            stored = self.spark.read.format(source_name(self.format)).load(join_path(self.location, *sample))
+            self.conform(stored.withColumns({key: F.lit(None).cast(self.schema[key].dataType) for key in keys}))
+
     def _require_plain_files(self) -> None:
         if self.format not in FILE_FORMATS:
             raise InvalidRequestError(f"the files of a {self.format} table belong to its connector")
 
 
-def _is_hidden(name: str) -> bool:
-    return name.startswith(("_", "."))
+def _data_files(storage: Storage, folder: str) -> Iterator[tuple[str, ...]]:
+    """The data files of a table, each as its partition folders and its name. Folders are listed only when reached."""
+    for name in storage.children(folder):
+        if "=" in name:
+            yield from ((name, *rest) for rest in _data_files(storage, join_path(folder, name)))
+        elif not name.startswith(("_", ".")):
+            yield (name,)

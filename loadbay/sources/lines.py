@@ -7,14 +7,15 @@ folders of text into that form, types the lines, and restores an archive to fold
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loadbay.frames import labelled, union_all
-from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank, parse_record
+from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank
 from loadbay.session import scoped_settings
-from loadbay.sources.tables import declared_columns
+from loadbay.sources.delimited import parse_lines
 from loadbay.storage import Storage, join_path, materialize
 from loadbay.tables import TableSet, TableSpec
 
@@ -22,25 +23,26 @@ from loadbay.tables import TableSet, TableSpec
 LINES_PER_PIECE = 250_000
 
 
-def table_lines(archive: DataFrame, table: TableSpec) -> DataFrame:
-    """The lines of one table that are records, that is, not blank."""
-    return archive.where((F.col("table_name") == table.name) & ~is_blank(F.col("line")))
+def is_line_of(table: TableSpec) -> Column:
+    """Whether a line of the archive belongs to the table."""
+    return F.col("table_name") == table.name
 
 
-def parse_lines(
-    lines: DataFrame, schema: StructType, dialect: Dialect = RAW_TEXT, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """One typed row per line that is not blank, with the ``keep`` columns in front."""
-    line = F.col("line")
-    parsed = lines.where(~is_blank(line)).select(*keep, parse_record(line, schema, dialect).alias("_record"))
-    return declared_columns(parsed.select(*keep, "_record.*"), schema, dialect, keep)
+def for_own_table(tables: TableSet, expression: Callable[[TableSpec], Column]) -> Column:
+    """For every line, the expression of its own table, so that one pass can serve them all. Null for other tables."""
+    return F.coalesce(*[F.when(is_line_of(table), expression(table)) for table in tables])
+
+
+def table_lines(archive: DataFrame, table: TableSpec) -> DataFrame:
+    """The lines of one table that are records, that is, not blank."""
+    return archive.where(is_line_of(table) & ~is_blank(F.col("line")))
 
 
 def table_records(
     archive: DataFrame, table: TableSpec, dialect: Dialect = RAW_TEXT, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One table's records, typed, with the ``keep`` columns of the archive in front."""
-    return parse_lines(archive.where(F.col("table_name") == table.name), table.schema, dialect, keep)
+    return parse_lines(archive.where(is_line_of(table)), table.schema, dialect, keep)
 
 
 def list_raw_files(spark: SparkSession, input_prefix: str, tables: TableSet) -> DataFrame:

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loadbay.errors import InvalidRequestError
 from loadbay.formats import INPUT_FORMATS, check_choice, require_connector, source_name
 from loadbay.frames import quoted
-from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank
-from loadbay.functions.escaping import unescape_text
-from loadbay.functions.json_lines import is_valid_json
-from loadbay.jvm import schema_of_json_lines
+from loadbay.functions.delimited import RAW_TEXT, Dialect
+from loadbay.sources.delimited import read_delimited
+from loadbay.sources.json_lines import UNREADABLE_LINE, infer_json_schema, read_json_lines
 from loadbay.tables.spec import TableSpec, decimals_as_doubles
 
-# With an inferred schema, lines that are not valid JSON are kept in this column, as they are by Spark's own reader.
-UNREADABLE_LINE = "_corrupt_record"
-
 
 def read_table(
     spark: SparkSession,
@@ -56,70 +50,6 @@ def read_table(
     return cast_decimals_to_doubles(rows) if doubles else rows
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, dialect: Dialect = RAW_TEXT) -> DataFrame:
-    """Read a folder of delimited text. Blank lines are skipped, bad fields become null, and no line fails the read."""
-    return load_delimited(spark.read, path, schema, dialect)
-
-
-def load_delimited(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, dialect: Dialect
-) -> DataFrame:
-    """Apply the text rules to a batch or a stream reader."""
-    fields = reader.schema(dialect.line_schema(schema)).options(**dialect.file_options, mode="PERMISSIVE").csv(path)
-    return declared_columns(fields, schema, dialect)
-
-
-def declared_columns(fields: DataFrame, schema: StructType, dialect: Dialect, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The ``keep`` columns, then the schema's columns in order, with strings unescaped if the dialect asks for it."""
-    return fields.select(
-        *keep,
-        *[
-            unescape_text(F.col(quoted(field.name)), dialect.delimiter).alias(field.name)
-            if dialect.escaped and isinstance(field.dataType, StringType)
-            else quoted(field.name)
-            for field in schema
-        ],
-    )
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a folder of JSON Lines, inferring the schema from all lines if none is given.
-
-    Blank lines are skipped. A field that does not fit its type is null and leaves the others alone. A
-    line that is not valid JSON is a row of nulls, where Spark's own reader could keep its first fields
-    and make half a record look like a whole one.
-    """
-    if schema is None:
-        schema = infer_json_schema(spark, path)
-    line = F.col("value")
-    lines = spark.read.text(path).where(~is_blank(line))
-    from_folders = lines.columns[1:]
-    in_lines = StructType([field for field in schema if field.name not in (UNREADABLE_LINE, *from_folders)])
-
-    def column(field: StructField) -> Column:
-        if field.name == UNREADABLE_LINE:
-            return F.when(F.col("_record").isNull(), line).alias(field.name)
-        if field.name in from_folders:
-            return F.col(quoted(field.name)).cast(field.dataType)
-        return F.col(f"_record.{quoted(field.name)}")
-
-    record = F.from_json(F.when(is_valid_json(line), line), in_lines)
-    return lines.withColumn("_record", record).select(*map(column, schema))
-
-
-def infer_json_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema that fits every valid line of a folder: one distributed pass, without sampling.
-
-    Spark takes an empty string for a null when it infers, and would then lose it in a numeric column. So
-    empty strings are filled in for this pass, and invalid lines are replaced as a whole.
-    """
-    line = F.col("value")
-    lines = spark.read.text(path).where(~is_blank(line))
-    shapes = lines.select(F.when(is_valid_json(line), F.regexp_replace(line, r'""(?!\s*:)', '"x"')).otherwise("?"))
-    inferred = schema_of_json_lines(shapes, UNREADABLE_LINE)
-    return StructType([*inferred, *[field for field in lines.schema[1:] if field.name not in inferred.names]])
-
-
 def _with_partition_key(inferred: StructType, table: TableSpec) -> StructType:
     """JSON leaves nulls out, so a delivery may name its key nowhere, or nothing else. It is a table all the same."""
     fields = list(inferred)

@@ -18,7 +18,7 @@ from loadbay.functions.delimited import RAW_TEXT, Dialect
 from loadbay.plans.merge import merge_rows
 from loadbay.session import scoped_settings
 from loadbay.sinks import FileTable
-from loadbay.sources.tables import load_delimited
+from loadbay.sources.delimited import load_delimited
 from loadbay.storage import join_path
 
 
