@@ -11,6 +11,7 @@ from loadbay.plans.report import LoadReport
 from loadbay.plans.request import LoadRequest
 from loadbay.plans.resume import load_resumably
 from loadbay.plans.screening import load_accepted_files, load_sound_records
+from loadbay.plans.verify import verify_load
 from loadbay.sinks import ExternalTable, FileTable, ManagedTable, write_delimited
 from loadbay.sources import read_delimited, read_json_lines, read_table
 from loadbay.tables import BASE_TABLES, REFRESH_TABLES, TableSet, TableSpec
@@ -44,5 +45,6 @@ __all__ = [
     "read_delimited",
     "read_json_lines",
     "read_table",
+    "verify_load",
     "write_delimited",
 ]

@@ -7,13 +7,16 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.errors import LoadError
 from loadbay.formats import FILE_FORMATS, ICEBERG_CODECS, INPUT_FORMATS, OUTPUT_FORMATS, SAVE_MODES
 from loadbay.functions.delimited import Dialect
+from loadbay.operators.timings import fit_load_times, gpu_speedups, stalled_timings
 from loadbay.plans.compaction import compact_table
 from loadbay.plans.incremental import load_new_files
 from loadbay.plans.load import load_dataset
@@ -21,11 +24,14 @@ from loadbay.plans.merge import merge_rows
 from loadbay.plans.request import TARGET_KINDS, LoadRequest, default_target_kind
 from loadbay.plans.resume import load_resumably
 from loadbay.plans.screening import load_accepted_files, load_sound_records
+from loadbay.plans.verify import verify_load
 from loadbay.session import build_session
 from loadbay.sinks import FileTable, write_delimited
 from loadbay.sources import read_table
 from loadbay.sources.lines import list_raw_files, read_line_archive, read_raw_lines
-from loadbay.storage import join_path, shared_scratch
+from loadbay.sources.reports import parse_reports, read_report_files
+from loadbay.storage import join_path, materialize, shared_scratch
+from loadbay.streaming import append_stream, await_streams, stream_delimited
 from loadbay.tables import BASE_TABLES, REFRESH_TABLES, TableSet, TableSpec
 
 _TABLE_SETS = {tables.name: tables for tables in (BASE_TABLES, REFRESH_TABLES)}
@@ -45,7 +51,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    request = LoadRequest(
+    request = _load_request(options)
+    if options.balanced:
+        request = request.balanced(spark)
+    report = load_resumably(spark, request, options.journal) if options.journal else load_dataset(spark, request)
+    print(report.text())
+    if options.verify and (difference := verify_load(spark, request).where("NOT matches").first()):
+        raise LoadError(f"{difference.table_name} differs from its input, as in partition {difference.partition}")
+
+
+def _load_request(options: argparse.Namespace) -> LoadRequest:
+    text = {"header": options.header, "encoding": options.encoding, "fallback_encoding": options.fallback_encoding}
+    return LoadRequest(
         options.source,
         options.destination,
         options.report,
@@ -53,36 +70,49 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         table_set=_tables(options),
         input_format=options.input_format,
         input_suffix=options.suffix,
-        dialect=_dialect(options, header=options.header, encoding=options.encoding),
+        dialect=_dialect(options, **text),
         infer_json=options.infer_json,
         doubles=options.doubles,
         output_format=options.output_format,
         mode=options.mode,
         codec=options.codec,
-        target_kind=options.target_kind,
+        target_kind=_target_kind(options),
         database=options.database,
         iceberg_file_format=options.iceberg_files,
+        analyze=options.analyze,
         max_file_rows=options.max_file_rows,
         concurrency=options.concurrency,
     )
-    report = load_resumably(spark, request, options.journal) if options.journal else load_dataset(spark, request)
-    print(report.text())
+
+
+def _target_kind(options: argparse.Namespace) -> str:
+    """Whoever asks for the metastore wants the loaded folders registered in it."""
+    kind = default_target_kind(options.output_format)
+    return options.target_kind or ("external" if options.hive and kind == "path" else kind)
 
 
 def _load_new(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = _tables(options)
     files, lines = list_raw_files(spark, options.source, tables), read_raw_lines(spark, options.source, tables)
-    print(f"finished run {load_new_files(files, lines, tables, options.destination, options.ledger, _dialect(options))}")
+    run_no = load_new_files(files, lines, tables, options.destination, options.ledger, _dialect(options))
+    print(f"finished run {run_no}")
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    def start(table: TableSpec) -> StreamingQuery:
+        rows = stream_delimited(spark, join_path(options.source, table.name), table.schema, _dialect(options))
+        target = FileTable.under(spark, options.destination, table)
+        return append_stream(rows, target, join_path(options.progress, table.name), options.every)
+
+    await_streams([start(table) for table in _tables(options)])
 
 
 def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
-    tables, how = _tables(options), {"dialect": _dialect(options), "mode": options.mode}
+    tables = _tables(options)
+    job = load_sound_records if options.gate is None else partial(load_accepted_files, max_unsound_share=options.gate)
     with shared_scratch(spark, "lines") as scratch:
-        what = (read_line_archive(spark, options.source, tables, scratch), tables, options.destination, options.findings)
-        if options.gate is None:
-            load = load_sound_records(*what, **how)
-        else:
-            load = load_accepted_files(*what, max_unsound_share=options.gate, **how)
+        archive = read_line_archive(spark, options.source, tables, scratch)
+        load = job(archive, tables, options.destination, options.findings, dialect=_dialect(options), mode=options.mode)
     for name, n_rows in load.n_loaded.items():
         print(f"{name}: {n_rows} rows loaded")
 
@@ -105,12 +135,19 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
         write_delimited(rows, folder, dialect, mode=options.mode, codec=options.codec)
 
 
+def _timings(spark: SparkSession, options: argparse.Namespace) -> None:
+    timings = parse_reports(read_report_files(spark, options.source))
+    stored = materialize(timings, join_path(options.destination, "timings"))
+    for name, study in {"speedups": gpu_speedups, "stalls": stalled_timings, "model": fit_load_times}.items():
+        study(stored).write.parquet(join_path(options.destination, name))
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     name, settings = f"loadbay {options.command}", {}
     if options.command == "load":
         # Reports are told apart by the format at the end of their application's name.
         name = f"loadbay - {options.output_format}"
-        if (options.target_kind or default_target_kind(options.output_format)) == "managed":
+        if _target_kind(options) == "managed":
             settings["spark.sql.warehouse.dir"] = options.destination
         if options.output_format == "iceberg":
             settings["spark.sql.catalog.spark_catalog.warehouse"] = options.destination
@@ -147,63 +184,89 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadbay", description="Load, convert and maintain warehouse tables.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("source", help="folder that holds one folder per table")
-    common.add_argument("--table-set", default="base", help="'base' (default), 'refresh', or a JSON file of your own")
-    common.add_argument("--tables", type=_names, help="comma-separated names, in order (default: the whole set)")
-    common.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
-    common.add_argument("--log-level", help="Spark's log level")
-
-    writing = argparse.ArgumentParser(add_help=False)
-    writing.add_argument("destination", help="folder that gets one folder per table")
-    writing.add_argument("--delimiter", default="|", help="field delimiter of the text (default: |)")
-    writing.add_argument("--open-ended", action="store_true", help="no delimiter follows a line's last field")
-    writing.add_argument("--escaped", action="store_true", help="the lossless text form, which can hold any string")
-
-    saving = argparse.ArgumentParser(add_help=False)
-    saving.add_argument("--mode", choices=SAVE_MODES, default="errorifexists", help="what to do if a target exists")
-
-    whole_files = argparse.ArgumentParser(add_help=False)
-    whole_files.add_argument("--header", action="store_true", help="each text file starts with a header line")
-    whole_files.add_argument("--encoding", default="UTF-8", help="character set of the text (default: UTF-8)")
-    whole_files.add_argument("--codec", help="compression of the output (default: the format's own)")
-
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--format", dest="stored_format", choices=FILE_FORMATS, default="parquet")
-
-    def command(name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary, parents=[common, *parents])
+    def command(name: str, run: Callable, summary: str, *option_groups: Callable) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(run=run)
+        for add_options in (*option_groups, _session_options):
+            add_options(subparser)
         return subparser
 
-    load = command("load", _load, "convert a set of tables and time it", writing, saving, whole_files)
-    load.add_argument("--from", dest="input_format", choices=INPUT_FORMATS, default="csv")
-    load.add_argument("--to", dest="output_format", choices=OUTPUT_FORMATS, default="parquet")
-    load.add_argument("--suffix", default="", help="what follows a table's name in its input, such as .dat")
-    load.add_argument("--infer-json", action="store_true", help="infer JSON schemas even where one is declared")
-    load.add_argument("--doubles", action="store_true", help="store decimals as doubles")
-    load.add_argument("--as", dest="target_kind", choices=TARGET_KINDS, help="plain folders or catalog tables")
-    load.add_argument("--database", default="default", help="database of catalog tables")
-    load.add_argument("--iceberg-files", choices=list(ICEBERG_CODECS), default="parquet", help="Iceberg's data files")
-    load.add_argument("--max-file-rows", type=int, help="exact limit on the rows of a file")
-    load.add_argument("--concurrency", type=int, default=1, help="tables loaded at once (default: 1)")
-    load.add_argument("--report", help="file for the text report, on any storage")
-    load.add_argument("--history", help="Parquet table to append the timings to")
-    load.add_argument("--journal", help="folder for progress notes; running again with it resumes a failed load")
-
-    load_new = command("load-new", _load_new, "append the text files that no earlier run took", writing)
+    text_job = (_table_options, _text_options)
+    file_job = (*text_job, _mode_option, _file_options)
+    command("load", _load, "convert a set of tables and time it", *file_job, _load_options)
+    command("export", _export, "unload loaded tables as delimited text", *file_job, _stored_option)
+    command("compact", _compact, "replace small files with large ones", _table_options, _stored_option)
+
+    load_new = command("load-new", _load_new, "append the text files that no earlier run took", *text_job)
     load_new.add_argument("--ledger", required=True, help="folder that records which files are loaded")
 
-    screen = command("screen", _screen, "load text, holding back damaged records or files", writing, saving)
+    stream = command("stream", _stream, "append text files as they land", *text_job)
+    stream.add_argument("--progress", required=True, help="folder that lets a stopped stream continue")
+    stream.add_argument("--every", help="how often to look, such as '1 minute' (default: take what is there and end)")
+
+    screen = command("screen", _screen, "load text, holding back damaged records or files", *text_job, _mode_option)
     screen.add_argument("--findings", required=True, help="folder for the quarantine table, or the files' verdicts")
     screen.add_argument("--gate", type=float, metavar="SHARE", help="judge whole files, allowing this share of damage")
 
-    merge = command("merge", _merge, "upsert changes into a loaded table", stored)
+    merge = command("merge", _merge, "upsert changes into a loaded table", _table_options, _stored_option)
     merge.add_argument("table", help="the table's name")
     merge.add_argument("changes", help="Parquet files with the table's columns and the --order-by columns")
     merge.add_argument("--key", type=_names, required=True, help="columns that identify a row")
     merge.add_argument("--order-by", type=_names, required=True, help="columns by which the last change wins")
 
-    command("compact", _compact, "replace the small files of loaded tables with large ones", stored)
-    command("export", _export, "unload loaded tables as delimited text", writing, saving, whole_files, stored)
+    timings = command("timings", _timings, "study the reports of earlier loads")
+    timings.add_argument("source", help="folder of text reports")
+    timings.add_argument("destination", help="new folder for the tables timings, speedups, stalls and model")
     return parser
+
+
+def _session_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
+    parser.add_argument("--log-level", help="Spark's log level")
+
+
+def _table_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("source", help="folder that holds one folder per table")
+    parser.add_argument("--table-set", default="base", help="'base' (default), 'refresh', or a JSON file of your own")
+    parser.add_argument("--tables", type=_names, help="comma-separated names, in order (default: the whole set)")
+
+
+def _text_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("destination", help="folder that gets one folder per table")
+    parser.add_argument("--delimiter", default="|", help="field delimiter of the text (default: |)")
+    parser.add_argument("--open-ended", action="store_true", help="no delimiter follows a line's last field")
+    parser.add_argument("--escaped", action="store_true", help="the lossless text form, which can hold any string")
+
+
+def _mode_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--mode", choices=SAVE_MODES, default="errorifexists", help="what to do if a target exists")
+
+
+def _file_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--header", action="store_true", help="each text file starts with a header line")
+    parser.add_argument("--encoding", default="UTF-8", help="character set of the text (default: UTF-8)")
+    parser.add_argument("--codec", help="compression of the output (default: the format's own)")
+
+
+def _stored_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--format", dest="stored_format", choices=FILE_FORMATS, default="parquet", help="as loaded")
+
+
+def _load_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--from", dest="input_format", choices=INPUT_FORMATS, default="csv")
+    parser.add_argument("--to", dest="output_format", choices=OUTPUT_FORMATS, default="parquet")
+    parser.add_argument("--suffix", default="", help="what follows a table's name in its input, such as .dat")
+    parser.add_argument("--fallback-encoding", help="character set of the lines that are not valid UTF-8")
+    parser.add_argument("--infer-json", action="store_true", help="infer JSON schemas even where one is declared")
+    parser.add_argument("--doubles", action="store_true", help="store decimals as doubles")
+    parser.add_argument("--as", dest="target_kind", choices=TARGET_KINDS, help="plain folders or catalog tables")
+    parser.add_argument("--database", default="default", help="database of catalog tables")
+    parser.add_argument("--iceberg-files", choices=list(ICEBERG_CODECS), default="parquet", help="Iceberg's data files")
+    parser.add_argument("--analyze", action="store_true", help="store statistics in the catalog")
+    parser.add_argument("--balanced", action="store_true", help="split peak dates early: faster, but more files")
+    parser.add_argument("--max-file-rows", type=int, help="exact limit on the rows of a file")
+    parser.add_argument("--concurrency", type=int, default=1, help="tables loaded at once (default: 1)")
+    parser.add_argument("--report", help="file for the text report, on any storage")
+    parser.add_argument("--history", help="Parquet table to append the timings to")
+    parser.add_argument("--journal", help="folder for progress notes; running again with it resumes a failed load")
+    parser.add_argument("--verify", action="store_true", help="afterwards, compare every table with its input")

@@ -39,7 +39,8 @@ MICROSECOND_TIMESTAMPS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
+# Formats that Spark finds under another name. Avro ships with Spark, but its short name needs an extra package.
+SOURCE_NAMES = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 _CONNECTOR_PACKAGES = {"iceberg": "org.apache.iceberg:iceberg-spark-runtime", "delta": "io.delta:delta-spark"}
 
 
@@ -63,8 +64,8 @@ def check_output(output_format: str, codec: str | None, iceberg_file_format: str
 
 
 def source_name(data_format: str) -> str:
-    """The name under which Spark finds a format. Avro ships with Spark, but its short name needs an extra package."""
-    return _AVRO_SOURCE if data_format == "avro" else data_format
+    """The name under which Spark finds a format."""
+    return SOURCE_NAMES.get(data_format, data_format)
 
 
 def write_options(data_format: str, codec: str | None) -> dict[str, str]:

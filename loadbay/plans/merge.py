@@ -65,7 +65,8 @@ def _reached_partitions(
     """One row per folder that loses or gains a row: its key, whether it ``_has_rows`` afterwards, and a ``_file``."""
     partition = [quoted(column) for column in partition_by]
     marked_keys = incoming.select(*map(quoted, key), F.lit(True).alias("_replaced"))
-    losing = join_on_keys(stored.withColumn("_file", F.col("_metadata.file_path")), marked_keys, key, "left").selectExpr(
+    located = stored.withColumn("_file", F.col("_metadata.file_path"))
+    losing = join_on_keys(located, marked_keys, key, "left").selectExpr(
         *partition, "_replaced IS NOT NULL AS _reached", "_replaced IS NULL AS _has_rows", "_file"
     )
     gaining = incoming.selectExpr(*partition, "true AS _reached", "true AS _has_rows", "string(NULL) AS _file")

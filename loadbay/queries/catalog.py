@@ -163,6 +163,15 @@ def load_managed(spark: SparkSession, extract: str, output_format: str) -> DataF
     return union_all(map(summary, report.tables)).where("n_rows > 0")
 
 
+def _managed_tables_sql(provider: str) -> str:
+    return f"""SELECT table_name, '{provider}' AS provider, partition_column, n_partitions, n_rows
+               FROM ({EXTERNAL_TABLES_SQL})"""
+
+
+ICEBERG_TABLES_SQL = _managed_tables_sql("iceberg")
+DELTA_TABLES_SQL = _managed_tables_sql("delta")
+
+
 def iceberg_write_properties(spark: SparkSession, extract: str) -> DataFrame:
     """Load the inventory as three Iceberg tables with different data files. Returns their properties and rows."""
     require_connector(spark, "iceberg")
@@ -180,6 +189,11 @@ def iceberg_write_properties(spark: SparkSession, extract: str) -> DataFrame:
     return local_frame(spark, outcomes, "file_format string, codec string, n_rows bigint")
 
 
+ICEBERG_PROPERTIES_SQL = """
+    SELECT *, (SELECT count(*) FROM inventory) AS n_rows
+    FROM (VALUES ('parquet', 'zstd'), ('avro', 'gzip'), ('orc', NULL)) AS chosen(file_format, codec)"""
+
+
 def sink_delta_path(spark: SparkSession, extract: str) -> DataFrame:
     """Write store sales as a Delta table at a plain path and append the delivery. Returns totals per date key."""
     target = new_table(read_input(spark, extract, "store_sales"), "store_sales", BY_SALE_DATE, format="delta")

@@ -1,6 +1,6 @@
 """Continuous loads. Each keeps its progress on storage and gives the same table however it is stopped and restarted."""
 
 from loadbay.streaming.arrivals import ArrivalAudit
-from loadbay.streaming.loads import append_stream, stream_delimited, stream_parquet, upsert_stream
+from loadbay.streaming.loads import append_stream, await_streams, stream_delimited, stream_parquet, upsert_stream
 
-__all__ = ["ArrivalAudit", "append_stream", "stream_delimited", "stream_parquet", "upsert_stream"]
+__all__ = ["ArrivalAudit", "append_stream", "await_streams", "stream_delimited", "stream_parquet", "upsert_stream"]

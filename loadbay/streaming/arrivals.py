@@ -87,7 +87,11 @@ class ArrivalAudit:
 
     def _store_totals(self, changes: DataFrame, batch_id: int) -> None:
         added = changes.selectExpr(
-            "hour_start", "n_received", "bigint(is_new) AS n_changes", "last_batch", "IF(is_new, amount, NULL) AS amount"
+            "hour_start",
+            "n_received",
+            "bigint(is_new) AS n_changes",
+            "last_batch",
+            "IF(is_new, amount, NULL) AS amount",
         )
         totals = (
             self._totals_after(batch_id - 1)

@@ -98,3 +98,14 @@ def start_batches(
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = rows.writeStream.foreachBatch(handle_adaptively).trigger(**trigger)
     return writer.option("checkpointLocation", join_path(progress, "checkpoint")).start()
+
+
+def await_streams(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. As soon as one fails, the others are stopped and its error is raised."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()

@@ -5,9 +5,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from loadbay import LoadRequest
+from loadbay.storage import unique_name
 from tests.awkward_extract import write_awkward_extract
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import SHOP, write_lines
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,12 @@ def spark(tmp_path_factory):
         # Neither a zone with a 45-minute offset nor this overwrite mode may change any result.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Thousands of tiny jobs only lose by large memory pages, the optimizing compiler and call-site tracking.
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
     )
@@ -44,3 +51,13 @@ def awkward_extract(tmp_path_factory):
 @pytest.fixture(params=["sample_extract", "awkward_extract"])
 def extract(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def shop_load(tmp_path):
+    """A request to load a small fact and a small dimension from folders of text."""
+    write_lines(tmp_path / "raw/sale/a.dat", "1|10|1.50|", "1|11||", "|12|2.00|")
+    write_lines(tmp_path / "raw/sale/b.dat", "2|13|1.005|", "1|10|1.50|")
+    write_lines(tmp_path / "raw/store/a.dat", "1|Côte|")
+    write_lines(tmp_path / "raw/store/b.dat", "2||")
+    return LoadRequest(str(tmp_path / "raw"), str(tmp_path / "out"), table_set=SHOP, database=unique_name("shop"))

@@ -1,18 +1,32 @@
 """Helpers for comparing rows and looking at written files."""
 
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.types import DecimalType, LongType, StringType, StructType
 
-from loadbay import FileTable, Layout
+from loadbay import FileTable, Layout, TableSet, TableSpec
 from loadbay.frames import local_frame
 
 FACT_COLUMNS = "day bigint, id bigint, note string"
 ARCHIVE_COLUMNS = "table_name string, file_name string, line_no bigint, line string"
 BY_DAY = Layout(partition_by=("day",))
 
+SALE_COLUMNS = StructType().add("day", LongType()).add("id", LongType()).add("paid", DecimalType(7, 2))
+SALE = TableSpec("sale", SALE_COLUMNS, partition_key="day")
+STORE = TableSpec("store", StructType().add("id", LongType()).add("name", StringType()))
+SHOP = TableSet("shop", (SALE, STORE))
+# What the `shop_load` fixture's text holds.
+SHOP_ROWS = {
+    "sale": Counter(
+        [(1, 10, Decimal("1.50"))] * 2 + [(1, 11, None), (None, 12, Decimal("2.00")), (2, 13, Decimal("1.01"))]
+    ),
+    "store": Counter([(1, "Côte"), (2, None)]),
+}
+
 
 class Stopped(Exception):
     """Stands for the process being killed."""
@@ -48,6 +62,17 @@ def bag(frame):
     return Counter(map(tuple, frame.collect()))
 
 
+def loaded_rows(report):
+    """The rows of every table of a load, read back."""
+    return {name: bag(rows) for name, rows in report.read_back().items()}
+
+
+def archive_of(spark, files):
+    """A line archive of ``{(table, file): lines}``."""
+    rows = [(*file, number, line) for file, lines in files.items() for number, line in enumerate(lines, 1)]
+    return local_frame(spark, rows, ARCHIVE_COLUMNS)
+
+
 def facts(spark, *rows):
     return local_frame(spark, rows, FACT_COLUMNS)
 
@@ -86,16 +111,16 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def stop_at(owner, method, job, calls_allowed=0):
+def stop_at(owner, method, job, calls_allowed=0, raised=Stopped):
     """Run a job that is killed when it reaches a method, after that many calls of it went through."""
     original, calls = getattr(owner, method), []
 
     def stopping(*args, **kwargs):
         calls.append(args)
         if len(calls) > calls_allowed:
-            raise Stopped
+            raise Stopped("stopped by the test")
         return original(*args, **kwargs)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(raised, match="stopped by the test"):
         patch.setattr(owner, method, stopping)
         job()
