@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 _KINDS = {"VOI": "null", "BOO": "boolean", "BIG": "integer", "STR": "string", "ARR": "array", "OBJ": "object"}
 
 
-def is_valid_json(line: Column) -> Column:
-    """Whether the whole line is one valid JSON value.
+def is_json_object(line: Column) -> Column:
+    """Whether the whole line is one valid JSON object.
 
     Spark's parsers stop after the first value and overlook what follows it, such as a second record
-    glued to the first. Inside a wrapper, that remainder is a syntax error. The quickest parser lets
-    single quotes and control characters pass, so lines that have any go to a stricter one.
+    glued to the first. So the line is parsed as the content of an array, which must get one element.
+    That quick check lets single quotes, control characters and a stray ``]`` after the object pass.
+    Lines that may have one of these must also satisfy a strict parser, as the value of a field.
     """
-    wrapped = F.concat(F.lit('[{"line":'), line, F.lit("}]"))
-    strictly, quickly = F.try_parse_json(wrapped).isNotNull(), F.json_array_length(wrapped).isNotNull()
-    return F.when(line.rlike(r"['\x00-\x1f]"), strictly).otherwise(quickly)
+    one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
+    strictly = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
+    doubtful = line.rlike(r"['\x00-\x1f]|\} *\]")
+    return F.ltrim(line, F.lit(" \t")).startswith("{") & one_value & (~doubtful | strictly)
 
 
 def json_kind(value: Column, written: Column) -> Column:

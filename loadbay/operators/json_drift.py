@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.json_lines import is_valid_json, json_kind
+from loadbay.functions.json_lines import is_json_object, json_kind
 
 
 def json_field_kinds(lines: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def json_field_kinds(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``file_name`` and ``line``. Lines that are not one valid JSON object are skipped.
     """
-    fields = F.from_json(F.when(is_valid_json(F.col("line")), F.col("line")), "map<string,variant>")
+    fields = F.from_json(F.when(is_json_object(F.col("line")), F.col("line")), "map<string,variant>")
     as_written = F.try_element_at(F.from_json("line", "map<string,string>"), F.col("field_name"))
     return (
         lines.select("file_name", "line", F.explode(fields).alias("field_name", "value"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from loadbay.frames import quoted
 from loadbay.functions.delimited import is_blank
-from loadbay.functions.json_lines import is_valid_json
+from loadbay.functions.json_lines import is_json_object
 from loadbay.jvm import schema_of_json_lines
 
 # With an inferred schema, lines that are not valid JSON are kept in this column, as they are by Spark's own reader.
@@ -36,7 +36,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
             return F.col(quoted(field.name)).cast(field.dataType)
         return F.col(f"_record.{quoted(field.name)}")
 
-    record = F.from_json(F.when(is_valid_json(line), line), in_lines)
+    record = F.from_json(F.when(is_json_object(line), line), in_lines)
     return lines.withColumn("_record", record).select(*map(column, schema))
 
 
@@ -48,6 +48,6 @@ def infer_json_schema(spark: SparkSession, path: str) -> StructType:
     """
     line = F.col("value")
     lines = spark.read.text(path).where(~is_blank(line))
-    shapes = lines.select(F.when(is_valid_json(line), F.regexp_replace(line, r'""(?!\s*:)', '"x"')).otherwise("?"))
+    shapes = lines.select(F.when(is_json_object(line), F.regexp_replace(line, r'""(?!\s*:)', '"x"')).otherwise("?"))
     inferred = schema_of_json_lines(shapes, UNREADABLE_LINE)
     return StructType([*inferred, *[field for field in lines.schema[1:] if field.name not in inferred.names]])

@@ -11,7 +11,8 @@ from loadbay.operators.json_drift import json_field_kinds
 from loadbay.sources.json_lines import UNREADABLE_LINE
 from tests.support import SALE, archive_of, bag, write_lines
 
-BROKEN = ['{"day":1,"id":2', '{"day":1}{"day":2}', '{"day":1} x', '{"day":1},"id":2', '{"day":1}}]', "{'day':1}", "-"]
+AFTER_THE_OBJECT = ['{"day":2}', ',{"day":2}', " x", ',"id":2', "}]", "]", " ] x", "\t]", "}", ",2]"]
+BROKEN = ['{"day":1,"id":2', "{'day':1}", "-", *['{"day":1}' + rest for rest in AFTER_THE_OBJECT]]
 
 
 def test_a_misfit_field_is_null_and_a_broken_line_a_row_of_nulls(spark, tmp_path):

@@ -193,5 +193,8 @@ def test_a_benchmark_runs_every_variant_under_its_profile(spark, shop_load):
     assert [(row.profile, row.money_type, row.n_rows) for row in results] == [
         (profile, money_type, 2) for profile in profiles for money_type in ("decimal", "double")
     ]
-    assert all(row.seconds > 0 and row.n_bytes > 0 for row in results)
+    for row in results:
+        folder = Path(shop_load.output_prefix) / f"{row.profile}_parquet_{row.money_type}"
+        assert row.seconds > 0
+        assert row.n_bytes == sum((folder / name).stat().st_size for name in data_files(folder)) > 0
     assert all(name.startswith("packed") == (".gz." in name) for name in data_files(shop_load.output_prefix))

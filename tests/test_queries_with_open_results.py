@@ -43,7 +43,9 @@ def test_every_benchmark_variant_loads_all_records(spark, sample_extract):
     n_records = sum(row["n_rows"] for row in run_sql(sample_extract, _records_sql(RAW_BASE)))
     assert len({(row.output_format, row.money_type) for row in variants}) == 8
     assert {row.n_rows for row in variants} == {n_records}
-    assert max(variants, key=lambda row: row.n_bytes).output_format == "json"
+    # With a few rows per file, only the row formats can be compared: columnar files are then mostly footer.
+    sizes = {(row.output_format, row.money_type): row.n_bytes for row in variants}
+    assert all(sizes["json", money_type] > sizes["avro", money_type] > 0 for money_type in ("decimal", "double"))
 
 
 def test_no_codec_changes_a_value(spark, extract):
