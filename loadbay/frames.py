@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The most keys that are turned into a literal filter. Longer lists stay distributed and are joined.
+# The most keys that are turned into a literal filter. Longer lists are joined.
 MAX_LITERAL_KEYS = 5_000
 # The most rows of a narrow lookup that are sent to every executor.
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def quoted(name: str) -> str:
@@ -64,6 +64,16 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def shared_keys(table: DataFrame, delivery: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys of a large table that a delivery has too.
+
+    Spark moves the join below the aggregate if it can broadcast the delivery, and the table is then not
+    shuffled. Otherwise both sides lose their copies before the shuffle, so that no key is hot.
+    """
+    columns = [quoted(name) for name in key]
+    return join_on_keys(table.select(*columns).distinct(), delivery.select(*columns).distinct(), key, "left_semi")
+
+
 def has_key_in(columns: Sequence[str], keys: Iterable[Sequence]) -> Column:
     """A condition, never null, that the columns hold one of the given keys. Scans use it to skip folders and files."""
     if not columns:
@@ -94,7 +104,7 @@ def restrict_to_keys(rows: DataFrame, keys: DataFrame, max_literal_keys: int = M
     """
     listed = list_keys(keys, max_literal_keys)
     if listed is None:
-        return join_on_keys(rows, keys, keys.columns, "left_semi")
+        return join_on_keys(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
     return rows.where(has_key_in(keys.columns, listed))
 
 
@@ -102,5 +112,5 @@ def exclude_keys(rows: DataFrame, keys: DataFrame, max_literal_keys: int = MAX_L
     """The rows that :func:`restrict_to_keys` leaves out."""
     listed = list_keys(keys, max_literal_keys)
     if listed is None:
-        return join_on_keys(rows, keys, keys.columns, "left_anti")
+        return join_on_keys(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_anti")
     return rows.where(~has_key_in(keys.columns, listed))

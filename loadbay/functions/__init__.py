@@ -1 +1 @@
-"""Column expressions for raw text and whole rows. All of them are built from Spark's own functions and run in the JVM."""
+"""Column expressions for raw text and whole rows. All are built from Spark's own functions and run in the JVM."""

@@ -110,6 +110,21 @@ def is_sound(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> C
     return is_ordinary(line, schema, dialect) | parsed_soundly(line, parse_checked(line, schema, dialect), dialect)
 
 
+def is_empty_field(text: Column, dialect: Dialect = RAW_TEXT) -> Column:
+    """Whether one of a line's :func:`split_fields` stands for null."""
+    return text.isin("", '""', dialect.field_options["nullValue"])
+
+
+def field_loss(text: Column, data_type: DataType, dialect: Dialect = RAW_TEXT) -> Column:
+    """What loading does to one of a line's :func:`split_fields`: 'bad', 'rounded', or null if nothing is lost."""
+    fits_plainly = text.rlike(rf"\A{_ordinary_field(data_type, re.escape(dialect.delimiter))}\z")
+    value = F.from_csv(text, f"value {data_type.simpleString()}", dialect.field_options)["value"]
+    loss = F.when(fits_plainly | is_empty_field(text, dialect), None).when(value.isNull(), "bad")
+    if isinstance(data_type, DecimalType):
+        return loss.when(text.rlike(rf"\.[0-9]{{{data_type.scale}}}0*[1-9]"), "rounded")
+    return loss
+
+
 def is_ordinary(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> Column:
     """Whether a record is plainly sound and loads without rounding. Other records may still be sound."""
     delimiter = re.escape(dialect.delimiter)

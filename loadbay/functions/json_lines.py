@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The kind of a JSON value by the first letters of its variant type. Numbers that are not BIGINT are left out.
 _KINDS = {"VOI": "null", "BOO": "boolean", "BIG": "integer", "STR": "string", "ARR": "array", "OBJ": "object"}
 
@@ -13,14 +14,13 @@ def is_json_object(line: Column) -> Column:
     """Whether the whole line is one valid JSON object.
 
     Spark's parsers stop after the first value and overlook what follows it, such as a second record
-    glued to the first. So the line is parsed as the content of an array, which must get one element.
-    That quick check lets single quotes, control characters and a stray ``]`` after the object pass.
-    Lines that may have one of these must also satisfy a strict parser, as the value of a field.
+    glued to the first. So the line is parsed as the start of an array whose second element must be an
+    end mark. The mark is the line's own hash, which the line cannot contain. No value is converted.
     """
-    one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
-    strictly = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
-    doubtful = line.rlike(r"['\x00-\x1f]|\} *\]")
-    return F.ltrim(line, F.lit(" \t")).startswith("{") & one_value & (~doubtful | strictly)
+    mark = F.xxhash64(line)
+    marked = F.concat(F.lit("["), line, F.lit(',{"_end_mark":'), mark.cast("string"), F.lit("}]"))
+    elements = F.from_json(marked, "array<struct<_end_mark:bigint>>", _STANDARD_JSON)
+    return elements.eqNullSafe(F.array(*[F.struct(value.alias("_end_mark")) for value in (F.lit(None), mark)]))
 
 
 def json_kind(value: Column, written: Column) -> Column:

@@ -28,6 +28,8 @@ _MIN_BALANCED_BYTES = 16 * MIB
 _MAX_BALANCED_BYTES = 512 * MIB
 # Spark does not split a smaller input, so a shuffle could not make its scan any more parallel.
 _SMALLEST_SPLIT_BYTES = 4 * MIB
+# Less compressed text than this is parsed in the time that it takes to start a task.
+_SMALLEST_SHARE_BYTES = 64 * 1024
 
 # Keys are hashed to this many slots before Spark merges small slots and splits large ones. It is enough
 # for dates to seldom share a slot, and below the 2,000 from which Spark averages the sizes of shuffle
@@ -126,6 +128,17 @@ def merge_small_tasks(rows: DataFrame, task_bytes: int) -> DataFrame:
     return rows.repartition(n_tasks) if n_tasks < n_readers else rows.coalesce(n_tasks)
 
 
+def share_among_cores(texts: DataFrame) -> DataFrame:
+    """Deal out compressed texts that Spark would give to a few tasks, before they are parsed.
+
+    Spark splits an input by its bytes on storage, and a megabyte there can be seconds of parsing. An input
+    that is large enough to occupy half of the cores by itself is left alone, and so is never shuffled.
+    """
+    n_bytes, n_cores = input_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_bytes // _SMALLEST_SHARE_BYTES, n_cores)
+    return texts.repartition(n_tasks) if n_tasks > 2 * math.ceil(n_bytes / _SMALLEST_SPLIT_BYTES) else texts
+
+
 def salt_heavy_keys(rows: DataFrame, keys: tuple[str, ...], max_rows: int) -> DataFrame:
     """Gather each key in one task, but cut a key of more than ``max_rows`` rows into as few even slices as it needs.
 

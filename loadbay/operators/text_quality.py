@@ -1,32 +1,32 @@
 """Find out what is wrong with raw lines, which a lenient load would turn into nulls without a word.
 
 All functions take a line archive (see :mod:`loadbay.sources.lines`) of headerless delimited text.
-Lines of tables outside the given set are skipped.
+Lines of tables outside the given set are skipped. One pass serves all tables, and only the few lines
+that are not plainly in order are judged field by field.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField
+from pyspark.sql.types import StringType
 
-from loadbay.frames import quoted, sql_string, union_all
 from loadbay.functions.delimited import (
     RAW_TEXT,
     Dialect,
+    field_loss,
     is_blank,
+    is_empty_field,
     is_ordinary,
     is_sound,
     parse_checked,
-    parse_record,
     parsed_soundly,
     split_fields,
 )
-from loadbay.operators.totals import per_table
 from loadbay.sources.delimited import declared_columns
-from loadbay.sources.lines import for_own_table, is_line_of, table_lines
+from loadbay.sources.lines import declared_layouts, for_own_table, table_lines, with_layouts
 from loadbay.tables import TableSet, TableSpec
 
 
@@ -44,46 +44,31 @@ def find_faults(archive: DataFrame, tables: TableSet, dialect: Dialect = RAW_TEX
     """Every record that is not sound, with its origin, its ``fault`` and, for a bad field, its ``column_name``.
 
     The fault is the first that applies: 'short' for too few fields, 'long' for anything after the last
-    one, and otherwise 'bad_field'. One pass serves all tables, and only unsound lines are taken apart.
+    one, and otherwise 'bad_field'.
     """
-    line = F.col("line")
-    records = {table.name: f"record_{number}" for number, table in enumerate(tables)}
-    parsed = {
-        records[table.name]: F.when(is_line_of(table), parse_record(line, table.schema, dialect)) for table in tables
-    }
-    unsound = (
-        archive.where(F.col("table_name").isin(tables.names) & ~is_blank(line))
-        .where(for_own_table(tables, lambda table: ~is_sound(line, table.schema, dialect)))
-        .withColumns({"fields": split_fields(line, dialect), **parsed})
-    )
-
-    n_columns = for_own_table(tables, lambda table: F.lit(len(table.schema)))
+    line, n_columns = F.col("line"), F.size("column_types")
+    unsound = archive.where(for_own_table(tables, lambda table: ~is_sound(line, table.schema, dialect)))
     n_pieces = n_columns + int(dialect.closed)
     fault = (
         F.when(F.size("fields") < n_pieces, "short")
         .when((F.size("fields") > n_pieces) | (F.get("fields", n_columns) != ""), "long")
         .otherwise("bad_field")
     )
-    first_bad = for_own_table(tables, lambda table: _first_bad_column(table, records[table.name]))
-    column_name = F.when(F.col("fault") == "bad_field", first_bad).alias("column_name")
-    return unsound.withColumn("fault", fault).select("table_name", "file_name", "line_no", "line", "fault", column_name)
-
-
-def _first_bad_column(table: TableSpec, record: str) -> Column:
-    branches = [
-        f"WHEN {_is_bad(position, field, record)} THEN {sql_string(field.name)}"
-        for position, field in enumerate(table.schema)
-    ]
-    return F.expr(f"CASE {' '.join(branches)} END")
+    losses = F.zip_with("fields", "column_types", lambda text, type_name: _loss(text, type_name, tables, dialect))
+    first_bad = F.get("column_names", F.array_position(losses, "bad").cast("int") - 1)
+    return (
+        with_layouts(unsound, tables)
+        .withColumn("fields", split_fields(line, dialect))
+        .withColumn("fault", fault)
+        .withColumn("column_name", F.when(F.col("fault") == "bad_field", first_bad))
+        .select("table_name", "file_name", "line_no", "line", "fault", "column_name")
+    )
 
 
 def judge_files(
     archive: DataFrame, tables: TableSet, max_unsound_share: float = 0.05, dialect: Dialect = RAW_TEXT
 ) -> DataFrame:
-    """Per file: ``n_records``, ``n_unsound``, and whether it is ``accepted``, which it is up to the given share.
-
-    One pass serves all tables, and only counts are shuffled.
-    """
+    """Per file: ``n_records``, ``n_unsound``, and whether it is ``accepted``, which it is up to the given share."""
     line = F.col("line")
     is_record = ~is_blank(line)
     sound = for_own_table(tables, lambda table: is_sound(line, table.schema, dialect))
@@ -97,49 +82,49 @@ def judge_files(
     )
 
 
-def _count_where(condition: Column) -> Column:
-    return F.count(F.when(condition, 1))
-
-
 def parse_losses(archive: DataFrame, tables: TableSet, dialect: Dialect = RAW_TEXT) -> DataFrame:
     """Per column, how many records' fields are empty, bad or loaded, and how many loaded ones were rounded."""
-    return per_table({table.name: _table_losses(archive, table, dialect) for table in tables})
-
-
-def _table_losses(archive: DataFrame, table: TableSpec, dialect: Dialect) -> DataFrame:
-    line = F.col("line")
-    # An ordinary line has neither bad nor rounded fields, so it is not parsed and its record stays null.
-    doubtful_record = F.when(~is_ordinary(line, table.schema, dialect), parse_record(line, table.schema, dialect))
-    records = table_lines(archive, table).select(
-        split_fields(line, dialect).alias("fields"), doubtful_record.alias("record")
-    )
-    per_column = ", ".join(
-        f"named_struct('column_name', {sql_string(field.name)}, "
-        f"'n_written', count(IF({_is_written(position)}, 1, NULL)), "
-        f"'n_bad', count(IF(record IS NOT NULL AND {_is_bad(position, field)}, 1, NULL)), "
-        f"'n_rounded', count(IF({_is_rounded(position, field)}, 1, NULL)))"
-        for position, field in enumerate(table.schema)
+    line, text = F.col("line"), F.col("text")
+    counts = (
+        with_layouts(archive, tables)
+        .withColumn("doubtful", for_own_table(tables, lambda table: ~is_ordinary(line, table.schema, dialect)))
+        .select("*", F.posexplode(split_fields(line, dialect)).alias("position", "text"))
+        .where("position < size(column_types)")
+        .withColumn("loss", F.when(F.col("doubtful"), _loss(text, F.get("column_types", "position"), tables, dialect)))
+        .groupBy("table_no", "position")
+        .agg(
+            F.count("*").alias("n_fields"),
+            _count_where(~is_empty_field(text, dialect)).alias("n_written"),
+            *[_count_where(F.col("loss") == loss).alias(f"n_{loss}") for loss in ("bad", "rounded")],
+        )
     )
+    # Later fields may be missing, but every record has a first one.
+    n_records = F.max("n_fields").over(Window.partitionBy("table_name"))
     return (
-        records.selectExpr("count(*) AS n_records", f"array({per_column}) AS columns")
+        declared_layouts(archive.sparkSession, tables)
+        .selectExpr("table_no", "table_name", "posexplode(column_names) AS (position, column_name)")
+        .join(counts, ["table_no", "position"], "left")
+        .fillna(0)
+        .withColumn("n_records", n_records)
         .where("n_records > 0")
-        .select("n_records", F.inline("columns"))
-        .selectExpr(
-            "column_name", "n_records - n_written AS n_empty", "n_bad", "n_written - n_bad AS n_loaded", "n_rounded"
-        )
+        .withColumns({"n_empty": F.expr("n_records - n_written"), "n_loaded": F.expr("n_written - n_bad")})
+        .select("table_name", "column_name", "n_empty", "n_bad", "n_loaded", "n_rounded")
     )
 
 
-def _is_written(position: int) -> str:
-    return f"""get(fields, {position}) NOT IN ('', '""')"""
+def _loss(text: Column, type_name: Column, tables: TableSet, dialect: Dialect) -> Column:
+    """A field's :func:`field_loss` under the type that is named beside it.
 
-
-def _is_bad(position: int, field: StructField, record: str = "record") -> str:
-    return f"{record}.{quoted(field.name)} IS NULL AND {_is_written(position)}"
+    There is one branch per type. With one per column, the generated code would be too long for the JVM to compile.
+    """
+    types = dict.fromkeys(field.dataType for table in tables for field in table.schema)
+    branches = [
+        F.when(type_name == data_type.simpleString(), field_loss(text, data_type, dialect))
+        for data_type in types
+        if not isinstance(data_type, StringType)
+    ]
+    return F.coalesce(*branches, F.lit(None).cast("string"))
 
 
-def _is_rounded(position: int, field: StructField) -> str:
-    if not isinstance(field.dataType, DecimalType):
-        return "false"
-    digit_beyond_scale = f"[.][0-9]{{{field.dataType.scale}}}0*[1-9]"
-    return f"record.{quoted(field.name)} IS NOT NULL AND get(fields, {position}) RLIKE '{digit_beyond_scale}'"
+def _count_where(condition: Column) -> Column:
+    return F.count(F.when(condition, 1))

@@ -15,6 +15,10 @@ def latest_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) ->
 
     Spark applies the limit of one row inside every task before the shuffle, so a key that is sent a
     billion times costs no more there than any other. Columns that the caller drops are never read.
+
+    The window is keyed by a hash as well. That settles most comparisons of the sort, and it gives a later
+    join on the key a shuffle of its own, without which Spark cannot split the other side's hot keys.
     """
-    newest_first = Window.partitionBy(*map(quoted, key)).orderBy(*[F.desc(quoted(name)) for name in order_by])
+    keys = [quoted(name) for name in key]
+    newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*[F.desc(quoted(name)) for name in order_by])
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

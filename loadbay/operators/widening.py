@@ -40,7 +40,7 @@ def lossless_types(archive: DataFrame, tables: TableSet, dialect: Dialect = RAW_
         .withColumn("places", F.length(F.regexp_extract("number", r"\.([0-9]*[1-9])", 1)))
     )
     return (
-        numbers.join(_numeric_columns(archive.sparkSession, tables), ["table_name", "position"])
+        numbers.join(F.broadcast(_numeric_columns(archive.sparkSession, tables)), ["table_name", "position"])
         .where(f"NOT {_FITS}")
         .groupBy("table_name", "column_name", "declared_type")
         .agg(

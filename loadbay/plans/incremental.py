@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loadbay.frames import local_frame, restrict_to_keys
+from loadbay.frames import restrict_to_keys
 from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank
+from loadbay.operators.layout import PLAIN_COPY
 from loadbay.session import run_concurrently
 from loadbay.sinks import FileTable
 from loadbay.sources.lines import table_records
@@ -14,38 +16,33 @@ from loadbay.storage import Storage, join_path
 from loadbay.tables import TableSet, TableSpec
 
 _FILE_KEY = ["table_name", "file_name"]
-_LEDGER_COLUMNS = "table_name string, file_name string, n_rows bigint, run_no int"
-_RUN_FOLDER = "run_no="
+_LEDGER_COLUMNS = "table_name string, file_name string, run_no int, n_rows bigint"
 
 
 class FileLedger:
-    """Which run took which file: a Parquet table with one folder per run.
+    """Which run took which file: a Parquet table that is only ever appended to.
 
     A run first *claims* its files, then appends their rows, and is then marked *done*.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
+        self._table = FileTable(spark, location, StructType.fromDDL(_LEDGER_COLUMNS), PLAIN_COPY)
         self._storage = Storage(spark)
-        self._location = location
+        self._runs = join_path(location, "_runs")
 
-    def last_run(self) -> int:
-        """The number of the last run that claimed its files, or 0."""
-        names = self._storage.children(self._location)
-        last = max((int(name.removeprefix(_RUN_FOLDER)) for name in names if name.startswith(_RUN_FOLDER)), default=0)
-        return last if last == 0 or self._storage.exists(self.note(last, "claimed")) else last - 1
+    def recover(self) -> int:
+        """Complete a claim that was stopped halfway, and return the number of the last run that has one, or 0."""
+        self._table.create_if_absent()
+        newest_first = sorted(map(int, self._storage.children(self._runs)), reverse=True)
+        return next((n for n in newest_first if self._table.finish_append(self.note(n, "claimed")) is not None), 0)
 
     def entries(self) -> DataFrame:
         """``table_name``, ``file_name``, ``run_no`` and ``n_rows`` of every claimed file."""
-        if last_run := self.last_run():
-            entries = self._spark.read.schema(_LEDGER_COLUMNS).parquet(self._location)
-        else:
-            entries = local_frame(self._spark, [], _LEDGER_COLUMNS)
-        return entries.where(F.col("run_no") <= last_run).select(*_FILE_KEY, "run_no", "n_rows")
+        return self._table.read()
 
     def claim(self, run_no: int, files: DataFrame) -> None:
-        files.select(*_FILE_KEY, "n_rows").write.mode("overwrite").parquet(self._folder(run_no))
-        self._storage.write_note(self.note(run_no, "claimed"), {})
+        """Enter files, with their ``n_rows``, as taken by a run."""
+        self._table.append_once(files.withColumn("run_no", F.lit(run_no)), self.note(run_no, "claimed"))
 
     def is_done(self, run_no: int) -> bool:
         return run_no == 0 or self._storage.exists(self.note(run_no, "done"))
@@ -54,10 +51,7 @@ class FileLedger:
         self._storage.write_note(self.note(run_no, "done"), {})
 
     def note(self, run_no: int, name: str) -> str:
-        return join_path(self._folder(run_no), f"_{name}.json")
-
-    def _folder(self, run_no: int) -> str:
-        return join_path(self._location, f"{_RUN_FOLDER}{run_no}")
+        return join_path(self._runs, str(run_no), f"{name}.json")
 
 
 def load_new_files(
@@ -89,7 +83,7 @@ def load_new_files(
         run_concurrently(spark, append_table, tables.select(name for (name,) in with_rows.collect()))
         ledger.mark_done(run_no)
 
-    last_run = ledger.last_run()
+    last_run = ledger.recover()
     if not ledger.is_done(last_run):
         append(last_run, restrict_to_keys(lines, ledger.entries().where(f"run_no = {last_run}").select(*_FILE_KEY)))
 

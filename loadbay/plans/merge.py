@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.frames import has_key_in, join_on_keys, quoted
@@ -36,12 +35,11 @@ def merge_rows(table: FileTable, changes: DataFrame, key: Sequence[str], order_b
         latest = _newer_than_stored(latest, changes, stored, key, order_by)
     with shared_scratch(table.spark, "merge") as scratch:
         incoming = materialize(latest, join_path(scratch, "incoming"))
-        incoming_keys = incoming.select(*map(quoted, key))
         partition_by = table.layout.partition_by
         if reached := _reached_partitions(stored, incoming, key, partition_by):
-            in_reach = stored.where(has_key_in(partition_by, [row[: len(partition_by)] for row in reached]))
-            kept = join_on_keys(in_reach, incoming_keys, key, "left_anti")
-            vacated = [_folder_of(row["_file"], len(partition_by)) for row in reached if not row["_has_rows"]]
+            in_reach = stored.where(has_key_in(partition_by, reached))
+            kept = join_on_keys(in_reach, incoming.select(*map(quoted, key)), key, "left_anti")
+            vacated = [partition for partition, has_rows in reached.items() if not has_rows]
             table.rewrite_partitions(kept.unionByName(incoming), vacated)
 
 
@@ -50,36 +48,27 @@ def _newer_than_stored(
 ) -> DataFrame:
     keys = [quoted(column) for column in key]
     version = F.struct(*map(quoted, order_by))
-    stored_versions = (
-        join_on_keys(stored, changes.select(*keys), key, "left_semi")
-        .groupBy(*keys)
-        .agg(F.max(version).alias("_stored_version"))
-    )
+    # Spark narrows the table to the changed keys first if it can broadcast them, and otherwise aggregates first.
+    newest = stored.groupBy(*keys).agg(F.max(version).alias("_stored_version"))
+    stored_versions = join_on_keys(newest, changes.select(*keys).distinct(), key, "left_semi")
     is_newer = F.col("_stored_version").isNull() | (version > F.col("_stored_version"))
     return join_on_keys(latest, stored_versions, key, "left").where(is_newer).drop("_stored_version")
 
 
 def _reached_partitions(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], partition_by: Sequence[str]
-) -> list[Row]:
-    """One row per folder that loses or gains a row: its key, whether it ``_has_rows`` afterwards, and a ``_file``."""
+) -> dict[tuple, bool]:
+    """For each partition that loses or gains a row, whether it has rows afterwards. One entry per folder."""
     partition = [quoted(column) for column in partition_by]
     marked_keys = incoming.select(*map(quoted, key), F.lit(True).alias("_replaced"))
-    located = stored.withColumn("_file", F.col("_metadata.file_path"))
-    losing = join_on_keys(located, marked_keys, key, "left").selectExpr(
-        *partition, "_replaced IS NOT NULL AS _reached", "_replaced IS NULL AS _has_rows", "_file"
+    losing = join_on_keys(stored, marked_keys, key, "left").selectExpr(
+        *partition, "_replaced IS NOT NULL AS _reached", "_replaced IS NULL AS _has_rows"
     )
-    gaining = incoming.selectExpr(*partition, "true AS _reached", "true AS _has_rows", "string(NULL) AS _file")
-    return (
+    gaining = incoming.selectExpr(*partition, "true AS _reached", "true AS _has_rows")
+    folders = (
         losing.unionByName(gaining)
-        .distinct()
         .groupBy(*partition)
-        .agg(*[F.max(name).alias(name) for name in ("_reached", "_has_rows", "_file")])
+        .agg(F.bool_or("_reached").alias("_reached"), F.bool_or("_has_rows").alias("_has_rows"))
         .where("_reached")
-        .collect()
     )
-
-
-def _folder_of(file_uri: str, levels: int) -> str:
-    """A data file's partition folder, relative to its table."""
-    return "/".join(unquote(name) for name in file_uri.split("/")[-levels - 1 : -1])
+    return {folder[: len(partition)]: folder["_has_rows"] for folder in folders.collect()}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.frames import shared_keys
+from loadbay.operators.layout import PLAIN_COPY
 from loadbay.operators.refresh import (
     DELIVERY_ORDER,
     INVENTORY_KEY,
@@ -15,7 +17,7 @@ from loadbay.operators.refresh import (
 )
 from loadbay.plans.merge import merge_rows
 from loadbay.sinks import FileTable
-from loadbay.storage import Storage, join_path, materialize, shared_scratch
+from loadbay.storage import Storage, join_path, materialize, shared_scratch, unique_name
 
 
 def refresh_inventory(
@@ -29,13 +31,18 @@ def refresh_inventory(
 ) -> None:
     """Upsert the stock counts in a line archive of the refresh set into the inventory.
 
-    Counts with an unknown date, item or warehouse become the Parquet table at ``rejects_location``, with
-    their origin and the reason.
+    Counts with an unknown date, item or warehouse are added to the Parquet table at ``rejects_location``,
+    with their origin and the reason, unless it has them already.
     """
+    spark = inventory.spark
     keyed = key_stock_counts(staged_records(archive, "s_inventory"), date_dim, item, warehouse)
-    with shared_scratch(inventory.spark, "stock_counts") as scratch:
+    with shared_scratch(spark, "stock_counts") as scratch:
         counts = materialize(keyed, join_path(scratch, "keyed"))
-        counts.where("reject_reason IS NOT NULL").write.mode("overwrite").parquet(rejects_location)
+        rejects = FileTable(spark, rejects_location, counts.schema, PLAIN_COPY)
+        rejected = counts.where("reject_reason IS NOT NULL")
+        if rejects.has_data():
+            rejected = rejected.join(rejects.read(), list(DELIVERY_ORDER), "left_anti")
+        rejects.write(rejected, "append")
         accepted = counts.where("reject_reason IS NULL").select(
             *INVENTORY_KEY, F.col("invn_qty_on_hand").alias("inv_quantity_on_hand"), *DELIVERY_ORDER
         )
@@ -51,20 +58,20 @@ def append_purchases(
     about are null. Each run needs a ``run_location`` of its own, which keeps its new sales. Passing that
     of a stopped run completes the run.
     """
-    spark = store_sales.spark
+    spark, storage = store_sales.spark, Storage(store_sales.spark)
     sales = purchases_as_sales(
         staged_records(archive, "s_purchase"), staged_records(archive, "s_purchase_lineitem"), date_dim, item
     )
-    kept_sales, receipt = join_path(run_location, "sales"), join_path(run_location, "receipt.json")
-    if not Storage(spark).read_note(receipt):
+    chosen, receipt = join_path(run_location, "chosen.json"), join_path(run_location, "receipt.json")
+    if not storage.read_note(receipt):
+        folder = join_path(run_location, unique_name("sales"))
         with shared_scratch(spark, "purchases") as scratch:
             candidates = materialize(sales, join_path(scratch, "candidates"))
-            # Narrowed to the delivery first: an anti-join with the fact itself would shuffle all of its keys.
-            known = store_sales.read().join(candidates, list(SALE_KEY), "left_semi").select(*SALE_KEY).distinct()
-            new_sales = candidates.join(known, list(SALE_KEY), "left_anti")
-            new_sales.write.mode("overwrite").parquet(kept_sales)
+            known = materialize(shared_keys(store_sales.read(), candidates, SALE_KEY), join_path(scratch, "known"))
+            candidates.join(known, list(SALE_KEY), "left_anti").write.parquet(folder)
+        storage.write_note(chosen, {"sales": folder})
 
-    new_sales = spark.read.schema(sales.schema).parquet(kept_sales)
+    new_sales = spark.read.schema(sales.schema).parquet(storage.read_note(chosen)["sales"])
     unknown = {f.name: F.lit(None).cast(f.dataType) for f in store_sales.schema if f.name not in sales.columns}
     store_sales.append_once(new_sales.withColumns(unknown), receipt)
     return new_sales

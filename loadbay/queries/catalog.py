@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.formats import require_connector
-from loadbay.frames import labelled, local_frame, union_all
+from loadbay.frames import local_frame, union_all
 from loadbay.operators.totals import table_totals
 from loadbay.plans.report import LoadedTable
 from loadbay.queries.extract import (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators.encoding import decode_lines, encodings_per_file
 from loadbay.operators.json_drift import json_field_kinds
-from loadbay.operators.layout import PLAIN_COPY
+from loadbay.operators.layout import PLAIN_COPY, share_among_cores
 from loadbay.operators.resends import resent_records
 from loadbay.operators.text_quality import parse_losses
 from loadbay.operators.widening import lossless_types
@@ -98,7 +98,7 @@ FILE_VERDICTS_SQL = f"""
 
 def parse_loss_report(spark: SparkSession, extract: str) -> DataFrame:
     """Per column of the base set, what the lenient load would leave empty, turn into null, load or round."""
-    return parse_losses(read_input(spark, extract, "raw_base_lines"), RAW_BASE)
+    return parse_losses(share_among_cores(read_input(spark, extract, "raw_base_lines")), RAW_BASE)
 
 
 PARSE_LOSSES_SQL = union_all_sql(
@@ -163,7 +163,7 @@ RESENT_RECORDS_SQL = f"""
 
 def json_schema_drift(spark: SparkSession, extract: str) -> DataFrame:
     """For each field and kind of value in the web sales files, how many lines and files have it, and which first."""
-    return json_field_kinds(read_input(spark, extract, "raw_web_sales_json"))
+    return json_field_kinds(share_among_cores(read_input(spark, extract, "raw_web_sales_json")))
 
 
 JSON_FIELD_KINDS_SQL = """

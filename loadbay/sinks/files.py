@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.errors import InvalidRequestError, PendingRewriteError
 from loadbay.formats import FILE_FORMATS, check_choice, check_output, source_name
-from loadbay.frames import local_frame, quoted
+from loadbay.frames import has_key_in, local_frame, quoted
 from loadbay.operators.layout import Layout
 from loadbay.sinks.target import Target
 from loadbay.storage import Storage, join_path, materialize, shared_scratch
@@ -85,19 +85,19 @@ class FileTable(Target):
         self._refuse_if_rewrite_pending()
         return self._overwrite_partitions(rows)
 
-    def rewrite_partitions(self, rows: DataFrame, vacated_folders: Sequence[str] = ()) -> None:
+    def rewrite_partitions(self, rows: DataFrame, vacated: Sequence[tuple] = ()) -> None:
         """Replace partitions with rows that were computed from them.
 
         Spark drops a partition's old files just before it moves the new ones in, and a stop in between
         would lose rows that exist nowhere else. So the rows are first copied to shared storage and noted
-        in the table; :meth:`finish_rewrite` completes the job from there. ``vacated_folders`` are
+        in the table; :meth:`finish_rewrite` completes the job from there. ``vacated`` are the keys of
         partitions that are left without rows.
         """
         self._refuse_if_rewrite_pending()
         with shared_scratch(self.spark, "rewrite") as scratch:
             copy = join_path(scratch, "rows")
             materialize(self.conform(rows), copy)
-            Storage(self.spark).write_note(self._rewrite_note, {"rows": copy, "vacated": list(vacated_folders)})
+            Storage(self.spark).write_note(self._rewrite_note, {"rows": copy, "vacated": self._folders_of(vacated)})
             self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
@@ -122,10 +122,9 @@ class FileTable(Target):
         """
         self._require_plain_files()
         self._refuse_if_rewrite_pending()
+        if (n_rows := self.finish_append(receipt)) is not None:
+            return n_rows
         storage = Storage(self.spark)
-        if earlier := storage.read_note(receipt):
-            self.adopt_files(earlier["files"])
-            return earlier["n_rows"]
         with storage.scratch_folder(self.location, "_incoming") as scratch:
             files = join_path(scratch, "files")
             n_rows = replace(self, location=files).write(rows)
@@ -133,6 +132,13 @@ class FileTable(Target):
             self.adopt_files(files)
         return n_rows
 
+    def finish_append(self, receipt: str) -> int | None:
+        """Complete the append of a ``receipt`` and return its row count, or None if there is no such receipt."""
+        if earlier := Storage(self.spark).read_note(receipt):
+            self.adopt_files(earlier["files"])
+            return earlier["n_rows"]
+        return None
+
     def append_by_delivery(self, rows: DataFrame, delivery: str) -> int:
         """Append several deliveries in one pass, each in files of its own. The ``delivery`` column is not stored."""
         self._require_plain_files()
@@ -163,6 +169,15 @@ class FileTable(Target):
     def _rewrite_note(self) -> str:
         return join_path(self.location, _REWRITE_NOTE)
 
+    def _folders_of(self, partitions: Sequence[tuple]) -> list[str]:
+        """The folders that hold these partitions, relative to the table."""
+        if not partitions:
+            return []
+        keys = self.layout.partition_by
+        files = self.list_files().where(has_key_in(keys, partitions))
+        folders = files.select(F.slice(F.split("path", "/"), -len(keys) - 1, len(keys))).distinct()
+        return ["/".join(names) for (names,) in folders.collect()]
+
     def _overwrite_partitions(self, rows: DataFrame) -> int:
         def save(arranged: DataFrame) -> None:
             self._writer(arranged, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.location)

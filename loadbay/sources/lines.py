@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.frames import labelled, union_all
+from loadbay.frames import labelled, local_frame, union_all
 from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank
 from loadbay.session import scoped_settings
 from loadbay.sources.delimited import parse_lines
@@ -38,6 +38,22 @@ def table_lines(archive: DataFrame, table: TableSpec) -> DataFrame:
     return archive.where(is_line_of(table) & ~is_blank(F.col("line")))
 
 
+def with_layouts(archive: DataFrame, tables: TableSet) -> DataFrame:
+    """The lines that are records of one of the tables, each with its table's row of :func:`declared_layouts`."""
+    records = archive.where(F.col("table_name").isin(tables.names) & ~is_blank(F.col("line")))
+    return records.join(F.broadcast(declared_layouts(archive.sparkSession, tables)), "table_name")
+
+
+def declared_layouts(spark: SparkSession, tables: TableSet) -> DataFrame:
+    """One row per declared table: ``table_no``, ``table_name``, ``column_names`` and ``column_types``."""
+    layouts = [
+        (number, table.name, table.schema.names, [field.dataType.simpleString() for field in table.schema])
+        for number, table in enumerate(tables)
+    ]
+    columns = "table_no int, table_name string, column_names array<string>, column_types array<string>"
+    return local_frame(spark, layouts, columns)
+
+
 def table_records(
     archive: DataFrame, table: TableSpec, dialect: Dialect = RAW_TEXT, keep: tuple[str, ...] = ()
 ) -> DataFrame:

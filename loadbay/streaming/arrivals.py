@@ -12,12 +12,11 @@ from pyspark.sql.types import StructType
 from loadbay.frames import local_frame, restrict_to_keys
 from loadbay.operators.layout import Layout
 from loadbay.sinks import FileTable
-from loadbay.storage import Storage, join_path, materialize, shared_scratch
+from loadbay.storage import Storage, join_path, materialize, shared_scratch, unique_name
 from loadbay.streaming.loads import start_batches
 
 _TOTALS = "hour_start timestamp_ntz, n_received bigint, n_changes bigint, last_batch int, amount decimal(38,2)"
 _SEEN = "change_id bigint, micro_batch bigint, day date"
-_COMPLETE = "_complete.json"
 
 
 @dataclass(frozen=True)
@@ -52,13 +51,12 @@ class ArrivalAudit:
         The amount counts each change once. Every micro-batch stores a new version of these few rows, so
         they can be read at any time.
         """
-        storage = Storage(self.spark)
-        newest_first = sorted(map(int, storage.children(join_path(self.location, "totals"))), reverse=True)
-        return self._totals_after(next((batch_id for batch_id in newest_first if self._is_complete(batch_id)), -1))
+        newest_first = sorted(map(int, Storage(self.spark).children(join_path(self.location, "totals"))), reverse=True)
+        return self._totals_after(next((batch_id for batch_id in newest_first if self._version(batch_id)), -1))
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Count one micro-batch. They must come in order from 0; repeating the last one changes nothing."""
-        if self._is_complete(batch_id):
+        if self._version(batch_id):
             return
         seen = FileTable(self.spark, join_path(self.location, "seen"), StructType.fromDDL(_SEEN), Layout(("day",)))
         with shared_scratch(self.spark, "arrivals") as scratch:
@@ -83,7 +81,9 @@ class ArrivalAudit:
         if not seen.exists():
             return changes.withColumn("is_new", F.lit(True))
         earlier = restrict_to_keys(seen.read(), rows.select("day")).where(F.col("micro_batch") < batch_id).drop("day")
-        return changes.join(earlier, "change_id", "left").withColumn("is_new", F.col("micro_batch").isNull())
+        # Narrowed to the batch first, or every small batch would shuffle all the ids of its days.
+        repeated = earlier.join(rows.select("change_id").distinct(), "change_id", "left_semi")
+        return changes.join(repeated, "change_id", "left").withColumn("is_new", F.col("micro_batch").isNull())
 
     def _store_totals(self, changes: DataFrame, batch_id: int) -> None:
         added = changes.selectExpr(
@@ -104,16 +104,19 @@ class ArrivalAudit:
                 F.sum("amount").cast("decimal(38,2)").alias("amount"),
             )
         )
-        totals.write.mode("overwrite").parquet(self._version(batch_id))
-        Storage(self.spark).write_note(join_path(self._version(batch_id), _COMPLETE), {})
+        name = unique_name("rows")
+        totals.write.parquet(join_path(self._folder(batch_id), name))
+        Storage(self.spark).write_note(join_path(self._folder(batch_id), "complete.json"), {"rows": name})
 
     def _totals_after(self, batch_id: int) -> DataFrame:
         if batch_id < 0:
             return local_frame(self.spark, [], _TOTALS)
         return self.spark.read.schema(_TOTALS).parquet(self._version(batch_id))
 
-    def _is_complete(self, batch_id: int) -> bool:
-        return Storage(self.spark).exists(join_path(self._version(batch_id), _COMPLETE))
+    def _version(self, batch_id: int) -> str | None:
+        """The path of the totals after a micro-batch, once they are complete."""
+        note = Storage(self.spark).read_note(join_path(self._folder(batch_id), "complete.json"))
+        return join_path(self._folder(batch_id), note["rows"]) if note else None
 
-    def _version(self, batch_id: int) -> str:
+    def _folder(self, batch_id: int) -> str:
         return join_path(self.location, "totals", str(batch_id))

@@ -14,7 +14,8 @@ from tests.support import SHOP, write_lines
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .appName("loadbay tests - parquet")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

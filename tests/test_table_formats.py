@@ -1,4 +1,4 @@
-"""Iceberg and Delta. Without their connectors, the tests check the refusal and what a connector would be asked to do."""
+"""Iceberg and Delta. Without their connectors, the tests check the refusal and what a connector is asked to do."""
 
 import os
 from dataclasses import replace
