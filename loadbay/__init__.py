@@ -10,7 +10,7 @@ from loadbay.plans.merge import merge_rows
 from loadbay.plans.report import LoadReport
 from loadbay.plans.request import LoadRequest
 from loadbay.plans.resume import load_resumably
-from loadbay.plans.screening import load_accepted_files, load_sound_records
+from loadbay.plans.screening import load_accepted_files, load_sound_folders, load_sound_records
 from loadbay.plans.verify import verify_load
 from loadbay.sinks import ExternalTable, FileTable, ManagedTable, write_delimited
 from loadbay.sources import read_delimited, read_json_lines, read_table
@@ -40,6 +40,7 @@ __all__ = [
     "load_dataset",
     "load_new_files",
     "load_resumably",
+    "load_sound_folders",
     "load_sound_records",
     "merge_rows",
     "read_delimited",

@@ -7,7 +7,6 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -23,14 +22,14 @@ from loadbay.plans.load import load_dataset
 from loadbay.plans.merge import merge_rows
 from loadbay.plans.request import TARGET_KINDS, LoadRequest, default_target_kind
 from loadbay.plans.resume import load_resumably
-from loadbay.plans.screening import load_accepted_files, load_sound_records
+from loadbay.plans.screening import load_accepted_files, load_sound_folders
 from loadbay.plans.verify import verify_load
 from loadbay.session import build_session
 from loadbay.sinks import FileTable, write_delimited
 from loadbay.sources import read_table
-from loadbay.sources.lines import list_raw_files, read_line_archive, read_raw_lines
+from loadbay.sources.lines import list_raw_files, read_raw_lines
 from loadbay.sources.reports import parse_reports, read_report_files
-from loadbay.storage import join_path, materialize, shared_scratch
+from loadbay.storage import join_path, materialize
 from loadbay.streaming import append_stream, await_streams, stream_delimited
 from loadbay.tables import BASE_TABLES, REFRESH_TABLES, TableSet, TableSpec
 
@@ -109,10 +108,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = _tables(options)
-    job = load_sound_records if options.gate is None else partial(load_accepted_files, max_unsound_share=options.gate)
-    with shared_scratch(spark, "lines") as scratch:
-        archive = read_line_archive(spark, options.source, tables, scratch)
-        load = job(archive, tables, options.destination, options.findings, dialect=_dialect(options), mode=options.mode)
+    locations, how = (options.destination, options.findings), {"dialect": _dialect(options), "mode": options.mode}
+    if options.gate is None:
+        load = load_sound_folders(spark, options.source, tables, *locations, **how)
+    else:
+        lines = read_raw_lines(spark, options.source, tables)
+        load = load_accepted_files(lines, tables, *locations, max_unsound_share=options.gate, **how)
     for name, n_rows in load.n_loaded.items():
         print(f"{name}: {n_rows} rows loaded")
 

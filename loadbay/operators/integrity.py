@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.frames import has_key_in, labelled, list_keys, quoted, union_all
+from loadbay.frames import labelled, quoted, union_all
 from loadbay.functions.hashing import row_hash
+from loadbay.operators.keys import has_key_in, list_keys
 from loadbay.operators.totals import control_totals
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidRequestError
-from loadbay.frames import broadcast_if_small, join_on_keys, quoted
+from loadbay.frames import quoted
 from loadbay.functions.hashing import row_hash
 from loadbay.jvm import input_bytes
+from loadbay.operators.keys import broadcast_if_small, join_on_keys
 
 MIB = 1 << 20
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
 from loadbay.errors import InvalidRequestError
-from loadbay.frames import join_on_keys, local_frame, quoted
+from loadbay.frames import local_frame, quoted
+from loadbay.operators.keys import join_on_keys
 from loadbay.operators.totals import is_exact_number, total_type
 
 _LONG_DIGITS = 18

@@ -40,14 +40,19 @@ def sound_records(archive: DataFrame, table: TableSpec, dialect: Dialect = RAW_T
     return declared_columns(sound.select("record.*"), table.schema, dialect)
 
 
+def is_faulty(tables: TableSet, dialect: Dialect = RAW_TEXT) -> Column:
+    """Whether a row of the archive is a record of one of the tables, and not a sound one."""
+    line = F.col("line")
+    return ~is_blank(line) & for_own_table(tables, lambda table: ~is_sound(line, table.schema, dialect))
+
+
 def find_faults(archive: DataFrame, tables: TableSet, dialect: Dialect = RAW_TEXT) -> DataFrame:
     """Every record that is not sound, with its origin, its ``fault`` and, for a bad field, its ``column_name``.
 
     The fault is the first that applies: 'short' for too few fields, 'long' for anything after the last
     one, and otherwise 'bad_field'.
     """
-    line, n_columns = F.col("line"), F.size("column_types")
-    unsound = archive.where(for_own_table(tables, lambda table: ~is_sound(line, table.schema, dialect)))
+    n_columns = F.size("column_types")
     n_pieces = n_columns + int(dialect.closed)
     fault = (
         F.when(F.size("fields") < n_pieces, "short")
@@ -57,8 +62,8 @@ def find_faults(archive: DataFrame, tables: TableSet, dialect: Dialect = RAW_TEX
     losses = F.zip_with("fields", "column_types", lambda text, type_name: _loss(text, type_name, tables, dialect))
     first_bad = F.get("column_names", F.array_position(losses, "bad").cast("int") - 1)
     return (
-        with_layouts(unsound, tables)
-        .withColumn("fields", split_fields(line, dialect))
+        with_layouts(archive.where(is_faulty(tables, dialect)), tables)
+        .withColumn("fields", split_fields(F.col("line"), dialect))
         .withColumn("fault", fault)
         .withColumn("column_name", F.when(F.col("fault") == "bad_field", first_bad))
         .select("table_name", "file_name", "line_no", "line", "fault", "column_name")

@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.frames import has_key_in, local_frame, quoted
+from loadbay.frames import local_frame, quoted
+from loadbay.operators.keys import has_key_in
 from loadbay.operators.layout import BULK_TASK_BYTES, MIB
 from loadbay.sinks import FileTable
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.frames import restrict_to_keys
 from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank
+from loadbay.operators.keys import restrict_to_keys
 from loadbay.operators.layout import PLAIN_COPY
 from loadbay.session import run_concurrently
 from loadbay.sinks import FileTable

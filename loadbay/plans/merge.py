@@ -1,4 +1,4 @@
-"""Upsert rows into a table of plain files, rewriting only the partitions that they reach."""
+"""Upsert rows into a table of plain files, rewriting as few of its partitions as possible."""
 
 from __future__ import annotations
 
@@ -7,22 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.frames import has_key_in, join_on_keys, quoted
+from loadbay.frames import labelled, quoted
+from loadbay.jvm import input_bytes
+from loadbay.operators.keys import has_key_in, join_on_keys, within_key_range
 from loadbay.operators.versions import latest_rows
+from loadbay.plans.compaction import SMALL_FILE_BYTES, partition_files
 from loadbay.sinks import FileTable
 from loadbay.storage import join_path, materialize, shared_scratch
 
 
-def merge_rows(table: FileTable, changes: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> None:
+def merge_rows(
+    table: FileTable,
+    changes: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    small_partition_bytes: int = SMALL_FILE_BYTES,
+) -> None:
     """Make the last change of each key, by ``order_by``, the table's only row with that key.
 
     A change replaces its key's rows in whichever partition they lie, so a row can move. If the table
     stores the ``order_by`` columns too, a change only replaces an older row, and deliveries may then be
-    merged late, twice or out of order. Rows of other keys stay, as do the files of other partitions.
-    Merging the same changes again changes no row, and that is also how a stopped merge is completed.
+    merged late, twice or out of order. Merging the same changes again changes no row, and that is also
+    how a stopped merge must be completed.
 
-    The whole table is scanned for its key columns only. The changes are written out first, so Spark
-    knows their size: it broadcasts the keys of a small delivery, and otherwise shuffles and splits hot keys.
+    The table is searched once, in its key columns only. The changes are written out first, so Spark
+    knows their size: it broadcasts the keys of a small delivery, and otherwise shuffles and splits hot
+    keys. A partition that only gains rows is rewritten while it is small, and gets new files once it is not.
     """
     table.finish_rewrite()
     latest = latest_rows(changes, key, order_by).selectExpr(*map(quoted, table.schema.names))
@@ -30,45 +40,50 @@ def merge_rows(table: FileTable, changes: DataFrame, key: Sequence[str], order_b
         table.write(latest, "append")
         return
 
-    stored = table.read()
-    if set(order_by) <= set(table.schema.names):
-        latest = _newer_than_stored(latest, changes, stored, key, order_by)
+    stored, partition_by = table.read(), table.layout.partition_by
     with shared_scratch(table.spark, "merge") as scratch:
         incoming = materialize(latest, join_path(scratch, "incoming"))
-        partition_by = table.layout.partition_by
-        if reached := _reached_partitions(stored, incoming, key, partition_by):
-            in_reach = stored.where(has_key_in(partition_by, reached))
-            kept = join_on_keys(in_reach, incoming.select(*map(quoted, key)), key, "left_anti")
-            vacated = [partition for partition, has_rows in reached.items() if not has_rows]
-            table.rewrite_partitions(kept.unionByName(incoming), vacated)
+        candidates = within_key_range(stored, incoming, key)
+        if set(order_by) <= set(table.schema.names):
+            matches = _compare_versions(candidates, incoming, key, order_by, partition_by)
+            matches = materialize(matches, join_path(scratch, "matches"))
+            incoming = join_on_keys(incoming, matches.where("NOT _outdated"), key, "left_anti")
+            replaced = matches.where("_outdated")
+        else:
+            replaced = join_on_keys(candidates, incoming, key, "left_semi")
 
+        losing, gaining = _partitions_of(replaced, incoming, partition_by)
+        extended = set()
+        if gaining - losing and input_bytes(stored) >= small_partition_bytes:
+            extended = _large_partitions(table, small_partition_bytes) & (gaining - losing)
+        if rewritten := (losing | gaining) - extended:
+            is_rewritten = has_key_in(partition_by, rewritten)
+            kept = join_on_keys(stored.where(is_rewritten), incoming, key, "left_anti")
+            table.rewrite_partitions(kept.unionByName(incoming.where(is_rewritten)), may_vacate=losing - gaining)
+        if extended:
+            table.write(incoming.where(has_key_in(partition_by, extended)), "append")
 
-def _newer_than_stored(
-    latest: DataFrame, changes: DataFrame, stored: DataFrame, key: Sequence[str], order_by: Sequence[str]
+
+def _compare_versions(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
-    keys = [quoted(column) for column in key]
+    """The key and partition of every stored row that has an incoming one, and whether it is ``_outdated`` by that."""
     version = F.struct(*map(quoted, order_by))
-    # Spark narrows the table to the changed keys first if it can broadcast them, and otherwise aggregates first.
-    newest = stored.groupBy(*keys).agg(F.max(version).alias("_stored_version"))
-    stored_versions = join_on_keys(newest, changes.select(*keys).distinct(), key, "left_semi")
-    is_newer = F.col("_stored_version").isNull() | (version > F.col("_stored_version"))
-    return join_on_keys(latest, stored_versions, key, "left").where(is_newer).drop("_stored_version")
-
-
-def _reached_partitions(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], partition_by: Sequence[str]
-) -> dict[tuple, bool]:
-    """For each partition that loses or gains a row, whether it has rows afterwards. One entry per folder."""
-    partition = [quoted(column) for column in partition_by]
-    marked_keys = incoming.select(*map(quoted, key), F.lit(True).alias("_replaced"))
-    losing = join_on_keys(stored, marked_keys, key, "left").selectExpr(
-        *partition, "_replaced IS NOT NULL AS _reached", "_replaced IS NULL AS _has_rows"
-    )
-    gaining = incoming.selectExpr(*partition, "true AS _reached", "true AS _has_rows")
-    folders = (
-        losing.unionByName(gaining)
-        .groupBy(*partition)
-        .agg(F.bool_or("_reached").alias("_reached"), F.bool_or("_has_rows").alias("_has_rows"))
-        .where("_reached")
-    )
-    return {folder[: len(partition)]: folder["_has_rows"] for folder in folders.collect()}
+    matches = join_on_keys(stored, incoming.select(*map(quoted, key), version.alias("_offered")), key)
+    located = dict.fromkeys([*key, *partition_by])
+    return matches.select(*map(quoted, located), (version < F.col("_offered")).alias("_outdated"))
+
+
+def _partitions_of(first: DataFrame, second: DataFrame, partition_by: Sequence[str]) -> tuple[set[tuple], set[tuple]]:
+    """The partitions that each of two frames has rows in. That is at most one entry per folder of the table."""
+    columns = [quoted(column) for column in partition_by]
+    both = labelled(first.select(*columns), _side=0).unionByName(labelled(second.select(*columns), _side=1))
+    partitions = (set(), set())
+    for side, *partition in both.distinct().collect():
+        partitions[side].add(tuple(partition))
+    return partitions
+
+
+def _large_partitions(table: FileTable, min_bytes: int) -> set[tuple]:
+    large = partition_files(table).where(F.col("n_bytes") >= min_bytes)
+    return set(map(tuple, large.select(*map(quoted, table.layout.partition_by)).collect()))

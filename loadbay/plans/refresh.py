@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.frames import shared_keys
+from loadbay.operators.keys import shared_keys
 from loadbay.operators.layout import PLAIN_COPY
 from loadbay.operators.refresh import (
     DELIVERY_ORDER,

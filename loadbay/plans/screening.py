@@ -1,6 +1,6 @@
 """Loads that look at raw lines before they publish them, instead of silently turning damage into nulls.
 
-Both take a line archive; ``read_line_archive`` makes one from folders of text.
+They take a line archive, or lines straight from folders of text (see :mod:`loadbay.sources.lines`).
 """
 
 from __future__ import annotations
@@ -10,19 +10,19 @@ from dataclasses import dataclass
 from functools import partial
 from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import TargetExistsError
 from loadbay.formats import PROTECTING_MODES, check_choice
-from loadbay.frames import exclude_keys
 from loadbay.functions.delimited import RAW_TEXT, Dialect
+from loadbay.operators.keys import exclude_keys
 from loadbay.operators.layout import PLAIN_COPY
-from loadbay.operators.text_quality import find_faults, judge_files, sound_records
+from loadbay.operators.text_quality import find_faults, is_faulty, judge_files, sound_records
 from loadbay.session import run_concurrently
 from loadbay.sinks import FileTable
-from loadbay.sources.lines import table_records
-from loadbay.storage import Storage, join_path
+from loadbay.sources.lines import read_line_archive, read_raw_lines, table_records
+from loadbay.storage import Storage, join_path, shared_scratch
 from loadbay.tables import TableSet, TableSpec
 
 
@@ -44,12 +44,37 @@ def load_sound_records(
     mode: str = "errorifexists",
 ) -> ScreenedLoad:
     """Load the sound records, and keep every other one in a quarantine table with its origin and fault."""
-    _check_targets(archive, tables, output_prefix, quarantine_location, mode)
+    _check_targets(archive.sparkSession, tables, output_prefix, quarantine_location, mode)
     faults = find_faults(archive, tables, dialect)
-    quarantine = FileTable(archive.sparkSession, quarantine_location, faults.schema, PLAIN_COPY)
-    writes = [_publisher(sound_records(archive, table, dialect), table, output_prefix, mode) for table in tables]
-    _, *n_loaded = run_concurrently(archive.sparkSession, call, [partial(quarantine.write, faults, mode), *writes])
-    return ScreenedLoad(dict(zip(tables.names, n_loaded)), quarantine.read())
+    return _separate(archive, faults, tables, output_prefix, quarantine_location, dialect, mode)
+
+
+def load_sound_folders(
+    spark: SparkSession,
+    input_prefix: str,
+    tables: TableSet,
+    output_prefix: str,
+    quarantine_location: str,
+    *,
+    dialect: Dialect = RAW_TEXT,
+    mode: str = "errorifexists",
+) -> ScreenedLoad:
+    """:func:`load_sound_records` from folders of text, without archiving them. Only faulty lines are numbered."""
+    _check_targets(spark, tables, output_prefix, quarantine_location, mode)
+    with shared_scratch(spark, "faulty_lines") as scratch:
+        faulty = read_line_archive(spark, input_prefix, tables, scratch, where=is_faulty(tables, dialect))
+        lines, faults = read_raw_lines(spark, input_prefix, tables), find_faults(faulty, tables, dialect)
+        return _separate(lines, faults, tables, output_prefix, quarantine_location, dialect, mode)
+
+
+def _separate(
+    lines: DataFrame, faults: DataFrame, tables: TableSet, prefix: str, quarantine: str, dialect: Dialect, mode: str
+) -> ScreenedLoad:
+    """Write the faults and every table's sound records, side by side."""
+    findings = FileTable(lines.sparkSession, quarantine, faults.schema, PLAIN_COPY)
+    writes = [_publisher(sound_records(lines, table, dialect), table, prefix, mode) for table in tables]
+    _, *n_loaded = run_concurrently(lines.sparkSession, call, [partial(findings.write, faults, mode), *writes])
+    return ScreenedLoad(dict(zip(tables.names, n_loaded)), findings.read())
 
 
 def load_accepted_files(
@@ -65,9 +90,9 @@ def load_accepted_files(
     """Load whole files, but only those in which at most ``max_unsound_share`` of the records are unsound.
 
     Every file is judged, and the verdicts are stored, before the first row is written. So no row of a
-    refused file is ever visible in a target.
+    refused file is ever visible in a target. The lines need no numbers, so ``read_raw_lines`` will do.
     """
-    _check_targets(archive, tables, output_prefix, verdict_location, mode)
+    _check_targets(archive.sparkSession, tables, output_prefix, verdict_location, mode)
     verdicts = judge_files(archive, tables, max_unsound_share, dialect)
     verdicts = verdicts.withColumn("n_loaded", F.expr("IF(accepted, n_records, 0)"))
     stored = FileTable(archive.sparkSession, verdict_location, verdicts.schema, PLAIN_COPY)
@@ -80,10 +105,10 @@ def load_accepted_files(
     return ScreenedLoad(dict(zip(tables.names, n_loaded)), stored.read())
 
 
-def _check_targets(archive: DataFrame, tables: TableSet, output_prefix: str, findings: str, mode: str) -> None:
+def _check_targets(spark: SparkSession, tables: TableSet, output_prefix: str, findings: str, mode: str) -> None:
     """Tables and findings belong together, so they are either all new or all replaced."""
     check_choice("save mode of a screened load", mode, (*PROTECTING_MODES, "overwrite"))
-    storage = Storage(archive.sparkSession)
+    storage = Storage(spark)
     for location in [findings, *[join_path(output_prefix, name) for name in tables.names]]:
         if mode in PROTECTING_MODES and storage.exists(location):
             raise TargetExistsError(location)

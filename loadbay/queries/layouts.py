@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.frames import join_on_keys, restrict_to_keys
 from loadbay.operators.file_layout import clustering_report, rows_per_file
+from loadbay.operators.keys import join_on_keys, restrict_to_keys
 from loadbay.operators.layout import BULK_TASK_BYTES, Layout
 from loadbay.operators.totals import money_sum
 from loadbay.plans.compaction import compact_table

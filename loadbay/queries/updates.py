@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.frames import join_on_keys
+from loadbay.operators.keys import join_on_keys
 from loadbay.operators.refresh import SALE_KEY
 from loadbay.plans.incremental import FileLedger, load_new_files
 from loadbay.plans.merge import merge_rows

@@ -7,7 +7,7 @@ table at a time. Existing files are only ever replaced through Spark's own overw
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from loadbay.errors import InvalidRequestError, PendingRewriteError
 from loadbay.formats import FILE_FORMATS, check_choice, check_output, source_name
-from loadbay.frames import has_key_in, local_frame, quoted
+from loadbay.frames import local_frame, quoted
+from loadbay.operators.keys import has_key_in
 from loadbay.operators.layout import Layout
 from loadbay.sinks.target import Target
 from loadbay.storage import Storage, join_path, materialize, shared_scratch
@@ -85,19 +86,20 @@ class FileTable(Target):
         self._refuse_if_rewrite_pending()
         return self._overwrite_partitions(rows)
 
-    def rewrite_partitions(self, rows: DataFrame, vacated: Sequence[tuple] = ()) -> None:
+    def rewrite_partitions(self, rows: DataFrame, may_vacate: Collection[tuple] = ()) -> None:
         """Replace partitions with rows that were computed from them.
 
         Spark drops a partition's old files just before it moves the new ones in, and a stop in between
         would lose rows that exist nowhere else. So the rows are first copied to shared storage and noted
-        in the table; :meth:`finish_rewrite` completes the job from there. ``vacated`` are the keys of
-        partitions that are left without rows.
+        in the table; :meth:`finish_rewrite` completes the job from there. ``may_vacate`` names
+        partitions that are to be emptied unless they occur in ``rows``.
         """
         self._refuse_if_rewrite_pending()
         with shared_scratch(self.spark, "rewrite") as scratch:
             copy = join_path(scratch, "rows")
-            materialize(self.conform(rows), copy)
-            Storage(self.spark).write_note(self._rewrite_note, {"rows": copy, "vacated": self._folders_of(vacated)})
+            copied = materialize(self.conform(rows), copy)
+            vacated = self._folders_without_rows(may_vacate, copied) if may_vacate else []
+            Storage(self.spark).write_note(self._rewrite_note, {"rows": copy, "vacated": vacated})
             self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
@@ -169,12 +171,14 @@ class FileTable(Target):
     def _rewrite_note(self) -> str:
         return join_path(self.location, _REWRITE_NOTE)
 
-    def _folders_of(self, partitions: Sequence[tuple]) -> list[str]:
-        """The folders that hold these partitions, relative to the table."""
-        if not partitions:
-            return []
+    def _folders_without_rows(self, partitions: Collection[tuple], rows: DataFrame) -> list[str]:
+        """The folders, relative to the table, of those partitions that do not occur in ``rows``."""
         keys = self.layout.partition_by
-        files = self.list_files().where(has_key_in(keys, partitions))
+        occupied = rows.where(has_key_in(keys, partitions)).select(*map(quoted, keys)).distinct().collect()
+        vacated = set(partitions) - set(map(tuple, occupied))
+        if not vacated:
+            return []
+        files = self.list_files().where(has_key_in(keys, vacated))
         folders = files.select(F.slice(F.split("path", "/"), -len(keys) - 1, len(keys))).distinct()
         return ["/".join(names) for (names,) in folders.collect()]
 

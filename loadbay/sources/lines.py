@@ -77,24 +77,36 @@ def read_raw_lines(spark: SparkSession, input_prefix: str, tables: TableSet) ->
     return _scan_lines(spark, input_prefix, tables).drop("split_start")
 
 
-def read_line_archive(spark: SparkSession, input_prefix: str, tables: TableSet, scratch: str) -> DataFrame:
+def read_line_archive(
+    spark: SparkSession, input_prefix: str, tables: TableSet, scratch: str, where: Column | None = None
+) -> DataFrame:
     """The tables' folders as a line archive. The result reads from ``scratch``, a new folder on shared storage.
 
-    Lines are numbered without gathering a file in one task: each split of a file counts its own lines,
-    and only those counts are accumulated per file.
+    With ``where``, a condition on ``table_name`` and ``line``, only those lines are stored there. Lines are
+    numbered without gathering a file in one task: each split of a file counts its own lines, and only
+    those counts are accumulated per file.
     """
     split = ["table_name", "file_name", "split_start"]
     scanned = _scan_lines(spark, input_prefix, tables).withColumn("ordinal", F.monotonically_increasing_id())
-    lines = materialize(scanned, join_path(scratch, "lines"))
+    if where is None:
+        counted = scanned.withColumn("n_lines", F.lit(1))
+    else:
+        # The other lines of a split shrink to one row without text, which only says how many they are.
+        counted = (
+            scanned.withColumn("line", F.when(where, F.col("line")))
+            .groupBy(*split, "line", F.expr("IF(line IS NULL, NULL, ordinal) AS own_ordinal"))
+            .agg(F.count("*").alias("n_lines"), F.min("ordinal").alias("ordinal"))
+        )
+    lines = materialize(counted, join_path(scratch, "lines"))
 
     up_to_here = Window.partitionBy("table_name", "file_name").orderBy("split_start")
     lines_before = F.sum("n_lines").over(up_to_here) - F.col("n_lines")
     shifts = (
         lines.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.min("ordinal").alias("first_ordinal"))
+        .agg(F.sum("n_lines").alias("n_lines"), F.min("ordinal").alias("first_ordinal"))
         .select(*split, (lines_before + 1 - F.col("first_ordinal")).alias("shift"))
     )
-    numbered = lines.join(materialize(shifts, join_path(scratch, "shifts")), split)
+    numbered = lines.where("line IS NOT NULL").join(materialize(shifts, join_path(scratch, "shifts")), split)
     return numbered.select("table_name", "file_name", (F.col("ordinal") + F.col("shift")).alias("line_no"), "line")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loadbay.frames import local_frame, restrict_to_keys
+from loadbay.frames import local_frame
+from loadbay.operators.keys import restrict_to_keys
 from loadbay.operators.layout import Layout
 from loadbay.sinks import FileTable
 from loadbay.storage import Storage, join_path, materialize, shared_scratch, unique_name

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loadbay import FileTable, Layout
-from loadbay.frames import restrict_to_keys, shared_keys
+from loadbay.operators.keys import restrict_to_keys, shared_keys, within_key_range
 from loadbay.operators.layout import PLAIN_COPY, share_among_cores
 from loadbay.operators.refresh import key_stock_counts, purchases_as_sales
 from loadbay.session import scoped_settings
@@ -84,9 +84,9 @@ def test_an_enormous_purchase_and_a_best_seller_are_split_when_they_become_sales
 def test_keys_lose_their_copies_before_a_large_delivery_is_matched(spark):
     known = shared_keys(_rows(spark, f"{HOT} AS key"), _rows(spark, f"-{HOT} AS key"), ["key"])
 
-    below_the_join = executed_plan(known).partition("Join")[2]
+    first_stages = [stage for stage in executed_plan(known).split("Exchange") if "Range" in stage]
 
-    assert len(re.findall(r"Exchange .*\n.*HashAggregate.*\n.*Project.*\n.*Range", below_the_join)) == 2
+    assert [stage.index("HashAggregate") < stage.index("Range") for stage in first_stages] == [True, True]
     assert bag(known) == {(0,): 1}
 
 
@@ -97,6 +97,15 @@ def test_a_table_is_narrowed_to_a_small_delivery_before_anything_is_shuffled(spa
     assert bag(known) == {(0,): 1, (1,): 1}
 
 
+def test_a_deliverys_key_range_reaches_the_scan(spark, tmp_path):
+    table = materialize(_rows(spark, "nullif(id, 0) AS key"), str(tmp_path / "t"))
+
+    narrowed = within_key_range(table, spark.sql("SELECT explode(array(5L, 7L, NULL)) AS key"), ["key"])
+
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(key,5\)", executed_plan(narrowed))
+    assert set(bag(narrowed)) == {(5,), (6,), (7,), (None,)}
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_rows_are_not_shuffled_to_meet_a_list_of_keys_that_is_too_long_for_a_filter(spark):
     restricted = restrict_to_keys(_rows(spark, "id"), spark.range(100), max_literal_keys=10)

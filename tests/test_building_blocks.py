@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from loadbay import InvalidRequestError
-from loadbay.frames import broadcast_if_small, exclude_keys, restrict_to_keys
+from loadbay.operators.keys import broadcast_if_small, exclude_keys, restrict_to_keys
 from loadbay.session import run_concurrently, scoped_settings
 from loadbay.storage import SHARED_FOLDER_SETTING, Storage, shared_root
 from tests.support import Stopped, bag, executed_plan, facts

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loadbay import (
     LOSSLESS_TEXT,
@@ -138,15 +139,17 @@ def test_a_restored_file_repeats_its_header_in_every_piece(spark, tmp_path):
     assert bag(rows) == Counter((n, "x") for n in range(7))
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize("wanted", [None, "line = '' OR line LIKE '%1|%'"], ids=["all lines", "some lines"])
+def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_path, wanted):
     files = {("sale", "a.dat"): [f"{n}|" if n % 7 else "" for n in range(500)], ("store", "sub/b c.dat"): ["1|x|"]}
     for (table, name), lines in files.items():
         write_lines(tmp_path / "raw" / table / name, *lines)
+    where = F.expr(wanted) if wanted else None
 
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        archive = read_line_archive(spark, str(tmp_path / "raw"), SHOP, str(tmp_path / "scratch"))
+        archive = read_line_archive(spark, str(tmp_path / "raw"), SHOP, str(tmp_path / "scratch"), where)
 
-    assert bag(archive) == bag(archive_of(spark, files))
+    assert bag(archive) == bag(archive_of(spark, files).where(wanted or "true"))
 
 
 FAULTS = {

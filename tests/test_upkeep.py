@@ -33,8 +33,8 @@ CHANGES = [(2, 1, "moved", 1), (2, 2, None, 3), (9, 2, "outdated", 2), (3, 4, "m
 MERGED = Counter([(2, 1, "moved"), (2, 2, None), (2, 3, "stays"), (3, 4, "moved"), (5, 5, "untouched"), (3, 6, "new")])
 
 
-def _merge(table, changes=CHANGES):
-    merge_rows(table, local_frame(table.spark, changes, f"{FACT_COLUMNS}, version int"), ["id"], ["version"])
+def _merge(table, changes=CHANGES, **options):
+    merge_rows(table, local_frame(table.spark, changes, f"{FACT_COLUMNS}, version int"), ["id"], ["version"], **options)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "avro", "json"])
@@ -48,6 +48,29 @@ def test_a_merge_replaces_moves_and_inserts_but_leaves_other_partitions(spark, t
     assert data_files(tmp_path / "fact/day=5") == untouched
 
 
+def test_a_large_partition_that_only_gains_rows_keeps_its_files_even_across_a_stop(spark, tmp_path):
+    table = fact_table(spark, tmp_path / "fact", *STORED)
+    before = data_files(tmp_path / "fact/day=5")
+
+    def merge():
+        _merge(table, [(5, 6, "new", 1), (5, 3, "moved", 2)], small_partition_bytes=1)
+
+    stop_at(FileTable, "write", merge)
+    merge()
+
+    assert before.items() < data_files(tmp_path / "fact/day=5").items()
+    assert bag(table.read()) == Counter([*STORED, (5, 6, "new"), (5, 3, "moved")]) - Counter([(2, 3, "stays")])
+
+
+def test_changes_that_are_not_newer_than_the_stored_rows_touch_no_file(spark, tmp_path):
+    table = fact_table(spark, tmp_path / "fact", (1, 1, "b"), (2, 2, "b"))
+    before = data_files(table.location)
+
+    merge_rows(table, facts(spark, (3, 1, "a"), (3, 2, "b")), ["id"], ["note"])
+
+    assert data_files(table.location) == before
+
+
 @pytest.mark.parametrize(
     "layout", [Layout(), BY_DAY, Layout(("note", "day"))], ids=["no folders", "by day", "two levels"]
 )
@@ -65,8 +88,11 @@ def test_a_series_of_merges_equals_updating_a_dictionary(spark, tmp_path, layout
 
 @pytest.mark.parametrize(
     ("owner", "step", "calls_allowed"),
-    [(Storage, "write_note", 0), (FileTable, "_overwrite_partitions", 0), (Storage, "write_note", 1)],
-    ids=["before it is noted", "with folders emptied", "before it is marked done"],
+    [
+        pytest.param(Storage, "write_note", 0, id="before it is noted"),
+        pytest.param(FileTable, "_overwrite_partitions", 0, id="with folders emptied"),
+        pytest.param(Storage, "write_note", 1, id="before it is marked done"),
+    ],
 )
 def test_a_stopped_merge_is_completed_by_running_it_again(spark, tmp_path, owner, step, calls_allowed):
     table = fact_table(spark, tmp_path / "fact", *STORED)
