@@ -144,15 +144,18 @@ def _timings(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    name, settings = f"loadbay {options.command}", {}
+    name, hive, settings = f"loadbay {options.command}", options.hive, {}
     if options.command == "load":
         # Reports are told apart by the format at the end of their application's name.
-        name = f"loadbay - {options.output_format}"
-        if _target_kind(options) == "managed":
+        name, kind = f"loadbay - {options.output_format}", _target_kind(options)
+        if kind == "managed":
             settings["spark.sql.warehouse.dir"] = options.destination
         if options.output_format == "iceberg":
             settings["spark.sql.catalog.spark_catalog.warehouse"] = options.destination
-    spark = build_session(name, hive=options.hive, settings=settings)
+        elif kind != "path" or options.input_format == "catalog":
+            # Spark's own catalog starts empty and ends with the process.
+            hive = True
+    spark = build_session(name, hive=hive, settings=settings)
     if options.log_level:
         spark.sparkContext.setLogLevel(options.log_level)
     return spark

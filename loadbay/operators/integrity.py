@@ -55,8 +55,8 @@ def reconcile(source: DataFrame, target: DataFrame, partition_key: str) -> DataF
     without reading their other columns.
     """
     key = quoted(partition_key)
-    delivered_keys = list_keys(source.select(key))
-    delivered = F.lit(True) if delivered_keys is None else has_key_in([partition_key], delivered_keys)
+    listed = list_keys(source.select(key))
+    delivered = F.lit(True) if listed is None else has_key_in([source.schema[partition_key]], listed)
 
     sides = labelled(source, _source=1, _target=0).unionByName(labelled(target.where(delivered), _source=0, _target=1))
     compared = (

@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructField, TimestampNTZType
 
 from loadbay.frames import quoted
 
@@ -66,21 +66,32 @@ def shared_keys(table: DataFrame, delivery: DataFrame, key: Sequence[str]) -> Da
     return join_on_keys(stored, delivery.select(*columns).distinct(), key, "left_semi")
 
 
-def has_key_in(columns: Sequence[str], keys: Iterable[Sequence]) -> Column:
-    """A condition, never null, that the columns hold one of the given keys. Scans use it to skip folders and files."""
-    if not columns:
+def has_key_in(fields: Sequence[StructField], keys: Iterable[Sequence]) -> Column:
+    """A condition, never null, that the fields hold one of the given keys. Scans use it to skip folders and files."""
+    if not fields:
         return F.lit(bool(list(keys)))
-    *leading, last = [F.col(quoted(name)) for name in columns]
     last_values = defaultdict(list)
-    for key in keys:
-        last_values[tuple(key[:-1])].append(key[-1])
+    for *prefix, last in keys:
+        last_values[tuple(prefix)].append(last)
+    branches = [
+        reduce(and_, map(_has_value_in, fields, [*zip(prefix), values])) for prefix, values in last_values.items()
+    ]
+    return _any_of(branches)
+
+
+def _has_value_in(field: StructField, values: Sequence) -> Column:
+    column, present = F.col(quoted(field.name)), [value for value in values if value is not None]
+    if isinstance(field.dataType, TimestampNTZType):
+        # Spark would take a Python datetime for an instant in this machine's time zone.
+        present = [F.lit(value.isoformat()).cast(field.dataType) for value in present]
+    return column.isNull() | column.isin(present) if None in values else column.isNotNull() & column.isin(present)
+
 
-    branches = []
-    for prefix, values in last_values.items():
-        listed = last.isin([value for value in values if value is not None])
-        branch = last.isNull() | listed if None in values else last.isNotNull() & listed
-        branches.append(reduce(and_, [column.eqNullSafe(value) for column, value in zip(leading, prefix)], branch))
-    return reduce(or_, branches, F.lit(False))
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions as a balanced tree. A chain of thousands would overflow the optimizer's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[: len(conditions) // 2]) | _any_of(conditions[len(conditions) // 2 :])
 
 
 def list_keys(keys: DataFrame, max_keys: int = MAX_LITERAL_KEYS) -> list[Row] | None:
@@ -97,7 +108,7 @@ def restrict_to_keys(rows: DataFrame, keys: DataFrame, max_literal_keys: int = M
     listed = list_keys(keys, max_literal_keys)
     if listed is None:
         return join_on_keys(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
-    return rows.where(has_key_in(keys.columns, listed))
+    return rows.where(has_key_in(keys.schema.fields, listed))
 
 
 def exclude_keys(rows: DataFrame, keys: DataFrame, max_literal_keys: int = MAX_LITERAL_KEYS) -> DataFrame:
@@ -105,4 +116,4 @@ def exclude_keys(rows: DataFrame, keys: DataFrame, max_literal_keys: int = MAX_L
     listed = list_keys(keys, max_literal_keys)
     if listed is None:
         return join_on_keys(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_anti")
-    return rows.where(~has_key_in(keys.columns, listed))
+    return rows.where(~has_key_in(keys.schema.fields, listed))

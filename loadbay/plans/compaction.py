@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.frames import local_frame, quoted
-from loadbay.operators.keys import has_key_in
 from loadbay.operators.layout import BULK_TASK_BYTES, MIB
 from loadbay.sinks import FileTable
 
@@ -39,9 +38,9 @@ def compact_table(
     """
     table.finish_rewrite()
     census = partition_files(table, small_file_bytes)
+    # One row per folder, which is less than the listing that Spark holds for any read of the table.
     folders = census.collect()
-    partition_by = table.layout.partition_by
-    if fragmented := [folder[: len(partition_by)] for folder in folders if folder["fragmented"]]:
+    if fragmented := [folder[: len(table.layout.partition_by)] for folder in folders if folder["fragmented"]]:
         gathered = replace(table, layout=replace(table.layout, gather=True, task_bytes=task_bytes))
-        gathered.rewrite_partitions(table.read().where(has_key_in(partition_by, fragmented)))
+        gathered.rewrite_partitions(table.read().where(table.in_partitions(fragmented)))
     return local_frame(table.spark, folders, census.schema.toDDL())

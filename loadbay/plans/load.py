@@ -16,7 +16,7 @@ from loadbay.plans.report import LoadedTable, LoadReport
 from loadbay.plans.request import LoadRequest
 from loadbay.session import run_concurrently
 from loadbay.sinks.catalog import analyze_table, create_database
-from loadbay.storage import Storage
+from loadbay.storage import Storage, join_path
 from loadbay.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -78,9 +78,15 @@ def run_load(spark: SparkSession, request: LoadRequest, load_one: Callable[[Tabl
 def _prepare_destination(spark: SparkSession, request: LoadRequest) -> None:
     require_connector(spark, request.input_format)
     require_connector(spark, request.output_format)
-    storage = Storage(spark)
-    reads_folders = request.input_format != "catalog"
-    if reads_folders and storage.qualified(request.input_prefix) == storage.qualified(request.output_prefix):
-        raise InvalidRequestError("the output prefix must differ from the input prefix")
+    if request.input_format != "catalog":
+        _refuse_overlap(Storage(spark), request)
     if request.kind != "path":
         create_database(spark, request.database, request.output_prefix if request.kind == "managed" else None)
+
+
+def _refuse_overlap(storage: Storage, request: LoadRequest) -> None:
+    """An overwrite clears its target before it reads anything, and would take an input in there with it."""
+    for table in request.chosen_tables:
+        source, target = request.input_location(table), join_path(request.output_prefix, table.name)
+        if storage.lies_in(source, target) or storage.lies_in(target, source):
+            raise InvalidRequestError(f"the target {target} must differ from the input {source}, and not overlap it")

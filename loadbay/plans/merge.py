@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.frames import labelled, quoted
 from loadbay.jvm import input_bytes
-from loadbay.operators.keys import has_key_in, join_on_keys, within_key_range
+from loadbay.operators.keys import join_on_keys, within_key_range
 from loadbay.operators.versions import latest_rows
 from loadbay.plans.compaction import SMALL_FILE_BYTES, partition_files
 from loadbay.sinks import FileTable
@@ -35,7 +35,7 @@ def merge_rows(
     keys. A partition that only gains rows is rewritten while it is small, and gets new files once it is not.
     """
     table.finish_rewrite()
-    latest = latest_rows(changes, key, order_by).selectExpr(*map(quoted, table.schema.names))
+    latest = latest_rows(table.as_stored(changes), key, order_by).selectExpr(*map(quoted, table.schema.names))
     if not table.has_data():
         table.write(latest, "append")
         return
@@ -57,11 +57,11 @@ def merge_rows(
         if gaining - losing and input_bytes(stored) >= small_partition_bytes:
             extended = _large_partitions(table, small_partition_bytes) & (gaining - losing)
         if rewritten := (losing | gaining) - extended:
-            is_rewritten = has_key_in(partition_by, rewritten)
+            is_rewritten = table.in_partitions(rewritten)
             kept = join_on_keys(stored.where(is_rewritten), incoming, key, "left_anti")
             table.rewrite_partitions(kept.unionByName(incoming.where(is_rewritten)), may_vacate=losing - gaining)
         if extended:
-            table.write(incoming.where(has_key_in(partition_by, extended)), "append")
+            table.write(incoming.where(table.in_partitions(extended)), "append")
 
 
 def _compare_versions(

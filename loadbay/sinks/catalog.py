@@ -17,7 +17,7 @@ from loadbay.frames import quoted, sql_string
 from loadbay.operators.layout import Layout
 from loadbay.sinks.files import FileTable
 from loadbay.sinks.target import Target
-from loadbay.storage import Storage, join_path
+from loadbay.storage import Storage
 from loadbay.tables import TableSet, TableSpec
 
 
@@ -33,11 +33,10 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
         spark.sql(statement)
         return
     storage = Storage(spark)
-    wanted = storage.qualified(location)
-    spark.sql(f"{statement} LOCATION {sql_string(wanted)}")
-    actual = storage.qualified(unquote(spark.catalog.getDatabase(database).locationUri))
-    if not join_path(actual, "").startswith(join_path(wanted, "")):
-        raise InvalidRequestError(f"database {database} keeps its tables at {actual}, not under {wanted}")
+    spark.sql(f"{statement} LOCATION {sql_string(storage.qualified(location))}")
+    actual = unquote(spark.catalog.getDatabase(database).locationUri)
+    if not storage.lies_in(actual, location):
+        raise InvalidRequestError(f"database {database} keeps its tables at {actual}, not under {location}")
 
 
 def create_view(rows: DataFrame, name: str, layout: Layout) -> None:

@@ -7,14 +7,15 @@ table at a time. Existing files are only ever replaced through Spark's own overw
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+import posixpath
+from collections.abc import Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from loadbay.errors import InvalidRequestError, PendingRewriteError
 from loadbay.formats import FILE_FORMATS, check_choice, check_output, source_name
@@ -22,10 +23,9 @@ from loadbay.frames import local_frame, quoted
 from loadbay.operators.keys import has_key_in
 from loadbay.operators.layout import Layout
 from loadbay.sinks.target import Target
-from loadbay.storage import Storage, join_path, materialize, shared_scratch
+from loadbay.storage import Storage, join_path, load_folder, materialize, shared_scratch
 from loadbay.tables import TableSpec
 
-_REWRITE_NOTE = "_rewrite.json"
 _MOVES_AT_ONCE = 8
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -59,21 +59,33 @@ class FileTable(Target):
     def _scan(self) -> DataFrame:
         reader = self.spark.read.format(source_name(self.format))
         # The schema saves opening a file, keeps the partition key's type, and lets an empty table be read.
-        return (reader if self.format == "delta" else reader.schema(self.schema)).load(self.location)
+        return load_folder(self.spark, reader if self.format == "delta" else reader.schema(self.schema), self.location)
 
     def _save(self, arranged: DataFrame, mode: str) -> None:
         if mode == "append":
             self._refuse_if_rewrite_pending()
             self._refuse_if_stored_differently()
+        elif (storage := Storage(self.spark)).read_note(self._rewrite_note):
+            # The rows that a stopped rewrite was working on are being replaced, and must not come back.
+            storage.write_note(self._rewrite_note, {})
         self._writer(arranged, mode).save(self.location)
 
+    def in_partitions(self, partitions: Iterable[tuple]) -> Column:
+        """Whether a row, or a row of :meth:`list_files`, lies in one of the partitions with these keys."""
+        return has_key_in([self.schema[key] for key in self.layout.partition_by], partitions)
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows as they will read back. A folder's name cannot tell the empty string from null."""
+        texts = [key for key in self.layout.partition_by if isinstance(self.schema[key].dataType, StringType)]
+        return rows.withColumns({key: F.nullif(F.col(quoted(key)), F.lit("")) for key in texts}) if texts else rows
+
     def list_files(self) -> DataFrame:
         """One row per data file: its partition columns, ``path`` and ``n_bytes``. No file is opened."""
         self._require_plain_files()
         keys = self.layout.partition_by
         schema = StructType([*StructType.fromDDL(_FILE_LISTING), *[self.schema[key] for key in keys]])
         if self.has_data():
-            files = self.spark.read.format("binaryFile").schema(schema).load(self.location)
+            files = load_folder(self.spark, self.spark.read.format("binaryFile").schema(schema), self.location)
         else:
             files = local_frame(self.spark, [], schema.toDDL())
         return files.selectExpr(*map(quoted, keys), "path", "length AS n_bytes")
@@ -91,7 +103,7 @@ class FileTable(Target):
 
         Spark drops a partition's old files just before it moves the new ones in, and a stop in between
         would lose rows that exist nowhere else. So the rows are first copied to shared storage and noted
-        in the table; :meth:`finish_rewrite` completes the job from there. ``may_vacate`` names
+        by the table; :meth:`finish_rewrite` completes the job from there. ``may_vacate`` names
         partitions that are to be emptied unless they occur in ``rows``.
         """
         self._refuse_if_rewrite_pending()
@@ -169,16 +181,18 @@ class FileTable(Target):
 
     @property
     def _rewrite_note(self) -> str:
-        return join_path(self.location, _REWRITE_NOTE)
+        """Beside the table's folder, because Spark clears all of a table without partitions when it rewrites it."""
+        parent, name = posixpath.split(self.location.rstrip("/"))
+        return posixpath.join(parent, f"_{name}.rewrite.json")
 
     def _folders_without_rows(self, partitions: Collection[tuple], rows: DataFrame) -> list[str]:
         """The folders, relative to the table, of those partitions that do not occur in ``rows``."""
         keys = self.layout.partition_by
-        occupied = rows.where(has_key_in(keys, partitions)).select(*map(quoted, keys)).distinct().collect()
+        occupied = rows.where(self.in_partitions(partitions)).select(*map(quoted, keys)).distinct().collect()
         vacated = set(partitions) - set(map(tuple, occupied))
         if not vacated:
             return []
-        files = self.list_files().where(has_key_in(keys, vacated))
+        files = self.list_files().where(self.in_partitions(vacated))
         folders = files.select(F.slice(F.split("path", "/"), -len(keys) - 1, len(keys))).distinct()
         return ["/".join(names) for (names,) in folders.collect()]
 

@@ -12,6 +12,7 @@ from loadbay.frames import quoted
 from loadbay.functions.delimited import RAW_TEXT, Dialect
 from loadbay.sources.delimited import read_delimited
 from loadbay.sources.json_lines import UNREADABLE_LINE, infer_json_schema, read_json_lines
+from loadbay.storage import load_folder
 from loadbay.tables.spec import TableSpec, decimals_as_doubles
 
 
@@ -46,7 +47,7 @@ def read_table(
     elif input_format == "catalog":
         rows = _restore_partition_key(spark.table(location), table)
     else:
-        rows = _restore_partition_key(spark.read.format(source_name(input_format)).load(location), table)
+        rows = _restore_partition_key(load_folder(spark, spark.read.format(source_name(input_format)), location), table)
     return cast_decimals_to_doubles(rows) if doubles else rows
 
 

@@ -8,12 +8,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from loadbay.errors import InvalidRequestError
 from loadbay.jvm import hadoop_path_class, hadoop_settings
+from loadbay.session import scoped_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A cluster that grows on demand has hardly any cores when its first folder is listed.
+_MIN_LISTING_TASKS = 8
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -42,6 +45,10 @@ class Storage:
         file_system, hadoop_path = self._resolve(path)
         return file_system.makeQualified(hadoop_path).toString()
 
+    def lies_in(self, path: str, folder: str) -> bool:
+        """Whether a path is the folder or anywhere under it. Neither has to exist."""
+        return join_path(self.qualified(path), "").startswith(join_path(self.qualified(folder), ""))
+
     def uri(self, path: str) -> str:
         """The qualified path with special characters encoded, as a scan reports it in ``_metadata.file_path``."""
         return self._path_class(self.qualified(path)).toUri().toString()
@@ -137,6 +144,13 @@ def shared_scratch(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
 
 
+def load_folder(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
+    """Let a reader load a folder, with one listing task per core. Spark would start one for every subfolder."""
+    n_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}):
+        return reader.load(path)
+
+
 def materialize(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new path and read them from there.
 

@@ -24,6 +24,12 @@ def test_restricting_and_excluding_split_the_rows_with_null_equal_to_null(spark,
     assert bag(exclude_keys(rows, keys, max_literal_keys)) == dict.fromkeys(others, 1)
 
 
+def test_thousands_of_compound_keys_still_make_a_filter(spark):
+    rows = spark.range(3000).selectExpr("id", "-id AS other")
+
+    assert restrict_to_keys(rows, rows.where("id < 2000")).count() == 2000
+
+
 @pytest.mark.parametrize(("n_rows", "broadcast"), [(10, True), (11, False)])
 def test_a_lookup_is_broadcast_only_up_to_its_bound(spark, n_rows, broadcast):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

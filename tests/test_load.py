@@ -104,6 +104,16 @@ def test_a_load_cannot_overwrite_its_own_input(spark, shop_load):
     assert data_files(shop_load.input_prefix) == before
 
 
+def test_a_load_cannot_overwrite_a_folder_that_holds_its_input(spark, shop_load, tmp_path):
+    write_lines(tmp_path / "out/store/raw/store/a.dat", "1|a|")
+    nested = replace(shop_load, input_prefix=str(tmp_path / "out/store/raw"), tables=["store"], mode="overwrite")
+
+    with pytest.raises(InvalidRequestError, match="must differ"):
+        load_dataset(spark, nested)
+
+    assert list(data_files(tmp_path / "out")) == ["store/raw/store/a.dat"]
+
+
 def test_the_seed_is_the_end_in_utc_cut_to_a_tenth_of_a_second(spark):
     end = datetime(2024, 3, 4, 7, 6, 7, 899_999, timezone(timedelta(hours=2)))
 

@@ -103,6 +103,46 @@ def test_a_stopped_merge_is_completed_by_running_it_again(spark, tmp_path, owner
     assert bag(table.read()) == MERGED
 
 
+def test_a_table_without_folders_survives_a_stop_after_spark_has_cleared_it(spark, tmp_path):
+    table = fact_table(spark, tmp_path / "fact", *STORED, layout=Layout())
+    stop_at(FileTable, "_overwrite_partitions", lambda: _merge(table))
+    facts(spark).write.mode("overwrite").parquet(table.location)
+
+    _merge(table)
+
+    assert bag(table.read()) == MERGED
+
+
+def test_a_pending_rewrite_does_not_come_back_after_the_table_is_replaced(spark, tmp_path):
+    table = fact_table(spark, tmp_path / "fact", *STORED)
+    stop_at(FileTable, "_overwrite_partitions", lambda: _merge(table))
+    table.write(facts(spark, (2, 7, "reloaded")), "overwrite")
+
+    compact_table(table)
+
+    assert bag(table.read()) == {(2, 7, "reloaded"): 1}
+
+
+def test_an_empty_key_joins_the_rows_of_the_null_folder_instead_of_replacing_them(spark, tmp_path):
+    table = fact_table(spark, tmp_path / "fact", (1, 1, None), layout=Layout(("note",)))
+
+    _merge(table, [(2, 2, "", 1)])
+
+    assert set(bag(table.read())) == {(1, 1, None), (2, 2, None)}
+
+
+def test_folders_named_by_a_wall_clock_time_are_found_in_any_time_zone(spark, tmp_path):
+    def rows(note):
+        return spark.sql(f"SELECT TIMESTAMP_NTZ '1998-01-01 09:00' AS hour, 1 AS id, '{note}' AS note")
+
+    table = FileTable(spark, str(tmp_path / "fact"), rows("a").schema, Layout(("hour",)))
+    table.write(rows("a"))
+
+    merge_rows(table, rows("b"), ["id"], ["note"])
+
+    assert bag(table.read()) == bag(rows("b"))
+
+
 def test_no_rows_are_added_to_a_table_whose_rewrite_is_pending(spark, tmp_path):
     table = fact_table(spark, tmp_path / "fact", *STORED)
     stop_at(FileTable, "_overwrite_partitions", lambda: _merge(table))
