@@ -3,10 +3,13 @@
 from loadbay.errors import InvalidRequestError, LoadError, MissingConnectorError, PendingRewriteError, TargetExistsError
 from loadbay.functions.delimited import LOSSLESS_TEXT, RAW_TEXT, Dialect
 from loadbay.operators.layout import Layout
+from loadbay.plans.benchmark import benchmark_load
+from loadbay.plans.check import find_duplicates, find_orphans
 from loadbay.plans.compaction import compact_table
 from loadbay.plans.incremental import load_new_files
 from loadbay.plans.load import load_dataset
 from loadbay.plans.merge import merge_rows
+from loadbay.plans.refresh import apply_refresh
 from loadbay.plans.report import LoadReport
 from loadbay.plans.request import LoadRequest
 from loadbay.plans.resume import load_resumably
@@ -35,7 +38,11 @@ __all__ = [
     "TableSet",
     "TableSpec",
     "TargetExistsError",
+    "apply_refresh",
+    "benchmark_load",
     "compact_table",
+    "find_duplicates",
+    "find_orphans",
     "load_accepted_files",
     "load_dataset",
     "load_new_files",

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.versions import latest_rows
 from loadbay.sources.lines import table_records
-from loadbay.tables import REFRESH_TABLES
+from loadbay.tables import BASE_TABLES, REFRESH_TABLES
 
 DELIVERY_ORDER = ("batch_no", "file_name", "line_no")
-INVENTORY_KEY = ("inv_date_sk", "inv_item_sk", "inv_warehouse_sk")
-SALE_KEY = ("ss_ticket_number", "ss_item_sk")
+INVENTORY_KEY = BASE_TABLES["inventory"].key
+SALE_KEY = BASE_TABLES["store_sales"].key
 
 
 def staged_records(archive: DataFrame, table_name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.errors import InvalidRequestError
 from loadbay.frames import labelled, quoted
 from loadbay.jvm import input_bytes
 from loadbay.operators.keys import join_on_keys, within_key_range
@@ -34,6 +35,8 @@ def merge_rows(
     knows their size: it broadcasts the keys of a small delivery, and otherwise shuffles and splits hot
     keys. A partition that only gains rows is rewritten while it is small, and gets new files once it is not.
     """
+    if not key or not order_by:
+        raise InvalidRequestError(f"a merge into {table.location} needs a key, and columns that order the changes")
     table.finish_rewrite()
     latest = latest_rows(table.as_stored(changes), key, order_by).selectExpr(*map(quoted, table.schema.names))
     if not table.has_data():
@@ -41,16 +44,18 @@ def merge_rows(
         return
 
     stored, partition_by = table.read(), table.layout.partition_by
+    located = [quoted(column) for column in dict.fromkeys([*key, *partition_by])]
     with shared_scratch(table.spark, "merge") as scratch:
         incoming = materialize(latest, join_path(scratch, "incoming"))
         candidates = within_key_range(stored, incoming, key)
         if set(order_by) <= set(table.schema.names):
-            matches = _compare_versions(candidates, incoming, key, order_by, partition_by)
+            matches = _compare_versions(candidates, incoming, key, order_by).select(*located, "_outdated")
             matches = materialize(matches, join_path(scratch, "matches"))
             incoming = join_on_keys(incoming, matches.where("NOT _outdated"), key, "left_anti")
             replaced = matches.where("_outdated")
         else:
-            replaced = join_on_keys(candidates, incoming, key, "left_semi")
+            # Spark joins first if it can broadcast. If not, a flood of copies is gone before the shuffle.
+            replaced = join_on_keys(candidates.select(*located).distinct(), incoming, key, "left_semi")
 
         losing, gaining = _partitions_of(replaced, incoming, partition_by)
         extended = set()
@@ -64,14 +69,11 @@ def merge_rows(
             table.write(incoming.where(table.in_partitions(extended)), "append")
 
 
-def _compare_versions(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str], partition_by: Sequence[str]
-) -> DataFrame:
-    """The key and partition of every stored row that has an incoming one, and whether it is ``_outdated`` by that."""
+def _compare_versions(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Every stored row whose key has an incoming row, and whether it is ``_outdated`` by that."""
     version = F.struct(*map(quoted, order_by))
-    matches = join_on_keys(stored, incoming.select(*map(quoted, key), version.alias("_offered")), key)
-    located = dict.fromkeys([*key, *partition_by])
-    return matches.select(*map(quoted, located), (version < F.col("_offered")).alias("_outdated"))
+    offered = incoming.select(*map(quoted, key), version.alias("_offered"))
+    return join_on_keys(stored, offered, key).withColumn("_outdated", version < F.col("_offered"))
 
 
 def _partitions_of(first: DataFrame, second: DataFrame, partition_by: Sequence[str]) -> tuple[set[tuple], set[tuple]]:

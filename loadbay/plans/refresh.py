@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.keys import shared_keys
@@ -17,7 +17,31 @@ from loadbay.operators.refresh import (
 )
 from loadbay.plans.merge import merge_rows
 from loadbay.sinks import FileTable
+from loadbay.sources.lines import read_line_archive
 from loadbay.storage import Storage, join_path, materialize, shared_scratch, unique_name
+from loadbay.tables import BASE_TABLES, REFRESH_TABLES
+
+_APPLIED_TABLES = REFRESH_TABLES.select(["s_inventory", "s_purchase", "s_purchase_lineitem"])
+
+
+def apply_refresh(
+    spark: SparkSession, input_prefix: str, warehouse_prefix: str, run_location: str, stored_format: str = "parquet"
+) -> DataFrame:
+    """Apply one delivery of stock counts and purchases, as folders of text, to a loaded base set.
+
+    Returns the new sales. ``run_location`` is a folder for this delivery alone: it gets the table
+    ``rejects``, and passing it again completes a stopped run.
+    """
+
+    def loaded(name: str) -> FileTable:
+        return FileTable.under(spark, warehouse_prefix, BASE_TABLES[name], format=stored_format)
+
+    lookups = {name: loaded(name).read() for name in ("date_dim", "item")}
+    rejects, warehouse = join_path(run_location, "rejects"), loaded("warehouse").read()
+    with shared_scratch(spark, "lines") as scratch:
+        archive = read_line_archive(spark, input_prefix, _APPLIED_TABLES, scratch).withColumn("batch_no", F.lit(1))
+        refresh_inventory(loaded("inventory"), archive, **lookups, warehouse=warehouse, rejects_location=rejects)
+        return append_purchases(loaded("store_sales"), archive, **lookups, run_location=run_location)
 
 
 def refresh_inventory(

@@ -13,7 +13,7 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.errors import TargetExistsError
+from loadbay.errors import LoadError, TargetExistsError
 from loadbay.formats import PROTECTING_MODES, check_choice
 from loadbay.functions.delimited import RAW_TEXT, Dialect
 from loadbay.operators.keys import exclude_keys
@@ -101,8 +101,11 @@ def load_accepted_files(
     refused = stored.read().where("NOT accepted").select("table_name", "file_name")
     accepted = exclude_keys(archive, refused)
     writes = [_publisher(table_records(accepted, table, dialect), table, output_prefix, mode) for table in tables]
-    n_loaded = run_concurrently(archive.sparkSession, call, writes)
-    return ScreenedLoad(dict(zip(tables.names, n_loaded)), stored.read())
+    n_loaded = dict(zip(tables.names, run_concurrently(archive.sparkSession, call, writes)))
+    for name, n_accepted in stored.read().groupBy("table_name").sum("n_loaded").collect():
+        if n_loaded[name] != n_accepted:
+            raise LoadError(f"{name} got {n_loaded[name]} rows, not {n_accepted}; its input changed during the load")
+    return ScreenedLoad(n_loaded, stored.read())
 
 
 def _check_targets(spark: SparkSession, tables: TableSet, output_prefix: str, findings: str, mode: str) -> None:

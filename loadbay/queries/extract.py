@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.layout import Layout
-from loadbay.operators.refresh import SALE_KEY
+from loadbay.operators.refresh import INVENTORY_KEY, SALE_KEY
 from loadbay.operators.totals import money_sum
 from loadbay.operators.versions import latest_rows
 from loadbay.plans.load import load_dataset
@@ -24,7 +24,7 @@ from loadbay.plans.request import LoadRequest
 from loadbay.sinks import FileTable
 from loadbay.sources.lines import restore_table_folders
 from loadbay.storage import join_path, shared_scratch, work_folder
-from loadbay.tables import BASE_TABLES, REFRESH_TABLES, TableSet
+from loadbay.tables import BASE_TABLES, REFRESH_TABLES, TableSet, TableSpec
 
 RAW_BASE = BASE_TABLES.select(
     ["store_sales", "catalog_returns", "inventory", "customer_address", "income_band", "reason"]
@@ -36,6 +36,28 @@ SALE_DATE = STORE_SALES.partition_key
 BY_SALE_DATE = Layout(partition_by=(SALE_DATE,))
 BY_STOCK_DATE = Layout(partition_by=BASE_TABLES["inventory"].partition_by)
 
+# The tables that the extract delivers with types of their own. Its dimensions have only their main columns.
+TYPED_TABLES = TableSet(
+    "typed",
+    (
+        TableSpec(
+            "store_sales",
+            partition_key=SALE_DATE,
+            key=SALE_KEY,
+            references={SALE_DATE: "date_dim", "ss_item_sk": "item"},
+        ),
+        TableSpec(
+            "inventory",
+            partition_key="inv_date_sk",
+            key=INVENTORY_KEY,
+            references={"inv_date_sk": "date_dim", "inv_item_sk": "item", "inv_warehouse_sk": "warehouse_dim"},
+        ),
+        TableSpec("item", key=("i_item_sk",)),
+        TableSpec("date_dim", key=("d_date_sk",)),
+        TableSpec("warehouse_dim", key=("w_warehouse_sk",)),
+    ),
+)
+
 WEB_ORDER_COLUMNS = (
     "ws_sold_date_sk bigint, ws_item_sk bigint, ws_bill_customer_sk bigint, ws_promo_sk bigint, "
     "ws_order_number bigint, ws_quantity int, ws_sales_price decimal(7,2), ws_net_paid decimal(7,2), "

@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadbay.operators.integrity import duplicate_keys, orphan_keys, reconcile
-from loadbay.operators.refresh import INVENTORY_KEY, SALE_KEY
+from loadbay.operators.integrity import reconcile
 from loadbay.operators.sketches import distinct_profile, hot_keys, range_bounds
 from loadbay.operators.statistics import exact_column_statistics
 from loadbay.operators.totals import per_table
-from loadbay.queries.extract import RAW_BASE, SALE_DATE, current_sales, read_input
+from loadbay.plans.check import find_duplicates, find_orphans
+from loadbay.queries.extract import RAW_BASE, SALE_DATE, TYPED_TABLES, current_sales, read_input
 from loadbay.queries.sql_parts import CURRENT_SALES, union_all_sql
 
-_FACT_KEYS = {"store_sales": SALE_KEY, "inventory": INVENTORY_KEY}
-# Per fact and column: the dimension that it points to, and that dimension's key.
-_FOREIGN_KEYS = {
-    "store_sales": {"ss_sold_date_sk": ("date_dim", "d_date_sk"), "ss_item_sk": ("item", "i_item_sk")},
-    "inventory": {
-        "inv_date_sk": ("date_dim", "d_date_sk"),
-        "inv_item_sk": ("item", "i_item_sk"),
-        "inv_warehouse_sk": ("warehouse_dim", "w_warehouse_sk"),
-    },
-}
+_FACTS = TYPED_TABLES.select(["store_sales", "inventory"])
+
+
+def _read_inputs(spark: SparkSession, extract: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    return {name: read_input(spark, extract, name) for name in names}
 
 
 def reconcile_partitions(spark: SparkSession, extract: str) -> DataFrame:
@@ -48,44 +44,34 @@ UNPAIRED_ROWS_BY_DATE_SQL = f"""
 
 def duplicate_key_check(spark: SparkSession, extract: str) -> DataFrame:
     """Fact keys that were loaded more than once; more than one version means that their rows conflict."""
-
-    def duplicates(fact: str, key: tuple[str, ...]) -> DataFrame:
-        found = duplicate_keys(read_input(spark, extract, fact), key)
-        return found.select(F.concat_ws("|", *key).alias("key_text"), "n_rows", "n_versions")
-
-    return per_table({fact: duplicates(fact, key) for fact, key in _FACT_KEYS.items()})
+    return find_duplicates(_FACTS, _read_inputs(spark, extract, _FACTS.names))
 
 
 DUPLICATE_KEYS_SQL = union_all_sql(
-    f"""SELECT '{fact}' AS table_name, concat_ws('|', {", ".join(key)}) AS key_text,
+    f"""SELECT '{fact.name}' AS table_name, concat_ws('|', {", ".join(fact.key)}) AS key_text,
                count(*) AS n_rows, count(DISTINCT fact) AS n_versions
-        FROM {fact} AS fact GROUP BY key_text HAVING n_rows > 1"""
-    for fact, key in _FACT_KEYS.items()
+        FROM {fact.name} AS fact GROUP BY key_text HAVING n_rows > 1"""
+    for fact in _FACTS
 )
 
 
 def orphan_key_check(spark: SparkSession, extract: str) -> DataFrame:
     """Dates, items and warehouses that the facts point to and their dimensions lack, with the rows affected."""
-    dimensions = {name: read_input(spark, extract, name) for name in ("date_dim", "item", "warehouse_dim")}
-
-    def orphans(fact: str) -> DataFrame:
-        known = {column: dimensions[name].select(key) for column, (name, key) in _FOREIGN_KEYS[fact].items()}
-        return orphan_keys(read_input(spark, extract, fact), known)
-
-    return per_table({fact: orphans(fact) for fact in _FOREIGN_KEYS})
+    return find_orphans(TYPED_TABLES, _read_inputs(spark, extract, TYPED_TABLES.names))
 
 
 ORPHAN_KEYS_SQL = union_all_sql(
-    f"""SELECT '{fact}' AS table_name, '{column}' AS column_name, {column} AS missing_key, count(*) AS n_rows
-        FROM {fact} ANTI JOIN {dimension} ON {column} = {key} WHERE {column} IS NOT NULL GROUP BY {column}"""
-    for fact, columns in _FOREIGN_KEYS.items()
-    for column, (dimension, key) in columns.items()
+    f"""SELECT '{fact.name}' AS table_name, '{column}' AS column_name, {column} AS missing_key, count(*) AS n_rows
+        FROM {fact.name} ANTI JOIN {dimension} ON {column} = {TYPED_TABLES[dimension].key[0]}
+        WHERE {column} IS NOT NULL GROUP BY {column}"""
+    for fact in _FACTS
+    for column, dimension in fact.references.items()
 )
 
 
 def column_statistics(spark: SparkSession, extract: str) -> DataFrame:
     """Exact statistics of every column of both facts, as a baseline for checking later conversions."""
-    return per_table({fact: exact_column_statistics(read_input(spark, extract, fact)) for fact in _FACT_KEYS})
+    return per_table({fact: exact_column_statistics(read_input(spark, extract, fact)) for fact in _FACTS.names})
 
 
 COLUMN_STATISTICS_SQL = union_all_sql(
@@ -94,7 +80,7 @@ COLUMN_STATISTICS_SQL = union_all_sql(
                min({column})::DECIMAL(38,2) AS min_value, max({column})::DECIMAL(38,2) AS max_value,
                sum({column})::DECIMAL(38,2) AS total
         FROM {fact}"""
-    for fact in _FACT_KEYS
+    for fact in _FACTS.names
     for column in RAW_BASE[fact].schema.names
 )
 

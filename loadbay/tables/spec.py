@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, MapType, StructField, StructType
 
@@ -16,17 +16,23 @@ class TableSpec:
 
     ``schema`` may be left out for formats that carry their own. A table with a ``partition_key`` is a
     fact: it is stored with one folder per value of that column.
+
+    ``key`` lists the columns that should identify a row, and ``references`` maps a column to the table
+    whose one-column key it should hold. A load enforces neither; checks and merges use them.
     """
 
     name: str
     schema: StructType | None = None
     partition_key: str | None = None
+    key: tuple[str, ...] = ()
+    references: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         if not self.name or "/" in self.name or self.name.startswith((".", "_")):
             raise InvalidRequestError(f"{self.name!r} cannot name a table's folder")
-        if self.schema is not None and self.partition_key not in (None, *self.schema.names):
-            raise InvalidRequestError(f"table {self.name} has no column {self.partition_key!r} to partition by")
+        for column in (*self.partition_by, *self.key, *self.references):
+            if self.schema is not None and column not in self.schema.names:
+                raise InvalidRequestError(f"table {self.name} has no column {column!r}")
 
     @property
     def partition_by(self) -> tuple[str, ...]:
@@ -45,15 +51,16 @@ class TableSet:
     tables: tuple[TableSpec, ...]
 
     @classmethod
-    def from_definition(cls, name: str, definition: Mapping[str, Mapping[str, str]]) -> TableSet:
-        """Build a set from ``{table: {"columns": DDL, "partition_key": column}}``; both entries are optional.
+    def from_definition(cls, name: str, definition: Mapping[str, Mapping]) -> TableSet:
+        """Build a set from plain data: per table, ``columns`` as DDL, ``partition_key``, ``key`` and ``references``.
 
-        Reading DDL needs an active Spark session.
+        Each entry is optional. Reading DDL needs an active Spark session.
         """
         tables = []
         for table, entry in definition.items():
             schema = StructType.fromDDL(entry["columns"]) if "columns" in entry else None
-            tables.append(TableSpec(table, schema, entry.get("partition_key")))
+            key, references = tuple(entry.get("key", ())), entry.get("references", {})
+            tables.append(TableSpec(table, schema, entry.get("partition_key"), key, references))
         return cls(name, tuple(tables))
 
     @property

@@ -33,6 +33,38 @@ DATE_KEYS = {
     "web_sales": "ws_sold_date_sk",
 }
 
+# The columns that identify a fact's row. A dimension is identified by the surrogate key that it starts with.
+_FACT_KEYS = {
+    "catalog_returns": ("cr_order_number", "cr_item_sk"),
+    "catalog_sales": ("cs_order_number", "cs_item_sk"),
+    "inventory": ("inv_date_sk", "inv_item_sk", "inv_warehouse_sk"),
+    "store_returns": ("sr_ticket_number", "sr_item_sk"),
+    "store_sales": ("ss_ticket_number", "ss_item_sk"),
+    "web_returns": ("wr_order_number", "wr_item_sk"),
+    "web_sales": ("ws_order_number", "ws_item_sk"),
+}
+
+# The dimension that a column points to, by the last words before its `_sk`.
+_DIMENSION_OF = {
+    "addr": "customer_address",
+    "call_center": "call_center",
+    "catalog_page": "catalog_page",
+    "cdemo": "customer_demographics",
+    "customer": "customer",
+    "date": "date_dim",
+    "hdemo": "household_demographics",
+    "income_band": "income_band",
+    "item": "item",
+    "promo": "promotion",
+    "reason": "reason",
+    "ship_mode": "ship_mode",
+    "store": "store",
+    "time": "time_dim",
+    "warehouse": "warehouse",
+    "web_page": "web_page",
+    "web_site": "web_site",
+}
+
 _Columns = list[tuple[str, DataType]]
 
 
@@ -75,8 +107,15 @@ def _staged_return_amounts(credit: str) -> _Columns:
 
 
 def _table(name: str, prefix: str, *groups: _Columns) -> TableSpec:
-    fields = [StructField(prefix + column, data_type) for group in groups for column, data_type in group]
-    return TableSpec(name, StructType(fields), partition_key=DATE_KEYS.get(name))
+    schema = StructType([StructField(prefix + column, data_type) for group in groups for column, data_type in group])
+    key = _FACT_KEYS.get(name) or tuple(column for column in schema.names[:1] if column.endswith("_sk"))
+    references = {
+        column: dimension
+        for column in schema.names
+        for words, dimension in _DIMENSION_OF.items()
+        if column.endswith(f"_{words}_sk") and dimension != name
+    }
+    return TableSpec(name, schema, DATE_KEYS.get(name), key, references)
 
 
 _VALIDITY = _dates("rec_start_date rec_end_date")

@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from loadbay import FileTable, Layout
+from loadbay import FileTable, Layout, merge_rows
 from loadbay.operators.keys import restrict_to_keys, shared_keys, within_key_range
 from loadbay.operators.layout import PLAIN_COPY, share_among_cores
 from loadbay.operators.refresh import key_stock_counts, purchases_as_sales
@@ -80,6 +80,19 @@ def test_an_enormous_purchase_and_a_best_seller_are_split_when_they_become_sales
     assert sales.count() == N_ROWS
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_merge_splits_a_key_that_holds_a_third_of_the_stored_rows(spark, tmp_path, monkeypatch):
+    stored = _rows(spark, f"{HOT} AS key", "xxhash64(id) AS value")
+    table = FileTable(spark, str(tmp_path / "t"), stored.schema, PLAIN_COPY)
+    table.write(stored)
+    rewrites = []
+    monkeypatch.setattr(FileTable, "rewrite_partitions", lambda _, rows, **__: rewrites.append(_split_joins(rows)))
+
+    merge_rows(table, spark.range(1, 1000).selectExpr("id AS key", "0L AS value", "1 AS version"), ["key"], ["version"])
+
+    assert rewrites == [1]
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_keys_lose_their_copies_before_a_large_delivery_is_matched(spark):
     known = shared_keys(_rows(spark, f"{HOT} AS key"), _rows(spark, f"-{HOT} AS key"), ["key"])

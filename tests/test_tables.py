@@ -21,6 +21,14 @@ def test_the_base_set_has_the_429_columns_of_the_specification():
     assert len(columns) == len(set(columns)) == 429
 
 
+def test_every_surrogate_key_identifies_its_dimension_or_points_to_one():
+    for table in BASE_TABLES:
+        own = set() if table.partition_key else set(table.key)
+
+        assert {name for name in table.schema.names if name.endswith("_sk")} == own | table.references.keys()
+        assert all(len(BASE_TABLES[dimension].key) == 1 for dimension in table.references.values())
+
+
 def test_doubles_replace_decimals_at_any_depth(spark):
     table = TableSpec("t", StructType.fromDDL("a decimal(7,2), b array<struct<c:map<int,decimal(5,2)>>>, d int"))
 
