@@ -147,7 +147,8 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 def benchmark(spark: SparkSession, options: Namespace) -> None:
     request = LoadRequest(options.source, options.destination, table_set=_tables(options), dialect=_dialect(options))
-    benchmark_load(spark, request, options.formats).show(truncate=False)
+    profiles = {"on": {options.toggle: "true"}, "off": {options.toggle: "false"}} if options.toggle else None
+    benchmark_load(spark, request, options.formats, profiles).show(truncate=False)
 
 
 def timings(spark: SparkSession, options: Namespace) -> None:

@@ -58,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     benchmark = command("benchmark", commands.benchmark, "compare formats and money types on one load", *text_job)
     benchmark.add_argument("--formats", type=_names, default=FILE_FORMATS, help="default: all file formats")
+    benchmark.add_argument("--toggle", metavar="SETTING", help="a switch to try on and off, such as a GPU plugin's")
 
     timings = command("timings", commands.timings, "study the reports of earlier loads")
     timings.add_argument("source", help="folder of text reports")

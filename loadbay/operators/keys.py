@@ -22,15 +22,19 @@ MAX_LITERAL_KEYS = 5_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A narrow lookup marked for broadcast once it has proved small, and otherwise left to a shuffle join.
+def small_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """A narrow lookup, computed now and marked for broadcast, or None if it has more than ``max_rows`` rows.
 
     Spark cannot foresee the size of an aggregate, and would shuffle the large side before finding out.
     """
     head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return lookup
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema)) if len(head) <= max_rows else None
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The lookup as a :func:`small_broadcast`, and otherwise left to a shuffle join."""
+    small = small_broadcast(lookup, max_rows)
+    return lookup if small is None else small
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

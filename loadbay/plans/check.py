@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from loadbay.errors import InvalidRequestError
 from loadbay.frames import local_frame, quoted
 from loadbay.operators.integrity import duplicate_keys, orphan_keys
 from loadbay.operators.totals import per_table
+from loadbay.session import run_concurrently
 from loadbay.tables import TableSet
 
 _DUPLICATES = "table_name string, key_text string, n_rows bigint, n_versions bigint"
@@ -29,7 +30,7 @@ def find_duplicates(tables: TableSet, loaded: Mapping[str, DataFrame]) -> DataFr
         key_text = F.array_join(values, "|", null_replacement="").alias("key_text")
         return duplicate_keys(loaded[name], key).select(key_text, "n_rows", "n_versions")
 
-    return _findings({name: duplicates(name) for name in loaded if tables[name].key}, loaded, _DUPLICATES)
+    return _check_each(loaded, [name for name in loaded if tables[name].key], duplicates, _DUPLICATES)
 
 
 def find_orphans(tables: TableSet, loaded: Mapping[str, DataFrame]) -> DataFrame:
@@ -43,13 +44,19 @@ def find_orphans(tables: TableSet, loaded: Mapping[str, DataFrame]) -> DataFrame
             raise InvalidRequestError(f"table {dimension} needs a key of one column to be referred to")
         return loaded[dimension].select(*map(quoted, tables[dimension].key))
 
-    orphans = {}
-    for name, rows in loaded.items():
-        if known := {column: keys_of(other) for column, other in tables[name].references.items() if other in loaded}:
-            orphans[name] = orphan_keys(rows, known)
-    return _findings(orphans, loaded, _ORPHANS)
+    def orphans(name: str) -> DataFrame:
+        references = tables[name].references.items()
+        return orphan_keys(loaded[name], {column: keys_of(other) for column, other in references if other in loaded})
 
+    referring = [name for name in loaded if loaded.keys() & tables[name].references.values()]
+    return _check_each(loaded, referring, orphans, _ORPHANS)
 
-def _findings(found: Mapping[str, DataFrame], loaded: Mapping[str, DataFrame], columns: str) -> DataFrame:
-    """The findings of all tables as one frame, which is empty if no table had anything to check."""
-    return per_table(found) if found else local_frame(next(iter(loaded.values())).sparkSession, [], columns)
+
+def _check_each(
+    loaded: Mapping[str, DataFrame], names: Sequence[str], check: Callable[[str], DataFrame], columns: str
+) -> DataFrame:
+    """The findings for the named tables as one frame with these columns. The tables are checked side by side."""
+    spark = next(iter(loaded.values())).sparkSession
+    if not names:
+        return local_frame(spark, [], columns)
+    return per_table(dict(zip(names, run_concurrently(spark, check, names), strict=True)))

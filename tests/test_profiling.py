@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from loadbay.frames import local_frame
-from loadbay.operators.integrity import compare_fingerprints, reconcile
+from loadbay.operators.integrity import compare_fingerprints, duplicate_keys, reconcile
 from loadbay.operators.sketches import distinct_profile, hot_keys, range_bounds
 from loadbay.operators.statistics import exact_column_statistics, exact_median
 from loadbay.operators.timings import fit_load_times, stalled_timings
@@ -76,6 +76,13 @@ def test_a_stall_is_judged_against_like_runs_only(spark):
     assert bag(stalls.select("report_key", "slowdown")) == {("stalled", 6.0): 1}
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [2, 1], ids=["few duplicates", "many duplicates"])
+def test_repeats_are_told_from_conflicts(spark, max_broadcast_keys):
+    rows = facts(spark, *[(1, None, None)] * 3, (1, 2, None), (1, 2, ""), (1, 2, ""), (1, 3, "a"))
+
+    assert bag(duplicate_keys(rows, ["id"], max_broadcast_keys)) == {(None, 3, 1): 1, (2, 3, 2): 1}
+
+
 def test_reconciling_pairs_copies_one_to_one(spark):
     source = facts(spark, *[(1, 1, None)] * 3, (None, 2, "a"), (3, 3, "c"))
     target = facts(spark, *[(1, 1, None)] * 2, (1, 1, ""), (None, 2, "a"), (4, 4, "d"))
