@@ -6,6 +6,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from loadbay.cli.commands import session_for
 from loadbay.cli.options import build_parser
 from loadbay.errors import LoadError
@@ -18,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("loadbay").setLevel(logging.INFO)
     try:
         options.run(session_for(options), options)
-    except LoadError as error:
+    except (LoadError, AnalysisException) as error:
         print(f"loadbay: {error}", file=sys.stderr)
         return 1
     return 0

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.errors import LoadError
+from loadbay.errors import InvalidRequestError, LoadError
 from loadbay.functions.delimited import Dialect
 from loadbay.operators.statistics import exact_column_statistics
 from loadbay.operators.timings import fit_load_times, gpu_speedups, stalled_timings
@@ -180,9 +180,10 @@ def session_for(options: Namespace) -> SparkSession:
 def _tables(options: Namespace) -> TableSet:
     if options.table_set in _TABLE_SETS:
         tables = _TABLE_SETS[options.table_set]
-    else:
-        definition = Path(options.table_set)
+    elif (definition := Path(options.table_set)).is_file():
         tables = TableSet.from_definition(definition.stem, json.loads(definition.read_text(encoding="utf-8")))
+    else:
+        raise InvalidRequestError(f"the table set {options.table_set!r} is neither a file nor one of: base, refresh")
     return tables.select(options.tables) if options.tables else tables
 
 
