@@ -58,6 +58,11 @@ class Dialect:
         """CSV options for reading or writing whole files."""
         return {**self.field_options, "header": str(self.header).lower(), "encoding": self.encoding}
 
+    def check_fits_single_lines(self) -> None:
+        """Refuse what only a reader of whole files can honour, instead of loading headers or garbled text."""
+        if self.header or self.encoding.upper() != "UTF-8" or self.fallback_encoding:
+            raise InvalidRequestError("this job judges each line on its own, and needs headerless UTF-8 text")
+
     def line_schema(self, schema: StructType) -> StructType:
         """The schema that a whole line has.
 

@@ -18,6 +18,8 @@ from loadbay.frames import quoted
 
 # The most keys that are turned into a literal filter. Longer lists are joined.
 MAX_LITERAL_KEYS = 5_000
+# Such a filter looks the last column up in a set, but tries the values of the other columns one by one.
+_MAX_BRANCHES = 100
 # The most rows of a narrow lookup that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -101,7 +103,7 @@ def _any_of(conditions: Sequence[Column]) -> Column:
 def list_keys(keys: DataFrame, max_keys: int = MAX_LITERAL_KEYS) -> list[Row] | None:
     """The distinct rows of ``keys``, or None if they are too many for a literal filter."""
     listed = keys.distinct().limit(max_keys + 1).collect()
-    return listed if len(listed) <= max_keys else None
+    return listed if len(listed) <= max_keys and len({key[:-1] for key in listed}) <= _MAX_BRANCHES else None
 
 
 def restrict_to_keys(rows: DataFrame, keys: DataFrame, max_literal_keys: int = MAX_LITERAL_KEYS) -> DataFrame:

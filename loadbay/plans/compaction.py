@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadbay.frames import local_frame, quoted
@@ -12,6 +14,8 @@ from loadbay.operators.layout import BULK_TASK_BYTES, MIB
 from loadbay.sinks import FileTable
 
 SMALL_FILE_BYTES = 64 * MIB
+# Enough for a few thousand writing tasks at once.
+_STEP_BYTES = 4096 * BULK_TASK_BYTES
 
 
 def partition_files(table: FileTable, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
@@ -29,18 +33,34 @@ def partition_files(table: FileTable, small_file_bytes: int = SMALL_FILE_BYTES)
 
 
 def compact_table(
-    table: FileTable, small_file_bytes: int = SMALL_FILE_BYTES, task_bytes: int = BULK_TASK_BYTES
+    table: FileTable,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    task_bytes: int = BULK_TASK_BYTES,
+    step_bytes: int = _STEP_BYTES,
 ) -> DataFrame:
     """Rewrite the fragmented partitions in place. Returns :func:`partition_files` from before.
 
     Such a partition becomes one file per ``task_bytes``. Other partitions are neither read nor touched,
     and no row changes. A stopped compaction is completed by running it again.
+
+    Partitions are taken in steps of about ``step_bytes``. That bounds both the safety copy on shared
+    storage and the work that a stop can waste.
     """
     table.finish_rewrite()
     census = partition_files(table, small_file_bytes)
     # One row per folder, which is less than the listing that Spark holds for any read of the table.
     folders = census.collect()
-    if fragmented := [folder[: len(table.layout.partition_by)] for folder in folders if folder["fragmented"]]:
+    if fragmented := [folder for folder in folders if folder["fragmented"]]:
+        stored, n_keys = table.read(), len(table.layout.partition_by)
         gathered = replace(table, layout=replace(table.layout, gather=True, task_bytes=task_bytes))
-        gathered.rewrite_partitions(table.read().where(table.in_partitions(fragmented)))
+        for step in _in_steps(fragmented, step_bytes):
+            gathered.rewrite_partitions(stored.where(table.in_partitions(folder[:n_keys] for folder in step)))
     return local_frame(table.spark, folders, census.schema.toDDL())
+
+
+def _in_steps(folders: Iterable[Row], step_bytes: int) -> Iterable[list[Row]]:
+    steps, bytes_before = defaultdict(list), 0
+    for folder in folders:
+        steps[bytes_before // step_bytes].append(folder)
+        bytes_before += folder["n_bytes"]
+    return steps.values()

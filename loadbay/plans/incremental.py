@@ -70,6 +70,7 @@ def load_new_files(
 
     A run that stopped after its claim is completed first, with the very files that it claimed.
     """
+    dialect.check_fits_single_lines()
     spark = lines.sparkSession
     ledger = FileLedger(spark, ledger_location)
 

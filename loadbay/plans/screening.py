@@ -44,6 +44,7 @@ def load_sound_records(
     mode: str = "errorifexists",
 ) -> ScreenedLoad:
     """Load the sound records, and keep every other one in a quarantine table with its origin and fault."""
+    dialect.check_fits_single_lines()
     _check_targets(archive.sparkSession, tables, output_prefix, quarantine_location, mode)
     faults = find_faults(archive, tables, dialect)
     return _separate(archive, faults, tables, output_prefix, quarantine_location, dialect, mode)
@@ -60,6 +61,7 @@ def load_sound_folders(
     mode: str = "errorifexists",
 ) -> ScreenedLoad:
     """:func:`load_sound_records` from folders of text, without archiving them. Only faulty lines are numbered."""
+    dialect.check_fits_single_lines()
     _check_targets(spark, tables, output_prefix, quarantine_location, mode)
     with shared_scratch(spark, "faulty_lines") as scratch:
         faulty = read_line_archive(spark, input_prefix, tables, scratch, where=is_faulty(tables, dialect))
@@ -92,6 +94,7 @@ def load_accepted_files(
     Every file is judged, and the verdicts are stored, before the first row is written. So no row of a
     refused file is ever visible in a target. The lines need no numbers, so ``read_raw_lines`` will do.
     """
+    dialect.check_fits_single_lines()
     _check_targets(archive.sparkSession, tables, output_prefix, verdict_location, mode)
     verdicts = judge_files(archive, tables, max_unsound_share, dialect)
     verdicts = verdicts.withColumn("n_loaded", F.expr("IF(accepted, n_records, 0)"))

@@ -7,6 +7,7 @@ table at a time. Existing files are only ever replaced through Spark's own overw
 
 from __future__ import annotations
 
+import json
 import posixpath
 from collections.abc import Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -58,13 +59,15 @@ class FileTable(Target):
 
     def _scan(self) -> DataFrame:
         reader = self.spark.read.format(source_name(self.format))
+        if self.format == "json":
+            # A damaged line must not be read, and then rewritten, as a row of nulls.
+            reader = reader.option("mode", "FAILFAST")
         # The schema saves opening a file, keeps the partition key's type, and lets an empty table be read.
         return load_folder(self.spark, reader if self.format == "delta" else reader.schema(self.schema), self.location)
 
     def _save(self, arranged: DataFrame, mode: str) -> None:
         if mode == "append":
-            self._refuse_if_rewrite_pending()
-            self._refuse_if_stored_differently()
+            self._check_can_change()
         elif (storage := Storage(self.spark)).read_note(self._rewrite_note):
             # The rows that a stopped rewrite was working on are being replaced, and must not come back.
             storage.write_note(self._rewrite_note, {})
@@ -95,7 +98,7 @@ class FileTable(Target):
 
         The rows must not come from this table; :meth:`rewrite_partitions` is for that.
         """
-        self._refuse_if_rewrite_pending()
+        self._check_can_change()
         return self._overwrite_partitions(rows)
 
     def rewrite_partitions(self, rows: DataFrame, may_vacate: Collection[tuple] = ()) -> None:
@@ -103,10 +106,10 @@ class FileTable(Target):
 
         Spark drops a partition's old files just before it moves the new ones in, and a stop in between
         would lose rows that exist nowhere else. So the rows are first copied to shared storage and noted
-        by the table; :meth:`finish_rewrite` completes the job from there. ``may_vacate`` names
+        beside the table; :meth:`finish_rewrite` completes the job from there. ``may_vacate`` names
         partitions that are to be emptied unless they occur in ``rows``.
         """
-        self._refuse_if_rewrite_pending()
+        self._check_can_change()
         with shared_scratch(self.spark, "rewrite") as scratch:
             copy = join_path(scratch, "rows")
             copied = materialize(self.conform(rows), copy)
@@ -135,7 +138,7 @@ class FileTable(Target):
         moved into place. A repeat that finds the receipt just moves whichever files are left.
         """
         self._require_plain_files()
-        self._refuse_if_rewrite_pending()
+        self._check_can_change()
         if (n_rows := self.finish_append(receipt)) is not None:
             return n_rows
         storage = Storage(self.spark)
@@ -156,7 +159,7 @@ class FileTable(Target):
     def append_by_delivery(self, rows: DataFrame, delivery: str) -> int:
         """Append several deliveries in one pass, each in files of its own. The ``delivery`` column is not stored."""
         self._require_plain_files()
-        self._refuse_if_rewrite_pending()
+        self._check_can_change()
         self.conform(rows.drop(delivery))
         storage = Storage(self.spark)
         by_delivery = replace(self.layout, partition_by=(delivery, *self.layout.partition_by))
@@ -202,22 +205,31 @@ class FileTable(Target):
 
         return self._lay_out_and_count(rows, save)
 
-    def _refuse_if_rewrite_pending(self) -> None:
-        if Storage(self.spark).read_note(self._rewrite_note):
+    def _check_can_change(self) -> None:
+        """Refuse to add to or rewrite a table that is half rewritten, or that is not stored as this object says.
+
+        Spark writes anything to a plain folder, and only a later reader finds the mixture unreadable.
+        """
+        storage = Storage(self.spark)
+        if storage.read_note(self._rewrite_note):
             raise PendingRewriteError(f"{self.location} has an unfinished merge or compaction; run it again first")
+        if self.format != "delta" and (sample := next(_data_files(storage, self.location), None)):
+            self._check_fits(sample)
 
-    def _refuse_if_stored_differently(self) -> None:
-        """Spark appends anything to a plain folder, and only a later reader finds the mixture unreadable."""
-        sample = None if self.format == "delta" else next(_data_files(Storage(self.spark), self.location), None)
-        if sample is None:
-            return
-        keys = tuple(unquote(folder.partition("=")[0]) for folder in sample[:-1])
+    def _check_fits(self, file: tuple[str, ...]) -> None:
+        *folders, name = file
+        keys, path = tuple(unquote(folder.partition("=")[0]) for folder in folders), join_path(self.location, *file)
         if keys != self.layout.partition_by:
             raise InvalidRequestError(f"{self.location} is partitioned by {keys}, not by {self.layout.partition_by}")
-        if other_formats := set(sample[-1].split(".")[1:]) & set(FILE_FORMATS) - {self.format}:
+        if other_formats := set(name.split(".")[1:]) & set(FILE_FORMATS) - {self.format}:
             raise InvalidRequestError(f"{self.location} holds {other_formats.pop()} files, not {self.format}")
-        if self.format != "json":
-            stored = self.spark.read.format(source_name(self.format)).load(join_path(self.location, *sample))
+        if self.format == "json":
+            # JSON has no types to compare, but every line of a table names all of its columns.
+            line = self.spark.read.text(path).first()
+            if line and (unknown := sorted(json.loads(line.value).keys() - set(self.schema.names))):
+                raise InvalidRequestError(f"the rows do not have the columns of {self.location}: {unknown}")
+        else:
+            stored = self.spark.read.format(source_name(self.format)).load(path)
             self.conform(stored.withColumns({key: F.lit(None).cast(self.schema[key].dataType) for key in keys}))
 
     def _require_plain_files(self) -> None:

@@ -24,10 +24,13 @@ def test_restricting_and_excluding_split_the_rows_with_null_equal_to_null(spark,
     assert bag(exclude_keys(rows, keys, max_literal_keys)) == dict.fromkeys(others, 1)
 
 
-def test_thousands_of_compound_keys_still_make_a_filter(spark):
+def test_thousands_of_compound_keys_are_joined_instead_of_tried_one_by_one(spark):
     rows = spark.range(3000).selectExpr("id", "-id AS other")
 
-    assert restrict_to_keys(rows, rows.where("id < 2000")).count() == 2000
+    restricted = restrict_to_keys(rows, rows.where("id < 2000"))
+
+    assert restricted.count() == 2000
+    assert "BroadcastHashJoin" in executed_plan(restricted)
 
 
 @pytest.mark.parametrize(("n_rows", "broadcast"), [(10, True), (11, False)])

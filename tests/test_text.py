@@ -175,6 +175,11 @@ def test_the_quarantine_names_each_fault_and_the_rest_is_loaded(spark, tmp_path)
         load_sound_records(archive, SHOP, *locations)
 
 
+def test_screening_refuses_text_with_headers(spark, tmp_path):
+    with pytest.raises(InvalidRequestError, match="headerless"):
+        load_sound_records(archive_of(spark, {}), SHOP, f"{tmp_path}/a", f"{tmp_path}/b", dialect=Dialect(header=True))
+
+
 fields = st.sampled_from(["", "1", "-2", " 3", "x", "1.50", "1.005", '"4"', '"5|6"', '""', '"', "9" * 20])
 
 

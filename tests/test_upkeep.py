@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from loadbay import FileTable, Layout, PendingRewriteError, compact_table, load_new_files, merge_rows
+from loadbay import FileTable, Layout, compact_table, load_new_files, merge_rows
+from loadbay.errors import InvalidRequestError, PendingRewriteError
 from loadbay.frames import local_frame
 from loadbay.plans.incremental import FileLedger
 from loadbay.plans.refresh import append_purchases, refresh_inventory
@@ -178,6 +180,49 @@ def test_compaction_rewrites_only_the_fragmented_partitions(fragmented, tmp_path
     assert (bag(fragmented.read()), data_files(tmp_path / "fact/day=5")) == (rows, untouched)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_schema_that_lacks_a_stored_column_can_neither_rewrite_nor_extend_the_table(spark, tmp_path, file_format):
+    table = fact_table(spark, tmp_path / "fact", *STORED, format=file_format)
+    table.write(facts(spark, *STORED), "append")
+    before, narrow_rows = data_files(tmp_path), facts(spark, *STORED).drop("note")
+    narrow = replace(table, schema=narrow_rows.schema)
+
+    with pytest.raises(InvalidRequestError, match="note"):
+        compact_table(narrow)
+    with pytest.raises(InvalidRequestError, match="note"):
+        narrow.append_once(narrow_rows, str(tmp_path / "receipt.json"))
+
+    assert data_files(tmp_path) == before
+
+
+def test_a_damaged_json_file_fails_a_compaction_instead_of_becoming_nulls(spark, tmp_path):
+    table = fact_table(spark, tmp_path / "fact", *STORED, format="json")
+    write_lines(tmp_path / "fact/day=5/z.json", '{"id":9,"note":"cut off, made up for this te')
+    before = data_files(tmp_path)
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        compact_table(table)
+
+    assert data_files(tmp_path) == before
+
+
+def test_a_compaction_in_steps_keeps_what_it_finished_before_a_stop(fragmented):
+    rows = bag(fragmented.read())
+
+    stop_at(FileTable, "rewrite_partitions", lambda: compact_table(fragmented, step_bytes=1), calls_allowed=1)
+
+    assert compact_table(fragmented, step_bytes=1).where("fragmented").count() == 1
+    assert (bag(fragmented.read()), set(files_per_folder(fragmented.location).values())) == (rows, {1})
+
+
+def test_a_later_step_of_a_compaction_is_not_disturbed_by_an_earlier_one(fragmented):
+    rows = bag(fragmented.read())
+
+    compact_table(fragmented, step_bytes=1)
+
+    assert (bag(fragmented.read()), set(files_per_folder(fragmented.location).values())) == (rows, {1})
+
+
 def test_compaction_leaves_large_files_alone(fragmented):
     before = data_files(fragmented.location)
 
