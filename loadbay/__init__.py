@@ -10,6 +10,7 @@ from loadbay.plans.incremental import load_new_files
 from loadbay.plans.load import load_dataset
 from loadbay.plans.merge import merge_rows
 from loadbay.plans.refresh import apply_refresh
+from loadbay.plans.reload import reload_partitions
 from loadbay.plans.report import LoadReport
 from loadbay.plans.request import LoadRequest
 from loadbay.plans.resume import load_resumably
@@ -53,6 +54,7 @@ __all__ = [
     "read_delimited",
     "read_json_lines",
     "read_table",
+    "reload_partitions",
     "verify_load",
     "write_delimited",
 ]

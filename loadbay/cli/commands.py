@@ -21,6 +21,7 @@ from loadbay.plans.incremental import load_new_files
 from loadbay.plans.load import load_dataset
 from loadbay.plans.merge import merge_rows
 from loadbay.plans.refresh import apply_refresh
+from loadbay.plans.reload import reload_partitions
 from loadbay.plans.request import LoadRequest, default_target_kind
 from loadbay.plans.resume import load_resumably
 from loadbay.plans.screening import load_accepted_files, load_sound_folders
@@ -111,6 +112,13 @@ def merge(spark: SparkSession, options: Namespace) -> None:
     merge_rows(_stored(spark, options, table), changes, options.key or table.key, options.order_by)
 
 
+def reload(spark: SparkSession, options: Namespace) -> None:
+    table = _tables(options)[options.table]
+    delivery = read_table(spark, options.delivery, table, "parquet")
+    partitions = reload_partitions(_stored(spark, options, table), delivery)
+    print(f"{partitions.where('rewritten').count()} of {partitions.count()} delivered partitions rewritten")
+
+
 def refresh(spark: SparkSession, options: Namespace) -> None:
     new_sales = apply_refresh(spark, options.source, options.destination, options.progress, options.stored_format)
     print(f"stock counts applied, {new_sales.count()} sales appended")

@@ -45,6 +45,10 @@ def build_parser() -> argparse.ArgumentParser:
     merge.add_argument("--key", type=_names, help="columns that identify a row (default: the table's key)")
     merge.add_argument("--order-by", type=_names, required=True, help="columns by which the last change wins")
 
+    reload = command("reload", commands.reload, "replace the dates that a delivery changes", *table_job)
+    reload.add_argument("table", help="the table's name")
+    reload.add_argument("delivery", help="Parquet files with all rows of the restated dates")
+
     refresh = command("refresh", commands.refresh, "apply stock counts and purchases to the base set", _stored_option)
     refresh.add_argument("source", help="folder that holds one folder of text per refresh table")
     refresh.add_argument("destination", help="folder that holds the loaded base set")

@@ -106,8 +106,8 @@ PARSE_LOSSES_SQL = union_all_sql(
     + union_all_sql(
         f"""SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, count(*) - count(written) AS n_empty,
                    count(written) - count(loaded) AS n_bad, count(loaded) AS n_loaded,
-                   count(*) FILTER (TRY_CAST(written AS DECIMAL(38,18)) != TRY_CAST(loaded AS DECIMAL(38,18)))
-                       AS n_rounded
+                   count(loaded) FILTER (rtrim(split_part(written, '.', 2), '0')
+                                         != rtrim(split_part(loaded::VARCHAR, '.', 2), '0')) AS n_rounded
             FROM (SELECT fields[{position}] AS written, {value_sql(position, field)} AS loaded FROM records)
             HAVING count(*) > 0"""
         for position, field in enumerate(table.schema, 1)

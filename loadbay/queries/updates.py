@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.keys import join_on_keys
+from loadbay.operators.keys import join_on_keys, restrict_to_keys
 from loadbay.operators.refresh import SALE_KEY
 from loadbay.plans.incremental import FileLedger, load_new_files
 from loadbay.plans.merge import merge_rows
 from loadbay.plans.refresh import append_purchases, refresh_inventory
+from loadbay.plans.reload import reload_partitions
 from loadbay.queries.extract import (
     BY_STOCK_DATE,
     RAW_REFRESH,
@@ -21,7 +22,7 @@ from loadbay.queries.extract import (
     sales_totals,
 )
 from loadbay.queries.sql_parts import CURRENT_SALES, IS_RECORD, SALES_TOTALS, typed_sql
-from loadbay.storage import work_folder
+from loadbay.storage import join_path, materialize, shared_scratch, work_folder
 
 _FIRST_RUN_AT = "1998-02-10 12:00:00"
 _LAST_DELIVERED_SQL = "ORDER BY batch_no DESC, file_name DESC, line_no DESC"
@@ -50,6 +51,24 @@ RELOADED_DATES_SQL = f"""
     GROUP BY ss_sold_date_sk"""
 
 
+def reload_changed_dates(spark: SparkSession, extract: str) -> DataFrame:
+    """Reload the restated dates, except those that are unchanged. Returns their totals, and which were rewritten."""
+    target = loaded_sales(spark, extract)
+    with shared_scratch(spark, "delivery") as scratch:
+        dates = reload_partitions(target, materialize(current_sales(spark, extract), join_path(scratch, "sales")))
+    totals = sales_totals(restrict_to_keys(target.read(), dates.select(SALE_DATE)), SALE_DATE)
+    return join_on_keys(dates, totals, [SALE_DATE])
+
+
+CHANGED_DATES_SQL = f"""
+    WITH delivery AS {CURRENT_SALES},
+    unpaired AS ((FROM delivery EXCEPT ALL FROM store_sales) UNION ALL (FROM store_sales EXCEPT ALL FROM delivery))
+    SELECT ss_sold_date_sk,
+           EXISTS (FROM unpaired WHERE ss_sold_date_sk IS NOT DISTINCT FROM dates.ss_sold_date_sk) AS rewritten,
+           n_rows, net_paid
+    FROM (SELECT ss_sold_date_sk, {SALES_TOTALS} FROM delivery GROUP BY ALL) AS dates"""
+
+
 def merge_sales_updates(spark: SparkSession, extract: str) -> DataFrame:
     """Upsert late and corrected sales, some of which move to another date. Returns the fact's rows afterwards."""
     target = loaded_sales(spark, extract)

@@ -2,7 +2,8 @@
 
 A *line archive* has one row per line: ``table_name``, ``file_name``, ``line_no`` and ``line``. Quality
 checks work on it because they have to name the file and line of every fault. This module reads
-folders of text into that form, types the lines, and restores an archive to folders of text.
+folders of text into that form, types the lines, and restores an archive to folders of text. An archive
+is best stored in order of ``table_name``, so that reading one table skips the lines of the others.
 """
 
 from __future__ import annotations

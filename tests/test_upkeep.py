@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from loadbay import FileTable, Layout, compact_table, load_new_files, merge_rows
+from loadbay import FileTable, Layout, compact_table, load_new_files, merge_rows, reload_partitions
 from loadbay.errors import InvalidRequestError, PendingRewriteError
 from loadbay.frames import local_frame
 from loadbay.plans.incremental import FileLedger
@@ -163,6 +163,18 @@ def test_overwriting_partitions_keeps_the_files_of_all_others(spark, tmp_path):
     assert data_files(tmp_path / "fact/day=1") == untouched
 
 
+def test_a_reload_rewrites_only_the_delivered_partitions_that_differ(spark, tmp_path):
+    table = fact_table(spark, tmp_path / "fact", *STORED)
+    unchanged = data_files(tmp_path / "fact/day=1")
+    delivered = [(1, 1, "moves"), (2, 2, "old"), (2, 3, "stays"), (None, 4, None), (7, 7, "new")]
+
+    first, again = (dict(reload_partitions(table, facts(spark, *delivered)).collect()) for _ in range(2))
+
+    assert (first, any(again.values())) == ({1: False, 2: True, None: True, 7: True}, False)
+    assert bag(table.read()) == Counter([*delivered, (5, 5, "untouched")])
+    assert data_files(tmp_path / "fact/day=1") == unchanged
+
+
 @pytest.fixture
 def fragmented(spark, tmp_path):
     table = fact_table(spark, tmp_path / "fact", *STORED)
