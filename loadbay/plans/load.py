@@ -14,7 +14,7 @@ from loadbay.errors import InvalidRequestError
 from loadbay.formats import require_connector
 from loadbay.plans.report import LoadedTable, LoadReport
 from loadbay.plans.request import LoadRequest
-from loadbay.session import run_concurrently
+from loadbay.session import described_jobs, run_concurrently
 from loadbay.sinks.catalog import analyze_table, create_database
 from loadbay.storage import Storage, join_path
 from loadbay.tables import TableSpec
@@ -35,11 +35,12 @@ def load_dataset(spark: SparkSession, request: LoadRequest) -> LoadReport:
 def load_table(spark: SparkSession, request: LoadRequest, table: TableSpec) -> LoadedTable:
     """Read and write one table of a request."""
     started = time.perf_counter()
-    rows = request.read(spark, table)
-    target = request.target(spark, table, rows.schema)
-    n_rows = target.write(rows, request.mode)
-    if request.analyze and n_rows:
-        analyze_table(spark, target.location)
+    with described_jobs(spark, f"load {table.name} as {request.output_format}"):
+        rows = request.read(spark, table)
+        target = request.target(spark, table, rows.schema)
+        n_rows = target.write(rows, request.mode)
+        if request.analyze and n_rows:
+            analyze_table(spark, target.location)
     seconds = time.perf_counter() - started
     log.info("wrote %d rows of %s to %s in %.2f s", n_rows, table.name, target.location, seconds)
     return LoadedTable(table.name, target, n_rows, seconds)

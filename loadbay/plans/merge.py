@@ -43,11 +43,11 @@ def merge_rows(
         table.write(latest, "append")
         return
 
-    stored, partition_by = table.read(), table.layout.partition_by
-    located = [quoted(column) for column in dict.fromkeys([*key, *partition_by])]
+    stored = table.read()
     with shared_scratch(table.spark, "merge") as scratch:
         incoming = materialize(latest, join_path(scratch, "incoming"))
         candidates = within_key_range(stored, incoming, key)
+        located = [quoted(column) for column in dict.fromkeys([*key, *table.layout.partition_by])]
         if set(order_by) <= set(table.schema.names):
             matches = _compare_versions(candidates, incoming, key, order_by).select(*located, "_outdated")
             matches = materialize(matches, join_path(scratch, "matches"))
@@ -56,17 +56,7 @@ def merge_rows(
         else:
             # Spark joins first if it can broadcast. If not, a flood of copies is gone before the shuffle.
             replaced = join_on_keys(candidates.select(*located).distinct(), incoming, key, "left_semi")
-
-        losing, gaining = _partitions_of(replaced, incoming, partition_by)
-        extended = set()
-        if gaining - losing and input_bytes(stored) >= small_partition_bytes:
-            extended = _large_partitions(table, small_partition_bytes) & (gaining - losing)
-        if rewritten := (losing | gaining) - extended:
-            is_rewritten = table.in_partitions(rewritten)
-            kept = join_on_keys(stored.where(is_rewritten), incoming, key, "left_anti")
-            table.rewrite_partitions(kept.unionByName(incoming.where(is_rewritten)), may_vacate=losing - gaining)
-        if extended:
-            table.write(incoming.where(table.in_partitions(extended)), "append")
+        _exchange_rows(table, stored, replaced, incoming, key, small_partition_bytes)
 
 
 def _compare_versions(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -76,6 +66,23 @@ def _compare_versions(stored: DataFrame, incoming: DataFrame, key: Sequence[str]
     return join_on_keys(stored, offered, key).withColumn("_outdated", version < F.col("_offered"))
 
 
+def _exchange_rows(
+    table: FileTable, stored: DataFrame, replaced: DataFrame, incoming: DataFrame, key: Sequence[str], small_bytes: int
+) -> None:
+    """Take the ``replaced`` rows out of their partitions, and put the ``incoming`` ones into theirs."""
+    losing, gaining = _partitions_of(replaced, incoming, table.layout.partition_by)
+    extended = set()
+    if gaining - losing and input_bytes(stored) >= small_bytes:
+        extended = _large_partitions(table, small_bytes) & (gaining - losing)
+    if rewritten := (losing | gaining) - extended:
+        is_rewritten = table.in_partitions(rewritten)
+        kept = join_on_keys(stored.where(is_rewritten), incoming, key, "left_anti")
+        table.rewrite_partitions(kept.unionByName(incoming.where(is_rewritten)), may_vacate=losing - gaining)
+    # Last, because after a stop a new version beside its old one would make the change look merged already.
+    if extended:
+        table.write(incoming.where(table.in_partitions(extended)), "append")
+
+
 def _partitions_of(first: DataFrame, second: DataFrame, partition_by: Sequence[str]) -> tuple[set[tuple], set[tuple]]:
     """The partitions that each of two frames has rows in. That is at most one entry per folder of the table."""
     columns = [quoted(column) for column in partition_by]

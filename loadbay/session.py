@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+JOB_DESCRIPTION = "spark.job.description"
+
 _settings_lock = threading.Lock()
 # Per session and setting: the caller's own value, followed by the value of every open scope.
 _setting_stacks: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
@@ -59,6 +61,17 @@ def _scoped_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
                 del stacks[name]
 
 
+@contextmanager
+def described_jobs(spark: SparkSession, description: str) -> Iterator[None]:
+    """Name the Spark jobs that this thread starts in a block, so that event logs tell them from their neighbours."""
+    previous = spark.sparkContext.getLocalProperty(JOB_DESCRIPTION)
+    spark.sparkContext.setLocalProperty(JOB_DESCRIPTION, description)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(JOB_DESCRIPTION, previous)
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], concurrency: int = 8
 ) -> list[Result]:

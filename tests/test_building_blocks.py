@@ -8,7 +8,7 @@ import pytest
 
 from loadbay import InvalidRequestError
 from loadbay.operators.keys import broadcast_if_small, exclude_keys, restrict_to_keys
-from loadbay.session import run_concurrently, scoped_settings
+from loadbay.session import JOB_DESCRIPTION, described_jobs, run_concurrently, scoped_settings
 from loadbay.storage import SHARED_FOLDER_SETTING, Storage, shared_root
 from tests.support import Stopped, bag, executed_plan, facts
 
@@ -75,6 +75,14 @@ def test_overlapping_scopes_restore_a_setting_whichever_closes_first(spark):
     assert spark.conf.get(SETTING, None) is None
 
 
+def test_a_job_description_ends_with_its_block(spark):
+    with described_jobs(spark, "outer"):
+        with pytest.raises(Stopped), described_jobs(spark, "inner"):
+            raise Stopped
+        assert spark.sparkContext.getLocalProperty(JOB_DESCRIPTION) == "outer"
+    assert spark.sparkContext.getLocalProperty(JOB_DESCRIPTION) is None
+
+
 def test_concurrent_jobs_overlap_and_return_in_order(spark):
     all_running = threading.Barrier(3, timeout=30)
 
