@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -16,7 +19,7 @@ from loadbay.session import scoped_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A cluster that grows on demand has hardly any cores when its first folder is listed.
-_MIN_LISTING_TASKS = 8
+_MIN_PARALLEL_CALLS = 8
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -29,12 +32,18 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
+def literal_path(uri: str) -> str:
+    """The path under which a reader finds exactly the file that a scan reported in ``_metadata.file_path``."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 class Storage:
     """File system calls made with the session's own Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession):
         self._path_class = hadoop_path_class(spark)
         self._settings = hadoop_settings(spark)
+        self._context = spark.sparkContext
 
     def _resolve(self, path: str):
         hadoop_path = self._path_class(path)
@@ -83,14 +92,25 @@ class Storage:
         if not file_system.rename(source_path, destination_path):
             raise OSError(f"could not move {source} to {destination}")
 
-    def write_text(self, path: str, text: str) -> None:
+    def move_all(self, destinations: Mapping[str, str]) -> None:
+        """Make many moves side by side, as many at once as the cluster has cores to write with.
+
+        On an object store a move is a copy that the store makes by itself, so a mover mostly waits.
+        """
+        with ThreadPoolExecutor(max(self._context.defaultParallelism, _MIN_PARALLEL_CALLS)) as pool:
+            list(pool.map(self.move, destinations, destinations.values()))
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         file_system, hadoop_path = self._resolve(path)
         stream = file_system.create(hadoop_path, True)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode("utf-8"))
+
     def write_note(self, path: str, note: dict) -> None:
         """Record a job's progress as a small JSON file."""
         self.write_text(path, json.dumps(note))
@@ -146,7 +166,7 @@ def shared_scratch(spark: SparkSession, label: str) -> Iterator[str]:
 
 def load_folder(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
     """Let a reader load a folder, with one listing task per core. Spark would start one for every subfolder."""
-    n_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    n_tasks = max(spark.sparkContext.defaultParallelism, _MIN_PARALLEL_CALLS)
     with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}):
         return reader.load(path)
 
