@@ -40,15 +40,20 @@ def distinct_hashes(hashes: np.ndarray) -> Distinct:
     second sort only has to mend the few neighbours that differ in nothing but those bits.
     """
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
-    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
-    ordered = hashes[order]
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= low_bits
+    order = order.view(np.int64)
+    ordered = hashes.take(order)
     if (ordered[1:] < ordered[:-1]).any():
         mended = np.argsort(ordered, kind="stable")
         order, ordered = order[mended], ordered[mended]
     starts = run_starts(ordered)
-    inverse = np.empty(len(hashes), np.int64)
-    inverse[order] = run_numbers(np.diff(starts, append=len(hashes)))
-    return Distinct(ordered[starts], order[starts], inverse)
+    ranks, inverse = np.zeros(len(hashes), np.int64), np.empty(len(hashes), np.int64)
+    ranks[starts[1:]] = 1
+    inverse[order] = np.cumsum(ranks, out=ranks)
+    return Distinct(ordered.take(starts), order.take(starts), inverse)
 
 
 def run_numbers(lengths: np.ndarray) -> np.ndarray:
@@ -94,6 +99,10 @@ def joined_cells(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one mix of the bits of unsigned 64-bit numbers. The constants are those of SplitMix64."""
-    hashes = (hashes ^ hashes >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes = (hashes ^ hashes >> 27) * np.uint64(0x94D049BB133111EB)
-    return hashes ^ hashes >> 31
+    mixed = hashes >> 30
+    mixed ^= hashes
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed

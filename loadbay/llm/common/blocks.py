@@ -12,6 +12,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.frames import union_all
 from loadbay.llm.common.arrays import as_cells, distinct_hashes, joined_cells, run_starts, tally
 from loadbay.llm.common.staging import LARGE_CELLS, staged
 from loadbay.llm.common.tasks import map_portions
@@ -28,7 +30,8 @@ from loadbay.llm.common.words import Words
 
 # The keys that one shard holds in memory at most, apart from chance.
 _KEYS_PER_SHARD = 1_500_000
-_TABLE_PORTION_BYTES = 16 << 20
+_OFFER_BYTES = 8 << 20
+_LARGE = 255
 
 
 @dataclass(frozen=True)
@@ -72,60 +75,65 @@ class Blocks:
         return cls(frame.drop("n_tokens"), frame.agg(F.sum("n_tokens")).first()[0] or 0)
 
     def count(self, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
-        """Answers with the ``count`` (int64) of each key in the corpus, for at most one key per token.
+        """Answers with the ``count`` of each key in the corpus, for at most one key per token.
 
-        ``owned`` (bool) is true for exactly one of the blocks that have the key, if it occurs more than once.
+        ``owned`` is true for exactly one of the blocks that have the key, if it occurs more than once.
         """
         n_shards = self._n_shards(self.n_tokens)
 
         def ask(block: Block) -> pa.Table:
             keys, counts = tally(keys_of(block.words))
-            return _to_shards(block.number, keys, n_shards, {"count": counts.astype(np.int32)})
+            return _to_shards(block.number, keys, n_shards, count=counts)
 
         def answer(asked: pa.Table) -> pa.Table:
             keys = distinct_hashes(joined_cells(asked["keys"], np.uint64))
-            totals = np.bincount(keys.inverse, joined_cells(asked["count"], np.int32)).astype(np.int64)
+            totals = np.bincount(keys.inverse, values_of(asked, "count")).astype(np.int64)
             owned = np.zeros(len(keys.inverse), bool)
             owned[keys.first[totals > 1]] = True
-            return _to_blocks(asked, {"count": totals[keys.inverse], "owned": owned})
+            return _to_blocks(asked, count=totals[keys.inverse], owned=owned)
 
-        questions = self._map(ask, "shard long, block long, keys binary, count binary")
-        return questions.groupBy("shard").applyInArrow(answer, "shard long, block long, count binary, owned binary")
+        questions = self._map(ask, _message_columns("count") + ", keys binary")
+        return questions.groupBy("shard").applyInArrow(answer, _message_columns("count", "owned"))
 
-    def look_up(self, keys_of: Callable[[Words], np.ndarray], table: DataFrame, n_keys: int) -> DataFrame:
-        """Answers with the sum, per key, of each long or double column of a table that has a long ``key``.
+    def look_up(self, keys_of: Callable[[Words], np.ndarray], n_keys: int, **tables: DataFrame) -> DataFrame:
+        """Answers with the value of each key in each named table, or 0 where it has none.
 
-        A key without rows gets zeros. ``n_keys`` bounds the table's rows and the keys asked for together.
+        A table has two columns, its distinct long keys and their long or double values, either one per row or
+        as lists. ``n_keys`` bounds the tables' keys and the keys asked for together.
         """
         n_shards = self._n_shards(n_keys)
-        dtypes = {name: np.int64 if kind == "bigint" else np.float64 for name, kind in table.drop("key").dtypes}
-        cells = ", ".join(f"{name} binary" for name in dtypes)
+        dtypes = {name: np.float64 if "double" in table.dtypes[1][1] else np.int64 for name, table in tables.items()}
 
         def ask(block: Block) -> pa.Table:
-            return _to_shards(block.number, tally(keys_of(block.words))[0], n_shards, {})
+            return _to_shards(block.number, tally(keys_of(block.words))[0], n_shards)
 
-        def offer(portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        def offer(table_number: int, portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
             for portion in portions:
-                keys = portion["key"].to_numpy().view(np.uint64)
-                order = np.argsort(keys, kind="stable")
-                values = {name: portion[name].to_numpy()[order] for name in dtypes}
-                yield _to_shards(None, keys[order], n_shards, values)
+                flat = [pc.list_flatten(column) if column.type.num_fields else column for column in portion.columns]
+                keys = distinct_hashes(flat[0].to_numpy().view(np.uint64))
+                yield _to_shards(table_number, keys.values, n_shards, value=flat[1].to_numpy()[keys.first])
 
         def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
-            wanted, known = joined_cells(asked["keys"], np.uint64), joined_cells(offered["keys"], np.uint64)
-            keys, values = distinct_hashes(np.concatenate([wanted, known])), {}
-            for name, dtype in dtypes.items():
-                sums = np.bincount(keys.inverse[len(wanted) :], joined_cells(offered[name], dtype), len(keys.values))
-                values[name] = sums.astype(dtype)[keys.inverse[: len(wanted)]]
-            return _to_blocks(asked, values)
-
-        questions = self._map(ask, "shard long, block long, keys binary")
-        offers = map_portions(table, offer, f"shard long, block long, keys binary, {cells}", _TABLE_PORTION_BYTES)
+            parts = [asked, *[offered.filter(pc.equal(offered["block"], number)) for number in range(len(dtypes))]]
+            sent = [joined_cells(part["keys"], np.uint64) for part in parts]
+            keys, values = distinct_hashes(np.concatenate(sent)), {}
+            wanted, *known = np.split(keys.inverse, np.cumsum([len(own) for own in sent])[:-1])
+            for (name, dtype), part, entries in zip(dtypes.items(), parts[1:], known, strict=True):
+                by_entry = np.zeros(len(keys.values), dtype)
+                by_entry[entries] = values_of(part, "value", dtype)
+                values[name] = by_entry[wanted]
+            return _to_blocks(asked, **values)
+
+        questions = self._map(ask, _message_columns() + ", keys binary")
+        offers = union_all(
+            map_portions(table, partial(offer, number), _message_columns("value") + ", keys binary", _OFFER_BYTES)
+            for number, table in enumerate(tables.values())
+        )
         shards = questions.groupBy("shard").cogroup(offers.groupBy("shard"))
-        return shards.applyInArrow(answer, f"shard long, block long, {cells}")
+        return shards.applyInArrow(answer, _message_columns(*tables))
 
     def with_answers(self, answers: DataFrame, compute: Callable[[Block, pa.Table], pa.Table], ddl: str) -> DataFrame:
-        """Rows computed from each block and its answers, whose joined cells follow its distinct keys in order."""
+        """Rows computed from each block and its answers, whose values follow its distinct keys in order."""
 
         def run(stored: pa.Table, answered: pa.Table) -> pa.Table:
             return compute(Block.unpack(stored["content"][0]), answered.sort_by("shard"))
@@ -143,17 +151,40 @@ class Blocks:
         return max(math.ceil(n_keys / _KEYS_PER_SHARD), 4 * self.frame.sparkSession.sparkContext.defaultParallelism)
 
 
-def _to_shards(block: int | None, keys: np.ndarray, n_shards: int, values: dict[str, np.ndarray]) -> pa.Table:
+def values_of(messages: pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:
+    """The values of one name in some answers, end to end."""
+    small = joined_cells(messages[name], np.uint8)
+    values = small.astype(dtype)
+    values[np.flatnonzero(small == _LARGE)] = joined_cells(messages[f"large_{name}"], dtype)
+    return values
+
+
+def _value_cells(lengths: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    """Most values are small whole numbers and travel as one byte. The others are marked, and follow in full."""
+    cells = {}
+    for name, values in columns.items():
+        small = np.clip(values, 0, _LARGE - 1).astype(np.uint8)
+        large = np.flatnonzero(small != values)
+        small[large] = _LARGE
+        cells[name] = as_cells(small, lengths)
+        cells[f"large_{name}"] = as_cells(values[large], np.diff(np.searchsorted(large, np.cumsum(lengths)), prepend=0))
+    return cells
+
+
+def _message_columns(*names: str) -> str:
+    return ", ".join(["shard long", "block long", *[f"{name} binary, large_{name} binary" for name in names]])
+
+
+def _to_shards(sender: int, keys: np.ndarray, n_shards: int, **values: np.ndarray) -> pa.Table:
     """Ascending keys and their values, as one row per shard."""
     shards = ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
     starts = run_starts(shards)
     lengths = np.diff(starts, append=len(keys))
-    cells = {name: as_cells(column, lengths) for name, column in {"keys": keys, **values}.items()}
-    return pa.table({"shard": shards[starts], "block": pa.repeat(pa.scalar(block, pa.int64()), len(starts)), **cells})
+    route = {"shard": shards[starts], "block": np.full(len(starts), sender)}
+    return pa.table({**route, **_value_cells(lengths, values), "keys": as_cells(keys, lengths)})
 
 
-def _to_blocks(asked: pa.Table, values: dict[str, np.ndarray]) -> pa.Table:
+def _to_blocks(asked: pa.Table, **values: np.ndarray) -> pa.Table:
     """Values that follow the keys of a shard's questions, as one row per question."""
     lengths = pc.binary_length(asked["keys"]).to_numpy() // 8
-    cells = {name: as_cells(column, lengths) for name, column in values.items()}
-    return pa.table({"shard": asked["shard"], "block": asked["block"], **cells})
+    return pa.table({"shard": asked["shard"], "block": asked["block"], **_value_cells(lengths, values)})

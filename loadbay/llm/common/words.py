@@ -7,12 +7,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from loadbay.llm.common.arrays import as_lists, run_sums, scramble
+from loadbay.llm.common.arrays import as_lists, joined_cells, run_places, run_sums, scramble
 
-# Stands before a text's first word and after its last. It is the key of the empty string, which no word is.
-BOUNDARY = np.uint64(xxh3_64_intdigest(b""))
+# An arbitrary key that stands before a text's first word and after its last.
+BOUNDARY = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -33,8 +32,7 @@ class Words:
 
     def keys(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return _hashes(self.vocabulary).take(self.codes)
 
     def joined(self, wanted: np.ndarray) -> pa.Array:
         """Each wanted text as its words with single spaces between them, and the others as empty strings."""
@@ -42,6 +40,19 @@ class Words:
         return pc.binary_join(as_lists(words, self.lengths * wanted), " ")
 
 
+def _hashes(strings: pa.Array) -> np.ndarray:
+    """Each string is read in lanes of eight bytes, the last closed by a set bit, and every lane is mixed by place."""
+    lengths = pc.binary_length(strings).to_numpy().astype(np.int64)
+    content = np.append(joined_cells(strings, np.uint8), np.zeros(8, np.uint8))
+    n_lanes = lengths // 8 + 1
+    places, last = run_places(n_lanes), np.cumsum(n_lanes) - 1
+    from_every_byte = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+    lanes = from_every_byte[np.repeat(np.cumsum(lengths) - lengths, n_lanes) + 8 * places]
+    closing_bit = (1 << 8 * (lengths % 8)).view(np.uint64)
+    lanes[last] = lanes[last] & (closing_bit - 1) | closing_bit
+    return scramble(np.add.reduceat(scramble(lanes + scramble(places.view(np.uint64) + 1)), last + 1 - n_lanes))
+
+
 def ngram_keys(word_keys: np.ndarray, places: np.ndarray, longest: int) -> list[np.ndarray]:
     """For n from 1 to ``longest``, the key of the n-gram that ends at each word.
 

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidRequestError
-from loadbay.llm.common.arrays import as_lists, distinct_hashes, joined_cells, run_numbers, run_places, run_sums, tally
-from loadbay.llm.common.blocks import Block, Blocks
+from loadbay.llm.common.arrays import as_lists, distinct_hashes, run_numbers, run_places, run_sums, tally
+from loadbay.llm.common.blocks import Block, Blocks, values_of
 from loadbay.llm.common.columns import document_id, document_text
 from loadbay.llm.common.components import connected_components
 from loadbay.llm.common.groups import in_mixed_buckets, with_group_summary
@@ -139,7 +139,7 @@ def _describe_sets(similarity: Similarity, block: Block, answers: pa.Table) -> p
     Most texts have more shingles to themselves than a link allows. They get no prefix and go no further.
     """
     keys, ranks, sizes = _shingles(block.words, similarity)
-    counts = joined_cells(answers["count"], np.int64)[ranks]
+    counts = values_of(answers, "count")[ranks]
     n_shared, needed = run_sums(counts > 1, sizes), (sizes * similarity.percent + 99) // 100
     linkable = (sizes > 0) & (n_shared >= needed)
     lengths = np.minimum(n_shared - needed + SUBSET_SIZE, n_shared) * linkable

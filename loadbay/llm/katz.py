@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from loadbay.errors import InvalidRequestError
 from loadbay.frames import labelled, union_all
 from loadbay.jvm import input_bytes
-from loadbay.llm.common.arrays import distinct_hashes, joined_cells, run_places, run_sums
-from loadbay.llm.common.blocks import Block, Blocks
+from loadbay.llm.common.arrays import as_lists, distinct_hashes, run_places, run_sums
+from loadbay.llm.common.blocks import Block, Blocks, values_of
 from loadbay.llm.common.columns import document_id, document_text
 from loadbay.llm.common.staging import LARGE_CELLS, staged, write_table
 from loadbay.llm.common.words import BOUNDARY, Words, ngram_keys
@@ -40,14 +40,15 @@ TOKEN_DEDUCTION = 0.1
 # What a low count gives up where the counts of counts are too irregular for a Good-Turing estimate.
 FALLBACK_DEDUCTION = 0.5
 
-_NGRAM_COLUMNS = "key long, count long, discounted double, order int"
+# A row holds a run of n-grams, because Spark hands lists to Python much faster than rows.
+_NGRAM_COLUMNS = "keys array<long>, counts array<long>, order int"
 _BACKOFF_COLUMNS = "key long, log_backoff double, order int"
 _COUNTED_COLUMNS = (
-    "order long, n_grams long, key long, count long, context long, context_count long, "
-    "suffix_count long, suffix_context_count long"
+    "order int, n_with_count array<long>, n_tokens long, keys array<long>, counts array<long>, contexts array<long>, "
+    "context_counts array<long>, suffix_counts array<long>, suffix_context_counts array<long>"
 )
-# Keys ascend within each block's rows, so their differences are shorter than they are.
-_SORTED_KEYS = {"parquet.writer.version": "v2", "parquet.enable.dictionary#key": "false"}
+# The keys of a run ascend, so their differences are shorter than they are.
+_LONG_RUNS = {**LARGE_CELLS, "parquet.writer.version": "v2"}
 # Looking n-grams up shuffles several times the input's size. Passes over parts of it share that disk space.
 _MAX_PASSES = 4
 _MIN_PASS_BYTES = 16 << 20
@@ -58,11 +59,13 @@ class Discounting:
     """The figures of a model that are not tables.
 
     ``deductions[n - 1][r - 1]`` is what an n-gram that occurs r times gives up; the last entry holds for all
-    higher counts. ``unknown_count`` is the sum of what the ``n_words`` distinct tokens give up.
+    higher counts. ``unknown_count`` is the sum of what the ``n_words`` distinct tokens give up, and
+    ``n_ngrams`` counts the stored n-grams of all orders.
     """
 
     n_tokens: int
     n_words: int
+    n_ngrams: int
     unknown_count: float
     deductions: list[list[float]]
 
@@ -113,11 +116,8 @@ class KatzModel:
         with shared_scratch(spark, "ngrams") as scratch:
             counted = _count_ngrams(documents.select(document_text().alias("text")), order, scratch)
             discounting = _fit_discounting(counted, order)
-            stored = counted.where("key IS NOT NULL").withColumn("order", F.col("order").cast("int"))
-            stored = stored.withColumn("discounted", discounting.column(F.col("order"), F.col("count")))
-            ngrams = stored.select("key", "count", "discounted", "order")
-            write_table(_backoff_weights(stored, discounting), join_path(location, "backoffs"), None, ["order"])
-            write_table(ngrams, join_path(location, "ngrams"), _SORTED_KEYS, ["order"])
+            write_table(_backoff_weights(counted, discounting), join_path(location, "backoffs"), None, ["order"])
+            write_table(counted.select("keys", "counts", "order"), join_path(location, "ngrams"), _LONG_RUNS, ["order"])
         Storage(spark).write_note(join_path(location, "model.json"), vars(discounting))
         return cls(spark, location, discounting)
 
@@ -129,8 +129,9 @@ class KatzModel:
         return cls(spark, location, Discounting(**figures))
 
     def ngrams(self) -> DataFrame:
-        """``key``, ``count``, ``discounted`` and ``order`` of every stored n-gram."""
-        return self.spark.read.schema(_NGRAM_COLUMNS).parquet(join_path(self.location, "ngrams"))
+        """``key``, ``count``, ``order`` and the ``discounted`` count of every stored n-gram."""
+        rows = self._runs().select(F.inline(F.arrays_zip("keys", "counts")).alias("key", "count"), "order")
+        return rows.withColumn("discounted", self.discounting.column(F.col("order"), F.col("count")))
 
     def backoffs(self) -> DataFrame:
         """``key``, ``log_backoff`` and ``order`` of every context of a stored n-gram. All others weigh 1."""
@@ -144,21 +145,23 @@ class KatzModel:
         repeated, other columns are ignored, and no rows give no rows. No part of the model is broadcast.
         """
         texts = documents.select(document_id(), document_text().alias("text"))
-        table = self.ngrams().selectExpr("key", "count", "0D AS log_backoff")
-        table = table.union(self.backoffs().selectExpr("key", "0L", "log_backoff"))
-        n_entries, order = table.count(), self.discounting.order
+        tables = {"count": self._runs().drop("order"), "log_backoff": self.backoffs().drop("order")}
+        n_entries, order = self.discounting.n_ngrams + tables["log_backoff"].count(), self.discounting.order
         evaluate = partial(_score_block, self.discounting, base_smoothing)
         n_passes = min(max(math.ceil(input_bytes(texts) / _MIN_PASS_BYTES), 1), _MAX_PASSES)
 
         def score_pass(number: int) -> DataFrame:
             with shared_scratch(self.spark, "scoring") as scratch:
                 blocks = Blocks.store(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_passes)) == number), scratch)
-                answers = blocks.look_up(partial(_all_keys, order), table, n_entries + order * blocks.n_tokens)
+                answers = blocks.look_up(partial(_all_keys, order), n_entries + order * blocks.n_tokens, **tables)
                 columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
                 return staged(blocks.with_answers(answers, evaluate, columns))
 
         return union_all(map(score_pass, range(n_passes)))
 
+    def _runs(self) -> DataFrame:
+        return self.spark.read.schema(_NGRAM_COLUMNS).parquet(join_path(self.location, "ngrams"))
+
 
 def _token_ngrams(words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The keys of the n-grams that end at each token, and the length of the longest one that the token has.
@@ -186,59 +189,68 @@ def _count_ngrams(texts: DataFrame, order: int, scratch: str) -> DataFrame:
             for n in range(order, 0, -1)
         )
         counted = blocks.with_answers(answers, partial(_list_ngrams, order), _COUNTED_COLUMNS)
-        return staged(counted, scratch, _SORTED_KEYS)
+        return staged(counted, scratch, _LONG_RUNS)
 
 
 def _list_ngrams(order: int, block: Block, answers: pa.Table) -> pa.Table:
-    """A row for each stored n-gram that a block owns, and one without a key for its ``n_grams`` that occur once.
+    """One row per order, with the run of stored n-grams that a block owns and its part of the counts of counts.
 
-    The block knows the corpus counts of the n-grams around each of its own. So a row comes with all that its
+    The block knows the corpus counts of the n-grams around each of its own. So an n-gram comes with all that its
     context's weight depends on, and the orders never have to be joined.
     """
     keys, longest = _token_ngrams(block.words, order)
     # Per order from -1, the count of the n-gram that ends at each token.
-    counts, tables = [np.zeros(len(longest), np.int64)] * 2, []
+    counts, rows = [np.zeros(len(longest), np.int64)] * 2, []
     for n in range(1, order + 1):
         answered, tokens = answers.filter(pc.equal(answers["order"], n)), np.flatnonzero(longest >= n)
-        ngrams, totals = distinct_hashes(keys[n - 1][tokens]), joined_cells(answered["count"], np.int64)
+        ngrams, totals = distinct_hashes(keys[n - 1][tokens]), values_of(answered, "count")
         counts.append(np.zeros(len(longest), np.int64))
         counts[-1][tokens] = totals[ngrams.inverse]
 
-        stored = joined_cells(answered["owned"], np.bool_) | (totals == 1) & (n == 1)
-        at = tokens[ngrams.first[stored]]
-        rows = {
-            "order": np.full(len(at), n),
-            "n_grams": np.ones(len(at), np.int64),
-            "key": keys[n - 1][at].view(np.int64),
-            "count": counts[-1][at],
-            "context": keys[n - 2][at - 1].view(np.int64) if n > 1 else pa.nulls(len(at), pa.int64()),
-            "context_count": counts[-2][at - 1],
-            "suffix_count": counts[-2][at],
-            "suffix_context_count": counts[-3][at - 1],
+        owned, single = values_of(answered, "owned", bool), totals == 1
+        n_with_count = np.bincount(np.minimum(totals[owned], MAX_DISCOUNTED + 2), minlength=2)
+        n_with_count[1] = np.count_nonzero(single)
+        at = tokens[ngrams.first[owned if n > 1 else owned | single]]
+        with_context = at if n > 1 else at[:0]
+        runs = {
+            "keys": keys[n - 1][at].view(np.int64),
+            "counts": counts[-1][at],
+            "contexts": keys[n - 2][with_context - 1].view(np.int64),
+            "context_counts": counts[-2][with_context - 1],
+            "suffix_counts": counts[-2][with_context],
+            "suffix_context_counts": counts[-3][with_context - 1],
         }
-        singles = {"order": [n], "n_grams": [int(np.count_nonzero((totals == 1) & ~stored))], "count": [1]}
-        tables += [pa.table(rows), pa.table(singles)]
-    return pa.concat_tables(tables, promote_options="default")
+        figures = {"order": np.int32([n]), "n_with_count": [n_with_count], "n_tokens": [len(longest)]}
+        rows.append(pa.table(figures | {name: as_lists(run, [len(run)]) for name, run in runs.items()}))
+    return pa.concat_tables(rows)
 
 
 def _fit_discounting(counted: DataFrame, order: int) -> Discounting:
-    classes = counted.groupBy("order", F.least("count", F.lit(MAX_DISCOUNTED + 2))).agg(F.sum("n_grams")).collect()
+    classes = counted.select("order", F.posexplode("n_with_count")).groupBy("order", "pos").agg(F.sum("col"))
+    classes = classes.where("pos > 0").collect()
     n_with_count = [{count: total for n, count, total in classes if n == wanted} for wanted in range(1, order + 1)]
     deductions = [good_turing_deductions(counts) for counts in n_with_count]
     given_up = [total * deductions[0][min(count, MAX_DISCOUNTED + 1) - 1] for count, total in n_with_count[0].items()]
-    n_tokens = counted.where(F.col("order") == 1).where("key IS NOT NULL").agg(F.sum("count")).first()[0] or 0
-    return Discounting(n_tokens, sum(n_with_count[0].values()), math.fsum(given_up), deductions)
+    return Discounting(
+        n_tokens=counted.where(F.col("order") == 1).agg(F.sum("n_tokens")).first()[0] or 0,
+        n_words=sum(n_with_count[0].values()),
+        n_ngrams=sum(total for n, count, total in classes if n == 1 or count > 1),
+        unknown_count=math.fsum(given_up),
+        deductions=deductions,
+    )
 
 
-def _backoff_weights(stored: DataFrame, discounting: Discounting) -> DataFrame:
+def _backoff_weights(counted: DataFrame, discounting: Discounting) -> DataFrame:
     """Per context, the share that its stored words leave, over the share that they leave one order lower."""
-    lower_order = F.col("order") - 1
-    lower_total = F.when(lower_order == 1, discounting.n_tokens).otherwise(F.col("suffix_context_count"))
-    left_here = 1 - F.sum("discounted") / F.max("context_count")
-    left_below = 1 - F.sum(discounting.column(lower_order, F.col("suffix_count"))) / F.max(lower_total)
-    contexts = stored.where(lower_order > 0).groupBy("context", "order")
+    order = F.col("order")
+    runs = F.arrays_zip("counts", "contexts", "context_counts", "suffix_counts", "suffix_context_counts")
+    fields = F.inline(runs).alias("count", "context", "context_count", "suffix_count", "suffix_context_count")
+    lower_total = F.when(order == 2, discounting.n_tokens).otherwise(F.col("suffix_context_count"))
+    left_here = 1 - F.sum(discounting.column(order, F.col("count"))) / F.max("context_count")
+    left_below = 1 - F.sum(discounting.column(order - 1, F.col("suffix_count"))) / F.max(lower_total)
+    contexts = counted.where(order > 1).select("order", fields).groupBy("context", "order")
     weights = contexts.agg(F.log10(left_here / left_below).alias("log_backoff"))
-    return weights.select(F.col("context").alias("key"), "log_backoff", lower_order.alias("order"))
+    return weights.select(F.col("context").alias("key"), "log_backoff", (order - 1).alias("order"))
 
 
 @dataclass(frozen=True)
@@ -267,8 +279,8 @@ class _Evidence:
 def _score_block(model: Discounting, smoothing: float, block: Block, answers: pa.Table) -> pa.Table:
     keys, longest = _token_ngrams(block.words, model.order)
     entries = distinct_hashes(np.concatenate(keys)).inverse.reshape(model.order, -1)
-    counts = joined_cells(answers["count"], np.int64)[entries]
-    evidence = _Evidence(model, counts, joined_cells(answers["log_backoff"], np.float64)[entries[:-1]], longest)
+    counts = values_of(answers, "count").take(entries)
+    evidence = _Evidence(model, counts, values_of(answers, "log_backoff", np.float64).take(entries[:-1]), longest)
 
     lengths = block.words.lengths + 1
     base = np.log10((counts[0] + smoothing) / (model.n_tokens + smoothing * (model.n_words + 1)))

@@ -12,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loadbay.frames import local_frame
-from loadbay.llm.common.arrays import distinct_hashes, joined_cells
-from loadbay.llm.common.blocks import Blocks
+from loadbay.llm.common.arrays import distinct_hashes
+from loadbay.llm.common.blocks import Blocks, values_of
 from loadbay.llm.common.components import connected_components
 from loadbay.llm.common.groups import with_group_summary, with_running_totals
 from loadbay.llm.common.staging import staged
@@ -42,6 +42,15 @@ def test_words_are_cut_at_ascii_white_space_only(texts):
     assert words.joined(np.ones(len(texts), bool)).to_pylist() == [" ".join(words_of(text)) for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab\0", min_size=1, max_size=20), min_size=1))
+def test_a_words_key_depends_on_all_its_bytes_and_on_nothing_else(words):
+    keys = Words.of(pa.array([" ".join(words)])).keys().tolist()
+
+    assert keys == [Words.of(pa.array([word])).keys()[0] for word in words]
+    assert len(set(keys)) == len(set(words))
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.none() | st.text("x", max_size=80))))
 def test_portions_keep_all_rows_and_pass_their_size_by_one_row_at_most(batches):
@@ -81,7 +90,7 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_loop(spark, tmp_path):
 
 
 def test_blocks_learn_exact_corpus_counts_although_every_task_fails_once(spark, tmp_path):
-    texts = [prose(seed, 200) for seed in range(30)]
+    texts = [prose(seed, 900) for seed in range(30)]
     blocks = Blocks.store(documents(spark, texts).select("doc_id", "text"), str(tmp_path))
 
     def keys_on_second_attempt(words):
@@ -92,7 +101,7 @@ def test_blocks_learn_exact_corpus_counts_although_every_task_fails_once(spark,
     def counted_words(block, answers):
         keys = distinct_hashes(block.words.keys())
         words = block.words.vocabulary.take(block.words.codes[keys.first])
-        counts, owned = joined_cells(answers["count"], np.int64), joined_cells(answers["owned"], np.bool_)
+        counts, owned = values_of(answers, "count"), values_of(answers, "owned", bool)
         return pa.table({"word": words, "n": counts, "owned": owned})
 
     answers = staged(blocks.count(keys_on_second_attempt), str(tmp_path))
