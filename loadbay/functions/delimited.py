@@ -4,7 +4,7 @@ Fields bind to columns by position and are never trimmed. A field wrapped in dou
 delimiter, and ``\\"`` inside it is a quote. An empty or missing field is null, and so is a *bad* field,
 one that does not fit its type. A record is *sound* if it has exactly one field per column and no bad field.
 
-Values always come from Spark's CSV parser, so a line means the same here as it does to the file reader.
+Values come from Spark's CSV parser, and files are read through these same expressions.
 """
 
 from __future__ import annotations
@@ -14,13 +14,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from loadbay.errors import InvalidRequestError
 from loadbay.functions.escaping import NULL_MARK
 
-# Spark's parser gives up on a line with more fields than this; its own default is reached by a 20 KB line.
-_MAX_FIELDS = 250_000
+# Spark's parser gives up on a line with 20,480 fields. A line of up to this many bytes cannot have them.
+_SURELY_PARSED_BYTES = 20_000
+# The parser would also take Java's spellings, such as 12d or 0x1p3, for floating-point numbers.
+_FLOATING_POINT = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|[+-]?Inf(?:inity)?)\z"
 _AFTER_LAST_FIELD = "_after_last_field"
 _UNPARSED = "_unparsed"
 
@@ -51,7 +63,7 @@ class Dialect:
     @property
     def field_options(self) -> dict[str, str]:
         """CSV options that decide what one line means."""
-        return {"sep": self.delimiter, "nullValue": NULL_MARK if self.escaped else "", "maxColumns": str(_MAX_FIELDS)}
+        return {"sep": self.delimiter, "nullValue": NULL_MARK if self.escaped else ""}
 
     @property
     def file_options(self) -> dict[str, str]:
@@ -82,23 +94,47 @@ def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
+def is_floating_point(field: StructField) -> bool:
+    return isinstance(field.dataType, (DoubleType, FloatType))
+
+
 def parse_record(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> Column:
-    """A struct with the typed value of every column. Bad and missing fields are null."""
-    return F.from_csv(line, dialect.line_schema(schema).toDDL(), dialect.field_options)
+    """A struct with the typed value of every column. Bad and missing fields are null.
+
+    Floating-point columns are still text, for :func:`parse_floating_point`.
+    """
+    fields = [StructField(field.name, StringType()) if is_floating_point(field) else field for field in schema]
+    line_schema = dialect.line_schema(StructType(fields))
+    return F.from_csv(_without_surplus(line, schema, dialect), line_schema.toDDL(), dialect.field_options)
+
+
+def parse_floating_point(text: Column, data_type: DataType) -> Column:
+    """The number in a field, or null if it is not written as one."""
+    return F.when(text.rlike(_FLOATING_POINT), text.try_cast(data_type))
+
+
+def _without_surplus(line: Column, schema: StructType, dialect: Dialect) -> Column:
+    """A long line is cut after the first field that no column wants, which is enough to show that it is overlong."""
+    wanted = rf"(?s)\A((?>{_closed_field(dialect)}){{{len(schema) + 1}}}).*+"
+    return F.when(F.octet_length(line) > _SURELY_PARSED_BYTES, F.regexp_replace(line, wanted, "$1")).otherwise(line)
+
+
+def _closed_field(dialect: Dialect) -> str:
+    return rf'("(?:[^"\\]++|\\.)*+"|.*?){re.escape(dialect.delimiter)}'
 
 
 def split_fields(line: Column, dialect: Dialect = RAW_TEXT) -> Column:
     """The pieces of a line between delimiters outside quotes, exactly as written."""
     delimiter = re.escape(dialect.delimiter)
-    field = rf'(?s)("(?:[^"\\]++|\\.)*+"|.*?){delimiter}'
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(dialect.delimiter)), F.lit(field))
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(dialect.delimiter)), F.lit(f"(?s){_closed_field(dialect)}"))
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, delimiter))
 
 
 def parse_checked(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> Column:
     """Like :func:`parse_record`, with a further field from which :func:`parsed_soundly` can tell a sound record."""
     checked_schema = dialect.line_schema(schema).add(_UNPARSED, StringType())
-    return F.from_csv(line, checked_schema.toDDL(), {**dialect.field_options, "columnNameOfCorruptRecord": _UNPARSED})
+    options = {**dialect.field_options, "columnNameOfCorruptRecord": _UNPARSED}
+    return F.from_csv(_without_surplus(line, schema, dialect), checked_schema.toDDL(), options)
 
 
 def parsed_soundly(line: Column, record: Column, dialect: Dialect = RAW_TEXT) -> Column:

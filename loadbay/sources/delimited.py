@@ -9,10 +9,20 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from loadbay.frames import quoted
-from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank, parse_record
+from loadbay.functions.delimited import (
+    RAW_TEXT,
+    Dialect,
+    is_blank,
+    is_floating_point,
+    parse_floating_point,
+    parse_record,
+)
 from loadbay.functions.escaping import unescape_text
 from loadbay.operators.encoding import decode_lines
 
+# Code points that Unicode reserves for never being text.
+_NO_DELIMITER = "\uffff\ufdd0\ufffe\ufdef"
+
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, dialect: Dialect = RAW_TEXT) -> DataFrame:
     """Read a folder of delimited text. Blank lines are skipped, bad fields become null, and no line fails the read."""
@@ -24,9 +34,19 @@ def load_delimited(
 ) -> DataFrame:
     """Apply the text rules to a batch or a stream reader."""
     if dialect.fallback_encoding:
-        return parse_lines(decode_lines(reader.text(path), "value", dialect.fallback_encoding), schema, dialect)
-    fields = reader.schema(dialect.line_schema(schema)).options(**dialect.file_options, mode="PERMISSIVE").csv(path)
-    return declared_columns(fields, schema, dialect)
+        lines = decode_lines(reader.text(path), "value", dialect.fallback_encoding)
+    elif dialect.header or dialect.encoding.upper() != "UTF-8":
+        # Only the CSV reader skips headers and knows character sets. With nothing to split at, it yields lines.
+        options = {**dialect.file_options, "sep": _NO_DELIMITER, "quote": "", "nullValue": ""}
+        lines = reader.schema("line string").options(**options).csv(path)
+    else:
+        lines = reader.text(path).withColumnRenamed("value", "line")
+    from_folders = tuple(name for name in lines.columns if name in schema.names and name not in ("line", "was_utf8"))
+    if not from_folders:
+        return parse_lines(lines, schema, dialect)
+    in_lines = StructType([field for field in schema if field.name not in from_folders])
+    rows = parse_lines(lines, in_lines, dialect, keep=from_folders)
+    return rows.select(*[F.col(quoted(field.name)).cast(field.dataType) for field in schema])
 
 
 def parse_lines(
@@ -35,7 +55,13 @@ def parse_lines(
     """One typed row per ``line`` that is not blank, with the ``keep`` columns in front."""
     line = F.col("line")
     parsed = lines.where(~is_blank(line)).select(*keep, parse_record(line, schema, dialect).alias("_record"))
-    return declared_columns(parsed.select(*keep, "_record.*"), schema, dialect, keep)
+    rows = declared_columns(parsed.select(*keep, "_record.*"), schema, dialect, keep)
+    numbers = {
+        field.name: parse_floating_point(F.col(quoted(field.name)), field.dataType)
+        for field in schema
+        if is_floating_point(field)
+    }
+    return rows.withColumns(numbers) if numbers else rows
 
 
 def declared_columns(fields: DataFrame, schema: StructType, dialect: Dialect, keep: tuple[str, ...] = ()) -> DataFrame:

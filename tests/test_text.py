@@ -28,6 +28,7 @@ from loadbay.operators.text_quality import find_faults, parse_losses, sound_reco
 from loadbay.operators.widening import lossless_types
 from loadbay.session import scoped_settings
 from loadbay.sources.lines import read_line_archive, restore_files
+from loadbay.streaming import stream_delimited
 from loadbay.tables import TableSet
 from tests.support import SALE, SHOP, STORE, archive_of, bag, write_lines
 
@@ -51,6 +52,33 @@ def test_a_bad_field_is_null_and_leaves_the_rest_of_its_line(spark, tmp_path):
     assert bag(read_delimited(spark, folder, SALE.schema)) == Counter(READINGS.values())
 
 
+def test_a_line_with_a_million_delimiters_loads_its_fields_and_is_quarantined_whole(spark, tmp_path):
+    line, expected = '1|"a|b"' + "|" * 1_000_000, {(1, "a|b"): 1}
+    folder, with_header = write_lines(tmp_path / "a/a.dat", line), write_lines(tmp_path / "b/a.dat", line, line)
+    stream = stream_delimited(spark, folder, STORE.schema).writeStream.format("memory").queryName("long_line")
+    stream.trigger(availableNow=True).start().awaitTermination()
+
+    assert bag(read_delimited(spark, folder, STORE.schema)) == bag(spark.table("long_line")) == expected
+    assert bag(read_delimited(spark, with_header, STORE.schema, Dialect(header=True))) == expected
+    faults = find_faults(archive_of(spark, {("store", "a.dat"): [line, f'2|"{"|" * 50_000}"|']}), SHOP)
+    assert bag(faults.select("line", "fault")) == {(line, "long"): 1}
+
+
+def test_only_what_is_written_as_a_number_becomes_a_double(spark, tmp_path):
+    readings = {"12d": None, "4.5f": None, "0x1p3": None, "1.005": 1.005, "-7": -7.0, "1.0E10": 1e10}
+    folder = write_lines(tmp_path / "a.dat", *[f"1|1|{text}|" for text in readings])
+
+    rows = read_delimited(spark, folder, SALE.with_doubles().schema)
+
+    assert [row.paid for row in rows.collect()] == list(readings.values())
+
+
+def test_a_folders_name_supplies_its_column(spark, tmp_path):
+    write_lines(tmp_path / "day=3/a.dat", "10|1.50|")
+
+    assert bag(read_delimited(spark, str(tmp_path), SALE.schema)) == {(3, 10, Decimal("1.50")): 1}
+
+
 def test_another_delimiter_header_and_encoding_in_compressed_files(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress('\nID;NAME\r\n1;"Côte; \\"Sud\\""\r\n'.encode("latin-1")))
     write_lines(tmp_path / "b.csv", "only;header")
