@@ -17,10 +17,12 @@ def is_json_object(line: Column) -> Column:
     glued to the first. So the line is parsed as the start of an array whose second element must be an
     end mark. The mark is the line's own hash, which the line cannot contain. No value is converted.
     """
-    mark = F.xxhash64(line)
-    marked = F.concat(F.lit("["), line, F.lit(',{"_end_mark":'), mark.cast("string"), F.lit("}]"))
-    elements = F.from_json(marked, "array<struct<_end_mark:bigint>>", _STANDARD_JSON)
-    return elements.eqNullSafe(F.array(*[F.struct(value.alias("_end_mark")) for value in (F.lit(None), mark)]))
+    mark = F.xxhash64(line).cast("string")
+    marked = F.concat(F.lit("["), line, F.lit(',{"_end_mark":'), mark, F.lit("}]"))
+    # The line may have a field of that name too, and any value can be read as a string.
+    elements = F.from_json(marked, "array<struct<_end_mark:string>>", _STANDARD_JSON)
+    is_mark = F.transform(elements, lambda item: F.when(item.isNotNull(), item["_end_mark"].eqNullSafe(mark)))
+    return is_mark.eqNullSafe(F.lit([False, True]))
 
 
 def json_kind(value: Column, written: Column) -> Column:

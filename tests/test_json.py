@@ -66,3 +66,10 @@ def test_a_values_kind_follows_how_it_is_written(spark):
 
     expected = [(f"field {number}", kind) for number, kind in enumerate(KINDS.values())]
     assert bag(kinds.select("field_name", "kind")) == Counter(expected)
+
+
+def test_no_field_name_makes_a_valid_line_unreadable(spark, tmp_path):
+    values = ["1", '"text"', "null", '{"a":[]}']
+    folder = write_lines(tmp_path / "a.json", *[f'{{"_end_mark":{value},"id":-7}}' for value in values])
+
+    assert bag(read_json_lines(spark, folder).select("id")) == {(-7,): 4}
