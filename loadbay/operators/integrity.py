@@ -10,24 +10,22 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadbay.frames import labelled, quoted, union_all
 from loadbay.functions.hashing import row_hash
-from loadbay.operators.keys import MAX_BROADCAST_ROWS, has_key_in, join_on_keys, list_keys, small_broadcast
+from loadbay.operators.keys import has_key_in, list_keys
 from loadbay.operators.totals import control_totals
 
 
-def duplicate_keys(rows: DataFrame, key: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with ``n_rows`` and ``n_versions``, which is 1 for a plain repeat.
 
-    Repeated keys are first found from the key columns alone. If they are few, as in any healthy table,
-    only their rows are shuffled and compared in full.
+    The table is scanned once, and only its keys and a 128-bit hash of each row are shuffled.
     """
-    repeated = rows.groupBy(*map(quoted, key)).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    if (few := small_broadcast(repeated, max_broadcast_keys)) is not None:
-        rows = join_on_keys(rows, few, key, "left_semi")
+    hashes = [row_hash(rows.schema), row_hash(StructType(rows.schema.fields[::-1]))]
     return (
-        rows.groupBy(*map(quoted, rows.columns))
+        rows.groupBy(*map(quoted, key), *hashes)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*map(quoted, key))
         .agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_versions"))

@@ -76,11 +76,16 @@ def test_a_stall_is_judged_against_like_runs_only(spark):
     assert bag(stalls.select("report_key", "slowdown")) == {("stalled", 6.0): 1}
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [2, 1], ids=["few duplicates", "many duplicates"])
-def test_repeats_are_told_from_conflicts(spark, max_broadcast_keys):
+def test_the_duplicate_check_shuffles_only_keys_and_hashes(spark):
+    plan = executed_plan(duplicate_keys(facts(spark, (1, 1, "a"), (1, 2, "b"), (1, 2, "c")), ["id"]))
+
+    assert "Exchange" in plan and "Join" not in plan and "note" not in plan
+
+
+def test_repeats_are_told_from_conflicts(spark):
     rows = facts(spark, *[(1, None, None)] * 3, (1, 2, None), (1, 2, ""), (1, 2, ""), (1, 3, "a"))
 
-    assert bag(duplicate_keys(rows, ["id"], max_broadcast_keys)) == {(None, 3, 1): 1, (2, 3, 2): 1}
+    assert bag(duplicate_keys(rows, ["id"])) == {(None, 3, 1): 1, (2, 3, 2): 1}
 
 
 def test_reconciling_pairs_copies_one_to_one(spark):
