@@ -27,10 +27,12 @@ def distinct_profile(rows: DataFrame, by: str, columns: Sequence[str], precision
     """
     names = [quoted(column) for column in columns]
     sketches = [f"hll_sketch_agg({name}, {precision_bits}) AS _sketch_{i}" for i, name in enumerate(names)]
-    groups = rows.groupBy(quoted(by)).agg(F.count("*").alias("n_rows"), *map(F.expr, sketches))
-    table = groups.selectExpr(
-        "coalesce(sum(n_rows), 0) AS n_rows", *[f"hll_union_agg(_sketch_{i}) AS _sketch_{i}" for i in range(len(names))]
-    )
+    merged = ["coalesce(sum(n_rows), 0) AS n_rows"]
+    merged += [f"hll_union_agg(_sketch_{i}) AS _sketch_{i}" for i in range(len(names))]
+    tasks = rows.groupBy(quoted(by), F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+    parts = tasks.agg(F.count("*").alias("n_rows"), *map(F.expr, sketches))
+    groups = parts.groupBy(quoted(by)).agg(*map(F.expr, merged))
+    table = groups.selectExpr(*merged)
     scopes = labelled(groups, whole_table=False).unionByName(
         labelled(table, whole_table=True), allowMissingColumns=True
     )
