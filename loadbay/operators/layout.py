@@ -9,20 +9,25 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from loadbay.errors import InvalidRequestError
 from loadbay.frames import quoted
 from loadbay.functions.hashing import row_hash
 from loadbay.jvm import input_bytes
-from loadbay.operators.keys import broadcast_if_small, join_on_keys
+from loadbay.operators.keys import join_on_keys
 
 MIB = 1 << 20
 
 # Bulk loads and compaction exist to leave few files, so they keep a key together up to this size.
 BULK_TASK_BYTES = 1024 * MIB
+# A task size that nothing reaches: one file per key, or per table without a key, however large it gets.
+UNSPLIT = 1 << 80
 # Other writes aim at a few tasks per core, within these bounds, so that no core waits for a heavy key.
 _TASKS_PER_CORE = 3
 _MIN_BALANCED_BYTES = 16 * MIB
@@ -32,10 +37,10 @@ _SMALLEST_SPLIT_BYTES = 4 * MIB
 # Less compressed text than this is parsed in the time that it takes to start a task.
 _SMALLEST_SHARE_BYTES = 64 * 1024
 
-# Keys are hashed to this many slots before Spark merges small slots and splits large ones. It is enough
-# for dates to seldom share a slot, and below the 2,000 from which Spark averages the sizes of shuffle
-# blocks and would no longer notice a heavy key.
+# Where no key needs splitting, keys are hashed to this many slots, which Spark merges into tasks by their size.
 _SHUFFLE_SLOTS = 1024
+# The largest keys get tasks of their own. This bounds the table of them that is collected and broadcast.
+_MAX_PLACED_KEYS = 20_000
 # Beyond this, tasks get larger instead of more numerous. At 100 TB, splits of the usual size would make
 # close to a billion tiny shuffle blocks.
 _MAX_TASKS = 100_000
@@ -81,8 +86,9 @@ class Layout:
         return {
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.coalescePartitions.enabled": "true",
-            "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.task_limit(rows)),
+            # Spark would split a whole slot, and with it the light keys that happen to share one with a heavy key.
+            "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(self.task_limit(rows), BULK_TASK_BYTES)),
             # Opening a file costs the same however small it is, so even light keys are shared among all cores.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             _MAX_SPLITS_SETTING: rows.sparkSession.conf.get(_MAX_SPLITS_SETTING, str(_MAX_TASKS)),
@@ -93,13 +99,19 @@ class Layout:
         return self.sort(self.distribute(rows))
 
     def distribute(self, rows: DataFrame) -> DataFrame:
-        """The rows in the tasks that will write them, after one shuffle at most."""
+        """The rows in the tasks that will write them, after one shuffle at most.
+
+        An input that is larger than one task may hold heavy keys, and is first scanned for the size of each key.
+        """
         if not self.gather:
             return rows
         if not self.keys:
             return merge_small_tasks(rows, self.task_limit(rows))
         if self.max_file_rows is not None:
-            return salt_heavy_keys(rows, self.keys, self.max_file_rows)
+            # The writer's own row limit cuts a slice that comes out a little too large.
+            return slice_by_key(rows, self.keys, F.lit(1), self.max_file_rows)
+        if input_bytes(rows) > (limit := self.task_limit(rows)):
+            return slice_by_key(rows, self.keys, _row_bytes(rows.schema), limit)
         return rows.hint("rebalance", _SHUFFLE_SLOTS, *[F.col(quoted(key)) for key in self.keys])
 
     def sort(self, rows: DataFrame) -> DataFrame:
@@ -140,23 +152,44 @@ def share_among_cores(texts: DataFrame) -> DataFrame:
     return texts.repartition(n_tasks) if n_tasks > 2 * math.ceil(n_bytes / _SMALLEST_SPLIT_BYTES) else texts
 
 
-def salt_heavy_keys(rows: DataFrame, keys: tuple[str, ...], max_rows: int) -> DataFrame:
-    """Gather each key in one task, but cut a key of more than ``max_rows`` rows into as few even slices as it needs.
+def slice_by_key(rows: DataFrame, keys: tuple[str, ...], weight: Column, limit: int) -> DataFrame:
+    """Cut each key into as few even slices as keep its total ``weight`` per slice to ``limit``, one slice per task.
 
-    Heavy keys are found by a pass over the key columns. The salt is a hash of the row and of the number
-    of the task that read it. So a flood of identical rows is spread too, and a task that runs again
-    after the loss of an executor sends every row where it went before. The writer's own row limit
-    cuts a slice that comes out a little too large.
+    A key's weight is its own, found by a pass over the columns that it takes, so a light key is never cut. The
+    slice is a hash of the row and of the number of the task that read it. So a flood of identical rows is
+    spread too, and a task that runs again after the loss of an executor sends every row where it went before.
     """
-    key_columns = [quoted(key) for key in keys]
-    slices = broadcast_if_small(
-        rows.groupBy(*key_columns).agg(F.expr(f"(count(*) + {max_rows - 1}) div {max_rows}").alias("_slices"))
-    )
-    n_slices = slices.agg(F.sum("_slices")).first()[0] or 1
-    salt = F.pmod(F.xxhash64(row_hash(rows.schema), "_reader"), "_slices")
+    columns = [quoted(key) for key in keys]
+    weights = rows.groupBy(*columns).agg(F.sum(weight).alias("_weight"))
+    placed = weights.orderBy(F.desc("_weight"), *columns).limit(_MAX_PLACED_KEYS).toArrow()
+    own_weights = placed["_weight"].to_pylist()
+    total = sum(own_weights) if len(placed) < _MAX_PLACED_KEYS else rows.agg(F.sum(weight)).first()[0]
+    limit = max(limit, math.ceil(total / _MAX_TASKS))
+
+    n_slices = [max(math.ceil(own / limit), 1) for own in own_weights]
+    *first_tasks, n_own_tasks = accumulate(n_slices, initial=0)
+    n_shared_tasks = max(math.ceil((total - sum(own_weights)) / limit), 1)
+    plan = placed.drop_columns("_weight").append_column("_slices", pa.array(n_slices, pa.int64()))
+    plan = plan.append_column("_first_task", pa.array(first_tasks, pa.int64()))
+    plan_schema = StructType(weights.schema.fields[:-1]).add("_slices", "long").add("_first_task", "long")
+    tasks = F.broadcast(rows.sparkSession.createDataFrame(plan, plan_schema))
+
+    own_task = F.col("_first_task") + F.pmod(F.xxhash64(row_hash(rows.schema), "_reader"), "_slices")
+    shared_task = n_own_tasks + F.pmod(F.xxhash64(*columns), F.lit(n_shared_tasks))
     return (
-        join_on_keys(rows.withColumn("_reader", F.spark_partition_id()), slices.where("_slices > 1"), keys, "left")
-        .select(*map(quoted, rows.columns), salt.alias("_salt"))
-        .repartition(min(n_slices, _MAX_TASKS), *key_columns, "_salt")
-        .drop("_salt")
+        join_on_keys(rows.withColumn("_reader", F.spark_partition_id()), tasks, keys, "left")
+        .select(*map(quoted, rows.columns), F.coalesce(own_task, shared_task).cast("int").alias("_task"))
+        .repartitionById(n_own_tasks + n_shared_tasks, "_task")
+        .drop("_task")
     )
+
+
+def _row_bytes(schema: StructType) -> Column:
+    """About how large a row is before compression: its texts as they are, and 4 bytes for any other value."""
+    size = F.lit(4 * len(schema)).cast("long")
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(quoted(field.name)), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size += F.coalesce(F.octet_length(F.to_json(quoted(field.name))), F.lit(0))
+    return size

@@ -45,6 +45,32 @@ def test_a_key_over_the_task_size_is_shared_while_light_keys_keep_one_file(skewe
     assert [files[f"day={day}"] for day in range(1, 11)] == [1] * 10
 
 
+def test_a_light_date_that_hashes_like_a_heavy_one_keeps_one_file(skewed, tmp_path):
+    rows = skewed.withColumn("day", F.expr("IF(id % 500 = 1, 2452556L, 2450816L)"))
+    assert rows.select(F.pmod(F.hash("day"), F.lit(1024))).distinct().count() == 1
+
+    _write(rows, tmp_path, Layout(("day",), task_bytes=MIB))
+
+    files = files_per_folder(tmp_path / "t")
+    assert files["day=2452556"] == 1 and files["day=2450816"] > 8
+
+
+def test_no_task_holds_two_slices(skewed):
+    placed = Layout(("day",), max_file_rows=3000).distribute(skewed).select("day", F.spark_partition_id().alias("task"))
+
+    slices = placed.distinct().collect()
+
+    assert len(slices) == len({row.task for row in slices}) >= 28
+
+
+def test_keys_beyond_those_that_get_their_own_task_stay_whole(skewed, tmp_path, monkeypatch):
+    monkeypatch.setattr("loadbay.operators.layout._MAX_PLACED_KEYS", 3)
+
+    _write(skewed, tmp_path, Layout(("day",), task_bytes=MIB))
+
+    assert [files_per_folder(tmp_path / "t")[f"day={day}"] for day in range(1, 11)] == [1] * 10
+
+
 def test_a_row_limit_holds_for_every_file_with_few_extra_files(skewed, tmp_path):
     table = _write(skewed, tmp_path, Layout(("day",), max_file_rows=3000))
 
