@@ -8,13 +8,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import batched
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, TimestampNTZType
 
-from loadbay.frames import quoted
+from loadbay.frames import quoted, union_all
 
 # The most keys that are turned into a literal filter. Longer lists are joined.
 MAX_LITERAL_KEYS = 5_000
@@ -24,19 +25,13 @@ _MAX_BRANCHES = 100
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def small_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """A narrow lookup, computed now and marked for broadcast, or None if it has more than ``max_rows`` rows.
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A narrow lookup, computed now and marked for broadcast if it has at most ``max_rows`` rows, or else as it is.
 
     Spark cannot foresee the size of an aggregate, and would shuffle the large side before finding out.
     """
     head = lookup.limit(max_rows + 1).toArrow()
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema)) if len(head) <= max_rows else None
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The lookup as a :func:`small_broadcast`, and otherwise left to a shuffle join."""
-    small = small_broadcast(lookup, max_rows)
-    return lookup if small is None else small
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema)) if len(head) <= max_rows else lookup
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -117,6 +112,15 @@ def restrict_to_keys(rows: DataFrame, keys: DataFrame, max_literal_keys: int = M
     return rows.where(has_key_in(keys.schema.fields, listed))
 
 
+def restrict_in_steps(rows: DataFrame, keys: DataFrame, keys_per_step: int = MAX_LITERAL_KEYS) -> DataFrame:
+    """Like :func:`restrict_to_keys`, for keys that name files: however many they are, no other file is opened.
+
+    Each step is a scan with a literal filter of its own. The keys are fewer than the files that Spark lists anyway.
+    """
+    steps = list(batched(keys.distinct().collect(), keys_per_step)) or [()]
+    return union_all(rows.where(has_key_in(keys.schema.fields, step)) for step in steps)
+
+
 def exclude_keys(rows: DataFrame, keys: DataFrame, max_literal_keys: int = MAX_LITERAL_KEYS) -> DataFrame:
     """The rows that :func:`restrict_to_keys` leaves out."""
     listed = list_keys(keys, max_literal_keys)

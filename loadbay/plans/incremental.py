@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions.delimited import RAW_TEXT, Dialect, is_blank
-from loadbay.operators.keys import restrict_to_keys
+from loadbay.operators.keys import MAX_LITERAL_KEYS, restrict_in_steps
 from loadbay.operators.layout import PLAIN_COPY
 from loadbay.session import run_concurrently
 from loadbay.sinks import FileTable
@@ -61,12 +61,14 @@ def load_new_files(
     output_prefix: str,
     ledger_location: str,
     dialect: Dialect = RAW_TEXT,
+    files_per_scan: int = MAX_LITERAL_KEYS,
 ) -> int:
     """Append the records of the files that no earlier run took to ``<output_prefix>/<table>``; return the run's number.
 
     ``files`` lists the ``table_name`` and ``file_name`` of every file that has landed, and ``lines`` adds
     their ``line``. For folders of text these are ``list_raw_files`` and ``read_raw_lines``, and files that
     were loaded before are not opened again. A file is known by its name alone, not by its age or content.
+    One run takes all new files, in as many scans of ``files_per_scan`` as they need.
 
     A run that stopped after its claim is completed first, with the very files that it claimed.
     """
@@ -86,10 +88,11 @@ def load_new_files(
 
     last_run = ledger.recover()
     if not ledger.is_done(last_run):
-        append(last_run, restrict_to_keys(lines, ledger.entries().where(f"run_no = {last_run}").select(*_FILE_KEY)))
+        claimed = ledger.entries().where(f"run_no = {last_run}").select(*_FILE_KEY)
+        append(last_run, restrict_in_steps(lines, claimed, files_per_scan))
 
     landed = files.where(F.col("table_name").isin(tables.names)).select(*_FILE_KEY)
-    new_lines = restrict_to_keys(lines, landed.join(ledger.entries(), _FILE_KEY, "left_anti"))
+    new_lines = restrict_in_steps(lines, landed.join(ledger.entries(), _FILE_KEY, "left_anti"), files_per_scan)
     n_rows = F.count_if(~is_blank(F.col("line"))).alias("n_rows")
     ledger.claim(last_run + 1, new_lines.groupBy(*_FILE_KEY).agg(n_rows))
     append(last_run + 1, new_lines)
