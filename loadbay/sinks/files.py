@@ -1,6 +1,6 @@
 """A table stored as a folder of files, and the ways to change one safely.
 
-A plain folder has no transactions. The methods here make up for that with a copy of the new rows and a
+A plain folder has no transactions. The methods here make up for that with a hidden folder of new files and a
 small note, so that a job that is stopped at any point can be run again. They assume one writer per
 table at a time. Existing files are only ever replaced through Spark's own overwrite.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import posixpath
 from collections.abc import Collection, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -23,11 +22,12 @@ from loadbay.formats import FILE_FORMATS, check_choice, check_output, source_nam
 from loadbay.frames import local_frame, quoted
 from loadbay.operators.keys import has_key_in
 from loadbay.operators.layout import Layout
+from loadbay.session import run_concurrently
 from loadbay.sinks.target import Target
-from loadbay.storage import Storage, join_path, load_folder, materialize, shared_scratch
+from loadbay.sources.schemas import lost_columns, schema_of_all_files
+from loadbay.storage import Storage, join_path, literal_path, load_folder
 from loadbay.tables import TableSpec
 
-_MOVES_AT_ONCE = 8
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -98,24 +98,40 @@ class FileTable(Target):
 
         The rows must not come from this table; :meth:`rewrite_partitions` is for that.
         """
+
+        def save(arranged: DataFrame) -> None:
+            self._writer(arranged, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.location)
+
         self._check_can_change()
-        return self._overwrite_partitions(rows)
+        return self._lay_out_and_count(rows, save)
+
+    def drop_partitions(self, partitions: Collection[tuple]) -> None:
+        """Empty the partitions with these keys, and leave the files of all others alone."""
+        self._check_can_change()
+        self._empty_folders(self._folders_of(partitions))
 
     def rewrite_partitions(self, rows: DataFrame, may_vacate: Collection[tuple] = ()) -> None:
         """Replace partitions with rows that were computed from them.
 
-        Spark drops a partition's old files just before it moves the new ones in, and a stop in between
-        would lose rows that exist nowhere else. So the rows are first copied to shared storage and noted
-        beside the table; :meth:`finish_rewrite` completes the job from there. ``may_vacate`` names
-        partitions that are to be emptied unless they occur in ``rows``.
+        The new files are written once, in their final layout, to a hidden folder beside the table, and noted.
+        Only then are the old folders emptied and the files moved in; after a stop, :meth:`finish_rewrite`
+        continues from the note. ``may_vacate`` names partitions that are to be emptied unless they occur in
+        ``rows``. If any file that would go has a column that this table's schema lacks, nothing is changed.
         """
+        self._require_plain_files()
         self._check_can_change()
-        with shared_scratch(self.spark, "rewrite") as scratch:
-            copy = join_path(scratch, "rows")
-            copied = materialize(self.conform(rows), copy)
-            vacated = self._folders_without_rows(may_vacate, copied) if may_vacate else []
-            Storage(self.spark).write_note(self._rewrite_note, {"rows": copy, "vacated": vacated})
-            self.finish_rewrite()
+        storage = Storage(self.spark)
+        with storage.scratch_folder(posixpath.dirname(storage.qualified(self.location)), "_rewriting") as scratch:
+            files = join_path(scratch, "files")
+            replace(self, location=files).write(rows)
+            written = {"/".join(file[:-1]) for file in _data_files(storage, files)}
+            folders = sorted(written | self._folders_of(may_vacate))
+            folders = [folder for folder in folders if any(_data_files(storage, join_path(self.location, folder)))]
+            if not (lost := self._columns_beyond_schema(folders)):
+                storage.write_note(self._rewrite_note, {"files": files, "to_empty": folders})
+                self.finish_rewrite()
+        if lost:
+            raise InvalidRequestError(f"rewriting {self.location} would lose the columns {lost}")
 
     def finish_rewrite(self) -> None:
         """Complete a rewrite that was noted but not finished, if there is one."""
@@ -124,11 +140,14 @@ class FileTable(Target):
         pending = storage.read_note(self._rewrite_note)
         if not pending:
             return
-        rows = self.spark.read.schema(self.schema).parquet(pending["rows"])
-        no_rows = rows.drop(*self.layout.partition_by).limit(0)
-        for folder in pending["vacated"]:
-            no_rows.write.format(source_name(self.format)).mode("overwrite").save(join_path(self.location, folder))
-        self._overwrite_partitions(rows)
+        if pending["to_empty"] and not storage.exists(pending["files"]):
+            raise PendingRewriteError(f"the new files of {self.location} are missing from {pending['files']}")
+        # A mark of its own, because a note that is being replaced cannot be read after a stop.
+        emptied = join_path(pending["files"], "_emptied")
+        if not storage.exists(emptied):
+            self._empty_folders(pending["to_empty"])
+            storage.make_folder(emptied)
+        self.adopt_files(pending["files"])
         storage.write_note(self._rewrite_note, {})
 
     def append_once(self, rows: DataFrame, receipt: str) -> int:
@@ -171,16 +190,15 @@ class FileTable(Target):
         return n_rows
 
     def adopt_files(self, staged: str, name_prefix: str = "") -> None:
-        """Move the data files of a staged table with the same layout into this table's folders."""
+        """Move the data files of a staged table with the same layout into this one. A new folder moves whole."""
         storage = Storage(self.spark)
-
-        def adopt(file: tuple[str, ...]) -> None:
-            *folders, name = file
-            storage.move(join_path(staged, *file), join_path(self.location, *folders, name_prefix + name))
-
-        # On an object store a move is a copy, and worth doing side by side.
-        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(adopt, _data_files(storage, staged)))
+        present, moves = set(storage.children(self.location)), {}
+        for *folders, name in _data_files(storage, staged):
+            if folders and folders[0] not in present and not name_prefix:
+                moves[join_path(staged, folders[0])] = join_path(self.location, folders[0])
+            else:
+                moves[join_path(staged, *folders, name)] = join_path(self.location, *folders, name_prefix + name)
+        storage.move_all(moves)
 
     @property
     def _rewrite_note(self) -> str:
@@ -188,22 +206,30 @@ class FileTable(Target):
         parent, name = posixpath.split(self.location.rstrip("/"))
         return posixpath.join(parent, f"_{name}.rewrite.json")
 
-    def _folders_without_rows(self, partitions: Collection[tuple], rows: DataFrame) -> list[str]:
-        """The folders, relative to the table, of those partitions that do not occur in ``rows``."""
-        keys = self.layout.partition_by
-        occupied = rows.where(self.in_partitions(partitions)).select(*map(quoted, keys)).distinct().collect()
-        vacated = set(partitions) - set(map(tuple, occupied))
-        if not vacated:
-            return []
-        files = self.list_files().where(self.in_partitions(vacated))
-        folders = files.select(F.slice(F.split("path", "/"), -len(keys) - 1, len(keys))).distinct()
-        return ["/".join(names) for (names,) in folders.collect()]
+    def _folders_of(self, partitions: Collection[tuple]) -> set[str]:
+        """The folders, relative to the table, in which these partitions have files."""
+        if not partitions:
+            return set()
+        files, depth = self.list_files().where(self.in_partitions(partitions)), len(self.layout.partition_by)
+        folders = files.select(F.slice(F.split("path", "/"), -depth - 1, depth)).distinct()
+        return {"/".join(names) for (names,) in folders.collect()}
 
-    def _overwrite_partitions(self, rows: DataFrame) -> int:
-        def save(arranged: DataFrame) -> None:
-            self._writer(arranged, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.location)
+    def _empty_folders(self, folders: Iterable[str]) -> None:
+        """Overwrite folders with no rows. A partitioned write of nothing does not even leave an empty file."""
+        no_rows = self.spark.sql("SELECT 0 AS value, 0 AS folder LIMIT 0")
 
-        return self._lay_out_and_count(rows, save)
+        def empty(folder: str) -> None:
+            writer = no_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("folder").parquet(join_path(self.location, folder))
+
+        run_concurrently(self.spark, empty, folders, self.spark.sparkContext.defaultParallelism)
+
+    def _columns_beyond_schema(self, folders: Collection[str]) -> list[str]:
+        if not folders:
+            return []
+        storage = Storage(self.spark)
+        paths = [literal_path(storage.uri(join_path(self.location, folder))) for folder in folders]
+        return list(lost_columns(schema_of_all_files(self.spark, paths, self.format), self.schema))
 
     def _check_can_change(self) -> None:
         """Refuse to add to or rewrite a table that is half rewritten, or that is not stored as this object says.
@@ -230,6 +256,10 @@ class FileTable(Target):
                 raise InvalidRequestError(f"the rows do not have the columns of {self.location}: {unknown}")
         else:
             stored = self.spark.read.format(source_name(self.format)).load(path)
+            if {*stored.columns, *keys} < set(self.schema.names):
+                # This file may be older than some of the table's columns.
+                columns = schema_of_all_files(self.spark, [self.location], self.format)
+                stored = local_frame(self.spark, [], columns.toDDL())
             self.conform(stored.withColumns({key: F.lit(None).cast(self.schema[key].dataType) for key in keys}))
 
     def _require_plain_files(self) -> None:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loadbay.errors import InvalidRequestError
-from loadbay.formats import INPUT_FORMATS, check_choice, require_connector, source_name
+from loadbay.formats import FILE_FORMATS, INPUT_FORMATS, check_choice, require_connector, source_name
 from loadbay.frames import quoted
 from loadbay.functions.delimited import RAW_TEXT, Dialect
 from loadbay.sources.delimited import read_delimited
 from loadbay.sources.json_lines import UNREADABLE_LINE, infer_json_schema, read_json_lines
+from loadbay.sources.schemas import schema_of_all_files
 from loadbay.storage import load_folder
 from loadbay.tables.spec import TableSpec, decimals_as_doubles
 
@@ -29,8 +30,9 @@ def read_table(
     """Read the table at ``location``, which is a folder or, for the format 'catalog', a table name.
 
     Text is read under the declared schema; JSON is inferred if there is none or ``infer_json`` is set.
-    Other formats bring their own columns and types. With ``doubles`` every decimal becomes a double,
-    and text is parsed straight to double, so that no digit is lost to a decimal's limits on the way.
+    Other formats bring their own types and every column of any file, which is null where a file lacks it. With
+    ``doubles`` every decimal becomes a double, and text is parsed straight to double, so that no digit is lost
+    to a decimal's limits on the way.
     """
     check_choice("input format", input_format, INPUT_FORMATS)
     require_connector(spark, input_format)
@@ -47,7 +49,10 @@ def read_table(
     elif input_format == "catalog":
         rows = _restore_partition_key(spark.table(location), table)
     else:
-        rows = _restore_partition_key(load_folder(spark, spark.read.format(source_name(input_format)), location), table)
+        reader = spark.read.format(source_name(input_format))
+        if input_format in FILE_FORMATS:
+            reader = reader.schema(schema_of_all_files(spark, [location], input_format))
+        rows = _restore_partition_key(load_folder(spark, reader, location), table)
     return cast_decimals_to_doubles(rows) if doubles else rows
 
 

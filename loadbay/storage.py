@@ -164,7 +164,7 @@ def shared_scratch(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
 
 
-def load_folder(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
+def load_folder(spark: SparkSession, reader: DataFrameReader, path: str | list[str]) -> DataFrame:
     """Let a reader load a folder, with one listing task per core. Spark would start one for every subfolder."""
     n_tasks = max(spark.sparkContext.defaultParallelism, _MIN_PARALLEL_CALLS)
     with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}):
