@@ -26,6 +26,7 @@ def load_dataset(spark: SparkSession, request: LoadRequest) -> LoadReport:
     """Convert the requested tables, and report the run.
 
     A fact takes one scan and one shuffle, any other table one scan, and no row passes through Python.
+    A fact that is larger than ``task_bytes`` is first scanned for the size of each date.
     The first failure stops the run and is raised. Tables that were finished stay written, and enter the
     history as part of a failed run.
     """
@@ -68,6 +69,7 @@ def run_load(spark: SparkSession, request: LoadRequest, load_one: Callable[[Tabl
             finished_at=datetime.now(UTC),
             tables=tuple(finished[name] for name in tables.names if name in finished),
             succeeded=len(finished) == len(tables),
+            concurrency=request.concurrency,
         )
         if request.history_location and report.tables:
             report.append_to_history(request.history_location)

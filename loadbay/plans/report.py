@@ -16,7 +16,8 @@ from loadbay.storage import Storage, join_path
 AUDIT_COLUMNS = (
     "run_id string, table_set string, output_format string, table_name string, load_order int, n_rows bigint, "
     "seconds double, started_at timestamp, finished_at timestamp, total_seconds double, run_seed string, "
-    "succeeded boolean"
+    "succeeded boolean, "
+    "concurrency int"
 )
 
 # The text report. Tools that collect load test results, `loadbay.sources.reports` among them, rely on this form.
@@ -59,7 +60,10 @@ class LoadedTable:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """One run of a load. A run that failed lists the tables that it finished."""
+    """One run of a load. A run that failed lists the tables that it finished.
+
+    With a ``concurrency`` above 1, the seconds of a table include waiting for the others.
+    """
 
     spark: SparkSession
     run_id: str
@@ -69,6 +73,7 @@ class LoadReport:
     finished_at: datetime
     tables: tuple[LoadedTable, ...]
     succeeded: bool = True
+    concurrency: int = 1
 
     @property
     def total_seconds(self) -> float:
@@ -92,7 +97,7 @@ class LoadReport:
         run = (self.run_id, self.table_set, self.output_format)
         clock = (self.started_at, self.finished_at, self.total_seconds, self.seed)
         rows = [
-            (*run, table.name, order, table.n_rows, table.seconds, *clock, self.succeeded)
+            (*run, table.name, order, table.n_rows, table.seconds, *clock, self.succeeded, self.concurrency)
             for order, table in enumerate(self.tables, start=1)
         ]
         return local_frame(self.spark, rows, AUDIT_COLUMNS)
