@@ -11,6 +11,7 @@ from loadbay.plans.load import load_dataset
 from loadbay.plans.merge import merge_rows
 from loadbay.plans.refresh import apply_refresh
 from loadbay.plans.reload import reload_partitions
+from loadbay.plans.removal import delete_date_ranges, remove_doubled_rows
 from loadbay.plans.report import LoadReport
 from loadbay.plans.request import LoadRequest
 from loadbay.plans.resume import load_resumably
@@ -42,6 +43,7 @@ __all__ = [
     "apply_refresh",
     "benchmark_load",
     "compact_table",
+    "delete_date_ranges",
     "find_duplicates",
     "find_orphans",
     "load_accepted_files",
@@ -55,6 +57,7 @@ __all__ = [
     "read_json_lines",
     "read_table",
     "reload_partitions",
+    "remove_doubled_rows",
     "verify_load",
     "write_delimited",
 ]

@@ -22,6 +22,7 @@ from loadbay.plans.load import load_dataset
 from loadbay.plans.merge import merge_rows
 from loadbay.plans.refresh import apply_refresh
 from loadbay.plans.reload import reload_partitions
+from loadbay.plans.removal import remove_doubled_rows
 from loadbay.plans.request import LoadRequest, default_target_kind
 from loadbay.plans.resume import load_resumably
 from loadbay.plans.screening import load_accepted_files, load_sound_folders
@@ -146,6 +147,12 @@ def compact(spark: SparkSession, options: Namespace) -> None:
         print(f"{table.name}: {before.where('fragmented').count()} partitions compacted")
 
 
+def repair(spark: SparkSession, options: Namespace) -> None:
+    for table in _tables(options):
+        removed = remove_doubled_rows(_stored(spark, options, table)).collect()
+        print(f"{table.name}: {sum(partition.n_removed for partition in removed)} copies removed")
+
+
 def export(spark: SparkSession, options: Namespace) -> None:
     dialect = _dialect(options, header=options.header, encoding=options.encoding)
     for table in _tables(options):

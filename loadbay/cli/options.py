@@ -27,6 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("load", commands.load, "convert a set of tables and time it", *file_job, _load_options)
     command("export", commands.export, "unload loaded tables as delimited text", *file_job, _stored_option)
     command("compact", commands.compact, "replace small files with large ones", *table_job)
+    command("repair", commands.repair, "remove the copies of rows that were loaded twice", *table_job)
 
     load_new = command("load-new", commands.load_new, "append the text files that no earlier run took", *text_job)
     load_new.add_argument("--ledger", required=True, help="folder that records which files are loaded")

@@ -7,12 +7,15 @@ from pathlib import Path
 
 import pytest
 
-from loadbay import FileTable, Layout, compact_table, load_new_files, merge_rows, reload_partitions
+from loadbay import FileTable, Layout, TableSpec, compact_table, load_new_files, merge_rows, reload_partitions
 from loadbay.errors import InvalidRequestError, PendingRewriteError
+from loadbay.formats import FILE_FORMATS, source_name
 from loadbay.frames import local_frame
 from loadbay.plans.incremental import FileLedger
 from loadbay.plans.refresh import append_purchases, refresh_inventory
+from loadbay.plans.removal import delete_date_ranges, remove_doubled_rows
 from loadbay.queries.extract import BY_STOCK_DATE, loaded_sales, new_table, read_input
+from loadbay.sources import read_table
 from loadbay.sources.lines import list_raw_files, read_raw_lines
 from loadbay.storage import Storage
 from tests.support import (
@@ -92,7 +95,9 @@ def test_a_series_of_merges_equals_updating_a_dictionary(spark, tmp_path, layout
     ("owner", "step", "calls_allowed"),
     [
         pytest.param(Storage, "write_note", 0, id="before it is noted"),
-        pytest.param(FileTable, "_overwrite_partitions", 0, id="with folders emptied"),
+        pytest.param(FileTable, "adopt_files", 0, id="with folders emptied"),
+        pytest.param(FileTable, "_empty_folders", 0, id="once it is noted"),
+        pytest.param(Storage, "move", 1, id="with some files moved"),
         pytest.param(Storage, "write_note", 1, id="before it is marked done"),
     ],
 )
@@ -107,7 +112,7 @@ def test_a_stopped_merge_is_completed_by_running_it_again(spark, tmp_path, owner
 
 def test_a_table_without_folders_survives_a_stop_after_spark_has_cleared_it(spark, tmp_path):
     table = fact_table(spark, tmp_path / "fact", *STORED, layout=Layout())
-    stop_at(FileTable, "_overwrite_partitions", lambda: _merge(table))
+    stop_at(FileTable, "adopt_files", lambda: _merge(table))
     facts(spark).write.mode("overwrite").parquet(table.location)
 
     _merge(table)
@@ -117,7 +122,7 @@ def test_a_table_without_folders_survives_a_stop_after_spark_has_cleared_it(spar
 
 def test_a_pending_rewrite_does_not_come_back_after_the_table_is_replaced(spark, tmp_path):
     table = fact_table(spark, tmp_path / "fact", *STORED)
-    stop_at(FileTable, "_overwrite_partitions", lambda: _merge(table))
+    stop_at(FileTable, "adopt_files", lambda: _merge(table))
     table.write(facts(spark, (2, 7, "reloaded")), "overwrite")
 
     compact_table(table)
@@ -147,7 +152,7 @@ def test_folders_named_by_a_wall_clock_time_are_found_in_any_time_zone(spark, tm
 
 def test_no_rows_are_added_to_a_table_whose_rewrite_is_pending(spark, tmp_path):
     table = fact_table(spark, tmp_path / "fact", *STORED)
-    stop_at(FileTable, "_overwrite_partitions", lambda: _merge(table))
+    stop_at(FileTable, "adopt_files", lambda: _merge(table))
 
     with pytest.raises(PendingRewriteError):
         table.write(facts(spark, (2, 7, "would be lost")), "append")
@@ -207,6 +212,53 @@ def test_a_schema_that_lacks_a_stored_column_can_neither_rewrite_nor_extend_the_
     assert data_files(tmp_path) == before
 
 
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_a_column_that_only_a_later_file_has_is_kept_or_the_rewrite_refused(spark, tmp_path, file_format):
+    narrow = fact_table(spark, tmp_path / "fact", *STORED, format=file_format)
+    later = spark.sql("SELECT 9L AS id, 'kept' AS extra").write.format(source_name(file_format))
+    later.mode("append").save(f"{narrow.location}/day=2")
+    before = data_files(tmp_path)
+
+    for rewrite in (compact_table, _merge, remove_doubled_rows):
+        with pytest.raises(InvalidRequestError, match="extra"):
+            rewrite(narrow)
+    assert data_files(tmp_path) == before
+
+    wide = replace(narrow, schema=read_table(spark, narrow.location, TableSpec("fact"), file_format).schema)
+    compact_table(wide)
+    assert bag(wide.read().where("day = 2").select("id", "extra")) == {(2, None): 2, (3, None): 1, (9, "kept"): 1}
+    assert files_per_folder(wide.location)["day=2"] == 1
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "avro"])
+def test_files_that_disagree_on_a_type_are_refused(spark, tmp_path, file_format):
+    for value in ("1L", "1.5D"):
+        spark.sql(f"SELECT {value} AS id").write.format(source_name(file_format)).mode("append").save(str(tmp_path))
+
+    with pytest.raises(InvalidRequestError, match="disagree"):
+        read_table(spark, str(tmp_path), TableSpec("fact"), file_format)
+
+
+def test_a_stopped_repair_leaves_one_copy_and_the_files_of_other_dates(spark, tmp_path):
+    table = fact_table(spark, tmp_path / "fact", *STORED)
+    untouched = data_files(tmp_path / "fact/day=5")
+
+    stop_at(FileTable, "adopt_files", lambda: remove_doubled_rows(table))
+
+    assert remove_doubled_rows(table).count() == 0
+    assert (bag(table.read()), data_files(tmp_path / "fact/day=5")) == (Counter(set(STORED)), untouched)
+
+
+def test_deleted_dates_leave_no_file_and_all_others_keep_theirs(spark, tmp_path):
+    table = fact_table(spark, tmp_path / "fact", *STORED)
+    others = {name: time for name, time in data_files(table.location).items() if not name.startswith("day=2")}
+    date_dim = spark.range(9).selectExpr("id AS d_date_sk", "date_add('1997-12-31', int(id)) AS d_date")
+    ranges = spark.sql("SELECT '1998-01-02' AS date1, '1998-01-04' AS date2")
+
+    assert [delete_date_ranges(table, ranges, date_dim).collect() for _ in range(2)] == [[(2, 3)], []]
+    assert data_files(table.location) == others
+
+
 def test_a_damaged_json_file_fails_a_compaction_instead_of_becoming_nulls(spark, tmp_path):
     table = fact_table(spark, tmp_path / "fact", *STORED, format="json")
     write_lines(tmp_path / "fact/day=5/z.json", '{"id":9,"note":"cut off, made up for this te')
@@ -245,7 +297,7 @@ def test_compaction_leaves_large_files_alone(fragmented):
 
 def test_compaction_survives_a_stop_between_dropping_old_files_and_adding_new_ones(fragmented, tmp_path):
     rows = bag(fragmented.read())
-    stop_at(FileTable, "_overwrite_partitions", lambda: compact_table(fragmented))
+    stop_at(FileTable, "adopt_files", lambda: compact_table(fragmented))
     for file in (tmp_path / "fact/day=2").iterdir():
         file.unlink()
 
@@ -273,9 +325,9 @@ def test_deliveries_appended_together_share_no_file(spark, tmp_path):
     assert files_per_folder(table.location) == {"day=1": 2, "day=2": 1}
 
 
-def _load_new(spark, request):
+def _load_new(spark, request, **options):
     files, lines = (read(spark, request.input_prefix, SHOP) for read in (list_raw_files, read_raw_lines))
-    return load_new_files(files, lines, SHOP, request.output_prefix, f"{request.output_prefix}_ledger")
+    return load_new_files(files, lines, SHOP, request.output_prefix, f"{request.output_prefix}_ledger", **options)
 
 
 def _shop_rows(spark, request):
@@ -293,17 +345,19 @@ def test_each_file_is_loaded_once_whenever_it_lands(spark, shop_load):
     assert _shop_rows(spark, shop_load)["sale"] == SHOP_ROWS["sale"] + Counter([(1, 11, None)])
 
 
-def test_files_that_are_loaded_are_not_opened_again(spark, shop_load):
+@pytest.mark.parametrize("n_new", [1, 5])
+def test_files_that_are_loaded_are_not_opened_again(spark, shop_load, n_new):
     folder = Path(shop_load.input_prefix) / SALE.name
     spark.sql("SELECT '1|11||'").write.mode("append").text(str(folder), compression="gzip")
     _load_new(spark, shop_load)
     for file in folder.glob("*.gz"):
         file.write_text("made unreadable for this test")
-    write_lines(folder / "c.dat", "1|11||")
+    for number in range(n_new):
+        write_lines(folder / f"c{number}.dat", "1|11||")
 
-    _load_new(spark, shop_load)
+    _load_new(spark, shop_load, files_per_scan=2)
 
-    assert _shop_rows(spark, shop_load)["sale"][1, 11, None] == 3
+    assert _shop_rows(spark, shop_load)["sale"][1, 11, None] == 2 + n_new
 
 
 @pytest.mark.parametrize(
