@@ -18,23 +18,24 @@ SMALL_FILE_BYTES = 64 * MIB
 _STEP_BYTES = 4096 * BULK_TASK_BYTES
 
 
-def partition_files(table: FileTable, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+def partition_files(table: FileTable, small_file_bytes: int | None = SMALL_FILE_BYTES) -> DataFrame:
     """Per partition, from the folder listing alone: ``n_files``, ``n_bytes`` and whether it is ``fragmented``.
 
     That takes several files which are small on average. A few small files among many large ones are
-    not worth rewriting the large ones for.
+    not worth rewriting the large ones for. Without ``small_file_bytes``, every file counts as small.
     """
+    small = F.lit(True) if small_file_bytes is None else F.col("n_bytes") < F.col("n_files") * small_file_bytes
     return (
         table.list_files()
         .groupBy(*map(quoted, table.layout.partition_by))
         .agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
-        .withColumn("fragmented", (F.col("n_files") > 1) & (F.col("n_bytes") < F.col("n_files") * small_file_bytes))
+        .withColumn("fragmented", (F.col("n_files") > 1) & small)
     )
 
 
 def compact_table(
     table: FileTable,
-    small_file_bytes: int = SMALL_FILE_BYTES,
+    small_file_bytes: int | None = SMALL_FILE_BYTES,
     task_bytes: int = BULK_TASK_BYTES,
     step_bytes: int = _STEP_BYTES,
 ) -> DataFrame:
@@ -43,8 +44,8 @@ def compact_table(
     Such a partition becomes one file per ``task_bytes``. Other partitions are neither read nor touched,
     and no row changes. A stopped compaction is completed by running it again.
 
-    Partitions are taken in steps of about ``step_bytes``. That bounds both the safety copy on shared
-    storage and the work that a stop can waste.
+    Partitions are taken in steps of about ``step_bytes``. That bounds both the new files that wait beside
+    the table and the work that a stop can waste.
     """
     table.finish_rewrite()
     census = partition_files(table, small_file_bytes)

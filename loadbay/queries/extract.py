@@ -1,7 +1,9 @@
 """What a retail extract holds, and the steps that many of its jobs share.
 
-Raw text comes as line archives: ``raw_base_lines``, ``raw_refresh_lines``, ``raw_catalog_page_csv``,
-``raw_web_sales_json`` and ``raw_address_bytes``. Typed tables are ``store_sales``, its later deliveries
+Raw text comes as line archives: ``raw_base_lines``, ``raw_refresh_lines``, ``raw_delete_lines``,
+``raw_catalog_page_csv``, ``raw_web_sales_json`` and ``raw_address_bytes``.
+
+Typed tables are ``store_sales``, its later deliveries
 ``store_sales_updates``, ``inventory``, ``item``, ``date_dim``, ``warehouse_dim``, ``events``, ``embeddings``
 and ``load_reports``.
 """
@@ -30,6 +32,7 @@ RAW_BASE = BASE_TABLES.select(
     ["store_sales", "catalog_returns", "inventory", "customer_address", "income_band", "reason"]
 )
 RAW_REFRESH = REFRESH_TABLES.select(["s_purchase_lineitem", "s_inventory", "s_purchase"])
+RAW_DELETE = TableSet("delete", tuple(REFRESH_TABLES.select(["delete", "inventory_delete"])))
 
 STORE_SALES = BASE_TABLES["store_sales"]
 SALE_DATE = STORE_SALES.partition_key
@@ -77,17 +80,15 @@ def raw_folders(spark: SparkSession, extract: str, tables: TableSet) -> Iterator
         yield prefix
 
 
-def new_request(
-    spark: SparkSession, input_prefix: str, table_set: TableSet, *, fewest_files: bool = False, **options
-) -> LoadRequest:
+def new_request(spark: SparkSession, input_prefix: str, table_set: TableSet, **options) -> LoadRequest:
     """A request to load the tables, all at once, into a new folder that also gets the report.
 
-    It is balanced for speed, unless ``fewest_files`` asks for the default layout of one file per date.
+    It is balanced for speed, unless the options name ``task_bytes``.
     """
     folder = work_folder(spark, "load")
     options = {"table_set": table_set, "concurrency": len(table_set), **options}
     request = LoadRequest(input_prefix, join_path(folder, "tables"), join_path(folder, "report.txt"), **options)
-    return request if fewest_files else request.balanced(spark)
+    return request if "task_bytes" in options else request.balanced(spark)
 
 
 def load_raw(spark: SparkSession, extract: str, tables: TableSet, **options) -> LoadReport:

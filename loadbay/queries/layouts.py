@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.file_layout import clustering_report, rows_per_file
 from loadbay.operators.keys import join_on_keys, restrict_to_keys
-from loadbay.operators.layout import BULK_TASK_BYTES, Layout
+from loadbay.operators.layout import UNSPLIT, Layout
 from loadbay.operators.totals import money_sum
 from loadbay.plans.compaction import compact_table
 from loadbay.queries.extract import (
@@ -40,9 +40,12 @@ def _files_by_date(table: FileTable) -> DataFrame:
     )
 
 
-def cluster_by_date_key(spark: SparkSession, extract: str) -> DataFrame:
-    """Keep each date in one file, and each file in date order, in a flat folder. Returns what the files show."""
-    layout = Layout(cluster_by=(SALE_DATE,), task_bytes=BULK_TASK_BYTES)
+def cluster_by_date_key(spark: SparkSession, extract: str, task_bytes: int | None = None) -> DataFrame:
+    """Keep each date in one file, and each file in date order, in a flat folder. Returns what the files show.
+
+    With ``task_bytes``, a date above that size is shared among several files.
+    """
+    layout = Layout(cluster_by=(SALE_DATE,), task_bytes=task_bytes or UNSPLIT)
     table = new_table(read_input(spark, extract, "store_sales"), "store_sales", layout)
     return clustering_report(table.read(), SALE_DATE)
 
@@ -63,12 +66,18 @@ def split_hot_partitions(spark: SparkSession, extract: str, max_file_rows: int |
     return _files_by_date(new_table(sales, "store_sales", Layout((SALE_DATE,), max_file_rows=max_file_rows)))
 
 
-def compact_small_files(spark: SparkSession, extract: str) -> DataFrame:
-    """Append every delivery in files of its own, then compact. Returns totals and files, before and after, per date."""
+def compact_small_files(
+    spark: SparkSession, extract: str, small_file_bytes: int | None = None, task_bytes: int | None = None
+) -> DataFrame:
+    """Append every delivery in files of its own, then compact. Returns totals and files, before and after, per date.
+
+    Every date ends as one file, unless ``small_file_bytes`` spares larger files or ``task_bytes`` splits large dates.
+    """
     deliveries = read_input(spark, extract, "store_sales_updates").drop("change_seq", "changed_at")
     table = FileTable(spark, work_folder(spark, "store_sales"), STORE_SALES.schema, BY_SALE_DATE)
     table.append_by_delivery(deliveries, "batch_no")
-    before = compact_table(table).selectExpr(SALE_DATE, "n_files AS n_files_before")
+    census = compact_table(table, small_file_bytes, task_bytes or UNSPLIT)
+    before = census.selectExpr(SALE_DATE, "n_files AS n_files_before")
     return join_on_keys(_files_by_date(table), before, [SALE_DATE], "left").selectExpr(
         SALE_DATE, "n_rows", "net_paid", "n_files_before", "n_files AS n_files_after"
     )

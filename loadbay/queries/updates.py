@@ -7,23 +7,31 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.keys import join_on_keys, restrict_to_keys
 from loadbay.operators.refresh import SALE_KEY
+from loadbay.operators.totals import control_totals, per_table
 from loadbay.plans.incremental import FileLedger, load_new_files
 from loadbay.plans.merge import merge_rows
 from loadbay.plans.refresh import append_purchases, refresh_inventory
 from loadbay.plans.reload import reload_partitions
+from loadbay.plans.removal import delete_date_ranges, remove_doubled_rows
 from loadbay.queries.extract import (
     BY_STOCK_DATE,
+    RAW_DELETE,
     RAW_REFRESH,
     SALE_DATE,
     current_sales,
     loaded_sales,
     new_table,
+    raw_folders,
     read_input,
     sales_totals,
 )
-from loadbay.queries.sql_parts import CURRENT_SALES, IS_RECORD, SALES_TOTALS, typed_sql
+from loadbay.queries.sql_parts import CURRENT_SALES, IS_RECORD, SALES_TOTALS, table_totals_sql, typed_sql, union_all_sql
+from loadbay.sinks import FileTable
+from loadbay.sources import read_delimited
 from loadbay.storage import join_path, materialize, shared_scratch, work_folder
+from loadbay.tables import BASE_TABLES
 
+_DELETE_TABLES = {"store_sales": "delete", "inventory": "inventory_delete"}
 _FIRST_RUN_AT = "1998-02-10 12:00:00"
 _LAST_DELIVERED_SQL = "ORDER BY batch_no DESC, file_name DESC, line_no DESC"
 _CURRENT_ITEMS_SQL = "(SELECT i_item_id, max(i_item_sk) AS i_item_sk FROM item GROUP BY i_item_id)"
@@ -153,3 +161,56 @@ FILES_PER_RUN_SQL = f"""
     SELECT table_name, file_name, CASE WHEN max(arrived_at) < '{_FIRST_RUN_AT}' THEN 1 ELSE 2 END AS run_no,
            count(*) FILTER ({IS_RECORD}) AS n_rows
     FROM raw_refresh_lines WHERE table_name IN {tuple(RAW_REFRESH.names)} GROUP BY table_name, file_name"""
+
+
+def _loaded_facts(spark: SparkSession, extract: str) -> dict[str, FileTable]:
+    inventory = new_table(read_input(spark, extract, "inventory"), "inventory", BY_STOCK_DATE)
+    return {"store_sales": loaded_sales(spark, extract), "inventory": inventory}
+
+
+def _totals_after(removed: DataFrame, fact: FileTable) -> DataFrame:
+    """Per ``date_key`` that has or had rows: what was removed, and the control totals of what is left."""
+    (key,) = fact.layout.partition_by
+    both = control_totals(fact.read(), [key]).unionByName(removed, allowMissingColumns=True)
+    figures = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in both.drop(key).columns]
+    return both.groupBy(F.col(key).alias("date_key")).agg(*figures)
+
+
+def refresh_delete_ranges(spark: SparkSession, extract: str) -> DataFrame:
+    """Remove the date ranges that the refresh names from sales and stock. Returns what went and stayed per date."""
+    facts, dates = _loaded_facts(spark, extract), {}
+    with raw_folders(spark, extract, RAW_DELETE) as prefix:
+        for name, ranges_name in _DELETE_TABLES.items():
+            ranges = read_delimited(spark, join_path(prefix, ranges_name), RAW_DELETE[ranges_name].schema)
+            removed = delete_date_ranges(facts[name], ranges, read_input(spark, extract, "date_dim"))
+            dates[name] = _totals_after(removed, facts[name])
+    return per_table(dates).select("table_name", "date_key", "n_deleted", "n_rows", "total")
+
+
+DATES_AFTER_DELETION_SQL = union_all_sql(
+    f"""WITH doomed AS (
+            SELECT DISTINCT d_date_sk AS date_key, true AS gone
+            FROM date_dim JOIN {typed_sql(RAW_DELETE[_DELETE_TABLES[fact.name]], "raw_delete_lines")}
+              ON d_date::VARCHAR BETWEEN date1 AND date2
+            WHERE TRY_CAST(date1 AS DATE)::VARCHAR = date1 AND TRY_CAST(date2 AS DATE)::VARCHAR = date2)
+        SELECT '{fact.name}' AS table_name, date_key, if(gone, n_rows, 0) AS n_deleted,
+               if(gone, 0, n_rows) AS n_rows, if(gone, 0, total) AS total
+        FROM (SELECT {fact.partition_key} AS date_key, {table_totals_sql(fact)} FROM {fact.name} GROUP BY 1)
+        LEFT JOIN doomed USING (date_key)"""
+    for fact in BASE_TABLES.select(_DELETE_TABLES)
+)
+
+
+def repair_doubled_rows(spark: SparkSession, extract: str) -> DataFrame:
+    """Load sales and stock with their repeated rows, and repair them in place. Returns totals per date afterwards."""
+    facts = _loaded_facts(spark, extract)
+    dates = per_table({name: _totals_after(remove_doubled_rows(fact), fact) for name, fact in facts.items()})
+    return dates.select("table_name", "date_key", "n_removed", "n_rows", "n_nulls", "total")
+
+
+DATES_WITHOUT_COPIES_SQL = union_all_sql(
+    f"""SELECT '{fact.name}' AS table_name, * EXCLUDE (n_chars) FROM (
+            SELECT {fact.partition_key} AS date_key, sum(copies - 1)::BIGINT AS n_removed, {table_totals_sql(fact)}
+            FROM (SELECT *, count(*) AS copies FROM {fact.name} GROUP BY ALL) GROUP BY 1)"""
+    for fact in BASE_TABLES.select(["store_sales", "inventory"])
+)

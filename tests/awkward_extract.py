@@ -272,3 +272,10 @@ def write_awkward_extract(folder):
         {"vec_id": LONG, "embedding": pa.list_(pa.float32()), "label": INT},
         [(1, None, None), (2, [], 0), (3, [None, 0.1, 3.4028235e38, float("nan"), float("inf")], -1)],
     )
+    ranges = ["0001-01-01|1998-01-01|", "1998-02-01|1998-01-02|", "1998-01-02||", "1998-1-2|1998-02-01|", ""]
+    ranges += ["1998-01-02|1998-02-30|", " 1998-01-02|1998-02-01|"]
+    write(
+        "raw_delete_lines",
+        {"table_name": TEXT, "file_name": TEXT, "line_no": LONG, "line": TEXT},
+        [("delete", "a.dat", number, line) for number, line in enumerate(ranges, 1)],
+    )

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import DecimalType, LongType, StringType, StructType
 
@@ -32,28 +33,41 @@ class Stopped(Exception):
     """Stands for the process being killed."""
 
 
-def run_sql(extract, sql):
-    """The rows of DuckDB SQL over an extract's tables, as dictionaries."""
+def _sql_table(extract, sql):
     with duckdb.connect() as connection:
         for file in Path(extract).glob("*.parquet"):
             connection.read_parquet(str(file)).create_view(file.stem)
-        return connection.sql(sql).to_arrow_table().to_pylist()
+        return connection.sql(sql).to_arrow_table()
+
+
+def run_sql(extract, sql):
+    """The rows of DuckDB SQL over an extract's tables, as dictionaries."""
+    return _sql_table(extract, sql).to_pylist()
 
 
-def assert_matches_sql(result, extract, sql):
-    """The frame has the SQL's columns and, in any order, its rows."""
-    actual = Counter(map(_comparable, result.toArrow().to_pylist()))
-    expected = Counter(map(_comparable, run_sql(extract, sql)))
+def assert_matches_sql(result, extract, sql, places=None):
+    """The frame has the SQL's columns, their kinds and, in any order, its rows. Floats are exact or to ``places``."""
+    tables = result.toArrow(), _sql_table(extract, sql)
+    actual, expected = ([(field.name, _kind(field.type)) for field in table.schema] for table in tables)
+    assert actual == expected
+    actual, expected = (Counter(_comparable(row, places) for row in table.to_pylist()) for table in tables)
     assert list((actual - expected).elements()) == list((expected - actual).elements()) == []
 
 
-def _comparable(value):
+def _kind(data_type):
+    """A type without its width, which the two engines choose differently for sums and literals."""
+    if pa.types.is_integer(data_type) or pa.types.is_decimal(data_type):
+        return f"number with {getattr(data_type, 'scale', 0)} places"
+    return [_kind(data_type.field(n).type) for n in range(data_type.num_fields)] or str(data_type)
+
+
+def _comparable(value, places):
     if isinstance(value, float):
-        return repr(round(value, 6) + 0.0)
+        return repr((value if places is None else round(value, places)) + 0.0)
     if isinstance(value, dict):
-        return tuple((name, _comparable(item)) for name, item in value.items())
+        return tuple((name, _comparable(item, places)) for name, item in value.items())
     if isinstance(value, list):
-        return tuple(map(_comparable, value))
+        return tuple(_comparable(item, places) for item in value)
     return value
 
 

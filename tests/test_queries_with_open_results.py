@@ -21,6 +21,7 @@ def test_the_audit_counts_rows_and_its_clock_values_agree(spark, extract):
     audit = bulk_load.load_audit(spark, extract)
 
     assert_matches_sql(audit.select("table_name", "n_rows"), extract, _records_sql(RAW_BASE))
+    assert sum(row.seconds for row in audit.collect()) <= audit.first().total_seconds
     for row in audit.collect():
         assert 0 < row.seconds <= row.total_seconds == pytest.approx((row.finished_at - row.started_at).total_seconds())
         assert len(row.run_seed) == 11
