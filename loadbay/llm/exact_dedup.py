@@ -28,6 +28,8 @@ _STATE_ON_DISK = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition's store reserves megabytes of local disk, however little it holds.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
 }
 # Documents compare by these fields: the earlier micro-batch wins, and within one the smaller id.
 _DOCUMENT = "struct<arrived: timestamp, unnumbered: boolean, doc_id: long, file: string, row: long>"
