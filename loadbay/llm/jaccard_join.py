@@ -33,6 +33,8 @@ from loadbay.storage import shared_scratch
 SUBSET_SIZE = 2
 # A shingle in more texts than this may mark a large group of near copies, which is tied together before the join.
 _CROWD = 8
+# A subset is shuffled this many times, whereas an entry of a scanned list is only compared within a join.
+_SUBSET_COST = 4
 # A list is scanned in pieces of about this many entries.
 _LIST_PIECE = 1024
 _SET_COLUMNS = "digest binary, size long, n_shared long, prefix array<long>, n_rare long, words string"
@@ -102,7 +104,7 @@ def _link_texts(documents: DataFrame, similarity: Similarity, largest_light: int
 
         with_families = linkable.join(crowds, "node", "left").withColumn("family", F.coalesce("component", "node"))
         postings = _postings(with_families).select("node", "family", "size", "bucket", "rest")
-        postings = staged(in_mixed_buckets(postings, scratch), scratch)
+        postings = staged(in_mixed_buckets(_early_enough(postings, similarity, scratch), scratch), scratch)
         if largest_light is None:
             largest_light = cheapest_boundary(postings)
         entries = _subset_entries(postings, largest_light).union(_list_entries(postings, similarity, largest_light))
@@ -175,8 +177,21 @@ def _pairs_with_leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.toDF("node", "other").where("node != other").distinct()
 
 
+def _early_enough(postings: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
+    """The postings in lists of several families that leave their set enough shingles to suit the list's smallest set.
+
+    Around a group of near copies lie texts that just miss it. They reach the group's shingles too late in their
+    prefixes, and leave its lists here instead of meeting every member.
+    """
+    is_mixed = (F.min("family") != F.max("family")).alias("is_mixed")
+    lists = postings.groupBy("bucket").agg(F.min("size").alias("smallest"), is_mixed).where("is_mixed")
+    most_in_common, both_sizes = F.col("rest") + SUBSET_SIZE - 1, F.col("size") + F.col("smallest")
+    suffices = most_in_common * (100 + similarity.percent) >= similarity.percent * both_sizes
+    return staged(postings.join(staged(lists, scratch), "bucket").where(suffices).select(*postings.columns), scratch)
+
+
 def cheapest_boundary(postings: DataFrame) -> int:
-    """The size up to which enumerating subsets, and above which scanning lists, makes the fewest rows in all.
+    """The size up to which enumerating subsets, and above which scanning lists, costs least in all.
 
     Sizes are grouped in steps of a fifth, so fewer than 256 rows are collected.
     """
@@ -186,8 +201,9 @@ def cheapest_boundary(postings: DataFrame) -> int:
     for taken in range(SUBSET_SIZE):
         n_subsets = n_subsets * (F.col("n_keys") - taken) / (taken + 1)
     classes = sets.groupBy(F.floor(F.log(1.2, "size")).alias("class"))
-    steps = sorted(classes.agg(F.max("size"), F.sum(n_subsets - F.col("n_scanned"))).drop("class").collect())
-    costs = accumulate([extra_cost for _, extra_cost in steps], initial=0)
+    extra_cost = F.sum(_SUBSET_COST * n_subsets - F.col("n_scanned"))
+    steps = sorted(classes.agg(F.max("size"), extra_cost).drop("class").collect())
+    costs = accumulate([cost for _, cost in steps], initial=0)
     return min(zip(costs, [0, *[size for size, _ in steps]], strict=True))[1]
 
 
