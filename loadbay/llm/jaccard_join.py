@@ -80,14 +80,17 @@ def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
     """One row of each component of :func:`link_similar_documents`, with all its columns: that with the smallest id.
 
     Null ids come last. Of rows that tie, exactly one stays. Texts without words link with nothing and all stay.
+    Only ids and digests are stored for the result, which reads the rows themselves from ``documents``.
     """
-    texts = _link_texts(documents, similarity, None)
-    number = F.monotonically_increasing_id().alias("number")
-    rows = staged(documents.select(number, document_id(), _text_digest(), F.struct("*").alias("document")))
-    member = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "digest", "number").alias("member")
-    members = staged(rows.join(texts.where("size > 0"), "digest").select("component", member))
-    dropped = with_group_summary(members, "component", "member").where("member != group_least").select("member.number")
-    return rows.join(staged(dropped), "number", "left_anti").select("document.*")
+    texts = _link_texts(documents, similarity, None).where("size > 0")
+    member = F.struct(F.col("doc_id").isNull().alias("unnumbered"), document_id(), _text_digest()).alias("member")
+    rows = documents.select(member, F.struct("*").alias("document"))
+    members = rows.groupBy("member").agg(F.count("*").alias("n_rows")).join(texts, F.expr("member.digest = digest"))
+    ranked = with_group_summary(staged(members.select("component", "member", "n_rows")), "component", "member")
+    verdicts = ranked.selectExpr("member", "n_rows", "member = group_least AS stays")
+    surplus = staged(verdicts.where("NOT stays OR n_rows > 1"))
+    tied = rows.join(surplus.where("stays"), "member", "left_semi").groupBy("member").agg(F.first("document"))
+    return rows.join(surplus, "member", "left_anti").union(tied).select("document.*")
 
 
 def _text_digest() -> Column:
