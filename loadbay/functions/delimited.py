@@ -94,8 +94,14 @@ def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
-def is_floating_point(field: StructField) -> bool:
-    return isinstance(field.dataType, (DoubleType, FloatType))
+def is_floating_point(data_type: DataType) -> bool:
+    return isinstance(data_type, (DoubleType, FloatType))
+
+
+def _floating_point_as_text(schema: StructType) -> StructType:
+    return StructType(
+        [StructField(field.name, StringType()) if is_floating_point(field.dataType) else field for field in schema]
+    )
 
 
 def parse_record(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> Column:
@@ -103,8 +109,7 @@ def parse_record(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT)
 
     Floating-point columns are still text, for :func:`parse_floating_point`.
     """
-    fields = [StructField(field.name, StringType()) if is_floating_point(field) else field for field in schema]
-    line_schema = dialect.line_schema(StructType(fields))
+    line_schema = dialect.line_schema(_floating_point_as_text(schema))
     return F.from_csv(_without_surplus(line, schema, dialect), line_schema.toDDL(), dialect.field_options)
 
 
@@ -132,15 +137,19 @@ def split_fields(line: Column, dialect: Dialect = RAW_TEXT) -> Column:
 
 def parse_checked(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> Column:
     """Like :func:`parse_record`, with a further field from which :func:`parsed_soundly` can tell a sound record."""
-    checked_schema = dialect.line_schema(schema).add(_UNPARSED, StringType())
+    checked_schema = dialect.line_schema(_floating_point_as_text(schema)).add(_UNPARSED, StringType())
     options = {**dialect.field_options, "columnNameOfCorruptRecord": _UNPARSED}
     return F.from_csv(_without_surplus(line, schema, dialect), checked_schema.toDDL(), options)
 
 
-def parsed_soundly(line: Column, record: Column, dialect: Dialect = RAW_TEXT) -> Column:
+def parsed_soundly(line: Column, record: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> Column:
     """Whether a line is sound, given its :func:`parse_checked` record."""
     ends_well = line.endswith(dialect.delimiter) if dialect.closed else F.lit(True)
-    return ends_well & record[_UNPARSED].isNull()
+    sound = ends_well & record[_UNPARSED].isNull()
+    numbers = [record[field.name] for field in schema if is_floating_point(field.dataType)]
+    if not numbers:
+        return sound
+    return sound & F.forall(F.array(*numbers), lambda text: text.isNull() | text.rlike(_FLOATING_POINT))
 
 
 def is_sound(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> Column:
@@ -148,7 +157,8 @@ def is_sound(line: Column, schema: StructType, dialect: Dialect = RAW_TEXT) -> C
 
     One pattern match settles ordinary lines at under half the cost of parsing; only the rest is parsed.
     """
-    return is_ordinary(line, schema, dialect) | parsed_soundly(line, parse_checked(line, schema, dialect), dialect)
+    record = parse_checked(line, schema, dialect)
+    return is_ordinary(line, schema, dialect) | parsed_soundly(line, record, schema, dialect)
 
 
 def is_empty_field(text: Column, dialect: Dialect = RAW_TEXT) -> Column:
@@ -159,7 +169,10 @@ def is_empty_field(text: Column, dialect: Dialect = RAW_TEXT) -> Column:
 def field_loss(text: Column, data_type: DataType, dialect: Dialect = RAW_TEXT) -> Column:
     """What loading does to one of a line's :func:`split_fields`: 'bad', 'rounded', or null if nothing is lost."""
     fits_plainly = text.rlike(rf"\A{_ordinary_field(data_type, re.escape(dialect.delimiter))}\z")
-    value = F.from_csv(text, f"value {data_type.simpleString()}", dialect.field_options)["value"]
+    if is_floating_point(data_type):
+        value = parse_floating_point(F.from_csv(text, "value string", dialect.field_options)["value"], data_type)
+    else:
+        value = F.from_csv(text, f"value {data_type.simpleString()}", dialect.field_options)["value"]
     loss = F.when(fits_plainly | is_empty_field(text, dialect), None).when(value.isNull(), "bad")
     if isinstance(data_type, DecimalType):
         return loss.when(text.rlike(rf"\.[0-9]{{{data_type.scale}}}0*[1-9]"), "rounded")
@@ -182,6 +195,8 @@ def _ordinary_field(data_type: DataType, delimiter: str) -> str:
             return "[0-9]{0,9}+"
         case LongType():
             return "[0-9]{0,18}+"
+        case DoubleType() | FloatType():
+            return r"(?:-?[0-9]++(?:\.[0-9]++)?|)"
         case DecimalType(precision=precision, scale=scale) if 0 < scale < precision:
             return rf"(?:-?[0-9]{{1,{precision - scale}}}+\.[0-9]{{{scale}}}|)"
     return ""

@@ -36,7 +36,7 @@ def sound_records(archive: DataFrame, table: TableSpec, dialect: Dialect = RAW_T
     # Behind a generator the filter is not pushed below the parse, which would then run twice.
     record = F.explode(F.array(parse_checked(line, table.schema, dialect)))
     parsed = table_lines(archive, table).select(line, record.alias("record"))
-    sound = parsed.where(parsed_soundly(line, F.col("record"), dialect))
+    sound = parsed.where(parsed_soundly(line, F.col("record"), table.schema, dialect))
     return declared_columns(sound.select("record.*"), table.schema, dialect)
 
 

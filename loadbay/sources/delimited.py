@@ -55,19 +55,16 @@ def parse_lines(
     """One typed row per ``line`` that is not blank, with the ``keep`` columns in front."""
     line = F.col("line")
     parsed = lines.where(~is_blank(line)).select(*keep, parse_record(line, schema, dialect).alias("_record"))
-    rows = declared_columns(parsed.select(*keep, "_record.*"), schema, dialect, keep)
-    numbers = {
-        field.name: parse_floating_point(F.col(quoted(field.name)), field.dataType)
-        for field in schema
-        if is_floating_point(field)
-    }
-    return rows.withColumns(numbers) if numbers else rows
+    return declared_columns(parsed.select(*keep, "_record.*"), schema, dialect, keep)
 
 
 def declared_columns(fields: DataFrame, schema: StructType, dialect: Dialect, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The ``keep`` columns, then the schema's columns in order, with strings unescaped if the dialect asks for it."""
+    """The ``keep`` columns, then the schema's columns in order, with floating-point text and escapes resolved."""
     rows = fields.selectExpr(*map(quoted, [*keep, *schema.names]))
-    if not dialect.escaped:
-        return rows
-    strings = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: unescape_text(F.col(quoted(name)), dialect.delimiter) for name in strings})
+    resolved = {}
+    for field in schema:
+        if is_floating_point(field.dataType):
+            resolved[field.name] = parse_floating_point(F.col(quoted(field.name)), field.dataType)
+        elif dialect.escaped and isinstance(field.dataType, StringType):
+            resolved[field.name] = unescape_text(F.col(quoted(field.name)), dialect.delimiter)
+    return rows.withColumns(resolved) if resolved else rows

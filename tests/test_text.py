@@ -73,6 +73,18 @@ def test_only_what_is_written_as_a_number_becomes_a_double(spark, tmp_path):
     assert [row.paid for row in rows.collect()] == list(readings.values())
 
 
+def test_screening_agrees_with_the_load_on_what_a_double_is(spark):
+    sound, bad = {"1.005": 1.005, '"-7"': -7.0, "1.0E10": 1e10, "": None}, ["12d", "4.5f", "0x1p3", "word"]
+    lines = [("sale", "a.dat", n, f"1|1|{text}|") for n, text in enumerate([*bad, *sound])]
+    archive = local_frame(spark, lines, "table_name string, file_name string, line_no long, line string")
+    table = SALE.with_doubles()
+
+    faults = find_faults(archive, replace(SHOP, tables=(table,))).select("line", "fault", "column_name")
+
+    assert bag(faults) == Counter((f"1|1|{text}|", "bad_field", "paid") for text in bad)
+    assert bag(sound_records(archive, table).select("paid")) == Counter(zip(sound.values()))
+
+
 def test_a_folders_name_supplies_its_column(spark, tmp_path):
     write_lines(tmp_path / "day=3/a.dat", "10|1.50|")
 
