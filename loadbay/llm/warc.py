@@ -6,7 +6,7 @@ import gzip
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import batched
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadbay.llm.common.byte_streams import WHOLE_FILE_BYTES, map_files
 from loadbay.llm.common.columns import digest_of
 from loadbay.llm.common.groups import with_group_summary
 from loadbay.llm.common.staging import staged, write_table
@@ -130,24 +131,23 @@ def _member_without_last_byte(record: bytes) -> bytes:
     return (member + _EMPTY_MEMBER if member[-1] else member)[:-1]
 
 
-def salvage_warc(spark: SparkSession, archives: str, output: str, *, payloads: bool = True) -> Salvage:
+def salvage_warc(
+    spark: SparkSession, archives: str, output: str, *, payloads: bool = True, whole_bytes: int = WHOLE_FILE_BYTES
+) -> Salvage:
     """Read the archives at a path or glob in one pass, and store records and gaps in the new folder ``output``.
 
     A record must pass its gzip checksum and have a well-formed header, the stated length and the stated block
     digest. No damage fails the job: the bytes up to the next sound record become a gap. An empty file has
-    neither, and an absent field is null. Without ``payloads`` only their sizes and digests are kept. A task
-    holds whole archives in memory, and Spark reads none above 2 GB.
+    neither, and an absent field is null. Without ``payloads`` only their sizes and digests are kept. An archive
+    above ``whole_bytes`` is streamed, one gzip member or plain record at a time, where :func:`map_files` can do so.
     """
     schema = to_arrow_schema(StructType.fromDDL(_SCAN_COLUMNS))
 
-    def scan(portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        for portion in portions:
-            for path, content in zip(portion["path"].to_pylist(), portion["content"], strict=True):
-                for found in batched(scan_archive(content.as_py()), _RECORDS_PER_BATCH):
-                    yield pa.Table.from_pylist([_row(path, item, payloads) for item in found], schema)
+    def scan(path: str, chunks: Iterable[bytes]) -> Iterator[pa.Table]:
+        for found in batched(scan_archive(chunks), _RECORDS_PER_BATCH):
+            yield pa.Table.from_pylist([_row(path, item, payloads) for item in found], schema)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(archives).select("path", "content")
-    found = write_table(map_portions(files, scan, _SCAN_COLUMNS), output, partition_by=["kind"])
+    found = write_table(map_files(spark, archives, scan, _SCAN_COLUMNS, whole_bytes), output, partition_by=["kind"])
     return Salvage(
         records=found.where("kind = 'record'").drop("kind", "fault"),
         gaps=found.where("kind = 'gap'").select("archive", "start", "end", "fault"),

@@ -6,20 +6,23 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 from urllib.parse import quote
 
+from loadbay.llm.common.byte_streams import ByteStream
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = rb"WARC/[01]\.[0-9]{1,2}\r\n"
 _HEAD = re.compile(_VERSION_LINE + rb"((?:[!-9;-~]++:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)++)\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE)
+_LONGEST_START = len(b"WARC/0.18\r\n")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
-_INFLATE_STEP_BYTES = 16 << 10
-# A member that inflates beyond this is quarantined, so that a compression bomb cannot exhaust an executor.
+_STEP_BYTES = 16 << 10
+# A member or record beyond this is quarantined, which bounds what a compression bomb or a wrong length can claim.
 MAX_MEMBER_BYTES = 1 << 30
 
 
@@ -58,38 +61,38 @@ def compose_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return head.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def scan_archive(data: bytes, *, in_member: bool = False) -> Iterator[Record | Gap]:
-    """The sound records of an archive, gzipped or plain, and the gaps between them.
+def scan_archive(chunks: Iterable[bytes], *, in_member: bool = False) -> Iterator[Record | Gap]:
+    """The sound records of an archive, gzipped or plain, and the gaps between them. Read bytes are let go.
 
     After a failed check the scan tries every later gzip header and version line until one leads to a sound
     record. It searches from just after the start of the damage, because a wrong length may reach into
     records that are intact.
     """
-    position, gap_start, fault = 0, 0, None
-    while position < len(data):
+    stream, position, gap_start, fault = ByteStream(chunks), 0, 0, None
+    while opening := stream.read(position, len(_GZIP_MAGIC)):
+        stream.release(position)
         try:
-            if not in_member and data.startswith(_GZIP_MAGIC, position):
-                found, end = _read_member(data, position)
+            if opening == _GZIP_MAGIC and not in_member:
+                found, end = _read_member(stream, position)
             else:
-                record = _read_record(data, position)
+                record = _read_record(stream, position)
                 found, end = [record], record.end
         except _Damage as damage:
             if fault is None:
                 gap_start, fault = position, str(damage)
-            candidate = _POSSIBLE_START.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            position = stream.skip_to(_POSSIBLE_START, position + 1, _LONGEST_START)
             continue
         if fault is not None:
             yield Gap(gap_start, position, fault)
         yield from found
         position, fault = end, None
     if fault is not None:
-        yield Gap(gap_start, len(data), fault)
+        yield Gap(gap_start, position, fault)
 
 
-def _read_member(data: bytes, start: int) -> tuple[list[Record | Gap], int]:
+def _read_member(stream: ByteStream, start: int) -> tuple[list[Record | Gap], int]:
     """What a gzip member holds, and its end. One with damage beside sound records is also reported as a gap."""
-    content, end, complete = _inflate(data, start)
+    content, end, complete = _inflate(stream, start)
     found = [item._replace(start=start, end=end) for item in scan_archive(content, in_member=True)]
     records, gaps = ([item for item in found if isinstance(item, kind)] for kind in (Record, Gap))
     if not complete:
@@ -99,11 +102,10 @@ def _read_member(data: bytes, start: int) -> tuple[list[Record | Gap], int]:
     return records + gaps[:1], end
 
 
-def _inflate(data: bytes, start: int) -> tuple[bytes, int, bool]:
+def _inflate(stream: ByteStream, start: int) -> tuple[list[bytes], int, bool]:
     """A member's content, its end, and whether it has one before the archive ends. zlib checks its CRC and size."""
     inflater, pieces, n_bytes, position = zlib.decompressobj(wbits=31), [], 0, start
-    while position < len(data) and not inflater.eof:
-        step = data[position : position + _INFLATE_STEP_BYTES]
+    while not inflater.eof and (step := stream.read(position, _STEP_BYTES)):
         try:
             pieces.append(inflater.decompress(step))
         except zlib.error:
@@ -111,13 +113,24 @@ def _inflate(data: bytes, start: int) -> tuple[bytes, int, bool]:
         position, n_bytes = position + len(step), n_bytes + len(pieces[-1])
         if n_bytes > MAX_MEMBER_BYTES:
             raise _Damage("oversized member")
-    return b"".join(pieces), position - len(inflater.unused_data), inflater.eof
+    return pieces, position - len(inflater.unused_data), inflater.eof
 
 
-def _read_record(data: bytes, start: int) -> Record:
-    head = _HEAD.match(data, start)
+def _read_head(stream: ByteStream, start: int) -> re.Match[bytes]:
+    """The version line and the fields, up to the blank line."""
+    n_bytes, opening = _STEP_BYTES, stream.read(start, _STEP_BYTES)
+    is_record = re.match(_VERSION_LINE, opening)
+    while is_record and _BLANK_LINE not in opening and len(opening) == n_bytes < MAX_MEMBER_BYTES:
+        n_bytes *= 2
+        opening = stream.read(start, n_bytes)
+    head = _HEAD.match(opening)
     if head is None:
         raise _Damage("bad header")
+    return head
+
+
+def _read_record(stream: ByteStream, start: int) -> Record:
+    head = _read_head(stream, start)
     lines = re.sub(r"\r\n[ \t]+", " ", head[1].decode(errors="replace")).split("\r\n")[:-1]
     named = [(name.lower(), value.strip(" \t")) for name, _, value in (line.partition(":") for line in lines)]
     fields = dict(named)
@@ -126,13 +139,13 @@ def _read_record(data: bytes, start: int) -> Record:
         raise _Damage("bad header")
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("bad length")
-    block_end = head.end() + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
+    block_start, length = start + head.end(), int(fields["content-length"])
+    if length > MAX_MEMBER_BYTES or stream.read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damage("bad length")
-    block = data[head.end() : block_end]
+    block = stream.read(block_start, length)
     if not _matches_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("digest mismatch")
-    return Record(start, block_end + len(_BLANK_LINE), fields, block)
+    return Record(start, block_start + length + len(_BLANK_LINE), fields, block)
 
 
 def _matches_digest(block: bytes, stated: str) -> bool:

@@ -3,7 +3,9 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
 from collections import Counter
+from itertools import batched, chain, repeat
 
 import pytest
 from hypothesis import given, settings
@@ -25,7 +27,7 @@ MEMBERS = [gzip.compress(record, mtime=0) for record in PLAIN]
 
 
 def scanned(data):
-    found = list(scan_archive(data))
+    found = list(scan_archive([data]))
     return [item.block for item in found if isinstance(item, Record)], [item for item in found if isinstance(item, Gap)]
 
 
@@ -67,8 +69,9 @@ def test_damage_costs_only_its_own_bytes(pieces, damaged, fault):
 def test_records_and_gaps_cover_every_byte_once_whatever_the_damage(pieces, start, n_lost, noise):
     data = b"".join([pieces[0], pieces[1][:start], noise, pieces[1][start + n_lost :], *pieces[2:]])
 
-    found = list(scan_archive(data))
+    found = list(scan_archive([data]))
 
+    assert list(scan_archive(map(bytes, batched(data, n_lost)))) == found
     assert [item.start for item in found] + [len(data)] == [0] + [item.end for item in found]
     assert [block for block in scanned(data)[0] if block != BLOCKS[1]] == [BLOCKS[0], *BLOCKS[2:]]
 
@@ -91,11 +94,40 @@ def test_older_headers_with_folded_lines_and_base_32_digests_are_read():
     head = b"WARC/1.0\r\nwarc-type: metadata\r\nWARC-Record-ID: <a>\r\nWARC-Date: 2009\r\nNote: one\r\n\ttwo\r\n"
     checks = b"WARC-Block-Digest: sha1:%s\r\nContent-Length: 2\r\n\r\n" % base64.b32encode(hashlib.sha1(b"hi").digest())
 
-    (record,) = scan_archive(head + checks + b"hi\r\n\r\n")
+    (record,) = scan_archive([head, checks, b"hi\r\n\r\n"])
 
     assert (record.fields["note"], record.payload) == ("one two", b"hi")
 
 
+def test_a_header_may_be_very_long():
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<a>", "WARC-Date": "2020", "WARC-Target-URI": "u" * 100_000}
+
+    assert scanned(compose_record(fields, b"hi") + PLAIN[0]) == ([b"hi", BLOCKS[0]], [])
+
+
+@pytest.mark.parametrize("n_bytes", [1, 7, 5_000])
+def test_a_start_is_found_across_chunks_after_long_damage(n_bytes):
+    data = bytes(40_000) + PLAIN[0] + bytes(40_000) + MEMBERS[1]
+
+    found = list(scan_archive(map(bytes, batched(data, n_bytes))))
+
+    assert found == list(scan_archive([data]))
+    assert [type(item) for item in found] == [Gap, Record, Gap, Record]
+
+
+def test_memory_does_not_grow_with_the_archive_or_its_gaps():
+    chunks = chain(repeat(PLAIN[0] * 50, 100), repeat(bytes(50_000), 1_000), repeat(MEMBERS[0] * 50, 100))
+    tracemalloc.start()
+    try:
+        kinds = Counter(type(item) for item in scan_archive(chunks))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert kinds == {Record: 10_000, Gap: 1}
+    assert peak_bytes < 1_000_000
+
+
 def round_trip(spark, tmp_path, pages, **options):
     write_warc(with_clashing_columns(local_frame(spark, pages, PAGE_COLUMNS)), str(tmp_path / "warc"), **options)
     return salvage_warc(spark, str(tmp_path / "warc"), str(tmp_path / "read"))
@@ -122,7 +154,8 @@ def test_odd_pages_come_back_with_their_payloads_and_revisits(spark, tmp_path):
     assert inflated.count(b"msgtype=response") == len(pages)
 
 
-def test_a_damaged_file_is_logged_and_a_revisit_of_its_lost_record_stays_unresolved(spark, tmp_path):
+@pytest.mark.parametrize("whole_bytes", [0, 1 << 20], ids=["streamed", "whole"])
+def test_a_damaged_file_is_logged_and_a_revisit_of_its_lost_record_stays_unresolved(spark, tmp_path, whole_bytes):
     records = round_trip(spark, tmp_path, [(n, "u", prose(min(n, 5), 99)) for n in range(7)]).records
     lost = records.where("page_id = 5").first()
     (tmp_path / "damaged").mkdir()
@@ -130,7 +163,8 @@ def test_a_damaged_file_is_logged_and_a_revisit_of_its_lost_record_stays_unresol
         data = flipped(file.read_bytes(), lost.start + 60) if lost.archive.endswith(file.name) else file.read_bytes()
         (tmp_path / "damaged" / file.name).write_bytes(data)
 
-    salvage = salvage_warc(spark, str(tmp_path / "damaged"), str(tmp_path / "salvaged"), payloads=False)
+    damaged, output = str(tmp_path / "damaged"), str(tmp_path / "salvaged")
+    salvage = salvage_warc(spark, damaged, output, payloads=False, whole_bytes=whole_bytes)
 
     assert bag(salvage.gaps.drop("archive")) == Counter([(lost.start, lost.end, "corrupt member")])
     resolved = resolve_revisits(salvage.records).selectExpr("page_id", "payload_bytes IS NULL")
