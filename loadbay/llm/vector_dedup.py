@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidRequestError
+from loadbay.frames import union_all
 from loadbay.llm.common.arrays import as_lists, run_starts, scramble
 from loadbay.llm.common.components import connected_components
 from loadbay.llm.common.groups import in_mixed_buckets, with_group_summary
@@ -52,18 +54,36 @@ class StableHashing:
         n_projections = max(math.ceil(needed), _MIN_PROJECTIONS)
         return cls(n_projections, math.ceil(math.log(miss_rate) / math.log1p(-(near**n_projections))), width)
 
-    def codes(self, vectors: pa.Array) -> pa.Array:
-        """Per vector, one long for each table."""
-        codes, sizes = np.zeros((len(vectors), self.n_tables), np.uint64), vectors.value_lengths().to_numpy()
+    def codes(self, vectors: pa.Array, tables: slice = slice(None)) -> pa.Array:
+        """Per vector, one long for each of some tables."""
+        sizes, n_codes = vectors.value_lengths().to_numpy(), len(range(self.n_tables)[tables])
+        codes = np.zeros((len(vectors), n_codes), np.int64)
         for size in np.unique(sizes):
-            random = np.random.default_rng([self.seed, size])
-            units, code = _unit_rows(vectors.filter(sizes == size)), np.uint64(size)
-            for _ in range(self.n_projections):
-                projected = units @ random.standard_normal((size, self.n_tables))
-                steps = np.floor(projected / self.width + random.random(self.n_tables))
-                code = scramble(code + steps.astype(np.int64).view(np.uint64))
-            codes[sizes == size] = code
-        return as_lists(codes.ravel().view(np.int64), np.full(len(vectors), self.n_tables))
+            codes[sizes == size] = self.unit_codes(_unit_rows(vectors.filter(sizes == size)), tables)
+        return as_lists(codes.ravel(), np.full(len(vectors), n_codes))
+
+    def unit_codes(self, units: np.ndarray, tables: slice) -> np.ndarray:
+        """The :meth:`codes` of unit rows, as a matrix."""
+        units, code = _on_grid(units), np.uint64(units.shape[1])
+        for directions, offsets in _projections(self, units.shape[1]):
+            steps = np.floor(units @ directions[:, tables] / self.width + offsets[tables])
+            code = scramble(code + steps.astype(np.int64).view(np.uint64))
+        return code.view(np.int64)
+
+
+@lru_cache(maxsize=4)
+def _projections(hashing: StableHashing, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each projection, its direction and its offset in every table."""
+    random = np.random.default_rng([hashing.seed, size])
+    return [
+        (_on_grid(random.standard_normal((size, hashing.n_tables))), random.random(hashing.n_tables))
+        for _ in range(hashing.n_projections)
+    ]
+
+
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    """Values with so few bits that their dot products are exact. A vector then has the same codes in any batch."""
+    return np.round(values * 2**20) / 2**20
 
 
 def _collision_rate(ratio: float) -> float:
@@ -79,7 +99,12 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
 
 
 def link_near_vectors(
-    embeddings: DataFrame, threshold: float = 0.93, *, hashing: StableHashing | None = None, tile_rows: int = 512
+    embeddings: DataFrame,
+    threshold: float = 0.93,
+    *,
+    hashing: StableHashing | None = None,
+    tile_rows: int = 512,
+    values_per_pass: int = 1_000_000_000,
 ) -> DataFrame:
     """Link rows with the same ``label`` whose ``embedding`` have a cosine of at least ``threshold``.
 
@@ -92,7 +117,9 @@ def link_near_vectors(
     and a row with a null id links, but is never kept. Other columns are ignored, and no rows give no rows.
 
     Equal vectors are hashed once, tight groups of near copies are counted without comparing their members, and
-    any other large bucket is checked in tiles of about ``tile_rows`` by ``tile_rows``.
+    any other large bucket is checked in tiles of about ``tile_rows`` by ``tile_rows``. A vector travels once per
+    table, so the tables are taken in passes that each free their shuffle files: as many at a time as move
+    ``values_per_pass`` components, and at least one. Neither size changes the result.
     """
     if not 0 < threshold < 1:
         raise InvalidRequestError("the cosine threshold must lie between 0 and 1")
@@ -101,36 +128,43 @@ def link_near_vectors(
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding", usable.alias("usable"))
 
     with shared_scratch(embeddings.sparkSession, "vectors") as scratch:
-        points = _hashed_points(rows.where("usable"), threshold, hashing, scratch)
-        points = staged(_with_families(points, threshold, scratch), scratch)
-        found = staged(_check_buckets(points, threshold, tile_rows, scratch), scratch)
+        points = staged(_distinct_points(rows.where("usable")), scratch)
+        labels = points.groupBy("label").agg(F.count("*").alias("size"), F.sum(F.size("embedding")).alias("n_values"))
+        largest_label, n_values = labels.agg(F.max("size"), F.sum("n_values")).first()
+        hashing = hashing or StableHashing.tuned(threshold, largest_label or 0)
+        points = staged(_with_families(points, hashing, threshold, scratch), scratch)
+
+        step = max(values_per_pass // (n_values or 1), 1)
+        found = union_all(
+            staged(_check_buckets(points, hashing, slice(first, first + step), threshold, tile_rows, scratch), scratch)
+            for first in range(0, hashing.n_tables, step)
+        )
         results = staged(_links_and_components(points, found, scratch), scratch)
         linked = rows.where("usable").join(results, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
         alone = rows.where("NOT usable").selectExpr("vec_id", "0L", "vec_id")
         return staged(linked.union(alone).withColumn("kept", F.expr("(vec_id = component_id) <=> true")))
 
 
-def _hashed_points(rows: DataFrame, threshold: float, hashing: StableHashing | None, scratch: str) -> DataFrame:
-    """One ``node`` per distinct label and vector, with its ``copies``, ``least_id`` and ``buckets``."""
+def _distinct_points(rows: DataFrame) -> DataFrame:
+    """One ``node`` per distinct label and vector, with its ``copies`` and ``least_id``."""
     points = rows.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
-    points = staged(points.withColumn("node", F.monotonically_increasing_id()), scratch)
-    if hashing is None:
-        largest_label = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-        hashing = StableHashing.tuned(threshold, largest_label)
-    coded = points.withColumn("codes", map_values(rows.sparkSession, F.col("embedding"), hashing.codes, "array<long>"))
-    buckets = F.transform("codes", lambda code, table: F.xxhash64("label", table, code))
-    return staged(coded.withColumn("buckets", buckets).drop("codes"), scratch)
+    return points.withColumn("node", F.monotonically_increasing_id())
+
 
+def _with_codes(points: DataFrame, hashing: StableHashing, tables: slice = slice(None)) -> DataFrame:
+    codes = map_values(points.sparkSession, F.col("embedding"), partial(hashing.codes, tables=tables), "array<long>")
+    return points.withColumn("codes", codes)
 
-def _with_families(points: DataFrame, threshold: float, scratch: str) -> DataFrame:
+
+def _with_families(points: DataFrame, hashing: StableHashing, threshold: float, scratch: str) -> DataFrame:
     """Add a ``family``, within which all pairs are proven to link. Most points are a family of their own.
 
     Points in crowded cells are joined into crowds. Those within half the threshold's angle of their crowd's
     mean direction are within the whole angle of one another.
     """
-    first_tables = F.sequence(F.lit(1), F.greatest(F.size("buckets") - 2, F.lit(1)), F.lit(_TABLES_PER_CELL))
-    cell = F.explode(F.transform(first_tables, lambda table: F.xxhash64(F.slice("buckets", table, _TABLES_PER_CELL))))
-    cells = points.select("node", cell.alias("cell"))
+    firsts = F.sequence(F.lit(1), F.lit(max(hashing.n_tables - 2, 1)), F.lit(_TABLES_PER_CELL))
+    keys = F.transform(firsts, lambda table: F.xxhash64("label", table, F.slice("codes", table, _TABLES_PER_CELL)))
+    cells = staged(_with_codes(points, hashing).select("node", F.explode_outer(keys).alias("cell")), scratch)
     crowded = cells.groupBy("cell").agg(F.count("*").alias("size"), F.min("node").alias("anchor"))
     anchors = staged(crowded.where(F.col("size") > _CROWD), scratch)
     crowds = connected_components(cells.join(anchors, "cell").select("node", "anchor"), scratch)
@@ -156,17 +190,20 @@ def _unit(vector: Column) -> Column:
     return F.zip_with(vector, F.array_repeat(length, F.size(vector)), lambda value, divisor: value / divisor)
 
 
-def _check_buckets(points: DataFrame, threshold: float, tile_rows: int, scratch: str) -> DataFrame:
-    """Rows of ``node``, its ``n_links`` to other families in one tile, and the ``root`` that it reaches there."""
-    entries = points.select("node", "family", F.posexplode("buckets").alias("table", "bucket"))
+def _check_buckets(
+    points: DataFrame, hashing: StableHashing, tables: slice, threshold: float, tile_rows: int, scratch: str
+) -> DataFrame:
+    """Rows of ``node``, its ``n_links`` to other families in a tile of some tables, and its ``root`` in that tile."""
+    coded = _with_codes(points, hashing, tables).select("node", "family", "label", F.posexplode_outer("codes"))
+    table = (F.col("pos") + tables.start).alias("table")
+    entries = coded.select("node", "family", table, F.xxhash64("label", table, "col").alias("bucket"))
     tiles = _in_tiles(in_mixed_buckets(entries, scratch), tile_rows)
-    filled = tiles.join(points.select("node", "family", "copies", "embedding", "buckets"), "node")
-    filled = filled.withColumn("earlier", F.slice("buckets", 1, F.col("table"))).drop("buckets", "table")
+    filled = tiles.join(points.select("node", "family", "copies", "embedding"), "node")
 
     def check(portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
         for rows in _whole_tiles(portions):
-            edges = np.append(run_starts(rows["tile"].to_numpy()), len(rows))
-            found = [_check_tile(rows.slice(start, stop - start), threshold) for start, stop in pairwise(edges)]
+            edges = pairwise(np.append(run_starts(rows["tile"].to_numpy()), len(rows)))
+            found = [_check_tile(rows.slice(start, stop - start), hashing, threshold) for start, stop in edges]
             yield pa.table(list(np.concatenate(found, axis=1)), ["node", "n_links", "root"])
 
     by_tile = filled.repartition("tile").sortWithinPartitions("tile")
@@ -204,20 +241,24 @@ def _whole_tiles(portions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _check_tile(tile: pa.RecordBatch, threshold: float) -> np.ndarray:
+def _check_tile(tile: pa.RecordBatch, hashing: StableHashing, threshold: float) -> np.ndarray:
     """Three rows: the nodes that have links in a tile, the copies that each links with, and the root of each.
 
-    A pair counts only in the first table that brings it together.
+    A pair counts only in the first table that brings it together. The codes of the earlier tables are computed
+    again here, for linked vectors only, because carrying them would cost the square of the number of tables.
     """
-    side, units = tile["side"].to_numpy(), _unit_rows(tile["embedding"])
+    side, family, units = tile["side"].to_numpy(), tile["family"].to_numpy(), _unit_rows(tile["embedding"])
     lower, upper = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     i, j = np.nonzero(units[lower] @ units[upper].T >= threshold)
     pairs = np.stack([lower[i], upper[j]])[:, (i < j) | (side[0] != 0)]
+    pairs = pairs[:, family[pairs[0]] != family[pairs[1]]]
     if not pairs.size:
         return np.empty((3, 0), np.int64)
-    earlier = tile["earlier"].flatten().to_numpy()
-    for shared in [tile["family"].to_numpy(), *earlier.reshape(len(tile), len(earlier) // len(tile)).T]:
-        pairs = pairs[:, shared[pairs[0]] != shared[pairs[1]]]
+    linked = np.unique(pairs)
+    pairs = np.searchsorted(linked, pairs)
+    for earlier in hashing.unit_codes(units[linked], slice(tile["table"][0].as_py())).T:
+        pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
+    pairs = linked[pairs]
 
     nodes, ends, partners = tile["node"].to_numpy(), pairs.ravel(), pairs[::-1].ravel()
     n_links = np.bincount(ends, tile["copies"].to_numpy()[partners], len(tile)).astype(np.int64)

@@ -33,7 +33,16 @@ def test_hashing_finds_pairs_at_the_threshold_and_few_others_at_any_size(n_vecto
     assert (one == stranger).mean() * n_vectors < 400
 
 
-def test_links_and_components_equal_those_of_all_pairs(spark):
+def test_a_vector_has_the_same_codes_in_any_batch_and_any_choice_of_tables():
+    hashing, vectors = StableHashing(6, 9, width=1e-13), pa.array(list(np.random.default_rng(2).normal(size=(50, 300))))
+
+    together = hashing.codes(vectors).to_pylist()
+
+    assert [hashing.codes(vectors.slice(n, 1), slice(4, 99))[0].as_py() for n in range(50)] == [c[4:] for c in together]
+
+
+@pytest.mark.parametrize("values_per_pass", [10**9, 200_000], ids=["one pass", "three passes"])
+def test_links_and_components_equal_those_of_all_pairs(spark, values_per_pass):
     random = np.random.default_rng(1)
     centres = unit(random.normal(size=(4, 24)))
     tight, loose = (centre + random.normal(size=(150, 24)) * spread for centre, spread in zip(centres, (0.03, 0.06)))
@@ -43,7 +52,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
     hashing = StableHashing.tuned(0.93, len(rows), miss_rate=1e-9)
 
-    result = by_id(link_near_vectors(local_frame(spark, rows, COLUMNS), hashing=hashing, tile_rows=16))
+    embeddings = local_frame(spark, rows, COLUMNS)
+    result = by_id(link_near_vectors(embeddings, hashing=hashing, tile_rows=16, values_per_pass=values_per_pass))
 
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
     components = components_of(range(len(rows)), lambda i, j: linked[i, j])
