@@ -79,7 +79,7 @@ class Blocks:
 
         ``owned`` is true for exactly one of the blocks that have the key, if it occurs more than once.
         """
-        n_shards = self._n_shards(self.n_tokens)
+        n_shards = _n_shards(self.frame, self.n_tokens)
 
         def ask(block: Block) -> pa.Table:
             keys, counts = tally(keys_of(block.words))
@@ -101,7 +101,7 @@ class Blocks:
         A table has two columns, its distinct long keys and their long or double values, either one per row or
         as lists. ``n_keys`` bounds the tables' keys and the keys asked for together.
         """
-        n_shards = self._n_shards(n_keys)
+        n_shards = _n_shards(self.frame, n_keys)
         dtypes = {name: np.float64 if "double" in table.dtypes[1][1] else np.int64 for name, table in tables.items()}
 
         def ask(block: Block) -> pa.Table:
@@ -146,9 +146,37 @@ class Blocks:
 
         return map_portions(self.frame, run, ddl)
 
-    def _n_shards(self, n_keys: int) -> int:
-        """Enough to bound their size, and to give every core a few."""
-        return max(math.ceil(n_keys / _KEYS_PER_SHARD), 4 * self.frame.sparkSession.sparkContext.defaultParallelism)
+
+def sum_by_key(
+    rows: DataFrame, terms_of: Callable[[pa.Table], tuple[np.ndarray, ...]], n_keys: int, *names: str
+) -> DataFrame:
+    """One row per ``key``, with a sum under each name.
+
+    ``terms_of`` turns some rows into keys and, per name, a double for each. ``n_keys`` bounds all keys together.
+    """
+    n_shards = _n_shards(rows, n_keys)
+
+    def summed(keys: np.ndarray, *terms: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        distinct = distinct_hashes(keys)
+        sums = {name: np.bincount(distinct.inverse, values) for name, values in zip(names, terms, strict=True)}
+        return distinct.values, sums
+
+    def send(portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        for portion in portions:
+            keys, sums = summed(*terms_of(portion))
+            yield _to_shards(0, keys, n_shards, **sums)
+
+    def add(sent: pa.Table) -> pa.Table:
+        keys, sums = summed(joined_cells(sent["keys"], np.uint64), *[values_of(sent, n, np.float64) for n in names])
+        return pa.table({"key": keys.view(np.int64), **sums})
+
+    shards = map_portions(rows, send, _message_columns(*names) + ", keys binary").groupBy("shard")
+    return shards.applyInArrow(add, ", ".join(["key long", *[f"{name} double" for name in names]]))
+
+
+def _n_shards(rows: DataFrame, n_keys: int) -> int:
+    """Enough to bound their size, and to give every core a few."""
+    return max(math.ceil(n_keys / _KEYS_PER_SHARD), 4 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def values_of(messages: pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:

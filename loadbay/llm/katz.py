@@ -7,8 +7,8 @@ first word::
              = backoff(h) * P(w | h')       otherwise
 
 The backoff weight makes the probabilities after h sum to exactly 1. At the bottom, what discounting takes from
-the words is the probability of the one *unknown* word. As Katz proposed, an n-gram of two or more words that
-occurs only once is not stored: its whole count goes to backing off. N-grams are known by 64-bit keys.
+the words is the probability of the one *unknown* word. Every n-gram of the training texts is stored, also one
+that occurs only once. N-grams are known by 64-bit keys.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidRequestError
-from loadbay.frames import labelled, union_all
+from loadbay.frames import labelled, local_frame, union_all
 from loadbay.jvm import input_bytes
 from loadbay.llm.common.arrays import as_lists, distinct_hashes, run_places, run_sums
-from loadbay.llm.common.blocks import Block, Blocks, values_of
+from loadbay.llm.common.blocks import Block, Blocks, sum_by_key, values_of
 from loadbay.llm.common.columns import document_id, document_text
 from loadbay.llm.common.staging import LARGE_CELLS, staged, write_table
 from loadbay.llm.common.words import BOUNDARY, Words, ngram_keys
@@ -210,7 +210,7 @@ def _list_ngrams(order: int, block: Block, answers: pa.Table) -> pa.Table:
         owned, single = values_of(answered, "owned", bool), totals == 1
         n_with_count = np.bincount(np.minimum(totals[owned], MAX_DISCOUNTED + 2), minlength=2)
         n_with_count[1] = np.count_nonzero(single)
-        at = tokens[ngrams.first[owned if n > 1 else owned | single]]
+        at = tokens[ngrams.first[owned | single]]
         with_context = at if n > 1 else at[:0]
         runs = {
             "keys": keys[n - 1][at].view(np.int64),
@@ -234,7 +234,7 @@ def _fit_discounting(counted: DataFrame, order: int) -> Discounting:
     return Discounting(
         n_tokens=counted.where(F.col("order") == 1).agg(F.sum("n_tokens")).first()[0] or 0,
         n_words=sum(n_with_count[0].values()),
-        n_ngrams=sum(total for n, count, total in classes if n == 1 or count > 1),
+        n_ngrams=sum(total for _, _, total in classes),
         unknown_count=math.fsum(given_up),
         deductions=deductions,
     )
@@ -242,15 +242,23 @@ def _fit_discounting(counted: DataFrame, order: int) -> Discounting:
 
 def _backoff_weights(counted: DataFrame, discounting: Discounting) -> DataFrame:
     """Per context, the share that its stored words leave, over the share that they leave one order lower."""
-    order = F.col("order")
-    runs = F.arrays_zip("counts", "contexts", "context_counts", "suffix_counts", "suffix_context_counts")
-    fields = F.inline(runs).alias("count", "context", "context_count", "suffix_count", "suffix_context_count")
-    lower_total = F.when(order == 2, discounting.n_tokens).otherwise(F.col("suffix_context_count"))
-    left_here = 1 - F.sum(discounting.column(order, F.col("count"))) / F.max("context_count")
-    left_below = 1 - F.sum(discounting.column(order - 1, F.col("suffix_count"))) / F.max(lower_total)
-    contexts = counted.where(order > 1).select("order", fields).groupBy("context", "order")
-    weights = contexts.agg(F.log10(left_here / left_below).alias("log_backoff"))
-    return weights.select(F.col("context").alias("key"), "log_backoff", (order - 1).alias("order"))
+
+    def weights(n: int) -> DataFrame:
+        runs = counted.where(F.col("order") == n).drop("order", "n_with_count", "n_tokens", "keys")
+        taken = sum_by_key(runs, partial(_shares, discounting, n), discounting.n_ngrams, "here", "below")
+        return labelled(taken.selectExpr("key", "log10((1 - here) / (1 - below)) AS log_backoff"), order=n - 1)
+
+    if discounting.order == 1:
+        return local_frame(counted.sparkSession, [], _BACKOFF_COLUMNS)
+    return union_all(map(weights, range(2, discounting.order + 1)))
+
+
+def _shares(model: Discounting, n: int, runs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context of each n-gram, the probability of its last word there, and that one order lower."""
+    flat = {name: pc.list_flatten(runs[name]).to_numpy() for name in runs.column_names}
+    here = model.apply(n, flat["counts"]) / flat["context_counts"]
+    below = model.apply(n - 1, flat["suffix_counts"]) / (flat["suffix_context_counts"] if n > 2 else model.n_tokens)
+    return flat["contexts"].view(np.uint64), here, below
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,7 @@ class PlainKatz:
     def stored(self, context):
         seen, deductions = self.followers.get(context, Counter()), self.deductions[len(context)]
         total = seen.total()
-        return {word: (n - deductions[min(n, 6) - 1]) / total for word, n in seen.items() if n > 1 or not context}
+        return {word: (n - deductions[min(n, 6) - 1]) / total for word, n in seen.items()}
 
     def probability(self, context, word):
         stored = self.stored(context)
@@ -68,6 +68,19 @@ def test_good_turing_takes_as_much_as_there_are_singletons():
     assert good_turing_deductions({2: 5})[:5] == [FALLBACK_DEDUCTION] * 5
 
 
+def test_ngrams_seen_once_are_stored_with_their_discount(model):
+    plain = PlainKatz(TRAINING, 3)
+    counts = Counter((len(context) + 1, n) for context, seen in plain.followers.items() for n in seen.values())
+
+    stored = model.ngrams().collect()
+
+    assert Counter((row.order, row["count"]) for row in stored) == counts
+    assert model.discounting.n_ngrams == counts.total()
+    singles = {row.order: row.discounted for row in stored if row["count"] == 1}
+    assert singles == pytest.approx({n: 1 - plain.deductions[n - 1][0] for n in (1, 2, 3)})
+    assert model.backoffs().count() == len(plain.followers) - 1
+
+
 def test_scores_equal_those_of_the_plain_model_in_any_number_of_passes(spark, model, monkeypatch):
     monkeypatch.setattr(katz, "_MIN_PASS_BYTES", 1)
     texts, plain = [*TRAINING, prose(99, 30_000, vocabulary=170), "ä b never", ""], PlainKatz(TRAINING, 3)
