@@ -6,7 +6,7 @@ keep their results under ``spark.checkpoint.dir``. Nothing else in the library d
 
 from loadbay.llm.byte_bpe import ByteBpe
 from loadbay.llm.exact_dedup import StreamingDedup, deduplicate_files, drop_exact_copies
-from loadbay.llm.jaccard_join import Similarity, drop_near_copies, link_similar_documents
+from loadbay.llm.jaccard_join import Similarity, drop_near_copies, find_similar_pairs, link_similar_documents
 from loadbay.llm.katz import KatzModel
 from loadbay.llm.mixing import Mix, named_weights, plan_mix, repeating_weights
 from loadbay.llm.personal_data import find_personal_data, redact_personal_data
@@ -30,6 +30,7 @@ __all__ = [
     "drop_exact_copies",
     "drop_near_copies",
     "find_personal_data",
+    "find_similar_pairs",
     "link_near_vectors",
     "link_similar_documents",
     "named_weights",

@@ -66,8 +66,9 @@ def link_similar_documents(
     like. Ids are only names: repeated rows link like any copies, and a null id links but names no component.
     Other columns are ignored, and no rows give no rows.
 
-    No link is missed, and ``largest_light``, which overrides the choice by cost, changes only the speed. Pairs
-    that are already connected are skipped, so a group of near copies costs about one check per member.
+    The components are exact, and ``largest_light``, which overrides the choice by cost, changes only the speed.
+    Pairs that are already connected are skipped, so a group of near copies costs about one check per member.
+    :func:`find_similar_pairs` gives the links themselves.
     """
     texts = _link_texts(documents, similarity, largest_light)
     rows = staged(documents.select(document_id(), _text_digest()).join(texts, "digest").drop("digest"))
@@ -76,6 +77,36 @@ def link_similar_documents(
     )
 
 
+def find_similar_pairs(
+    documents: DataFrame, similarity: Similarity = Similarity(), *, largest_light: int | None = None
+) -> DataFrame:
+    """Every link of :func:`link_similar_documents`, one row per pair of texts: ``doc_id``, ``other_id``, ``n_links``.
+
+    Rows with the same text are named by their smallest id, and the smaller name comes first, a null last.
+    ``n_links`` counts the pairs of rows that a pair of texts stands for. A text in several rows is also paired
+    with itself, so the column sums to the number of all links.
+
+    No pair is skipped, so both the work and the result grow with the square of a group of different near copies.
+    """
+    with shared_scratch(documents.sparkSession, "jaccard") as scratch:
+        sets = _shingle_sets(documents, similarity, scratch)
+        linkable = sets.where(F.size("prefix") > 0)
+        candidates = _candidates(linkable.withColumn("family", F.col("node")), similarity, largest_light, scratch)
+        links = staged(_verified(candidates, linkable, similarity), scratch)
+
+        copies = documents.select(document_id(), _text_digest()).groupBy("digest")
+        names = copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
+        texts = staged(names.join(sets.where("size > 0"), "digest").select("node", "doc_id", "n_rows"), scratch)
+        named = links.join(texts, "node").join(texts.toDF("other", "other_id", "n_others"), "other")
+        between = named.selectExpr(
+            "least(doc_id, other_id) AS doc_id",
+            "IF(doc_id IS NULL OR other_id IS NULL, NULL, greatest(doc_id, other_id)) AS other_id",
+            "n_rows * n_others AS n_links",
+        )
+        within = texts.where("n_rows > 1").selectExpr("doc_id", "doc_id AS other_id", "n_rows * (n_rows - 1) DIV 2")
+        return staged(between.union(within))
+
+
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component of :func:`link_similar_documents`, with all its columns: that with the smallest id.
 
@@ -106,18 +137,23 @@ def _link_texts(documents: DataFrame, similarity: Similarity, largest_light: int
         crowds = connected_components(ties, scratch)
 
         with_families = linkable.join(crowds, "node", "left").withColumn("family", F.coalesce("component", "node"))
-        postings = _postings(with_families).select("node", "family", "size", "bucket", "rest")
-        postings = staged(in_mixed_buckets(_early_enough(postings, similarity, scratch), scratch), scratch)
-        if largest_light is None:
-            largest_light = cheapest_boundary(postings)
-        entries = _subset_entries(postings, largest_light).union(_list_entries(postings, similarity, largest_light))
-        candidates = _meeting_pairs(staged(in_mixed_buckets(staged(entries, scratch), scratch), scratch), similarity)
+        candidates = _candidates(with_families, similarity, largest_light, scratch)
 
         components = connected_components(_verified(candidates, linkable, similarity).union(crowds), scratch)
         placed = sets.join(components, "node", "left")
         return staged(placed.select("digest", "size", F.coalesce("component", "node").alias("component")))
 
 
+def _candidates(sets: DataFrame, similarity: Similarity, largest_light: int | None, scratch: str) -> DataFrame:
+    """Pairs of ``node`` and ``other``, among them every link between sets that differ in ``family``."""
+    postings = _postings(sets).select("node", "family", "size", "bucket", "rest")
+    postings = staged(in_mixed_buckets(_early_enough(postings, similarity, scratch), scratch), scratch)
+    if largest_light is None:
+        largest_light = cheapest_boundary(postings)
+    entries = _subset_entries(postings, largest_light).union(_list_entries(postings, similarity, largest_light))
+    return _meeting_pairs(staged(in_mixed_buckets(staged(entries, scratch), scratch), scratch), similarity)
+
+
 def _shingle_sets(documents: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
     """One ``node`` per distinct text. Exact copies merge within each task before they are shuffled."""
     texts = documents.select(document_text().alias("text")).distinct().select(_text_digest(), "text")

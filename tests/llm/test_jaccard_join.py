@@ -2,20 +2,26 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from loadbay.frames import local_frame
-from loadbay.llm import Similarity, drop_near_copies, jaccard_join, link_similar_documents
+from loadbay.llm import Similarity, drop_near_copies, find_similar_pairs, jaccard_join, link_similar_documents
 from loadbay.llm.jaccard_join import cheapest_boundary
 from tests.llm.support import by_id, components_of, documents, edited, prose, with_clashing_columns, words_of
 from tests.support import bag
 
 
-def all_pairs_result(texts, similarity):
+def shingle_sets(texts, similarity):
     n, sets = similarity.shingle_words, []
     for words in map(words_of, texts):
         sets.append({tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, 1))} if words else set())
+    return sets
+
+
+def all_pairs_result(texts, similarity):
+    sets = shingle_sets(texts, similarity)
     components = components_of(sets, lambda a, b: a and 100 * len(a & b) >= similarity.percent * len(a | b))
     return {doc_id: (len(sets[doc_id]), component) for doc_id, component in enumerate(components)}
 
@@ -52,6 +58,25 @@ def test_other_similarities_on_many_small_random_sets(spark, similarity, n_words
     assert by_id(result) == all_pairs_result(texts, similarity)
 
 
+@pytest.mark.parametrize("largest_light", [None, 80], ids=["by cost", "mixed"])
+def test_pairs_hold_every_link_also_within_a_crowd(spark, largest_light):
+    texts, expected = tricky_texts(), Counter()
+    named = sorted(zip(map(texts.index, texts), shingle_sets(texts, Similarity()), strict=True))
+    for (doc_id, one), (other_id, other) in combinations(named, 2):
+        if one and 100 * len(one & other) >= 75 * len(one | other):
+            expected[doc_id, other_id] += 1
+
+    pairs = find_similar_pairs(with_clashing_columns(documents(spark, texts)), largest_light=largest_light)
+
+    assert bag(pairs) == Counter((*pair, n_links) for pair, n_links in expected.items())
+
+
+def test_pairs_of_null_ids_and_repeated_rows(spark):
+    rows = documents(spark, [(None, "a"), (4, "A"), (4, "A"), (None, "b"), (5, None), (6, None)])
+
+    assert bag(find_similar_pairs(rows)) == Counter([(4, None, 2), (4, 4, 1)])
+
+
 def test_checks_grow_with_a_group_of_near_copies_and_not_with_its_square(spark, monkeypatch):
     verified, n_checks = jaccard_join._verified, []
 
