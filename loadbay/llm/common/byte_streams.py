@@ -81,7 +81,7 @@ class ByteStream:
 
     def skip_to(self, pattern: re.Pattern[bytes], start: int, longest: int) -> int:
         """Where a pattern of at most ``longest`` bytes next matches, or else the end. Skipped bytes are released."""
-        self.release(start)
+        self.release(max(start, self._offset))
         while (found := pattern.search(self._held)) is None:
             self.release(max(self._end - longest, self._offset))
             if not self._fetch():

@@ -139,7 +139,10 @@ def salvage_warc(
     A record must pass its gzip checksum and have a well-formed header, the stated length and the stated block
     digest. No damage fails the job: the bytes up to the next sound record become a gap. An empty file has
     neither, and an absent field is null. Without ``payloads`` only their sizes and digests are kept. An archive
-    above ``whole_bytes`` is streamed, one gzip member or plain record at a time, where :func:`map_files` can do so.
+    above ``whole_bytes`` is streamed, one record at a time, where :func:`map_files` can do so.
+
+    A gzip member may hold any number of records. If one with several is corrupt, those that pass a block digest
+    stay. No digest covers their headers, so the member is logged as a gap too.
     """
     schema = to_arrow_schema(StructType.fromDDL(_SCAN_COLUMNS))
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import pickle
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -20,10 +22,14 @@ _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE)
 _LONGEST_START = len(b"WARC/0.18\r\n")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_CORRUPT = "corrupt member"
 
 _STEP_BYTES = 16 << 10
-# A member or record beyond this is quarantined, which bounds what a compression bomb or a wrong length can claim.
+# A record beyond this is quarantined, which bounds the memory that a compression bomb or a wrong length can claim.
+# A member may hold any number of records.
 MAX_MEMBER_BYTES = 1 << 30
+# The records of a member wait for its checksum, and beyond this size they do so in a temporary file.
+_HELD_BYTES = 32 << 20
 
 
 class Record(NamedTuple):
@@ -73,10 +79,10 @@ def scan_archive(chunks: Iterable[bytes], *, in_member: bool = False) -> Iterato
         stream.release(position)
         try:
             if opening == _GZIP_MAGIC and not in_member:
-                found, end = _read_member(stream, position)
+                found, end, next_fault = _read_member(stream, position)
             else:
                 record = _read_record(stream, position)
-                found, end = [record], record.end
+                found, end, next_fault = [record], record.end, None
         except _Damage as damage:
             if fault is None:
                 gap_start, fault = position, str(damage)
@@ -85,35 +91,85 @@ def scan_archive(chunks: Iterable[bytes], *, in_member: bool = False) -> Iterato
         if fault is not None:
             yield Gap(gap_start, position, fault)
         yield from found
-        position, fault = end, None
+        gap_start, position, fault = position, end, next_fault
     if fault is not None:
         yield Gap(gap_start, position, fault)
 
 
-def _read_member(stream: ByteStream, start: int) -> tuple[list[Record | Gap], int]:
-    """What a gzip member holds, and its end. One with damage beside sound records is also reported as a gap."""
-    content, end, complete = _inflate(stream, start)
-    found = [item._replace(start=start, end=end) for item in scan_archive(content, in_member=True)]
-    records, gaps = ([item for item in found if isinstance(item, kind)] for kind in (Record, Gap))
-    if not complete:
-        gaps = [Gap(start, end, "truncated member")]
-    if gaps and not records:
-        raise _Damage(gaps[0].fault)
-    return records + gaps[:1], end
-
+class _Member:
+    """A gzip member, read up to ``position`` and inflated to ``n_bytes``. zlib checks its CRC and size."""
+
+    def __init__(self, stream: ByteStream, start: int):
+        self._stream, self._inflater = stream, zlib.decompressobj(wbits=31)
+        self.position, self.n_bytes, self.fault = start, 0, None
+
+    def pieces(self) -> Iterator[bytes]:
+        """The content, up to the member's end or to its ``fault``."""
+        step_bytes = _STEP_BYTES
+        while not self._inflater.eof and (step := self._stream.read(self.position, step_bytes)):
+            before = self._inflater.copy()
+            try:
+                yield self._inflate(step)
+            except zlib.error:
+                if step_bytes == 1:
+                    self.fault = _CORRUPT
+                    return
+                # zlib withholds all output of a step that fails, so that step is taken again byte by byte.
+                self._inflater, step_bytes = before, 1
+        self.fault = None if self._inflater.eof else "truncated member"
+
+    def skip_to(self, end: int) -> int:
+        """Where content that is known to inflate ends. Its last byte is left, or zlib would read on into damage."""
+        while (n_left := end - 1 - self.n_bytes) > 0:
+            self._inflate(self._stream.read(self.position, _STEP_BYTES), n_left)
+        return self.position
+
+    def _inflate(self, step: bytes, most: int = 0) -> bytes:
+        piece = self._inflater.decompress(step, most)
+        self.position += len(step) - len(self._inflater.unused_data or self._inflater.unconsumed_tail)
+        self.n_bytes += len(piece)
+        return piece
+
+
+def _read_member(stream: ByteStream, start: int) -> tuple[Iterator[Record | Gap], int, str | None]:
+    """What a gzip member holds, where the scan goes on, and the member's fault if it did not reach a sound end.
+
+    One with damage beside sound records is also reported as a gap. Of a corrupt member only the records with a
+    block digest stay, and none if it holds just one record, as the failed checksum is then that record's own.
+    """
+    member, settled, waiting = _Member(stream, start), _Member(stream, start), SpooledTemporaryFile(_HELD_BYTES)
+    n_records, sound_end, digested_end, inner_fault = 0, 0, 0, None
+
+    def content() -> Iterator[bytes]:
+        for piece in member.pieces():
+            yield piece
+            if member.position - settled.position > _HELD_BYTES:
+                stream.release(settled.skip_to(max(sound_end, member.n_bytes - MAX_MEMBER_BYTES)))
+
+    def kept() -> Iterator[Record | Gap]:
+        with waiting:
+            waiting.seek(0)
+            for fields, block in (pickle.load(waiting) for _ in range(n_records)):
+                if member.fault != _CORRUPT or _stated_digest(fields):
+                    yield Record(start, member.position, fields, block)
+        if inner_fault and not member.fault:
+            yield Gap(start, member.position, inner_fault)
+
+    for item in scan_archive(content(), in_member=True):
+        if isinstance(item, Gap):
+            is_oversized = item.end - item.start > MAX_MEMBER_BYTES
+            inner_fault = inner_fault or ("oversized member" if is_oversized else item.fault)
+            continue
+        pickle.dump((item.fields, item.block), waiting)
+        n_records, sound_end = n_records + 1, item.end
+        digested_end = item.end if _stated_digest(item.fields) else digested_end
 
-def _inflate(stream: ByteStream, start: int) -> tuple[list[bytes], int, bool]:
-    """A member's content, its end, and whether it has one before the archive ends. zlib checks its CRC and size."""
-    inflater, pieces, n_bytes, position = zlib.decompressobj(wbits=31), [], 0, start
-    while not inflater.eof and (step := stream.read(position, _STEP_BYTES)):
-        try:
-            pieces.append(inflater.decompress(step))
-        except zlib.error:
-            raise _Damage("corrupt member") from None
-        position, n_bytes = position + len(step), n_bytes + len(pieces[-1])
-        if n_bytes > MAX_MEMBER_BYTES:
-            raise _Damage("oversized member")
-    return pieces, position - len(inflater.unused_data), inflater.eof
+    if member.fault == _CORRUPT:
+        sound_end = 0 if n_records == 1 and sound_end == member.n_bytes and not inner_fault else digested_end
+    if not sound_end and (fault := member.fault or inner_fault):
+        waiting.close()
+        raise _Damage(fault)
+    return kept(), settled.skip_to(sound_end) if member.fault else member.position, member.fault
 
 
 def _read_head(stream: ByteStream, start: int) -> re.Match[bytes]:
@@ -143,15 +199,18 @@ def _read_record(stream: ByteStream, start: int) -> Record:
     if length > MAX_MEMBER_BYTES or stream.read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damage("bad length")
     block = stream.read(block_start, length)
-    if not _matches_digest(block, fields.get("warc-block-digest", "")):
+    if (stated := _stated_digest(fields)) and not _matches_digest(block, *stated):
         raise _Damage("digest mismatch")
     return Record(start, block_start + length + len(_BLANK_LINE), fields, block)
 
 
-def _matches_digest(block: bytes, stated: str) -> bool:
-    """Whether a block has a digest in base 16 or 32. One that is absent or of an unknown kind cannot object."""
-    algorithm, _, value = stated.lower().replace("-", "").partition(":")
-    if algorithm not in _DIGEST_ALGORITHMS:
-        return True
+def _stated_digest(fields: Mapping[str, str]) -> tuple[str, str] | None:
+    """The algorithm and the value of a record's block digest, unless it is absent or of an unknown kind."""
+    algorithm, _, value = fields.get("warc-block-digest", "").lower().replace("-", "").partition(":")
+    return (algorithm, value) if algorithm in _DIGEST_ALGORITHMS else None
+
+
+def _matches_digest(block: bytes, algorithm: str, value: str) -> bool:
+    """Whether a block has a digest in base 16 or 32."""
     digest = hashlib.new(algorithm, block, usedforsecurity=False).digest()
     return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import tracemalloc
+import zlib
 from collections import Counter
 from itertools import batched, chain, repeat
 
@@ -82,6 +83,39 @@ def test_an_archive_gzipped_as_a_whole_keeps_the_records_before_its_cut():
     assert scanned(data) == (BLOCKS[:3], [Gap(0, len(data), "truncated member")])
 
 
+def test_a_member_of_any_size_is_read_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(warc_format, "MAX_MEMBER_BYTES", 10_000)
+    monkeypatch.setattr(warc_format, "_HELD_BYTES", 10_000, raising=False)
+    member = gzip.compress(PLAIN[0] * 10_000, compresslevel=0)
+    chunks = [*map(bytes, batched(member, 50_000)), MEMBERS[1]]
+    tracemalloc.start()
+    try:
+        found = Counter((item.start, item.end, item[-1]) for item in scan_archive(chunks))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert found == {(0, len(member), BLOCKS[0]): 10_000, (len(member), len(member + MEMBERS[1]), BLOCKS[1]): 1}
+    assert peak_bytes < 1_000_000
+
+
+@pytest.mark.parametrize("level", [0, 9])
+@pytest.mark.parametrize("n_sound", [1, 2])
+def test_a_corrupt_member_keeps_each_record_before_the_damage_once(level, n_sound):
+    deflater = zlib.compressobj(level, wbits=31)
+    sound = deflater.compress(b"".join(PLAIN[:n_sound]) + PLAIN[2][:99]) + deflater.flush(zlib.Z_SYNC_FLUSH)
+    damaged = sound + b"\xff" * 50
+
+    assert scanned(damaged + MEMBERS[3]) == ([*BLOCKS[:n_sound], BLOCKS[3]], [Gap(0, len(damaged), "corrupt member")])
+
+
+def test_a_failed_checksum_costs_only_the_records_without_a_digest():
+    undigested = PLAIN[1].replace(b"WARC-Block-Digest", b"Note")
+    damaged = flipped(gzip.compress(PLAIN[0] + undigested + PLAIN[2]), -6)
+
+    assert scanned(damaged + MEMBERS[3]) == ([BLOCKS[0], *BLOCKS[2:]], [Gap(0, len(damaged), "corrupt member")])
+
+
 def test_a_compression_bomb_is_quarantined(monkeypatch):
     monkeypatch.setattr(warc_format, "MAX_MEMBER_BYTES", 10_000)
 
