@@ -43,7 +43,8 @@ class Mix:
     Attributes:
         sources: ``source``, ``rank``, ``weight``, ``source_size`` and ``target``, in words.
         units: ``unit``, ``doc_id``, the ``rank`` of its source, its ``size`` in words and its ``n_rows``.
-        draws: ``unit``, ``epoch`` and ``position``, the words in the mix up to the end of this draw.
+        draws: ``unit``, which of its rows as ``repeat`` from 1, ``epoch`` and ``position``, the words in the mix
+            up to the end of this draw.
     """
 
     sources: DataFrame
@@ -52,17 +53,19 @@ class Mix:
 
     def allocation(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``n_copies``."""
-        copies = self.draws.groupBy("unit").agg(F.count("*").alias("n_copies"))
-        units = self.units.join(copies, "unit", "left").fillna(0, "n_copies").join(self.sources, "rank")
-        rows = units.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
-        return rows.selectExpr(
+        copies = self.draws.groupBy("unit", "repeat").agg(F.count("*").alias("n_copies"))
+        rows = _repeats(self.units).join(copies, ["unit", "repeat"], "left").fillna(0, "n_copies")
+        return rows.join(self.sources, "rank").selectExpr(
             "doc_id", "size", "source_size", "target", "size * n_copies AS taken", "source", "n_copies"
         )
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The planned documents with all their columns, each as often as it is drawn, in the order of the mix."""
         keyed = documents.select(_unit().alias("unit"), F.struct("*").alias("document"))
-        return keyed.join(self.draws, "unit").orderBy("position").select("document.*")
+        rows, repeated = keyed.withColumn("repeat", F.lit(1)), self.units.where("n_rows > 1").select("unit", "n_rows")
+        if not repeated.isEmpty():
+            rows = rows.join(repeated, "unit", "left_anti").unionByName(_numbered(keyed.join(repeated, "unit")))
+        return rows.join(self.draws, ["unit", "repeat"]).orderBy("position").select("document.*")
 
 
 def plan_mix(
@@ -80,7 +83,7 @@ def plan_mix(
     they are partitioned: equal finish times go by the source's rank. Only sizes are shuffled, not texts.
 
     A null ``source`` is a source like any other. Documents without words, null texts among them, and sources
-    without a positive weight are never drawn. Ids may be null. Repeated rows all count and are drawn together.
+    without a positive weight are never drawn. Ids may be null. Repeated rows all count and are drawn one by one.
     Other columns are ignored, and no rows give an empty mix.
     """
     if max_epochs < 1 or budget_share < 0 or (budget_words or 0) < 0:
@@ -103,6 +106,23 @@ def _unit() -> Column:
     return digest_of(document_id(), "source", F.xxhash64(document_text()))
 
 
+def _repeats(units: DataFrame) -> DataFrame:
+    """Each unit once for every row that it stands for, numbered from 1 as ``repeat``."""
+    return units.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Give each ``document`` of a unit its own ``repeat``. They may differ in other columns, so all columns decide.
+
+    The units are laid end to end and counted by ranges, so that a large one is shared among many tasks. Any
+    ``n_rows`` numbers in a row leave each remainder once.
+    """
+    order = {"content": F.sha2(F.to_json("document"), 256), "tie": F.monotonically_increasing_id()}
+    with shared_scratch(rows.sparkSession, "repeats") as scratch:
+        rows = with_running_totals(staged(rows.withColumns(order), scratch), ["unit", *order], scratch, number=F.lit(1))
+        return staged(rows.selectExpr("unit", "document", "number % n_rows + 1 AS repeat"))
+
+
 def _weigh_sources(sized: DataFrame, weights: Weights, scratch: str) -> DataFrame:
     """Sources stay a table, because there may be as many as there are web hosts."""
     totals = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("n_rows")).alias("source_size"))
@@ -119,14 +139,16 @@ def _draw(units: DataFrame, sources: DataFrame, max_epochs: int, seed: int, scra
     Taking away the words of the queues before it leaves each source's own running total.
     """
     epoch = F.explode(F.sequence(F.lit(1), F.lit(max_epochs))).alias("epoch")
-    queued = units.where("size > 0").select("unit", "rank", F.expr("size * n_rows AS words"), epoch)
-    queued = queued.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "unit"))
-    queued = with_running_totals(queued, ["rank", "epoch", "lot", "unit"], scratch, in_all_queues=F.col("words"))
+    queued = _repeats(units.where("size > 0")).select("unit", "repeat", "rank", F.col("size").alias("words"), epoch)
+    # The hash skips a null, so the lot of a unit's first row depends on the unit alone.
+    queued = queued.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "unit", F.nullif("repeat", F.lit(1))))
+    order = ["rank", "epoch", "lot", "unit", "repeat"]
+    queued = with_running_totals(queued, order, scratch, in_all_queues=F.col("words"))
 
     finish = ((F.col("in_all_queues") - max_epochs * F.col("words_before")) / F.col("weight")).alias("finish")
-    timed = queued.join(sources.where("weight > 0"), "rank").select("unit", "epoch", "rank", "words", finish)
+    timed = queued.join(sources.where("weight > 0"), "rank").select("unit", "repeat", "epoch", "rank", "words", finish)
     merged = with_running_totals(staged(timed, scratch), ["finish", "rank"], scratch, position=F.col("words"))
-    return merged.select("unit", "epoch", "position")
+    return merged.select("unit", "repeat", "epoch", "position")
 
 
 def _target(sources: DataFrame, budget: float, max_epochs: int) -> Column:

@@ -6,9 +6,10 @@ from itertools import accumulate
 
 import pytest
 
+from loadbay.frames import local_frame
 from loadbay.llm import named_weights, plan_mix
 from loadbay.llm.queries import standard_mix
-from tests.llm.support import documents, with_clashing_columns
+from tests.llm.support import DOCUMENT_COLUMNS, documents, with_clashing_columns
 from tests.support import bag
 
 # In the order of their code points, with null last, the sources weigh 5, 2, 1 and 5.
@@ -73,6 +74,28 @@ def test_odd_rows_and_sources_without_weight(spark):
     assert bag(mix.allocation().select("doc_id", "size", "target", "taken")) == Counter(expected)
 
 
+def test_the_budget_cuts_between_repeats_of_one_row(spark):
+    rows = documents(spark, [(1, "a b c", "web")] * 300)
+
+    mix = standard_mix(rows)
+
+    assert Counter(row.taken for row in mix.allocation().collect()) == {3: 150, 6: 150}
+    assert sorted(row.position for row in mix.draws.collect()) == list(range(3, 1351, 3))
+    assert mix.apply(rows).count() == 450
+
+
+def test_repeats_that_differ_in_another_column_are_each_drawn_on_any_partitions(spark):
+    repeats = [(n % 2, "a b", "web", n) for n in range(19)]
+    rows = local_frame(spark, [*repeats, (2, "c d", "web", 19)], f"{DOCUMENT_COLUMNS}, tag long")
+    mix = standard_mix(rows)
+
+    tags = [row.tag for row in mix.apply(rows).collect()]
+
+    assert sorted(tags[:20]) == list(range(20))
+    assert len(tags[20:]) == len(set(tags[20:])) == 10
+    assert [row.tag for row in mix.apply(rows.repartition(7)).collect()] == tags
+
+
 def test_no_rows_give_an_empty_mix(spark):
     mix = standard_mix(documents(spark, []))
 
