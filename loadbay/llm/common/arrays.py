@@ -56,6 +56,22 @@ def distinct_hashes(hashes: np.ndarray) -> Distinct:
     return Distinct(ordered.take(starts), order.take(starts), inverse)
 
 
+def find_hashes(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each wanted hash, its index among some ascending ``known`` ones if it is there, or else any index.
+
+    Hashes are spread evenly, so a table by their leading bits leads to within a few steps of each.
+    """
+    shift = np.uint64(max(int(known[-1] - known[0]).bit_length() - len(known).bit_length(), 0))
+    sizes = np.bincount((known - known[0] >> shift).view(np.int64))
+    wanted = np.clip(wanted, known[0], known[-1])
+    places = (np.cumsum(sizes) - sizes).take((wanted - known[0] >> shift).view(np.int64))
+    behind = np.flatnonzero(known.take(places) < wanted)
+    while len(behind):
+        places[behind] = moved = places.take(behind) + 1
+        behind = behind.compress(known.take(moved) < wanted.take(behind))
+    return places
+
+
 def run_numbers(lengths: np.ndarray) -> np.ndarray:
     """For every element of runs with these lengths, the number of its run."""
     return np.repeat(np.arange(len(lengths)), lengths)
@@ -97,6 +113,21 @@ def joined_cells(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(content[edges[0] : edges[-1]], dtype)
 
 
+def as_planes(numbers: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up as one row per byte that the largest needs, the highest first. So they compress well."""
+    n_bytes = max(int(numbers.max(initial=0)).bit_length() + 7 >> 3, 1)
+    return np.stack([(numbers >> 8 * byte).astype(np.uint8) for byte in reversed(range(n_bytes))])
+
+
+def from_planes(planes: np.ndarray) -> np.ndarray:
+    """The numbers that :func:`as_planes` took apart."""
+    numbers = planes[0].astype(np.int64)
+    for plane in planes[1:]:
+        numbers <<= 8
+        numbers |= plane
+    return numbers
+
+
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one mix of the bits of unsigned 64-bit numbers. The constants are those of SplitMix64."""
     mixed = hashes >> 30

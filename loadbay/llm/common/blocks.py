@@ -11,8 +11,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.frames import union_all
 from loadbay.llm.common.arrays import as_cells, distinct_hashes, joined_cells, run_starts, tally
 from loadbay.llm.common.staging import LARGE_CELLS, staged
 from loadbay.llm.common.tasks import map_portions
-from loadbay.llm.common.words import Words
+from loadbay.llm.common.words import Tokens, Words
 
 # The keys that one shard holds in memory at most, apart from chance.
-_KEYS_PER_SHARD = 1_500_000
-_OFFER_BYTES = 8 << 20
+KEYS_PER_SHARD = 1_500_000
 _LARGE = 255
 
 
@@ -40,7 +37,7 @@ class Block:
 
     number: int
     rows: pa.Table
-    words: Words
+    words: Words | Tokens
 
     def pack(self) -> bytes:
         return zstandard.compress(pickle.dumps(self, pickle.HIGHEST_PROTOCOL), 1)
@@ -58,23 +55,22 @@ class Blocks:
     n_tokens: int
 
     @classmethod
-    def store(cls, documents: DataFrame, scratch: str) -> Blocks:
+    def store(cls, documents: DataFrame, scratch: str, form: type[Words | Tokens] = Words) -> Blocks:
         """Cut documents, whose ``text`` is never null, into blocks in a scratch folder."""
 
         def pack(portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
             for ordinal, portion in enumerate(portions):
-                words = Words.of(pc.ascii_lower(portion["text"].combine_chunks()))
+                words = form.of(pc.ascii_lower(portion["text"].combine_chunks()))
                 # A slice would be pickled with all the rows of the batch that it was cut from.
                 rows = portion.drop_columns("text").take(np.arange(len(portion)))
                 block = Block(TaskContext.get().partitionId() << 32 | ordinal, rows, words)
-                n_tokens = len(words.codes) + len(portion)
-                yield pa.table({"block": [block.number], "n_tokens": [n_tokens], "content": [block.pack()]})
+                yield pa.table({"block": [block.number], "n_tokens": [words.n_tokens], "content": [block.pack()]})
 
         packed = map_portions(documents, pack, "block long, n_tokens long, content binary")
         frame = staged(packed, scratch, LARGE_CELLS)
         return cls(frame.drop("n_tokens"), frame.agg(F.sum("n_tokens")).first()[0] or 0)
 
-    def count(self, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
+    def count(self, keys_of: Callable[[Words | Tokens], np.ndarray]) -> DataFrame:
         """Answers with the ``count`` of each key in the corpus, for at most one key per token.
 
         ``owned`` is true for exactly one of the blocks that have the key, if it occurs more than once.
@@ -83,54 +79,17 @@ class Blocks:
 
         def ask(block: Block) -> pa.Table:
             keys, counts = tally(keys_of(block.words))
-            return _to_shards(block.number, keys, n_shards, count=counts)
+            return to_shards(block.number, keys, n_shards, count=counts)
 
         def answer(asked: pa.Table) -> pa.Table:
             keys = distinct_hashes(joined_cells(asked["keys"], np.uint64))
             totals = np.bincount(keys.inverse, values_of(asked, "count")).astype(np.int64)
             owned = np.zeros(len(keys.inverse), bool)
             owned[keys.first[totals > 1]] = True
-            return _to_blocks(asked, count=totals[keys.inverse], owned=owned)
+            return to_blocks(asked, count=totals[keys.inverse], owned=owned)
 
-        questions = self._map(ask, _message_columns("count") + ", keys binary")
-        return questions.groupBy("shard").applyInArrow(answer, _message_columns("count", "owned"))
-
-    def look_up(self, keys_of: Callable[[Words], np.ndarray], n_keys: int, **tables: DataFrame) -> DataFrame:
-        """Answers with the value of each key in each named table, or 0 where it has none.
-
-        A table has two columns, its distinct long keys and their long or double values, either one per row or
-        as lists. ``n_keys`` bounds the tables' keys and the keys asked for together.
-        """
-        n_shards = _n_shards(self.frame, n_keys)
-        dtypes = {name: np.float64 if "double" in table.dtypes[1][1] else np.int64 for name, table in tables.items()}
-
-        def ask(block: Block) -> pa.Table:
-            return _to_shards(block.number, tally(keys_of(block.words))[0], n_shards)
-
-        def offer(table_number: int, portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
-            for portion in portions:
-                flat = [pc.list_flatten(column) if column.type.num_fields else column for column in portion.columns]
-                keys = distinct_hashes(flat[0].to_numpy().view(np.uint64))
-                yield _to_shards(table_number, keys.values, n_shards, value=flat[1].to_numpy()[keys.first])
-
-        def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
-            parts = [asked, *[offered.filter(pc.equal(offered["block"], number)) for number in range(len(dtypes))]]
-            sent = [joined_cells(part["keys"], np.uint64) for part in parts]
-            keys, values = distinct_hashes(np.concatenate(sent)), {}
-            wanted, *known = np.split(keys.inverse, np.cumsum([len(own) for own in sent])[:-1])
-            for (name, dtype), part, entries in zip(dtypes.items(), parts[1:], known, strict=True):
-                by_entry = np.zeros(len(keys.values), dtype)
-                by_entry[entries] = values_of(part, "value", dtype)
-                values[name] = by_entry[wanted]
-            return _to_blocks(asked, **values)
-
-        questions = self._map(ask, _message_columns() + ", keys binary")
-        offers = union_all(
-            map_portions(table, partial(offer, number), _message_columns("value") + ", keys binary", _OFFER_BYTES)
-            for number, table in enumerate(tables.values())
-        )
-        shards = questions.groupBy("shard").cogroup(offers.groupBy("shard"))
-        return shards.applyInArrow(answer, _message_columns(*tables))
+        questions = self.map(ask, message_columns("count") + ", keys binary")
+        return questions.groupBy("shard").applyInArrow(answer, message_columns("count", "owned"))
 
     def with_answers(self, answers: DataFrame, compute: Callable[[Block, pa.Table], pa.Table], ddl: str) -> DataFrame:
         """Rows computed from each block and its answers, whose values follow its distinct keys in order."""
@@ -140,43 +99,28 @@ class Blocks:
 
         return self.frame.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, ddl)
 
-    def _map(self, compute: Callable[[Block], pa.Table], ddl: str) -> DataFrame:
-        def run(portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
-            return (compute(Block.unpack(cell)) for portion in portions for cell in portion["content"])
-
-        return map_portions(self.frame, run, ddl)
-
-
-def sum_by_key(
-    rows: DataFrame, terms_of: Callable[[pa.Table], tuple[np.ndarray, ...]], n_keys: int, *names: str
-) -> DataFrame:
-    """One row per ``key``, with a sum under each name.
+    def annotated(self, answers: DataFrame, annotate: Callable[[Tokens, pa.Table], Tokens], scratch: str) -> Blocks:
+        """The blocks stored anew with what they learn from their answers, for many passes without a shuffle."""
 
-    ``terms_of`` turns some rows into keys and, per name, a double for each. ``n_keys`` bounds all keys together.
-    """
-    n_shards = _n_shards(rows, n_keys)
+        def pack(block: Block, answered: pa.Table) -> pa.Table:
+            content = replace(block, words=annotate(block.words, answered)).pack()
+            return pa.table({"block": [block.number], "content": [content]})
 
-    def summed(keys: np.ndarray, *terms: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        distinct = distinct_hashes(keys)
-        sums = {name: np.bincount(distinct.inverse, values) for name, values in zip(names, terms, strict=True)}
-        return distinct.values, sums
+        packed = self.with_answers(answers, pack, "block long, content binary")
+        return replace(self, frame=staged(packed, scratch, LARGE_CELLS))
 
-    def send(portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        for portion in portions:
-            keys, sums = summed(*terms_of(portion))
-            yield _to_shards(0, keys, n_shards, **sums)
+    def map(self, compute: Callable[[Block], pa.Table], ddl: str) -> DataFrame:
+        """Rows computed from each block alone."""
 
-    def add(sent: pa.Table) -> pa.Table:
-        keys, sums = summed(joined_cells(sent["keys"], np.uint64), *[values_of(sent, n, np.float64) for n in names])
-        return pa.table({"key": keys.view(np.int64), **sums})
+        def run(portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
+            return (compute(Block.unpack(cell)) for portion in portions for cell in portion["content"])
 
-    shards = map_portions(rows, send, _message_columns(*names) + ", keys binary").groupBy("shard")
-    return shards.applyInArrow(add, ", ".join(["key long", *[f"{name} double" for name in names]]))
+        return map_portions(self.frame, run, ddl)
 
 
 def _n_shards(rows: DataFrame, n_keys: int) -> int:
     """Enough to bound their size, and to give every core a few."""
-    return max(math.ceil(n_keys / _KEYS_PER_SHARD), 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    return max(math.ceil(n_keys / KEYS_PER_SHARD), 4 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def values_of(messages: pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:
@@ -199,11 +143,11 @@ def _value_cells(lengths: np.ndarray, columns: dict[str, np.ndarray]) -> dict[st
     return cells
 
 
-def _message_columns(*names: str) -> str:
+def message_columns(*names: str) -> str:
     return ", ".join(["shard long", "block long", *[f"{name} binary, large_{name} binary" for name in names]])
 
 
-def _to_shards(sender: int, keys: np.ndarray, n_shards: int, **values: np.ndarray) -> pa.Table:
+def to_shards(sender: int, keys: np.ndarray, n_shards: int, **values: np.ndarray) -> pa.Table:
     """Ascending keys and their values, as one row per shard."""
     shards = ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
     starts = run_starts(shards)
@@ -212,7 +156,7 @@ def _to_shards(sender: int, keys: np.ndarray, n_shards: int, **values: np.ndarra
     return pa.table({**route, **_value_cells(lengths, values), "keys": as_cells(keys, lengths)})
 
 
-def _to_blocks(asked: pa.Table, **values: np.ndarray) -> pa.Table:
+def to_blocks(asked: pa.Table, **values: np.ndarray) -> pa.Table:
     """Values that follow the keys of a shard's questions, as one row per question."""
     lengths = pc.binary_length(asked["keys"]).to_numpy() // 8
     return pa.table({"shard": asked["shard"], "block": asked["block"], **_value_cells(lengths, values)})

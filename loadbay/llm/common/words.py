@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loadbay.llm.common.arrays import as_lists, joined_cells, run_places, run_sums, scramble
+from loadbay.llm.common.arrays import as_lists, as_planes, from_planes, joined_cells, run_places, run_sums, scramble
 
 # An arbitrary key that stands before a text's first word and after its last.
 BOUNDARY = np.uint64(0x9E3779B97F4A7C15)
@@ -30,6 +30,11 @@ class Words:
         is_word = codes != encoded.dictionary.index("").as_py()
         return cls(encoded.dictionary, codes[is_word], run_sums(is_word, pieces.value_lengths().to_numpy()))
 
+    @property
+    def n_tokens(self) -> int:
+        """The words, and one more per text."""
+        return len(self.codes) + len(self.lengths)
+
     def keys(self) -> np.ndarray:
         """A 64-bit hash of every word."""
         return _hashes(self.vocabulary).take(self.codes)
@@ -40,6 +45,43 @@ class Words:
         return pc.binary_join(as_lists(words, self.lengths * wanted), " ")
 
 
+@dataclass(frozen=True)
+class Tokens:
+    """Each text's words and then an end mark, known only by key: the compact form for work that needs no letters.
+
+    ``vocabulary`` holds the keys that occur, ``planes`` each token's index in it, and ``lengths`` the tokens per text.
+    """
+
+    vocabulary: np.ndarray
+    planes: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        words = Words.of(texts)
+        keys, end = _hashes(words.vocabulary), words.vocabulary.index("").as_py()
+        # No word is empty, so the end mark can take the code of the empty string.
+        if end < 0:
+            keys, end = np.append(keys, BOUNDARY), len(keys)
+        keys[end] = BOUNDARY
+        return cls(keys, as_planes(np.insert(words.codes, np.cumsum(words.lengths), end)), words.lengths + 1)
+
+    @property
+    def n_tokens(self) -> int:
+        return self.planes.shape[1]
+
+    def codes(self) -> np.ndarray:
+        return from_planes(self.planes)
+
+    def ngrams(self, order: int) -> list[np.ndarray]:
+        """For n from 1 to ``order``, the key of the n-gram that ends at each token."""
+        return ngram_keys(self.vocabulary.take(self.codes()), run_places(self.lengths), order)
+
+    def longest(self) -> np.ndarray:
+        """The length of each token's longest n-gram. A text's start counts, so its first token has a bigram."""
+        return run_places(self.lengths) + 2
+
+
 def _hashes(strings: pa.Array) -> np.ndarray:
     """Each string is read in lanes of eight bytes, the last closed by a set bit, and every lane is mixed by place."""
     lengths = pc.binary_length(strings).to_numpy().astype(np.int64)

@@ -14,6 +14,7 @@ that occurs only once. N-grams are known by 64-bit keys.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,13 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidRequestError
-from loadbay.frames import labelled, local_frame, union_all
+from loadbay.frames import labelled, union_all
 from loadbay.jvm import input_bytes
-from loadbay.llm.common.arrays import as_lists, distinct_hashes, run_places, run_sums
-from loadbay.llm.common.blocks import Block, Blocks, sum_by_key, values_of
+from loadbay.llm.common.arrays import as_planes, distinct_hashes, from_planes, run_sums, tally
+from loadbay.llm.common.blocks import KEYS_PER_SHARD, Block, Blocks, values_of
 from loadbay.llm.common.columns import document_id, document_text
+from loadbay.llm.common.key_tables import SHARD_COLUMNS, Columns, Part, list_entries
 from loadbay.llm.common.staging import LARGE_CELLS, staged, write_table
-from loadbay.llm.common.words import BOUNDARY, Words, ngram_keys
+from loadbay.llm.common.tasks import map_portions
+from loadbay.llm.common.words import Tokens
 from loadbay.storage import Storage, join_path, shared_scratch
 
 # Counts up to this get a Good-Turing discount.
@@ -40,16 +43,12 @@ TOKEN_DEDUCTION = 0.1
 # What a low count gives up where the counts of counts are too irregular for a Good-Turing estimate.
 FALLBACK_DEDUCTION = 0.5
 
-# A row holds a run of n-grams, because Spark hands lists to Python much faster than rows.
-_NGRAM_COLUMNS = "keys array<long>, counts array<long>, order int"
-_BACKOFF_COLUMNS = "key long, log_backoff double, order int"
-_COUNTED_COLUMNS = (
-    "order int, n_with_count array<long>, n_tokens long, keys array<long>, counts array<long>, contexts array<long>, "
-    "context_counts array<long>, suffix_counts array<long>, suffix_context_counts array<long>"
-)
-# The keys of a run ascend, so their differences are shorter than they are.
-_LONG_RUNS = {**LARGE_CELLS, "parquet.writer.version": "v2"}
-# Looking n-grams up shuffles several times the input's size. Passes over parts of it share that disk space.
+_STORED_VALUES = ("count", "log_backoff")
+_CONTEXT_TERMS = {"count": np.int64, "kept": np.float64, "below": np.float64}
+# The keys that blocks send weigh several times as much as their text. Passes over parts of the model, and in
+# scoring also over parts of the input, share that disk space.
+_MAX_PARTS = 3
+_MIN_PART_TOKENS = 8_000_000
 _MAX_PASSES = 4
 _MIN_PASS_BYTES = 16 << 20
 
@@ -97,11 +96,12 @@ def good_turing_deductions(n_with_count: dict[int, int]) -> list[float]:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A model in the folder ``location``: the tables ``ngrams`` and ``backoffs``, both partitioned by ``order``."""
+    """A model in the folder ``location``: one table of n-grams per order, with a subfolder for each of ``parts``."""
 
     spark: SparkSession
     location: str
     discounting: Discounting
+    parts: list[Part]
 
     @classmethod
     def train(cls, documents: DataFrame, location: str, order: int = 3) -> KatzModel:
@@ -112,30 +112,43 @@ class KatzModel:
         """
         if order < 1:
             raise InvalidRequestError("the order of a model must be at least 1")
-        spark = documents.sparkSession
+        spark, storage = documents.sparkSession, Storage(documents.sparkSession)
+        if storage.exists(join_path(location, "ngrams")):
+            raise InvalidRequestError(f"{location} already holds n-grams; a model needs a new folder")
+        n_cores = spark.sparkContext.defaultParallelism
         with shared_scratch(spark, "ngrams") as scratch:
-            counted = _count_ngrams(documents.select(document_text().alias("text")), order, scratch)
-            discounting = _fit_discounting(counted, order)
-            write_table(_backoff_weights(counted, discounting), join_path(location, "backoffs"), None, ["order"])
-            write_table(counted.select("keys", "counts", "order"), join_path(location, "ngrams"), _LONG_RUNS, ["order"])
-        Storage(spark).write_note(join_path(location, "model.json"), vars(discounting))
-        return cls(spark, location, discounting)
+            counted, discounting = _count_ngrams(documents.select(document_text().alias("text")), order, scratch)
+            n_parts = min(max(math.ceil(counted.n_tokens / _MIN_PART_TOKENS), 1), _MAX_PARTS)
+            # Larger shards compress better, so a small model gets just one per core in each part.
+            n_shards = max(math.ceil(counted.n_tokens / KEYS_PER_SHARD), n_parts * n_cores)
+            layout = {"n_shards": n_shards, "n_parts": n_parts}
+            model = cls(spark, location, discounting, Part.cut(**layout))
+            for part in model.parts if order > 1 else []:
+                terms_of = partial(_context_terms, discounting, part)
+                model._write(part, "contexts", part.sum_up(counted, terms_of, _CONTEXT_TERMS, _with_backoff))
+            # These come last, as they need the least disk space beside the model.
+            for part in model.parts:
+                model._write(part, "longest", part.sum_up(counted, partial(_longest_terms, part), {"count": np.int64}))
+        storage.write_note(join_path(location, "model.json"), {**vars(discounting), "layout": layout})
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> KatzModel:
         figures = Storage(spark).read_note(join_path(location, "model.json"))
         if figures is None:
             raise InvalidRequestError(f"{location} holds no finished model")
-        return cls(spark, location, Discounting(**figures))
+        if (layout := figures.pop("layout", None)) is None:
+            raise InvalidRequestError(f"the model in {location} has an earlier format, and must be trained again")
+        return cls(spark, location, Discounting(**figures), Part.cut(**layout))
 
     def ngrams(self) -> DataFrame:
         """``key``, ``count``, ``order`` and the ``discounted`` count of every stored n-gram."""
-        rows = self._runs().select(F.inline(F.arrays_zip("keys", "counts")).alias("key", "count"), "order")
+        rows = list_entries(self._shards(*self.parts), "count", "long").withColumnRenamed("table", "order")
         return rows.withColumn("discounted", self.discounting.column(F.col("order"), F.col("count")))
 
     def backoffs(self) -> DataFrame:
         """``key``, ``log_backoff`` and ``order`` of every context of a stored n-gram. All others weigh 1."""
-        return self.spark.read.schema(_BACKOFF_COLUMNS).parquet(join_path(self.location, "backoffs"))
+        return list_entries(self._shards(*self.parts), "log_backoff", "double").withColumnRenamed("table", "order")
 
     def score(self, documents: DataFrame, base_smoothing: float = 0.1) -> DataFrame:
         """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -145,94 +158,112 @@ class KatzModel:
         repeated, other columns are ignored, and no rows give no rows. No part of the model is broadcast.
         """
         texts = documents.select(document_id(), document_text().alias("text"))
-        tables = {"count": self._runs().drop("order"), "log_backoff": self.backoffs().drop("order")}
-        n_entries, order = self.discounting.n_ngrams + tables["log_backoff"].count(), self.discounting.order
+        keys_of = partial(_keys_to_look_up, self.discounting.order)
         evaluate = partial(_score_block, self.discounting, base_smoothing)
         n_passes = min(max(math.ceil(input_bytes(texts) / _MIN_PASS_BYTES), 1), _MAX_PASSES)
 
         def score_pass(number: int) -> DataFrame:
             with shared_scratch(self.spark, "scoring") as scratch:
-                blocks = Blocks.store(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_passes)) == number), scratch)
-                answers = blocks.look_up(partial(_all_keys, order), n_entries + order * blocks.n_tokens, **tables)
+                chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_passes)) == number)
+                blocks = Blocks.store(chosen, scratch, Tokens)
+                answers = union_all(
+                    staged(part.look_up(self._shards(part), blocks, keys_of, *_STORED_VALUES), scratch, LARGE_CELLS)
+                    for part in self.parts
+                )
                 columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
                 return staged(blocks.with_answers(answers, evaluate, columns))
 
         return union_all(map(score_pass, range(n_passes)))
 
-    def _runs(self) -> DataFrame:
-        return self.spark.read.schema(_NGRAM_COLUMNS).parquet(join_path(self.location, "ngrams"))
+    def _folder(self, part: Part) -> str:
+        return join_path(self.location, "ngrams", f"from_shard_{part.shards.start}")
 
+    def _write(self, part: Part, name: str, shards: DataFrame) -> None:
+        write_table(shards, join_path(self._folder(part), name), LARGE_CELLS)
 
-def _token_ngrams(words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The keys of the n-grams that end at each token, and the length of the longest one that the token has.
+    def _shards(self, *parts: Part) -> DataFrame:
+        return self.spark.read.schema(SHARD_COLUMNS).parquet(*map(self._folder, parts), recursiveFileLookup=True)
 
-    The end mark of the text before also stands for this text's start, so a text's first token has a bigram.
+
+@dataclass(frozen=True)
+class _CountedTokens(Tokens):
+    """Tokens that know the corpus counts of the n-grams that end at them.
+
+    ``count_planes`` has them per order: by vocabulary entry for the first, and by token for the others.
+    ``owned_bits`` marks, per order, the one occurrence in the corpus that stands for an n-gram.
     """
-    places = run_places(words.lengths + 1)
-    return ngram_keys(np.insert(words.keys(), np.cumsum(words.lengths), BOUNDARY), places, order), places + 2
 
+    count_planes: list[np.ndarray]
+    owned_bits: list[np.ndarray]
+
+    def counts(self, n: int, at: np.ndarray) -> np.ndarray:
+        entries = at if n > 1 else from_planes(self.planes.take(at, axis=1))
+        return from_planes(self.count_planes[n - 1].take(entries, axis=1))
+
+    def owned(self, n: int) -> np.ndarray:
+        return np.unpackbits(self.owned_bits[n - 1], count=self.n_tokens).view(bool)
 
-def _keys_of_order(n: int, words: Words) -> np.ndarray:
-    keys, longest = _token_ngrams(words, n)
-    return keys[-1][longest >= n]
 
+def _keys_of_order(n: int, tokens: Tokens) -> np.ndarray:
+    return tokens.ngrams(n)[-1][tokens.longest() >= n]
 
-def _all_keys(order: int, words: Words) -> np.ndarray:
-    return np.concatenate(_token_ngrams(words, order)[0])
 
+def _keys_to_look_up(order: int, tokens: Tokens) -> list[np.ndarray]:
+    return [tokens.vocabulary, *tokens.ngrams(order)[1:]]
 
-def _count_ngrams(texts: DataFrame, order: int, scratch: str) -> DataFrame:
+
+def _of_order(n: int, answers: pa.Table) -> pa.Table:
+    return answers.filter(pc.equal(answers["table"], n))
+
+
+def _count_ngrams(texts: DataFrame, order: int, scratch: str) -> tuple[Blocks, Discounting]:
     with shared_scratch(texts.sparkSession, "counting") as counting:
-        blocks = Blocks.store(texts, counting)
+        blocks = Blocks.store(texts, counting, Tokens)
         answers = union_all(
-            labelled(staged(blocks.count(partial(_keys_of_order, n)), counting, LARGE_CELLS), order=n)
+            labelled(staged(blocks.count(partial(_keys_of_order, n)), counting, LARGE_CELLS), table=n)
             for n in range(order, 0, -1)
         )
-        counted = blocks.with_answers(answers, partial(_list_ngrams, order), _COUNTED_COLUMNS)
-        return staged(counted, scratch, _LONG_RUNS)
-
-
-def _list_ngrams(order: int, block: Block, answers: pa.Table) -> pa.Table:
-    """One row per order, with the run of stored n-grams that a block owns and its part of the counts of counts.
-
-    The block knows the corpus counts of the n-grams around each of its own. So an n-gram comes with all that its
-    context's weight depends on, and the orders never have to be joined.
-    """
-    keys, longest = _token_ngrams(block.words, order)
-    # Per order from -1, the count of the n-gram that ends at each token.
-    counts, rows = [np.zeros(len(longest), np.int64)] * 2, []
-    for n in range(1, order + 1):
-        answered, tokens = answers.filter(pc.equal(answers["order"], n)), np.flatnonzero(longest >= n)
-        ngrams, totals = distinct_hashes(keys[n - 1][tokens]), values_of(answered, "count")
-        counts.append(np.zeros(len(longest), np.int64))
-        counts[-1][tokens] = totals[ngrams.inverse]
-
-        owned, single = values_of(answered, "owned", bool), totals == 1
-        n_with_count = np.bincount(np.minimum(totals[owned], MAX_DISCOUNTED + 2), minlength=2)
-        n_with_count[1] = np.count_nonzero(single)
-        at = tokens[ngrams.first[owned | single]]
-        with_context = at if n > 1 else at[:0]
-        runs = {
-            "keys": keys[n - 1][at].view(np.int64),
-            "counts": counts[-1][at],
-            "contexts": keys[n - 2][with_context - 1].view(np.int64),
-            "context_counts": counts[-2][with_context - 1],
-            "suffix_counts": counts[-2][with_context],
-            "suffix_context_counts": counts[-3][with_context - 1],
-        }
-        figures = {"order": np.int32([n]), "n_with_count": [n_with_count], "n_tokens": [len(longest)]}
-        rows.append(pa.table(figures | {name: as_lists(run, [len(run)]) for name, run in runs.items()}))
-    return pa.concat_tables(rows)
+        discounting = _fit_discounting(answers, order, blocks.n_tokens)
+        return blocks.annotated(answers, partial(_with_counts, order), scratch), discounting
 
 
-def _fit_discounting(counted: DataFrame, order: int) -> Discounting:
-    classes = counted.select("order", F.posexplode("n_with_count")).groupBy("order", "pos").agg(F.sum("col"))
-    classes = classes.where("pos > 0").collect()
+def _with_counts(order: int, tokens: Tokens, answers: pa.Table) -> _CountedTokens:
+    longest, count_planes, owned_bits = tokens.longest(), [], []
+    for n, keys in enumerate(_keys_to_look_up(order, tokens), 1):
+        entries = np.flatnonzero(longest >= n) if n > 1 else np.arange(len(keys))
+        ngrams, (totals, own) = distinct_hashes(keys.take(entries)), _counts_and_owned(_of_order(n, answers))
+        counts, owned = np.zeros(len(keys), np.int64), np.zeros(tokens.n_tokens, bool)
+        counts[entries] = totals.take(ngrams.inverse)
+        if n == 1:
+            # Any token of a vocabulary entry can stand for it.
+            entries[tokens.codes()] = np.arange(tokens.n_tokens)
+        owned[entries.take(ngrams.first)] = own
+        count_planes.append(as_planes(counts))
+        owned_bits.append(np.packbits(owned))
+    return _CountedTokens(tokens.vocabulary, tokens.planes, tokens.lengths, count_planes, owned_bits)
+
+
+def _counts_and_owned(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The corpus count of each answered n-gram, and whether this is the one answer that stands for it."""
+    counts = values_of(answers, "count")
+    return counts, values_of(answers, "owned", bool) | (counts == 1)
+
+
+def _fit_discounting(answers: DataFrame, order: int, n_tokens: int) -> Discounting:
+    def classify(portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        for portion in portions:
+            for n in range(1, order + 1):
+                counts, owned = _counts_and_owned(_of_order(n, portion))
+                classes, sizes = tally(np.minimum(counts[owned], MAX_DISCOUNTED + 2))
+                yield pa.table({"n": np.full(len(classes), n), "count": classes, "size": sizes})
+
+    classes = map_portions(answers, classify, "n long, count long, size long")
+    classes = classes.groupBy("n", "count").sum("size").collect()
     n_with_count = [{count: total for n, count, total in classes if n == wanted} for wanted in range(1, order + 1)]
     deductions = [good_turing_deductions(counts) for counts in n_with_count]
     given_up = [total * deductions[0][min(count, MAX_DISCOUNTED + 1) - 1] for count, total in n_with_count[0].items()]
     return Discounting(
-        n_tokens=counted.where(F.col("order") == 1).agg(F.sum("n_tokens")).first()[0] or 0,
+        n_tokens=n_tokens,
         n_words=sum(n_with_count[0].values()),
         n_ngrams=sum(total for _, _, total in classes),
         unknown_count=math.fsum(given_up),
@@ -240,25 +271,42 @@ def _fit_discounting(counted: DataFrame, order: int) -> Discounting:
     )
 
 
-def _backoff_weights(counted: DataFrame, discounting: Discounting) -> DataFrame:
-    """Per context, the share that its stored words leave, over the share that they leave one order lower."""
+def _longest_terms(part: Part, tokens: _CountedTokens) -> Iterator[tuple[int, np.ndarray, Columns]]:
+    """The n-grams of the highest order that a block owns, with their counts."""
+    order = len(tokens.owned_bits)
+    keys = tokens.ngrams(order)[-1]
+    at = part.find(keys)
+    at = at.compress(tokens.owned(order).take(at))
+    ngrams = distinct_hashes(keys.take(at))
+    yield order, ngrams.values, {"count": tokens.counts(order, at.take(ngrams.first))}
 
-    def weights(n: int) -> DataFrame:
-        runs = counted.where(F.col("order") == n).drop("order", "n_with_count", "n_tokens", "keys")
-        taken = sum_by_key(runs, partial(_shares, discounting, n), discounting.n_ngrams, "here", "below")
-        return labelled(taken.selectExpr("key", "log10((1 - here) / (1 - below)) AS log_backoff"), order=n - 1)
 
-    if discounting.order == 1:
-        return local_frame(counted.sparkSession, [], _BACKOFF_COLUMNS)
-    return union_all(map(weights, range(2, discounting.order + 1)))
+def _context_terms(model: Discounting, part: Part, tokens: _CountedTokens) -> Iterator[tuple[int, np.ndarray, Columns]]:
+    """For each lower order, what the n-grams that a block owns add to their own entries and to their contexts'.
 
+    A context gets the discounted count that the n-gram has ``kept``, and its word's probability one order ``below``.
+    The block knows the corpus counts of the n-grams around each of its own, so the orders never have to be joined.
+    The end mark of the text before, or of the block's last text, also stands for a text's start.
+    """
+    for n, keys in enumerate(tokens.ngrams(model.order - 1), 1):
+        at, owned, is_context = part.find(keys), tokens.owned(n), np.roll(tokens.owned(n + 1), -1)
+        at = at.compress((owned | is_context).take(at))
+        entries, contexts = distinct_hashes(keys.take(at)), np.flatnonzero(is_context.take(at))
+        following = at.take(contexts) + 1
+        following[following == tokens.n_tokens] = 0
+        suffix_context_counts = tokens.counts(n - 1, at.take(contexts)) if n > 1 else model.n_tokens
+        per_context = partial(np.bincount, entries.inverse.take(contexts), minlength=len(entries.values))
+        terms = {
+            "count": np.bincount(entries.inverse, tokens.counts(n, at) * owned.take(at)).astype(np.int64),
+            "kept": per_context(model.apply(n + 1, tokens.counts(n + 1, following))),
+            "below": per_context(model.apply(n, tokens.counts(n, following)) / suffix_context_counts),
+        }
+        yield n, entries.values, terms
 
-def _shares(model: Discounting, n: int, runs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The context of each n-gram, the probability of its last word there, and that one order lower."""
-    flat = {name: pc.list_flatten(runs[name]).to_numpy() for name in runs.column_names}
-    here = model.apply(n, flat["counts"]) / flat["context_counts"]
-    below = model.apply(n - 1, flat["suffix_counts"]) / (flat["suffix_context_counts"] if n > 2 else model.n_tokens)
-    return flat["contexts"].view(np.uint64), here, below
+
+def _with_backoff(count: np.ndarray, kept: np.ndarray, below: np.ndarray) -> Columns:
+    """Per context, the share that its stored words leave, over the share that they leave one order lower."""
+    return {"count": count, "log_backoff": np.ma.array(np.log10((1 - kept / count) / (1 - below)), mask=kept == 0)}
 
 
 @dataclass(frozen=True)
@@ -266,8 +314,8 @@ class _Evidence:
     """Per order and token of a block, what the model holds about the n-gram that ends at the token."""
 
     model: Discounting
-    counts: np.ndarray
-    log_backoffs: np.ndarray
+    counts: list[np.ndarray]
+    log_backoffs: list[np.ndarray]
     longest: np.ndarray
 
     def log_probability(self, n: int, tokens: np.ndarray) -> np.ndarray:
@@ -285,12 +333,16 @@ class _Evidence:
 
 
 def _score_block(model: Discounting, smoothing: float, block: Block, answers: pa.Table) -> pa.Table:
-    keys, longest = _token_ngrams(block.words, model.order)
-    entries = distinct_hashes(np.concatenate(keys)).inverse.reshape(model.order, -1)
-    counts = values_of(answers, "count").take(entries)
-    evidence = _Evidence(model, counts, values_of(answers, "log_backoff", np.float64).take(entries[:-1]), longest)
-
-    lengths = block.words.lengths + 1
+    tokens, counts, log_backoffs = block.words, [], []
+    for n, keys in enumerate(_keys_to_look_up(model.order, tokens), 1):
+        answered, entries = _of_order(n, answers), distinct_hashes(keys).inverse
+        entries = entries if n > 1 else entries.take(tokens.codes())
+        counts.append(values_of(answered, "count").take(entries))
+        if n < model.order:
+            log_backoffs.append(values_of(answered, "log_backoff", np.float64).take(entries))
+    evidence = _Evidence(model, counts, log_backoffs, tokens.longest())
+
+    lengths = tokens.lengths
     base = np.log10((counts[0] + smoothing) / (model.n_tokens + smoothing * (model.n_words + 1)))
     return pa.table(
         {
@@ -298,6 +350,6 @@ def _score_block(model: Discounting, smoothing: float, block: Block, answers: pa
             "n_tokens": lengths,
             "n_known": run_sums(counts[0] > 0, lengths),
             "base_score": run_sums(base, lengths),
-            "score": run_sums(evidence.log_probability(model.order, np.arange(len(longest))), lengths),
+            "score": run_sums(evidence.log_probability(model.order, np.arange(tokens.n_tokens)), lengths),
         }
     )

@@ -12,10 +12,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loadbay.frames import local_frame
-from loadbay.llm.common.arrays import distinct_hashes
-from loadbay.llm.common.blocks import Blocks, values_of
+from loadbay.llm.common.arrays import as_planes, distinct_hashes, find_hashes, from_planes
+from loadbay.llm.common.blocks import Blocks, to_shards, values_of
 from loadbay.llm.common.components import connected_components
 from loadbay.llm.common.groups import with_group_summary, with_running_totals
+from loadbay.llm.common.key_tables import Part
 from loadbay.llm.common.staging import staged
 from loadbay.llm.common.tasks import portions
 from loadbay.llm.common.words import Words
@@ -111,3 +112,29 @@ def test_blocks_learn_exact_corpus_counts_although_every_task_fails_once(spark,
     assert blocks.frame.count() > 1
     assert {(row.word, row.n) for row in rows} == set(expected.items())
     assert sorted(row.word for row in rows if row.owned) == sorted(word for word, n in expected.items() if n > 1)
+
+
+@settings(deadline=None, database=None)
+@given(st.sets(st.integers(0, 2**64 - 1), min_size=1), st.lists(st.integers(0, 2**64 - 1)))
+def test_exactly_the_known_hashes_are_found(known, others):
+    ordered, wanted = np.array(sorted(known), np.uint64), np.array([*others, *known], np.uint64)
+
+    found = ordered[find_hashes(ordered, wanted)] == wanted
+
+    assert found.tolist() == [key in known for key in wanted.tolist()]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 2**63 - 1)))
+def test_numbers_come_back_from_their_planes(numbers):
+    assert from_planes(as_planes(np.array(numbers, np.int64))).tolist() == numbers
+
+
+def test_a_part_finds_the_keys_of_its_shards_up_to_their_edges():
+    edges = [(shard << 32) // 7 + step << 32 for shard in range(1, 7) for step in (0, 1)]
+    keys = np.array(sorted([0, *edges, *[edge - 1 for edge in edges], 2**64 - 1]), np.uint64)
+    parts = Part.cut(7, 3)
+
+    assert np.concatenate([part.find(keys) for part in parts]).tolist() == list(range(len(keys)))
+    for part in parts:
+        assert to_shards(0, keys[part.find(keys)], 7)["shard"].to_pylist() == list(part.shards)

@@ -6,7 +6,9 @@ from functools import cache
 
 import pytest
 
+from loadbay.errors import InvalidRequestError
 from loadbay.llm import KatzModel, katz
+from loadbay.llm.common import key_tables
 from loadbay.llm.katz import FALLBACK_DEDUCTION, good_turing_deductions
 from tests.llm.support import by_id, documents, prose, with_clashing_columns, words_of
 
@@ -90,6 +92,33 @@ def test_scores_equal_those_of_the_plain_model_in_any_number_of_passes(spark, mo
     assert scores == {n: pytest.approx(plain.figures(text), rel=1e-9) for n, text in enumerate(texts)}
 
 
+def test_a_model_in_parts_and_with_copied_shards_scores_like_the_plain_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(katz, "_MIN_PART_TOKENS", 1)
+    monkeypatch.setattr(key_tables, "KEYS_PER_SHARD", 100)
+    texts, plain = [*TRAINING, prose(99, 2_000, vocabulary=170)], PlainKatz(TRAINING, 3)
+    KatzModel.train(documents(spark, TRAINING), str(tmp_path / "model"))
+
+    in_parts = KatzModel.load(spark, str(tmp_path / "model"))
+    scores = by_id(in_parts.score(documents(spark, texts)))
+
+    assert len(in_parts.parts) > 1
+    assert in_parts.ngrams().count() == sum(map(len, plain.followers.values()))
+    assert scores == {n: pytest.approx(plain.figures(text), rel=1e-9) for n, text in enumerate(texts)}
+
+
+def test_an_ngram_with_its_count_and_backoff_takes_less_space_than_a_bare_key(spark, tmp_path):
+    texts = [prose(seed, 5_000, vocabulary=5_000) for seed in range(60)]
+
+    stored = KatzModel.train(documents(spark, texts), str(tmp_path / "model"))
+
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 8 * stored.discounting.n_ngrams
+
+
+def test_a_stored_model_is_not_trained_over(spark, model):
+    with pytest.raises(InvalidRequestError, match="new folder"):
+        KatzModel.train(documents(spark, ["ba"]), model.location)
+
+
 @pytest.mark.parametrize("context", [(), (START,), ("ba",), (START, "ba"), ("ba", "de"), ("Ä", "b"), ("never", "ba")])
 def test_probabilities_after_a_context_sum_to_one(context):
     plain = PlainKatz(TRAINING, 3)
