@@ -3,12 +3,13 @@
 A table is cut into the shards that blocks send their keys to, and each shard is one row: a small Parquet file
 in a binary cell. Its keys ascend and are stored as differences, and it stays that small when it is shuffled.
 The work goes through the shards in *parts*, so that only one part's keys lie in shuffle files at a time.
+A part is stored in buckets, so that the keys to look up travel to its shards and the shards stay where they are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.common.arrays import distinct_hashes, find_hashes, joined_cells, tally
 from loadbay.llm.common.blocks import KEYS_PER_SHARD, Block, Blocks, message_columns, to_blocks, to_shards, values_of
+from loadbay.llm.common.staging import bucket_labels
 from loadbay.llm.common.tasks import map_portions
 from loadbay.llm.common.words import Tokens
 
@@ -34,16 +36,20 @@ Sender = Callable[[Tokens], Iterator[tuple[int, np.ndarray, Columns]]]
 
 @dataclass(frozen=True)
 class Part:
-    """Some neighbouring ``shards``, out of ``n_shards``, of tables that are numbered from 1."""
+    """Some neighbouring ``shards``, out of ``n_shards``, of tables that are numbered from 1.
+
+    The shards are dealt out in turn to the ``buckets`` of :func:`plan_buckets`, if there are any.
+    """
 
     shards: range
     n_shards: int
+    buckets: tuple[int, ...] = ()
 
     @classmethod
-    def cut(cls, n_shards: int, n_parts: int) -> list[Part]:
+    def cut(cls, n_shards: int, n_parts: int, buckets: Sequence[int] = ()) -> list[Part]:
         """Even parts that hold every key once."""
         edges = sorted({n_shards * number // n_parts for number in range(n_parts + 1)})
-        return [cls(range(first, stop), n_shards) for first, stop in pairwise(edges)]
+        return [cls(range(first, stop), n_shards, tuple(buckets)) for first, stop in pairwise(edges)]
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The indexes of the keys that lie in this part."""
@@ -53,7 +59,10 @@ class Part:
     def sum_up(
         self, blocks: Blocks, terms_of: Sender, terms: Mapping[str, type], finish: Callable[..., Columns] = dict
     ) -> DataFrame:
-        """This part's shards, from the ``terms`` that the blocks send. ``finish`` turns their sums into columns."""
+        """This part's shards, each with its ``bucket``, from the ``terms`` that the blocks send.
+
+        ``finish`` turns their sums into columns.
+        """
 
         def add(sent: pa.Table) -> pa.Table:
             keys = distinct_hashes(joined_cells(sent["keys"], np.uint64))
@@ -64,7 +73,8 @@ class Part:
             entries = _pack(keys.values, finish(**sums))
             return pa.table({"table": sent["table"][:1], "shard": sent["shard"][:1], "entries": [entries]})
 
-        return self._by_shard(self._send(blocks, terms_of, *terms), F.lit(0), 1).applyInArrow(add, SHARD_COLUMNS)
+        by_shard = self._by_shard(self._send(blocks, terms_of, *terms), F.lit(0), 1, len(self.buckets))
+        return self._with_bucket(by_shard.applyInArrow(add, SHARD_COLUMNS))
 
     def look_up(
         self, shards: DataFrame, blocks: Blocks, keys_of: Callable[[Tokens], list[np.ndarray]], *names: str
@@ -72,7 +82,7 @@ class Part:
         """Answers from this part's shards, with the named values of each distinct key, or 0 where it has none.
 
         ``keys_of`` gives the keys for each table, at most one per token. Where the blocks ask more than a shard
-        should hold in memory, they are shared among copies of it.
+        should hold in memory, they are shared among copies of it. Otherwise a bucketed table is not shuffled.
         """
         n_copies = max(math.ceil(blocks.n_tokens / (self.n_shards * KEYS_PER_SHARD)), 1)
 
@@ -92,8 +102,13 @@ class Part:
                     values[name] = entries[name].take(places).fill_null(0).to_numpy() * found
             return to_blocks(asked, **values).append_column("table", asked["table"])
 
-        questions = self._by_shard(self._send(blocks, ask), F.pmod(F.xxhash64("block"), n_copies), n_copies)
-        copies = self._by_shard(shards, F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))), n_copies)
+        sent = self._send(blocks, ask)
+        if self.buckets and n_copies == 1:
+            questions = self._with_bucket(sent).groupBy("bucket", "shard", "table")
+            copies = shards.groupBy("bucket", "shard", "table")
+        else:
+            questions = self._by_shard(sent, F.pmod(F.xxhash64("block"), n_copies), n_copies)
+            copies = self._by_shard(shards, F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))), n_copies)
         return questions.cogroup(copies).applyInArrow(answer, message_columns(*names) + ", table int")
 
     def _send(self, blocks: Blocks, sender: Sender, *names: str) -> DataFrame:
@@ -109,11 +124,21 @@ class Part:
         merged = replace(blocks, frame=blocks.frame.coalesce(_n_tasks(blocks.frame, n_keys / KEYS_PER_SHARD)))
         return merged.map(send, message_columns(*names) + ", keys binary, table int")
 
-    def _by_shard(self, rows: DataFrame, copy: Column, n_copies: int) -> GroupedData:
+    def _by_shard(self, rows: DataFrame, copy: Column, n_copies: int, n_tasks: int | None = None) -> GroupedData:
         """Shards are dealt out in turn. Hashing would give several to one task and none to others."""
         turn = ((F.col("shard") - self.shards.start) * n_copies + F.col("copy")).cast("int")
         placed, n_turns = rows.withColumn("copy", copy).withColumn("turn", turn), len(self.shards) * n_copies
-        return placed.repartitionById(min(n_turns, _n_tasks(rows, n_turns)), "turn").groupBy("turn", "table")
+        return placed.repartitionById(min(n_turns, n_tasks or _n_tasks(rows, n_turns)), "turn").groupBy("turn", "table")
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        labels = F.expr(f"array({', '.join(f'{label}L' for label in self.buckets)})")
+        return rows.withColumn("bucket", labels[(F.col("shard") - self.shards.start) % len(self.buckets)])
+
+
+def plan_buckets(blocks: Blocks, n_shards: int, n_parts: int) -> list[int]:
+    """The labels of a part's buckets, one for each task that sums up its shards."""
+    per_part = math.ceil(n_shards / n_parts)
+    return bucket_labels(blocks.frame.sparkSession, min(per_part, _n_tasks(blocks.frame, per_part)))
 
 
 def _n_tasks(rows: DataFrame, n_shards: float) -> int:

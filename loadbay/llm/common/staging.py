@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loadbay.frames import sql_string
 from loadbay.session import scoped_settings
-from loadbay.storage import join_path, unique_name, work_folder
+from loadbay.storage import Storage, join_path, unique_name, work_folder
 
 # A step's shuffle files go as soon as its table is written, instead of at some later garbage collection.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark would shuffle a bucketed table that is grouped by further columns beside the one it is bucketed by.
+KEEP_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+_ANY_NUMBER_OF_BUCKETS = {"spark.sql.sources.bucketing.maxBuckets": str(2**31 - 1)}
+# Spark sorts a task's rows by bucket only once it has this many files open, so never where they share one bucket.
+_SORT_ONLY_MIXED_BUCKETS = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 # For tables whose cells hold megabytes: Parquet would buffer a hundred rows before it first looks at their size.
 LARGE_CELLS = {
@@ -37,3 +46,43 @@ def staged(rows: DataFrame, scratch: str | None = None, options: Mapping[str, st
     """Compute rows once, into ``scratch``. Without one they get a folder that stays, for a result to read from."""
     path = join_path(scratch, unique_name("step")) if scratch else work_folder(rows.sparkSession, "result")
     return write_table(rows, path, options)
+
+
+def bucket_labels(spark: SparkSession, n_buckets: int) -> list[int]:
+    """For each bucket of a table in order, a ``long`` value that Spark's hash puts there."""
+    by_bucket = spark.range(64 * n_buckets).groupBy(F.pmod(F.hash("id"), F.lit(n_buckets))).agg(F.min("id"))
+    return [label for _, label in sorted(by_bucket.collect())]
+
+
+def append_to_buckets(rows: DataFrame, path: str, n_buckets: int, options: Mapping[str, str] | None = None) -> None:
+    """Add rows to the Parquet files at a path, bucketed by their column ``bucket``."""
+    spark, options = rows.sparkSession, {"compression": "zstd", **(options or {})}
+    with (
+        scoped_settings(spark, _PROMPT_CLEANUP | _SORT_ONLY_MIXED_BUCKETS),
+        _in_catalog(spark, path, rows.schema, n_buckets, options) as name,
+    ):
+        rows.write.insertInto(name)
+
+
+def read_buckets(spark: SparkSession, path: str, ddl: str, n_buckets: int) -> DataFrame:
+    """The columns of ``ddl`` and ``bucket``. Under ``KEEP_BUCKETS``, groups within a bucket need no shuffle."""
+    with _in_catalog(spark, path, StructType.fromDDL(f"{ddl}, bucket long"), n_buckets, {}) as name:
+        return spark.table(name)
+
+
+@contextmanager
+def _in_catalog(
+    spark: SparkSession, path: str, schema: StructType, n_buckets: int, options: Mapping[str, str]
+) -> Iterator[str]:
+    """Spark learns of buckets only from its catalog, so the path is an external table for the length of the block."""
+    name, options = unique_name("buckets"), {**options, "path": Storage(spark).qualified(path)}
+    listed = ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in options.items())
+    with scoped_settings(spark, _ANY_NUMBER_OF_BUCKETS):
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS ({listed}) "
+            f"CLUSTERED BY (bucket) INTO {n_buckets} BUCKETS"
+        )
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE {name}")

@@ -30,10 +30,11 @@ from loadbay.jvm import input_bytes
 from loadbay.llm.common.arrays import as_planes, distinct_hashes, from_planes, run_sums, tally
 from loadbay.llm.common.blocks import KEYS_PER_SHARD, Block, Blocks, values_of
 from loadbay.llm.common.columns import document_id, document_text
-from loadbay.llm.common.key_tables import SHARD_COLUMNS, Columns, Part, list_entries
-from loadbay.llm.common.staging import LARGE_CELLS, staged, write_table
+from loadbay.llm.common.key_tables import SHARD_COLUMNS, Columns, Part, list_entries, plan_buckets
+from loadbay.llm.common.staging import KEEP_BUCKETS, LARGE_CELLS, append_to_buckets, read_buckets, staged
 from loadbay.llm.common.tasks import map_portions
 from loadbay.llm.common.words import Tokens
+from loadbay.session import scoped_settings
 from loadbay.storage import Storage, join_path, shared_scratch
 
 # Counts up to this get a Good-Turing discount.
@@ -96,7 +97,10 @@ def good_turing_deductions(n_with_count: dict[int, int]) -> list[float]:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A model in the folder ``location``: one table of n-grams per order, with a subfolder for each of ``parts``."""
+    """A model in the folder ``location``: one table of n-grams per order, with a subfolder for each of ``parts``.
+
+    The subfolders are bucketed. To be written or opened, each is briefly an external table in the current database.
+    """
 
     spark: SparkSession
     location: str
@@ -121,14 +125,14 @@ class KatzModel:
             n_parts = min(max(math.ceil(counted.n_tokens / _MIN_PART_TOKENS), 1), _MAX_PARTS)
             # Larger shards compress better, so a small model gets just one per core in each part.
             n_shards = max(math.ceil(counted.n_tokens / KEYS_PER_SHARD), n_parts * n_cores)
-            layout = {"n_shards": n_shards, "n_parts": n_parts}
+            layout = {"n_shards": n_shards, "n_parts": n_parts, "buckets": plan_buckets(counted, n_shards, n_parts)}
             model = cls(spark, location, discounting, Part.cut(**layout))
             for part in model.parts if order > 1 else []:
                 terms_of = partial(_context_terms, discounting, part)
-                model._write(part, "contexts", part.sum_up(counted, terms_of, _CONTEXT_TERMS, _with_backoff))
+                model._write(part, part.sum_up(counted, terms_of, _CONTEXT_TERMS, _with_backoff))
             # These come last, as they need the least disk space beside the model.
             for part in model.parts:
-                model._write(part, "longest", part.sum_up(counted, partial(_longest_terms, part), {"count": np.int64}))
+                model._write(part, part.sum_up(counted, partial(_longest_terms, part), {"count": np.int64}))
         storage.write_note(join_path(location, "model.json"), {**vars(discounting), "layout": layout})
         return model
 
@@ -163,7 +167,7 @@ class KatzModel:
         n_passes = min(max(math.ceil(input_bytes(texts) / _MIN_PASS_BYTES), 1), _MAX_PASSES)
 
         def score_pass(number: int) -> DataFrame:
-            with shared_scratch(self.spark, "scoring") as scratch:
+            with shared_scratch(self.spark, "scoring") as scratch, scoped_settings(self.spark, KEEP_BUCKETS):
                 chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_passes)) == number)
                 blocks = Blocks.store(chosen, scratch, Tokens)
                 answers = union_all(
@@ -178,11 +182,15 @@ class KatzModel:
     def _folder(self, part: Part) -> str:
         return join_path(self.location, "ngrams", f"from_shard_{part.shards.start}")
 
-    def _write(self, part: Part, name: str, shards: DataFrame) -> None:
-        write_table(shards, join_path(self._folder(part), name), LARGE_CELLS)
+    def _write(self, part: Part, shards: DataFrame) -> None:
+        append_to_buckets(shards, self._folder(part), len(part.buckets), LARGE_CELLS)
 
     def _shards(self, *parts: Part) -> DataFrame:
-        return self.spark.read.schema(SHARD_COLUMNS).parquet(*map(self._folder, parts), recursiveFileLookup=True)
+        folders, n_buckets = map(self._folder, parts), len(parts[0].buckets)
+        if not n_buckets:
+            # An earlier format, whose shards are shuffled for every lookup.
+            return self.spark.read.schema(SHARD_COLUMNS).parquet(*folders, recursiveFileLookup=True)
+        return union_all(read_buckets(self.spark, folder, SHARD_COLUMNS, n_buckets) for folder in folders)
 
 
 @dataclass(frozen=True)

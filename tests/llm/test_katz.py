@@ -1,5 +1,6 @@
 """The Katz model, against a plain version with dictionaries."""
 
+import json
 import math
 from collections import Counter
 from functools import cache
@@ -9,8 +10,10 @@ import pytest
 from loadbay.errors import InvalidRequestError
 from loadbay.llm import KatzModel, katz
 from loadbay.llm.common import key_tables
+from loadbay.llm.common.staging import staged
 from loadbay.llm.katz import FALLBACK_DEDUCTION, good_turing_deductions
 from tests.llm.support import by_id, documents, prose, with_clashing_columns, words_of
+from tests.support import bag, executed_plan
 
 START, END = "<start >", "<end >"
 
@@ -106,6 +109,50 @@ def test_a_model_in_parts_and_with_copied_shards_scores_like_the_plain_one(spark
     assert scores == {n: pytest.approx(plain.figures(text), rel=1e-9) for n, text in enumerate(texts)}
 
 
+def test_scoring_shuffles_the_keys_to_look_up_but_not_the_model(spark, model, monkeypatch):
+    plans = []
+
+    def staged_with_plan(rows, *args):
+        if "table" in rows.columns:
+            plans.append(executed_plan(rows))
+        return staged(rows, *args)
+
+    monkeypatch.setattr(katz, "staged", staged_with_plan)
+    model.score(documents(spark, TRAINING))
+
+    assert [plan.count("Exchange") for plan in plans] == [1] * len(model.parts)
+    assert all("Bucketed: true" in plan and "Broadcast" not in plan for plan in plans)
+
+
+def test_a_larger_model_gets_more_buckets_of_bounded_size_and_no_lasting_table(spark, tmp_path, monkeypatch):
+    plain, tables_before = PlainKatz(TRAINING, 3), spark.catalog.listTables()
+    n_cores, location = spark.sparkContext.defaultParallelism, str(tmp_path / "it's 100% a model")
+    monkeypatch.setattr(katz, "KEYS_PER_SHARD", plain.followers[()].total() // (5 * n_cores))
+
+    large = KatzModel.train(documents(spark, TRAINING), location)
+    scores = by_id(KatzModel.load(spark, location).score(documents(spark, TRAINING)))
+
+    files = spark.read.parquet(f"{location}/ngrams", recursiveFileLookup=True).select("_metadata.file_name", "shard")
+    assert max(Counter(name for name, _ in files.distinct().collect()).values()) <= 3
+    assert len(large.parts[0].buckets) > n_cores
+    assert scores == {n: pytest.approx(plain.figures(text), rel=1e-9) for n, text in enumerate(TRAINING)}
+    assert spark.catalog.listTables() == tables_before
+
+
+def test_a_model_stored_without_buckets_scores_odd_rows_the_same(spark, model, tmp_path):
+    (part,) = model.parts
+    shards = spark.read.parquet(f"{model.location}/ngrams", recursiveFileLookup=True).drop("bucket")
+    shards.write.parquet(str(tmp_path / "ngrams/from_shard_0/all"))
+    layout = {"n_shards": part.n_shards, "n_parts": 1}
+    (tmp_path / "model.json").write_text(json.dumps({**vars(model.discounting), "layout": layout}))
+    rows = documents(spark, [(None, "ba"), (None, None), (1, ""), (1, "ba never"), *[(2, prose(3, 200))] * 2])
+
+    scores = bag(model.score(rows))
+
+    assert scores.total() == 6
+    assert bag(KatzModel.load(spark, str(tmp_path)).score(rows)) == scores
+
+
 def test_an_ngram_with_its_count_and_backoff_takes_less_space_than_a_bare_key(spark, tmp_path):
     texts = [prose(seed, 5_000, vocabulary=5_000) for seed in range(60)]
 
