load_evolved_schema: read only the headers of Avro files

Symptom: load_evolved_schema read 27,997,179 rows to load 1,359,850 sales from each of three formats.
Evidence: To find the columns of all Avro files, a text scan went through all their 80 MB, cut into 11.7 million pieces, although the schema stands in each file's header.
Fix: Open the files side by side and let Avro's own reader take just the header. A folder of many tiny files, or one with a damaged header, is still scanned by tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1405 -> 1085 s, shuffle 3.08 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 6.44 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6126 -> 4003 s, shuffle 18.75 -> 18.75 GB, spill 0.00 -> 0.00 GB, read 42.77 -> 37.79 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1233 -> 1037 s, shuffle 3.12 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 6.45 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,6 +19,22 @@ def hadoop_path_class(spark: SparkSession) -> JavaClass:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
 
+def avro_schema_reader(spark: SparkSession) -> Callable[[JavaObject], str | None]:
+    """A function from an open file to the schema in its Avro header, as JSON, or to None for any other file."""
+    avro_file = getattr(spark._jvm, "org.apache.avro.file.DataFileStream")
+    records = getattr(spark._jvm, "org.apache.avro.generic.GenericDatumReader")
+
+    def read(stream: JavaObject) -> str | None:
+        try:
+            return avro_file(stream, records()).getMetaString("avro.schema")
+        except Py4JJavaError as error:
+            if error.java_exception.getMessage() != "Not an Avro data file.":
+                raise
+            return None
+
+    return read
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and other sources that the rows are computed from. No job runs.
 
@@ -25,6 +44,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def n_input_files(rows: DataFrame) -> int:
+    """How many files the rows are computed from. PySpark would fetch their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def schema_of_json_lines(lines: DataFrame, corrupt_column: str) -> StructType:
     """The schema that Spark's JSON reader infers from a frame with one string column.
 

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from loadbay.errors import InvalidRequestError
 from loadbay.formats import source_name
-from loadbay.storage import literal_path, load_folder
+from loadbay.jvm import avro_schema_reader, input_bytes, n_input_files
+from loadbay.storage import Storage, literal_path, load_folder
+
+# Where files are both more and, on average, smaller than this, tasks scan them sooner than one process opens them.
+_FEW_FILES = 32
+_SMALL_FILE_BYTES = 1 << 20
 
 
 def schema_of_all_files(spark: SparkSession, paths: Sequence[str], file_format: str) -> StructType:
     """Every column that any file under the paths has, matched by name, without those that folders stand for.
 
-    The files are examined by tasks. A column that has different types in different files is refused.
+    A column that has different types in different files is refused.
     """
     reader = spark.read.format(source_name(file_format)).options(mergeSchema=True, recursiveFileLookup=True)
     if file_format == "avro":
@@ -34,9 +41,32 @@ def schema_of_all_files(spark: SparkSession, paths: Sequence[str], file_format:
 def _avro_examples(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """One file for each distinct schema, which Spark's Avro reader cannot merge by itself.
 
-    A file's header holds its schema as JSON and ends at a zero byte, so a text scan finds it in the first split.
+    A scan cannot stop after a file's header, so the headers are read directly. Only a folder of many small files,
+    or one with a header that cannot be read, is scanned.
     """
     pieces = load_folder(spark, spark.read.format("text").options(lineSep="\0", recursiveFileLookup=True), list(paths))
+    if n_input_files(pieces) <= max(_FEW_FILES, input_bytes(pieces) // _SMALL_FILE_BYTES):
+        with suppress(Py4JJavaError, PySparkException):
+            return _examples_from_headers(spark, pieces.inputFiles())
+    return _examples_from_scan(pieces)
+
+
+def _examples_from_headers(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    examples = {}
+    for file, schema in Storage(spark).read_headers(sorted(files), avro_schema_reader(spark)):
+        if schema:
+            examples.setdefault(_avro_fields(schema), file)
+    return [literal_path(examples[fields]) for fields in sorted(examples)]
+
+
+def _avro_fields(schema: str) -> str:
+    record = json.loads(schema)
+    fields = record.get("fields") if isinstance(record, dict) else None
+    return json.dumps(fields, ensure_ascii=False, separators=(",", ":"))
+
+
+def _examples_from_scan(pieces: DataFrame) -> list[str]:
+    """A file's header holds its schema as JSON and ends at a zero byte, so a text scan finds it in the first split."""
     schema = F.regexp_extract("value", r'(?s)avro\.schema.{1,5}?(\{\s*".*)', 1)
     headers = pieces.where("_metadata.file_block_start = 0 AND contains(value, 'avro.schema')").select(
         "_metadata.file_path", F.get_json_object(schema, "$.fields").alias("fields")

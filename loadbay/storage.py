@@ -6,20 +6,26 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import batched
+from typing import TypeVar
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from loadbay.errors import InvalidRequestError
 from loadbay.jvm import hadoop_path_class, hadoop_settings
 from loadbay.session import scoped_settings
 
+Header = TypeVar("Header")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A cluster that grows on demand has hardly any cores when its first folder is listed.
 _MIN_PARALLEL_CALLS = 8
+_HEADERS_HELD = 1_000
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -100,6 +106,21 @@ class Storage:
         with ThreadPoolExecutor(max(self._context.defaultParallelism, _MIN_PARALLEL_CALLS)) as pool:
             list(pool.map(self.move, destinations, destinations.values()))
 
+    def read_headers(self, uris: Iterable[str], read: Callable[[JavaObject], Header]) -> Iterator[tuple[str, Header]]:
+        """Each file that a scan lists, with what ``read`` takes from its start. They are opened side by side."""
+
+        def header(uri: str) -> tuple[str, Header]:
+            file_system, hadoop_path = self._resolve(unquote(uri))
+            stream = file_system.open(hadoop_path)
+            try:
+                return uri, read(stream)
+            finally:
+                stream.close()
+
+        with ThreadPoolExecutor(max(self._context.defaultParallelism, _MIN_PARALLEL_CALLS)) as pool:
+            for some in batched(uris, _HEADERS_HELD):
+                yield from pool.map(header, some)
+
     def write_bytes(self, path: str, content: bytes) -> None:
         file_system, hadoop_path = self._resolve(path)
         stream = file_system.create(hadoop_path, True)

@@ -1,6 +1,7 @@
 """Helpers for comparing rows and looking at written files."""
 
 from collections import Counter
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructType
 
 from loadbay import FileTable, Layout, TableSet, TableSpec
 from loadbay.frames import local_frame
+from loadbay.storage import unique_name
 
 FACT_COLUMNS = "day bigint, id bigint, note string"
 ARCHIVE_COLUMNS = "table_name string, file_name string, line_no bigint, line string"
@@ -125,6 +127,19 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def spark_jobs(spark):
+    """A list that holds, once the block is over, the ids of the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, unique_name("watched"), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def stop_at(owner, method, job, calls_allowed=0, raised=Stopped):
     """Run a job that is killed when it reaches a method, after that many calls of it went through."""
     original, calls = getattr(owner, method), []

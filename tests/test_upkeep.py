@@ -15,7 +15,8 @@ from loadbay.plans.incremental import FileLedger
 from loadbay.plans.refresh import append_purchases, refresh_inventory
 from loadbay.plans.removal import delete_date_ranges, remove_doubled_rows
 from loadbay.queries.extract import BY_STOCK_DATE, loaded_sales, new_table, read_input
-from loadbay.sources import read_table
+from loadbay.session import scoped_settings
+from loadbay.sources import read_table, schemas
 from loadbay.sources.lines import list_raw_files, read_raw_lines
 from loadbay.storage import Storage
 from tests.support import (
@@ -29,6 +30,7 @@ from tests.support import (
     fact_table,
     facts,
     files_per_folder,
+    spark_jobs,
     stop_at,
     write_lines,
 )
@@ -239,6 +241,41 @@ def test_files_that_disagree_on_a_type_are_refused(spark, tmp_path, file_format)
         read_table(spark, str(tmp_path), TableSpec("fact"), file_format)
 
 
+def _avro_file(spark, folder, sql):
+    spark.sql(sql).coalesce(1).write.format(source_name("avro")).save(str(folder))
+    return next(folder.glob("*.avro")).read_bytes()
+
+
+@pytest.mark.parametrize(
+    ("n_files", "n_rows", "scanned"), [(2, 1, False), (40, 200_000, False), (40, 1, True)], ids=["few", "large", "tiny"]
+)
+def test_avro_rows_are_scanned_for_their_columns_only_in_many_tiny_files(spark, tmp_path, n_files, n_rows, scanned):
+    older = _avro_file(spark, tmp_path / "older", f"SELECT xxhash64(id) AS id, 1 AS lost FROM range({n_rows})")
+    _avro_file(spark, tmp_path / "fact", "SELECT 'new' AS gained, 1L AS id")
+    for number in range(n_files):
+        (tmp_path / f"fact/{number}.avro").write_bytes(older)
+
+    with spark_jobs(spark) as jobs:
+        rows = read_table(spark, str(tmp_path / "fact"), TableSpec("fact"), "avro")
+
+    assert (rows.columns, bool(jobs)) == (["gained", "id", "lost"], scanned)
+
+
+@pytest.mark.parametrize("few_files", [0, 32], ids=["scan", "headers"])
+# The stray files are made up for the test: an empty one, a note, and a header that breaks off.
+@pytest.mark.parametrize("stray", [b"", b"no table at all", b"Obj\x01\x04\x16avro"], ids=["empty", "text", "cut"])
+def test_odd_avro_files_lose_no_column_and_no_row(spark, tmp_path, monkeypatch, few_files, stray):
+    monkeypatch.setattr(schemas, "_FEW_FILES", few_files)
+    _avro_file(spark, tmp_path / "fact", "SELECT explode(array(1L, 1L, NULL)) AS id")
+    no_rows = _avro_file(spark, tmp_path / "later", "SELECT 'new' AS extra WHERE false")
+    (tmp_path / "fact/no rows%20[1]+é").write_bytes(no_rows)
+    (tmp_path / "fact/stray.avro").write_bytes(stray)
+
+    with scoped_settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        rows = read_table(spark, str(tmp_path / "fact"), TableSpec("fact"), "avro")
+        assert (rows.columns, bag(rows)) == (["extra", "id"], {(None, 1): 2, (None, None): 1})
+
+
 def test_a_stopped_repair_leaves_one_copy_and_the_files_of_other_dates(spark, tmp_path):
     table = fact_table(spark, tmp_path / "fact", *STORED)
     untouched = data_files(tmp_path / "fact/day=5")
