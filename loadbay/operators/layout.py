@@ -46,6 +46,9 @@ _MAX_PLACED_KEYS = 20_000
 _MAX_TASKS = 100_000
 _MAX_SPLITS_SETTING = "spark.sql.files.maxPartitionNum"
 
+_TEXT_TYPES = (StringType, BinaryType)
+_NESTED_TYPES = (ArrayType, MapType, StructType)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -58,6 +61,8 @@ class Layout:
         task_bytes: About how much data one writing task takes at most. By default, :func:`balanced_task_bytes`.
         max_file_rows: An exact limit on the rows of a file. It replaces ``task_bytes`` for keyed tables.
         gather: If false, rows are written by whichever task holds them, for a plain copy without a shuffle.
+        key_counts: For a single write whose rows were counted before, their keys and each one's ``_n_rows``.
+            Where the counts tell a key's size, the rows are not scanned for it.
     """
 
     partition_by: tuple[str, ...] = ()
@@ -66,6 +71,7 @@ class Layout:
     task_bytes: int | None = None
     max_file_rows: int | None = None
     gather: bool = True
+    key_counts: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if any(limit is not None and limit < 1 for limit in (self.task_bytes, self.max_file_rows)):
@@ -109,9 +115,10 @@ class Layout:
             return merge_small_tasks(rows, self.task_limit(rows))
         if self.max_file_rows is not None:
             # The writer's own row limit cuts a slice that comes out a little too large.
-            return slice_by_key(rows, self.keys, F.lit(1), self.max_file_rows)
+            return slice_by_key(rows, self.keys, F.lit(1), self.max_file_rows, self.key_counts)
         if input_bytes(rows) > (limit := self.task_limit(rows)):
-            return slice_by_key(rows, self.keys, _row_bytes(rows.schema), limit)
+            uneven = any(isinstance(field.dataType, _TEXT_TYPES + _NESTED_TYPES) for field in rows.schema)
+            return slice_by_key(rows, self.keys, _row_bytes(rows.schema), limit, None if uneven else self.key_counts)
         return rows.hint("rebalance", _SHUFFLE_SLOTS, *[F.col(quoted(key)) for key in self.keys])
 
     def sort(self, rows: DataFrame) -> DataFrame:
@@ -152,18 +159,25 @@ def share_among_cores(texts: DataFrame) -> DataFrame:
     return texts.repartition(n_tasks) if n_tasks > 2 * math.ceil(n_bytes / _SMALLEST_SPLIT_BYTES) else texts
 
 
-def slice_by_key(rows: DataFrame, keys: tuple[str, ...], weight: Column, limit: int) -> DataFrame:
+def slice_by_key(
+    rows: DataFrame, keys: tuple[str, ...], weight: Column, limit: int, counts: DataFrame | None = None
+) -> DataFrame:
     """Cut each key into as few even slices as keep its total ``weight`` per slice to ``limit``, one slice per task.
 
     A key's weight is its own, found by a pass over the columns that it takes, so a light key is never cut. The
     slice is a hash of the row and of the number of the task that read it. So a flood of identical rows is
     spread too, and a task that runs again after the loss of an executor sends every row where it went before.
+    If all rows weigh the same, ``counts``, the keys with their ``_n_rows``, can take the place of that pass.
     """
     columns = [quoted(key) for key in keys]
-    weights = rows.groupBy(*columns).agg(F.sum(weight).alias("_weight"))
+    if counts is None:
+        weighed = rows.select(*columns, weight.alias("_weight"))
+        weights = weighed.groupBy(*columns).agg(F.sum("_weight").alias("_weight"))
+    else:
+        weighed = weights = counts.select(*columns, (weight * F.col("_n_rows")).alias("_weight"))
     placed = weights.orderBy(F.desc("_weight"), *columns).limit(_MAX_PLACED_KEYS).toArrow()
     own_weights = placed["_weight"].to_pylist()
-    total = sum(own_weights) if len(placed) < _MAX_PLACED_KEYS else rows.agg(F.sum(weight)).first()[0]
+    total = sum(own_weights) if len(placed) < _MAX_PLACED_KEYS else weighed.agg(F.sum("_weight")).first()[0]
     limit = max(limit, math.ceil(total / _MAX_TASKS))
 
     n_slices = [max(math.ceil(own / limit), 1) for own in own_weights]
@@ -188,8 +202,8 @@ def _row_bytes(schema: StructType) -> Column:
     """About how large a row is before compression: its texts as they are, and 4 bytes for any other value."""
     size = F.lit(4 * len(schema)).cast("long")
     for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
+        if isinstance(field.dataType, _TEXT_TYPES):
             size += F.coalesce(F.octet_length(quoted(field.name)), F.lit(0))
-        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        elif isinstance(field.dataType, _NESTED_TYPES):
             size += F.coalesce(F.octet_length(F.to_json(quoted(field.name))), F.lit(0))
     return size

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,14 +50,20 @@ def _exact_date(column: str) -> Column:
 def remove_doubled_rows(table: FileTable) -> DataFrame:
     """Keep one of all rows that are equal in every column. Returns ``n_removed`` per partition that had copies.
 
-    Those partitions are found from row hashes, and only their rows are shuffled in full and rewritten. A stopped
+    Those partitions are found from row hashes, and only their rows are shuffled in full and rewritten. The layout
+    is told how many rows each will keep, or it would remove the copies once more just to size them. A stopped
     repair is completed by running it again.
     """
     table.finish_rewrite()
     stored, keys = table.read(), table.layout.partition_by
-    surplus = duplicate_keys(stored, keys).selectExpr(*map(quoted, keys), "n_rows - n_versions AS n_removed")
+    surplus = duplicate_keys(stored, keys).selectExpr(
+        *map(quoted, keys), "n_rows - n_versions AS n_removed", "n_versions AS _n_rows"
+    )
     # One row per affected folder.
-    doubled = surplus.where("n_removed > 0").collect()
-    if doubled:
+    counts = table.spark.createDataFrame(surplus.where("n_removed > 0").toArrow(), surplus.schema)
+    removed = counts.drop("_n_rows")
+    if doubled := removed.collect():
+        if table.layout.keys == keys:
+            table = replace(table, layout=replace(table.layout, key_counts=counts))
         table.rewrite_partitions(stored.where(table.in_partitions(row[:-1] for row in doubled)).distinct())
-    return local_frame(table.spark, doubled, surplus.schema.toDDL())
+    return local_frame(table.spark, doubled, removed.schema.toDDL())

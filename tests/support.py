@@ -140,6 +140,13 @@ def spark_jobs(spark):
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def rows_read(spark, jobs):
+    """How many rows some finished jobs took from files."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def stop_at(owner, method, job, calls_allowed=0, raised=Stopped):
     """Run a job that is killed when it reaches a method, after that many calls of it went through."""
     original, calls = getattr(owner, method), []

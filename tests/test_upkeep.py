@@ -11,6 +11,7 @@ from loadbay import FileTable, Layout, TableSpec, compact_table, load_new_files,
 from loadbay.errors import InvalidRequestError, PendingRewriteError
 from loadbay.formats import FILE_FORMATS, source_name
 from loadbay.frames import local_frame
+from loadbay.operators import layout as layouts
 from loadbay.plans.incremental import FileLedger
 from loadbay.plans.refresh import append_purchases, refresh_inventory
 from loadbay.plans.removal import delete_date_ranges, remove_doubled_rows
@@ -30,6 +31,7 @@ from tests.support import (
     fact_table,
     facts,
     files_per_folder,
+    rows_read,
     spark_jobs,
     stop_at,
     write_lines,
@@ -286,6 +288,46 @@ def test_a_stopped_repair_leaves_one_copy_and_the_files_of_other_dates(spark, tm
     assert (bag(table.read()), data_files(tmp_path / "fact/day=5")) == (Counter(set(STORED)), untouched)
 
 
+@pytest.mark.parametrize("placed_keys", [2, 20_000])
+@pytest.mark.parametrize("limit", [{"task_bytes": 1_000}, {"max_file_rows": 125}], ids=["bytes", "rows"])
+def test_a_repair_rereads_doubled_dates_once_and_splits_a_heavy_one(spark, tmp_path, monkeypatch, limit, placed_keys):
+    monkeypatch.setattr(layouts, "_MAX_PLACED_KEYS", placed_keys)
+    heavy, flooded = [(None, n % 500) for n in range(600)], [(1, None)] * 400
+    stored = [*heavy, *flooded, (5, 5)]
+    rows = local_frame(spark, stored, "day bigint, id bigint")
+    table = FileTable(spark, str(tmp_path / "fact"), rows.schema, replace(BY_DAY, **limit))
+    table.write(rows)
+
+    with spark_jobs(spark) as jobs:
+        removed = remove_doubled_rows(table)
+
+    files = files_per_folder(table.location)
+    assert (bag(removed), bag(table.read())) == ({(None, 100): 1, (1, 399): 1}, Counter(set(stored)))
+    assert files["day=__HIVE_DEFAULT_PARTITION__"] >= 4 and files["day=1"] == 1
+    assert rows_read(spark, jobs) == len(stored) + len(heavy) + len(flooded)
+
+
+def test_a_repair_sizes_dates_with_texts_by_their_bytes(spark, tmp_path):
+    stored = [(day, n % 50, note) for day, note in [(1, "long" * 50), (2, "")] for n in range(60)]
+    table = fact_table(spark, tmp_path / "fact", *stored, layout=replace(BY_DAY, task_bytes=4_000))
+
+    remove_doubled_rows(table)
+
+    assert files_per_folder(table.location) == {"day=1": 3, "day=2": 1}
+
+
+@pytest.mark.parametrize("keys", [{}, {"partition_by": ("day",)}, {"partition_by": ("day",), "cluster_by": ("id",)}])
+def test_a_repair_tells_null_from_empty_and_keeps_repeated_ids_in_any_layout(spark, tmp_path, keys):
+    stored = [*[(None, None, None)] * 3, (None, None, ""), (1, 1, "a"), (1, 1, "a"), (1, 1, "b"), (2, 1, "a")]
+    table = fact_table(spark, tmp_path / "fact", *stored, layout=Layout(**keys, task_bytes=100))
+    empty = replace(table, location=str(tmp_path / "empty"))
+    empty.create_if_absent()
+
+    assert bag(remove_doubled_rows(table)) == ({(None, 2): 1, (1, 1): 1} if keys else {(3,): 1})
+    assert bag(table.read()) == Counter(set(stored))
+    assert remove_doubled_rows(table).count() == remove_doubled_rows(empty).count() == 0
+
+
 def test_deleted_dates_leave_no_file_and_all_others_keep_theirs(spark, tmp_path):
     table = fact_table(spark, tmp_path / "fact", *STORED)
     others = {name: time for name, time in data_files(table.location).items() if not name.startswith("day=2")}
